@@ -104,11 +104,15 @@ SERVICES: dict[str, Callable[[Location, Sources], Service]] = {
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    query = QUERIES[options.name]
-    given = {"folder": options.work and Location(spark, options.work), "partitions": options.partitions}
-    extras = {name: value for name, value in given.items() if value is not None}
-    if unknown := extras.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    query, extras = QUERIES[options.name], {}
+    for flag, parameter, value in [
+        ("--work", "folder", options.work and Location(spark, options.work)),
+        ("--partitions", "partitions", options.partitions),
+    ]:
+        if value:
+            if parameter not in inspect.signature(query).parameters:
+                raise SystemExit(f"{options.name} has no use for {flag}")
+            extras[parameter] = value
     return query(spark, _resolved(spark, options.data), **extras)
 
 

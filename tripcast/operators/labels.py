@@ -9,6 +9,7 @@ from tripcast.functions.columns import all_present, finite
 from tripcast.functions.features import is_learnable, logged_features
 from tripcast.functions.times import seconds_between
 from tripcast.operators.records import first_per_trip, first_predictions, received_as
+from tripcast.schemas import FEATURES
 from tripcast.sources.tables import TripLogs
 
 
@@ -42,15 +43,19 @@ def completed_trips(
     return with_outcome(departures, drop_offs, "right")
 
 
-def learning_queue(logs: TripLogs) -> DataFrame:
-    """The logged features of each model and dropped-off trip, with the trip's times and duration."""
+def _shown_and_completed(logs: TripLogs) -> DataFrame:
     shown = first_predictions(logs.predictions, *logged_features())
     return shown.join(completed_trips(logs.pick_ups, logs.drop_offs), "trip_id")
 
 
+def learning_queue(logs: TripLogs) -> DataFrame:
+    """The logged features of each model and dropped-off trip, with its duration if known."""
+    return _shown_and_completed(logs).select("trip_id", "model", *FEATURES, "duration")
+
+
 def training_samples(logs: TripLogs) -> DataFrame:
-    """The rows of the learning queue that a model can learn from."""
-    return learning_queue(logs).where(is_learnable())
+    """The rows of the learning queue that a model can learn from, with their trips' times."""
+    return _shown_and_completed(logs).where(is_learnable())
 
 
 def judged_predictions(logs: TripLogs, pick_up_columns: Sequence[str] = ()) -> DataFrame:

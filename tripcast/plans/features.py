@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.operators import features as feature_ops
 from tripcast.operators import labels
 from tripcast.operators.records import first_records
-from tripcast.schemas import ARRIVAL, FEATURES
+from tripcast.schemas import ARRIVAL
 from tripcast.sources.tables import read_logs, read_table, read_tables
 
 
@@ -49,8 +49,7 @@ def completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that each model was shown, with the duration that arrived later."""
-    queue = labels.learning_queue(read_logs(spark, data_dir))
-    return queue.select("trip_id", "model", *FEATURES, "duration")
+    return labels.learning_queue(read_logs(spark, data_dir))
 
 
 def learning_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
