@@ -7,6 +7,15 @@ from tests.made_up import write_awkward_city, write_tables
 from tripcast.session import get_session
 from tripcast.sources.storage import Location
 
+QUICK_START = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:ParallelGCThreads=2",
+    "-XX:MetaspaceSize=512m",
+    "-Xms2g",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +23,10 @@ def spark():
         "tripcast-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, so starting fast matters more than top speed.
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             # Small inputs must still be cut into several blocks, as large ones are.

@@ -7,7 +7,8 @@ from unittest.mock import patch
 from tripcast.sources.replay import Replay
 from tripcast.sources.storage import OwnFolder
 from tripcast.sources.tables import follow_tables, read_table
-from tripcast.streaming.jobs import Service, run_replay
+from tripcast.streaming.history import run_replay
+from tripcast.streaming.jobs import Service
 
 FAILURE = "made-up failure"
 
@@ -45,7 +46,8 @@ def replay_with_interruptions(create: Callable[[], Service], data_dir: str, slic
         at_once = follow_tables(service.spark, data_dir, service.reads_at_once)
         ordered = [table for table in service.reads if table not in at_once]
         logs = {table: read_table(service.spark, data_dir, table) for table in ordered}
-        run_replay(service, Replay(service.folder / "replay", logs, slices), at_once, max_slices)
+        replay = Replay(service.folder / "replay", logs, slices)
+        run_replay(service, replay, at_once, max_slices, max_partitions=2)
         return service
 
     with failing_after_each_write_of(1):

@@ -27,9 +27,9 @@ from tripcast.plans import models, streams, streams_sql, topics_sql
 from tripcast.plans.shared_sql import DECODED_TRIPS, SCORING, SIX, VERSIONS
 from tripcast.schemas import FEATURES, RAW_TABLES, RECORD_ID, TYPED_TABLES
 from tripcast.sources.tables import follow_tables, read_logs, read_table
+from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
-from tripcast.streaming.jobs import consume_stored, replay_stored
 from tripcast.streaming.learning import LearningService
 from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
@@ -82,7 +82,7 @@ def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_
 
     service = replay_with_interruptions(create, awkward_dir, slices=5)
     assert_matches_sql(service.result(), streams_sql.INFERENCE_SERVICE, awkward_dir)
-    assert_quarantined(service.quarantine.result(), awkward_dir)
+    assert_quarantined(service.quarantine.read(), awkward_dir)
 
     expected = {
         f"{row['trip_id']}#{row['model']}": {

@@ -19,7 +19,7 @@ from tripcast.sources.replay import Replay
 from tripcast.sources.tables import read_table
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
 from tripcast.streaming.features import FeatureChanges, HourlySpeed
-from tripcast.streaming.jobs import consume_stored, replay_stored
+from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
 from tripcast.streaming.learning import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus

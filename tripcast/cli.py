@@ -20,9 +20,10 @@ from tripcast.sources.storage import Location, current_generation, next_generati
 from tripcast.sources.tables import TripLogs, follow_path, read_path, table_file
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
 from tripcast.streaming.features import FeatureChanges, HourlySpeed
+from tripcast.streaming.history import run_replay
 from tripcast.streaming.inference import InferenceService
-from tripcast.streaming.ingest import IngestService, Quarantine
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Service, run_replay
+from tripcast.streaming.ingest import IngestService
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, RunOptions, Service
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
 from tripcast.streaming.learning import LearningService, OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.loop import PredictLearnLoop
@@ -85,7 +86,6 @@ SERVICES: dict[str, Callable[[Location, Sources], Service]] = {
     "learning": lambda at, src: LearningService(at, src.store(), src.refresh),
     "monitoring": lambda at, src: MonitoringService(at),
     "loop": lambda at, src: PredictLearnLoop(at, src.refresh),
-    "quarantine": lambda at, src: Quarantine(at),
     "first-seen": lambda at, src: FirstSeenTrips(at),
     "trip-status": lambda at, src: TripStatus(at),
     "label-timeouts": lambda at, src: LabelTimeouts(at),
@@ -126,11 +126,11 @@ def _serve(service: Service, sources: Sources) -> None:
     ending = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: ending.set())
+    producer = service.inference if isinstance(service, PredictLearnLoop) else service
     with ExitStack() as cleanup:
-        for part in (service, *service.parts):
-            if sources.servers and isinstance(part, InferenceService):
-                records, checkpoint = part.output.follow(), part.folder / "kafka"
-                cleanup.callback(kafka.forward(records, sources.servers, PREDICTIONS, checkpoint).stop)
+        if sources.servers and isinstance(producer, InferenceService):
+            records, checkpoint = producer.output.follow(), producer.folder / "kafka"
+            cleanup.callback(kafka.forward(records, sources.servers, PREDICTIONS, checkpoint).stop)
         while not ending.is_set() and not service.spark.streams.awaitAnyTermination(1):
             pass
 
@@ -145,7 +145,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         run_replay(service, Replay(folder / "replay", logs, options.replay), at_once)
     else:
         inputs = {table: sources.follow(table) for table in service.reads}
-        with service.running(inputs, interval=0 if options.once else options.interval):
+        with service.running(inputs, RunOptions(interval=0 if options.once else options.interval)):
             if options.once:
                 service.catch_up()
             else:

@@ -1,7 +1,9 @@
-"""Strict reading of JSON payloads, built on the variant type so that each is parsed once.
+"""Strict reading of JSON payloads.
 
-Spark's own casts are lenient: they would read ``"2025"`` as a time, ``2.7`` as an integer and
-``"yes"`` as a flag. Each reader here gives null unless the field is spelt as its type requires.
+Spark's parsers are lenient in two ways that would let bad records through. They stop after the
+first value and ignore what follows it, so a payload is parsed here as the head of an array whose
+second element must turn out to be our own end mark. And their casts would read ``"2025"`` as a time
+or ``2.7`` as an integer, so fields are taken as text and their spelling is checked.
 """
 
 from pyspark.sql import Column
@@ -9,11 +11,19 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.columns import as_column, finite
 
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?\z"
-INTEGER_PATTERN = r"\A-?\d+\z"
-NUMBER_PATTERN = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
+# How a field must be spelt to be read as each type. Numbers may be quoted or not.
+SPELLINGS = {
+    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?",
+    "int": r"-?\d+",
+    "double": r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?",
+}
 
-_END_MARK = "end of payload"
+_END_MARK = "_tripcast_end_of_payload"
+_STRICT = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "refused",
+}
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -21,71 +31,56 @@ def utf8_text(data: Column | str) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def parse_marked(data: Column | str) -> Column:
-    """First half of parsing bytes that should hold one JSON object; see :func:`marked_object`.
+def _marked(data: Column | str) -> Column:
+    return F.concat(F.lit("["), utf8_text(data), F.lit(f',{{"{_END_MARK}":true}}]'))
 
-    Spark's parser stops after the first value and ignores whatever follows it. The text is
-    therefore parsed as the head of an array, whose next element must turn out to be our end mark.
-    """
-    text = utf8_text(data)
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(marked))
-
-
-def marked_object(marked: Column | str) -> Column:
-    """The object that :func:`parse_marked` found; null unless the bytes were just that object."""
-    is_whole = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.variant_get(marked, "$[0]", "variant"))
-
-
-def field(document: Column | str, path: str) -> Column:
-    """The field at a dotted, case-sensitive path, still as a variant."""
-    return F.variant_get(document, f"$.{path}", "variant")
 
+def parse_object(data: Column | str, *fields: str) -> Column:
+    """A struct of the ``fields``, each given as ``"name type"``, of a JSON object in UTF-8.
 
-def is_missing(value: Column) -> Column:
-    """True for an absent field and for JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def _text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def _spelt_as(value: Column, pattern: str) -> Column:
-    """The field's text if it matches, otherwise the empty text, which no cast accepts."""
-    return F.regexp_extract(_text(value), pattern, 0)
+    It is null unless the data is exactly one strict object, and every field that is present and
+    not null fits its type. Any value fits ``string``, and then comes as its JSON text.
+    """
+    element = ", ".join([*fields, f"{_END_MARK} boolean"])
+    parsed = F.from_json(
+        F.concat(F.lit('{"items":'), _marked(data), F.lit("}")),
+        f"items array<struct<{element}>>, refused string",
+        _STRICT,
+    )
 
+    def checked(result: Column) -> Column:
+        is_whole = result["refused"].isNull() & F.get(result["items"], 1)[_END_MARK]
+        return F.when(is_whole, result["items"][0])
 
-def read_time(value: Column) -> Column:
-    """``YYYY-MM-DDThh:mm:ss`` with T or a space, up to six fraction digits and no zone."""
-    return _spelt_as(value, TIME_PATTERN).try_cast("timestamp_ntz")
+    # Passing the result through a lambda lets the checks share a single parse.
+    return F.transform(F.array(parsed), checked)[0]
 
 
-def read_integer(value: Column) -> Column:
-    """Digits within 32 bits, quoted or not. The type check rejects ``2.0``, which prints as 2."""
-    is_plain = F.schema_of_variant(value).isin("BIGINT", "STRING")
-    return F.when(is_plain, _spelt_as(value, INTEGER_PATTERN).try_cast("int"))
+def parse_variant(data: Column | str) -> Column:
+    """One strict JSON value in UTF-8 as a variant, for payloads of unknown shape; else null."""
 
+    def checked(items: Column) -> Column:
+        is_whole = F.variant_get(items, f"$[1].{_END_MARK}", "variant").isNotNull()
+        return F.when(is_whole, F.variant_get(items, "$[0]", "variant"))
 
-def read_number(value: Column) -> Column:
-    """A finite JSON number, quoted or not."""
-    number = _spelt_as(value, NUMBER_PATTERN).try_cast("double")
-    return finite(number)
+    return F.transform(F.array(F.try_parse_json(_marked(data))), checked)[0]
 
 
-def read_flag(value: Column) -> Column:
-    """JSON true or false, unquoted."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def parsed_type(kind: str) -> str:
+    """The type to ask :func:`parse_object` for. Its own check of a flag is strict enough."""
+    return "string" if kind in SPELLINGS else kind
 
 
-def read_object(value: Column) -> Column:
-    """A JSON object, as a map from its field names to variants."""
-    return value.try_cast("map<string, variant>")
+def is_unreadable(text: Column, value: Column, kind: str) -> Column:
+    """True if a field's ``text`` is misspelt, or its ``try_cast`` gave no finite ``value``."""
+    if kind not in SPELLINGS:
+        return F.lit(False)
+    usable = finite(value) if kind == "double" else value
+    return text.isNotNull() & (usable.isNull() | ~text.rlike(rf"\A{SPELLINGS[kind]}\z"))
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, as written."""
+def json_type(value: Column | str) -> Column:
+    """A variant's type: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     names = {
         "STRING": "string",
         "BOOLEAN": "boolean",

@@ -1,22 +1,25 @@
 """Walk-forward tests: predict each period's trips with a model fitted on those finished before."""
 
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import all_present
-from tripcast.functions.features import logged_features
+from tripcast.functions.features import feature_numbers, logged_features
 from tripcast.functions.times import day_number, week_number
-from tripcast.models.moments import Moments, moments_by, summary_column
-from tripcast.models.neighbors import slide_window, window_entry, window_model
-from tripcast.models.payloads import MAX_POINTS, Model
+from tripcast.models.geometry import feature_matrix
+from tripcast.models.moments import Moments, moments_by
+from tripcast.models.payloads import MAX_POINTS, NEIGHBORS, Model, NeighborModel
 from tripcast.models.scoring import Scorer
 from tripcast.models.tree import fit_tree
 from tripcast.operators.labels import finished_at, with_outcome
 from tripcast.operators.records import first_per_trip, first_predictions
+from tripcast.operators.spreading import cogroup_in_lanes, join_lookup
 from tripcast.schemas import FEATURES
 from tripcast.session import concurrently, local_frame
 from tripcast.sources.storage import materialize
@@ -53,7 +56,7 @@ def _predict(trips: DataFrame, fits: DataFrame) -> DataFrame:
     """Score trips with the ``payload`` of their period, and add the other columns of ``fits``."""
     as_version = {"model": F.lit("backtest"), "model_version": F.col("period")}
     scored = Scorer(fits.withColumns(as_version)).score(trips.withColumns(as_version))
-    return scored.join(fits.drop("payload"), "period")
+    return join_lookup(scored, fits.drop("payload"), ["period"])
 
 
 def _fits(trips: DataFrame, known: Mapping[int, Moments], models: list[Model]) -> DataFrame:
@@ -88,43 +91,58 @@ def weekly_tree(logs: TripLogs) -> DataFrame:
     return predicted.select("trip_id", "training_samples", "baseline", "duration", "prediction")
 
 
-def _slide_over_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold daily summaries, in order, into the neighbour model that each day starts with."""
-    known, window = Moments.empty(), []
-    for batch in batches:
-        for index in range(len(batch)):
-            (day,) = batch.slice(index, 1).to_pylist()
-            if day["summary"]:
-                known += Moments.from_summary(day["summary"])
-                window = slide_window(window, (entry.values() for entry in day["entries"]))
-            payload = window_model(window, known.scaler()).payload(known.count)
-            yield pa.record_batch(
-                {
-                    "period": [day["period"]],
-                    "payload": [payload],
-                    "window_size": pa.array([len(window)], pa.int32()),
-                }
-            )
+def _days_in_reach(samples: DataFrame, periods: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Pairs (``known_from``, ``period``) of the days whose samples can be in a period's window.
 
-
-def daily_neighbors(logs: TripLogs) -> DataFrame:
-    """Each day's trips predicted from the most similar of the last trips finished before it.
-
-    A day's samples are first reduced to their moments and the few that can enter the window.
-    Only those summaries, whose size is fixed, are then walked through in order.
+    A window reaches back until it is sure to be full. Samples that seem to end on an earlier day
+    than they began are not counted towards that, because older ones may outrank them.
     """
-    trips = _trips_by_period(logs, day_number)
-    samples = trips.where(F.isnotnull("known_from")).withColumn("period", F.col("known_from"))
+    is_regular = F.col("known_from") == day_number("drop_off_at") + 1
+    regular = dict(samples.groupBy("known_from").agg(F.count_if(is_regular)).collect())
+    days = sorted(regular)
+    for period in periods:
+        room = MAX_POINTS
+        for day in reversed(days[: bisect_right(days, period)]):
+            yield day, period
+            room -= regular[day]
+            if room <= 0:
+                break
+
+
+def _daily_windows(samples: DataFrame, periods: Iterable[int]) -> DataFrame:
+    """The samples in each period's window. Spark applies the limit before the shuffle too."""
+    pairs = _days_in_reach(samples, periods)
+    reach = local_frame(samples.sparkSession, pairs, "known_from bigint, period bigint")
     latest_first = Window.partitionBy("period").orderBy(F.desc("drop_off_at"), F.desc("trip_id"))
-    entries = (
-        samples.withColumn("recency", F.row_number().over(latest_first))
+    return (
+        join_lookup(samples.drop("period"), reach, ["known_from"])
+        .withColumn("recency", F.row_number().over(latest_first))
         .where(F.col("recency") <= MAX_POINTS)
-        .groupBy("period")
-        .agg(F.collect_list(window_entry()).alias("entries"))
+        .select("period", "trip_id", *feature_numbers(), "duration")
     )
-    summaries = samples.groupBy("period").agg(summary_column()).join(entries, "period")
-    days = summaries.join(trips.select("period").distinct(), "period", "full")
-    fits = days.repartition(1).sortWithinPartitions("period").mapInArrow(
-        _slide_over_days, "period bigint, payload string, window_size int"
+
+
+def daily_neighbors(logs: TripLogs) -> DataFrame:
+    """Each day's trips predicted from the most similar of the last trips finished before it."""
+    trips = _trips_by_period(logs, day_number)
+    scalers = {day: moments.scaler() for day, moments in _moments_by_period(trips).items()}
+
+    def predict(targets: pa.Table, window: pa.Table) -> pa.Table:
+        scaler, by_id = scalers[targets["period"][0].as_py()], window.sort_by("trip_id")
+        points = scaler.standardize(feature_matrix(by_id))
+        model = NeighborModel(scaler, NEIGHBORS, points, by_id["duration"].to_numpy())
+        return pa.table(
+            {
+                "trip_id": targets["trip_id"],
+                "window_size": np.full(len(targets), len(window), np.int32),
+                "prediction": model.predict(feature_matrix(targets)),
+            }
+        )
+
+    return cogroup_in_lanes(
+        trips.select("period", "trip_id", *feature_numbers()),
+        _daily_windows(trips.where(F.isnotnull("known_from")), scalers),
+        ["period"],
+        predict,
+        "trip_id string, window_size int, prediction double",
     )
-    return _predict(trips, materialize(fits)).select("trip_id", "window_size", "prediction")

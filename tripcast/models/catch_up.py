@@ -10,6 +10,7 @@ from tripcast.models.scoring import Scorer
 from tripcast.models.versions import VERSION, current_versions
 from tripcast.operators.encoding import end_offsets, place_in_topic, prediction_key
 from tripcast.operators.features import feature_view
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURES, TABLES
 from tripcast.sources.sinks import AppendTable
 from tripcast.sources.storage import Location, scratch_folder
@@ -17,10 +18,10 @@ from tripcast.sources.tables import TripLogs, table_file
 
 
 def predict_for_log(
-    features: DataFrame, scorer: Scorer, ends: dict[int, int], now: datetime, scratch: Location
+    features: DataFrame, scorer: Scorer, ends: list[int], now: datetime, scratch: Location
 ) -> DataFrame:
     """Score trips with every model, as rows that continue a prediction log at offsets ``ends``."""
-    placed = place_in_topic(scorer.fan_out(features), ["trip_id", "model"], ends, scratch)
+    placed = place_in_topic(scorer.fan_out(features), ends, scratch)
     logged = {"features": F.struct(*FEATURES), "received_at": time_literal(now)}
     return scorer.score(placed).withColumns(logged)
 
@@ -39,5 +40,5 @@ def catch_up(logs: TripLogs, store: DataFrame, folder: Location) -> DataFrame:
     with scratch_folder(folder.spark) as scratch:
         rows = predict_for_log(waiting, scorer, end_offsets(logged), utc_now(), scratch)
         log.append(batch_id, rows)
-    added = log.read_batch(batch_id).join(scorer.versions(), "model")
+    added = join_lookup(log.read_batch(batch_id), scorer.versions(), ["model"])
     return added.select("trip_id", *VERSION, prediction_key().alias("record_key"), "prediction")

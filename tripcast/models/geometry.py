@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
+from tripcast.schemas import FEATURES
+
 # Distances that agree to this many decimals are ties.
 DISTANCE_DECIMALS = 9
 # Distances computed in one go: few enough to stay in the processor's cache.
@@ -18,6 +20,11 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def feature_matrix(rows: pa.Table) -> np.ndarray:
+    """The six feature columns of a table, as numbers."""
+    return as_matrix(rows[name].cast(pa.float64()) for name in FEATURES)
+
+
 def positions_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each label that occurs, with the positions at which it does."""
     order = np.argsort(labels, kind="stable")

@@ -64,7 +64,8 @@ class NeighborLearner(Learner):
     def __init__(self, start: NeighborModel):
         super().__init__()
         self.k = start.k
-        stored = np.column_stack([start.points * start.scaler.sd + start.scaler.mean, start.durations])
+        features = start.points * start.scaler.sd + start.scaler.mean
+        stored = np.column_stack([features, start.durations])
         long_ago = np.iinfo(np.int64).min
         self.window = [(long_ago + age, "", *row) for age, row in enumerate(stored.tolist())]
         self._stored_points, self._stored_scaler = len(stored), start.scaler

@@ -15,6 +15,7 @@ from tripcast.models.geometry import as_matrix
 from tripcast.models.moments import VARIABLES, Moments, moments_by, moments_of
 from tripcast.models.payloads import WIDTH, LinearModel, Scaler
 from tripcast.models.scoring import COEFFICIENTS, coefficients, linear_estimate
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURES
 from tripcast.session import local_frame
 from tripcast.sources.storage import materialize, scratch_folder
@@ -73,13 +74,11 @@ def online_descent(samples: DataFrame, rate: float = LEARNING_RATE) -> DataFrame
         steps.append((hour, coefficients(tested), model.intercept, *model.weights.tolist()))
 
     schema = f"hour_start timestamp_ntz, {COEFFICIENTS}, {_TERM_COLUMNS}"
+    models = local_frame(samples.sparkSession, steps, schema).select(
+        "hour_start", "coefficients", F.struct(*TERMS).alias("after")
+    )
     return (
-        hourly.join(
-            local_frame(samples.sparkSession, steps, schema).select(
-                "hour_start", "coefficients", F.struct(*TERMS).alias("after")
-            ),
-            "hour_start",
-        )
+        join_lookup(hourly, models, ["hour_start"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("samples"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.features import feature_numbers
 from tripcast.functions.times import epoch_micros
-from tripcast.models.geometry import Splits, as_matrix, nearest, positions_by_label
+from tripcast.models.geometry import Splits, as_matrix, feature_matrix, nearest, positions_by_label
 from tripcast.models.moments import moments_of
 from tripcast.models.payloads import MAX_POINTS, NEIGHBORS, WIDTH, NeighborModel, Scaler
 from tripcast.operators.spreading import ROWS_PER_TASK, cogroup_in_lanes
@@ -124,7 +124,7 @@ def _search_cells(targets: DataFrame, samples: DataFrame, k: int) -> DataFrame:
     """Add the samples ``found`` in each target's cell, and shorten its ``reach`` to the k-th."""
 
     def search(some: pa.Table, cell: pa.Table) -> pa.Table:
-        points, queries = (as_matrix(table.select(FEATURES).columns) for table in (cell, some))
+        points, queries = feature_matrix(cell), feature_matrix(some)
         positions, distances = _search(points, queries, some["reach"].to_numpy(), k)
         is_hit = np.isfinite(distances)
         hits = cell.select(["trip_id", "duration"]).take(positions[is_hit])
@@ -155,8 +155,12 @@ def _cell_functions(cells: Cells):
     return home_cell(*FEATURES), cells_in_reach("reach", *FEATURES)
 
 
-def similar_trips(trips: DataFrame, k: int = NEIGHBORS, cell_samples: int | None = None,
-                  max_cells: int = MAX_CELLS) -> DataFrame:
+def similar_trips(
+    trips: DataFrame,
+    k: int = NEIGHBORS,
+    cell_samples: int | None = None,
+    max_cells: int = MAX_CELLS,
+) -> DataFrame:
     """For each trip without a ``duration``, exactly the ``k`` most similar ones that have one.
 
     The standardised samples are spread over cells of about ``cell_samples`` each. A target first
@@ -194,7 +198,8 @@ def similar_trips(trips: DataFrame, k: int = NEIGHBORS, cell_samples: int | None
     visitors = at_home.drop("found").withColumn("cell", F.explode(cells_in_reach))
     candidates = at_home.unionByName(_search_cells(visitors, samples, k))
 
-    place = F.row_number().over(Window.partitionBy("trip_id").orderBy("distance", "neighbor_trip_id"))
+    nearest_first = Window.partitionBy("trip_id").orderBy("distance", "neighbor_trip_id")
+    place = F.row_number().over(nearest_first)
     return (
         candidates.select("trip_id", F.inline("found"))
         .select("trip_id", place.alias("place"), "neighbor_trip_id", "distance", "duration")

@@ -63,10 +63,12 @@ def train_and_test(archive: DataFrame, folder: Location) -> DataFrame:
     test_start = _test_start(trips)
     is_training = finished_at() < time_literal(test_start)
     is_test = F.col("pick_up_at") >= time_literal(test_start)
-    labels = ["pick_up_at", "drop_off_at", "duration"]
+    labelled = features_with_speeds(
+        trips, trips.where(is_training), keep=["pick_up_at", "drop_off_at", "duration"]
+    )
 
     with scratch_folder(spark) as scratch:
-        samples = materialize(features_with_speeds(trips, trips.where(is_training), labels), scratch)
+        samples = materialize(labelled, scratch)
         training = samples.where(is_training)
         moments = moments_of(training)
         models = _fit_models(training, moments)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.features import feature_numbers
 from tripcast.operators.running import ordered_blocks, sums_over_blocks
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURES
 
 LEARNING_ORDER = ("drop_off_at", "trip_id")
@@ -53,7 +54,7 @@ def scaled_features(samples: DataFrame) -> DataFrame:
     numbers = samples.select("model", *LEARNING_ORDER, *feature_numbers())
     blocks = ordered_blocks(numbers, ["model", *LEARNING_ORDER])
     first = F.min(F.struct(*LEARNING_ORDER, *FEATURES)).alias("origin")
-    shifted = blocks.join(blocks.groupBy("model").agg(first), "model").withColumns(
+    shifted = join_lookup(blocks, blocks.groupBy("model").agg(first), ["model"]).withColumns(
         {name: F.col(name) - F.col(f"origin.{name}") for name in FEATURES}
     )
     sums = {"sample_no": F.lit(1)}

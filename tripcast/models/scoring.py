@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.columns import finite
 from tripcast.functions.features import feature_numbers, logged_features
-from tripcast.models.geometry import as_matrix, positions_by_label
+from tripcast.models.geometry import as_matrix, feature_matrix, positions_by_label
 from tripcast.models.payloads import LinearModel, parse_payload
 from tripcast.models.versions import VERSION, current_versions, version_spans, with_version_then
 from tripcast.operators.records import first_predictions, first_records
-from tripcast.operators.spreading import cogroup_in_lanes, with_every_model
-from tripcast.schemas import FEATURES
+from tripcast.operators.spreading import cogroup_in_lanes, join_lookup, with_every_model
 from tripcast.session import local_frame
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -64,8 +63,7 @@ def _score_lane(rows: pa.Table, version: pa.Table) -> pa.Table:
     model = parse_payload(version["payload"][0].as_py()) if len(version) else None
     if model is None:
         return rows.slice(0, 0).append_column("prediction", pa.array([], pa.float64()))
-    features = as_matrix(rows[name].cast(pa.float64()) for name in FEATURES)
-    return rows.append_column("prediction", pa.array(model.predict(features)))
+    return rows.append_column("prediction", pa.array(model.predict(feature_matrix(rows))))
 
 
 class Scorer:
@@ -122,7 +120,7 @@ class Scorer:
 def rescore(predictions: DataFrame, store: DataFrame, kind: str) -> DataFrame:
     """Score the logged features again with their model's current version, if it is of ``kind``."""
     scorer = Scorer(current_versions(store).where(F.col("kind") == kind))
-    wanted = predictions.join(scorer.versions(), "model")
+    wanted = join_lookup(predictions, scorer.versions(), ["model"])
     shown = first_predictions(wanted, "model_version", *logged_features())
     return scorer.score(shown).select("trip_id", *VERSION, "prediction")
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import json_fields as js
@@ -12,6 +12,7 @@ from tripcast.functions.times import hour_start, seconds_between
 from tripcast.models.payloads import KINDS
 from tripcast.operators.labels import absolute_error, completed_trips, predicted_value
 from tripcast.operators.records import first_records, stack
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import TABLES
 from tripcast.session import local_frame
 from tripcast.sources.sinks import AppendTable, SnapshotTable
@@ -36,13 +37,12 @@ def model_store_at(folder: Location) -> AppendTable:
 
 def with_kind(store: DataFrame) -> DataFrame:
     """Add ``kind``, which is null unless the payload is a whole JSON object of a known kind."""
-    parsed = store.withColumn("kind", js.parse_marked("payload"))
-    named = parsed.withColumn("kind", js.field(js.marked_object("kind"), "kind").try_cast("string"))
+    named = store.withColumn("kind", js.parse_object("payload", "kind string")["kind"])
     known = F.when(F.col("kind").isin(*KINDS), F.col("kind"))
     return named.select(*store.columns, evaluated_once(known.alias("kind")))
 
 
-def _newest_usable():
+def _newest_usable() -> Column:
     upload = F.struct("model_version", "updated_at", "kind", "payload")
     return F.max(F.when(F.isnotnull("kind"), upload)).alias("newest")
 
@@ -55,8 +55,9 @@ def current_versions(store: DataFrame) -> DataFrame:
 
 def latest_models(store: DataFrame) -> DataFrame:
     """:func:`current_versions`, with the number of each model's versions that are broken."""
-    broken = F.count_distinct(F.when(F.isnull("kind"), F.col("model_version")))
-    models = with_kind(store).groupBy("model").agg(_newest_usable(), broken.alias("broken_versions"))
+    unusable = F.when(F.isnull("kind"), F.col("model_version"))
+    broken = F.count_distinct(unusable).alias("broken_versions")
+    models = with_kind(store).groupBy("model").agg(_newest_usable(), broken)
     return models.where(F.isnotnull("newest")).select("model", "newest.*", "broken_versions")
 
 
@@ -117,8 +118,7 @@ def with_version_then(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """
     at = F.col("received_at")
     return (
-        rows.withColumn("hour", hour_start(at))
-        .join(spans, ["model", "hour"])
+        join_lookup(rows.withColumn("hour", hour_start(at)), spans, ["model", "hour"])
         .where((F.col("since") <= at) & (F.isnull("until") | (at < F.col("until"))))
         .drop("hour", "since", "until")
     )

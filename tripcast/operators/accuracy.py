@@ -45,34 +45,31 @@ def _accumulated(totals: DataFrame) -> DataFrame:
     return history.withColumn("delta", change).drop("error_sum")
 
 
-def standings(totals: DataFrame, step: str) -> DataFrame:
+def standings(totals: DataFrame) -> DataFrame:
     """Rank the models by overall error at the end of each period in which any has samples.
 
-    ``totals`` come from :func:`error_totals`, and ``step`` is the length of their periods. A model
-    without new samples keeps its figures, with a ``delta`` of 0.
+    ``totals`` come from :func:`error_totals`. A model without new samples keeps its figures, with
+    a ``delta`` of 0.
     """
-    interval = F.expr(f"INTERVAL {step}")
-    next_period = F.lead("period").over(Window.partitionBy("model").orderBy("period"))
-    last_period = F.max("period").over(Window.partitionBy())
+    numbered = totals.withColumn("turn", F.dense_rank().over(Window.orderBy("period")))
+    next_turn = F.lead("turn").over(Window.partitionBy("model").orderBy("period"))
     carried = (
-        _accumulated(totals.withColumn("last_period", last_period))
-        .withColumn("holds_until", F.coalesce(next_period - interval, "last_period"))
+        _accumulated(numbered.withColumn("last_turn", F.max("turn").over(Window.partitionBy())))
+        .withColumn("holds_until", F.coalesce(next_turn - 1, "last_turn"))
+        .withColumn("turn", F.explode(F.sequence("turn", "holds_until")))
         .withColumnRenamed("period", "changed_in")
-        .withColumn("period", F.explode(F.sequence("changed_in", "holds_until", interval)))
     )
-    is_news = F.col("period") == F.col("changed_in")
-    period = Window.partitionBy("period")
-    ranking = period.orderBy(F.round("mean_absolute_error", RANKING_DECIMALS), "model")
-    ranked = carried.select(
+    turn = Window.partitionBy("turn")
+    ranking = turn.orderBy(F.round("mean_absolute_error", RANKING_DECIMALS), "model")
+    is_news = F.col("changed_in") == F.col("period")
+    return carried.withColumn("period", F.max("changed_in").over(turn)).select(
         "period",
         "model",
         F.row_number().over(ranking).alias("standing"),
         "samples",
         "mean_absolute_error",
         F.when(is_news, F.col("delta")).otherwise(0.0).alias("delta"),
-        F.bool_or(is_news).over(period).alias("has_news"),
     )
-    return ranked.where("has_news").drop("has_news")
 
 
 def hourly_history(samples: DataFrame) -> DataFrame:
@@ -83,7 +80,7 @@ def hourly_history(samples: DataFrame) -> DataFrame:
 
 def daily_report(samples: DataFrame) -> DataFrame:
     """The leaderboard of every day with samples, formatted for the dashboard."""
-    return standings(error_totals(samples, F.to_date("drop_off_at")), "1 DAY").select(
+    return standings(error_totals(samples, F.to_date("drop_off_at"))).select(
         F.col("period").alias("report_date"),
         "model",
         "standing",

@@ -12,10 +12,11 @@ from tripcast.schemas import DROP_OFFS, PICK_UPS, TOPIC_PARTITIONS
 def _events(trips: DataFrame) -> DataFrame:
     """A row for each trip's departure and, if its duration is known, one for its arrival."""
     arrival = plus_seconds("pickup_datetime", F.col("trip_duration"))
+    event_at = F.when(F.col("is_arrival"), arrival).otherwise(F.col("pickup_datetime"))
     return (
         trips.where(F.isnotnull("pickup_datetime"))
         .withColumn("is_arrival", F.explode(F.lit([False, True])))
-        .withColumn("event_at", F.when(F.col("is_arrival"), arrival).otherwise(trips.pickup_datetime))
+        .withColumn("event_at", event_at)
         .where(F.isnotnull("event_at"))
     )
 

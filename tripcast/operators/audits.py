@@ -2,13 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import json_fields as js
-from tripcast.functions.columns import evaluated_once
 from tripcast.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_between
-from tripcast.operators.decoding import with_document
 from tripcast.operators.quantiles import summarize
 from tripcast.operators.records import per_trip, stack
 from tripcast.schemas import ARRIVAL, DROP_OFFS, PICK_UPS, TOPICS, Topic
@@ -27,21 +25,26 @@ def _tagged(topics: Mapping[Topic, DataFrame], *columns: str) -> DataFrame:
 
 def payload_schema(topics: Mapping[Topic, DataFrame]) -> DataFrame:
     """The fields, two levels deep, and JSON types that each topic carries, and since when."""
-    documents = with_document(_tagged(topics, "record_value", "received_at")).select(
-        "topic", "received_at", evaluated_once(js.read_object(F.col("document")).alias("fields"))
+    records = _tagged(topics, "record_value", "received_at")
+    members_of = records.sparkSession.tvf.variant_explode_outer
+    fields = (
+        records.withColumn("document", js.parse_variant("record_value"))
+        .lateralJoin(members_of(F.col("document").outer()).alias("top"))
+        .where(F.isnotnull("top.key"))
+        .lateralJoin(members_of(F.col("top.value").outer()).alias("child"))
     )
-    top = documents.select("topic", "received_at", F.explode("fields").alias("name", "value"))
 
-    def described(path, value):
-        return F.struct(path.alias("field_path"), js.json_type(value).alias("json_type"))
+    def described(is_listed: Column, path: Column, value: str) -> Column:
+        field = F.struct(path.alias("field_path"), js.json_type(value).alias("json_type"))
+        return F.when(is_listed, field)
 
-    itself = F.array(described(F.col("name"), F.col("value")))
-    children = F.transform(
-        F.map_entries(js.read_object(F.col("value"))),
-        lambda child: described(F.concat("name", F.lit("."), child.key), child.value),
-    )
+    # A top-level field is listed beside its first child. Elements of arrays have no key.
+    itself = described(F.zeroifnull("child.pos") == 0, F.col("top.key"), "top.value")
+    nested_path = F.concat("top.key", F.lit("."), "child.key")
+    child = described(F.isnotnull("child.key"), nested_path, "child.value")
     return (
-        top.select("topic", "received_at", F.inline(F.coalesce(F.concat(children, itself), itself)))
+        fields.select("topic", "received_at", F.inline(F.array(itself, child)))
+        .where(F.isnotnull("field_path"))
         .groupBy("topic", "field_path", "json_type")
         .agg(
             F.count("*").alias("row_count"),

@@ -4,7 +4,7 @@ A record is valid if its key is UTF-8, its value is one strict JSON object in UT
 field that is used is absent, null or readable. Other fields are ignored.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,39 +19,44 @@ KEY_SEPARATOR = "#"
 
 
 class Field(NamedTuple):
+    """A column, the dotted path of the JSON field that fills it, and its type."""
+
     column: str
     path: str
-    read: Callable[[Column], Column]
+    kind: str
 
 
-# The wire format: which JSON field of each topic fills which column.
+# The wire format of each topic.
 FIELDS = {
     PICK_UPS: (
-        Field("pick_up_at", "pickup_datetime", js.read_time),
-        Field("passenger_count", "passenger_count", js.read_integer),
-        Field("pick_up_longitude", "pickup_longitude", js.read_number),
-        Field("pick_up_latitude", "pickup_latitude", js.read_number),
-        Field("drop_off_longitude", "dropoff_longitude", js.read_number),
-        Field("drop_off_latitude", "dropoff_latitude", js.read_number),
+        Field("pick_up_at", "pickup_datetime", "timestamp_ntz"),
+        Field("passenger_count", "passenger_count", "int"),
+        Field("pick_up_longitude", "pickup_longitude", "double"),
+        Field("pick_up_latitude", "pickup_latitude", "double"),
+        Field("drop_off_longitude", "dropoff_longitude", "double"),
+        Field("drop_off_latitude", "dropoff_latitude", "double"),
     ),
-    DROP_OFFS: (Field("drop_off_at", "drop_off_datetime", js.read_time),),
+    DROP_OFFS: (Field("drop_off_at", "drop_off_datetime", "timestamp_ntz"),),
     PREDICTIONS: (
-        Field("features", "features", js.read_object),
-        Field("passenger_count", "features.passenger_count", js.read_integer),
-        Field("is_weekend", "features.is_weekend", js.read_flag),
-        Field("l1_distance", "features.l1_distance", js.read_number),
-        Field("avg_speed_by_hour", "features.avg_speed_by_hour", js.read_number),
-        Field("hour_cos", "features.hour_cos", js.read_number),
-        Field("hour_sin", "features.hour_sin", js.read_number),
-        Field("prediction", "prediction", js.read_number),
+        Field("passenger_count", "features.passenger_count", "int"),
+        Field("is_weekend", "features.is_weekend", "boolean"),
+        Field("l1_distance", "features.l1_distance", "double"),
+        Field("avg_speed_by_hour", "features.avg_speed_by_hour", "double"),
+        Field("hour_cos", "features.hour_cos", "double"),
+        Field("hour_sin", "features.hour_sin", "double"),
+        Field("prediction", "prediction", "double"),
     ),
 }
 
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``: the value as a variant if it is a strict JSON object, otherwise null."""
-    parsed = records.withColumn("document", js.parse_marked("record_value"))
-    return parsed.withColumn("document", js.marked_object("document"))
+def _document(topic: Topic) -> Column:
+    """The fields of a record's value, still unread; null if it is no object of the right shape."""
+    members = [f"{field.path} {js.parsed_type(field.kind)}" for field in FIELDS[topic]]
+    outer = [member for member in members if not member.startswith("features.")]
+    inner = [member.removeprefix("features.") for member in members if member not in outer]
+    if inner:
+        outer.append(f"features struct<{', '.join(inner)}>")
+    return js.parse_object("record_value", *outer)
 
 
 def _typed_row(topic: Topic) -> Column:
@@ -61,28 +66,30 @@ def _typed_row(topic: Topic) -> Column:
     return F.struct(
         F.substring_index("key", KEY_SEPARATOR, 1).alias("trip_id"),
         F.split_part("key", F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
-        F.when(F.col("features").isNotNull(), F.struct(*FEATURES)).alias("features"),
+        F.when(F.isnotnull("document.features"), F.struct(*FEATURES)).alias("features"),
         "prediction",
     )
 
 
+def _reason(topic: Topic) -> Column:
+    """Why a record is invalid. Only one without a ``document`` is parsed a second time."""
+    is_object = js.parse_object("record_value").isNotNull()
+    reason = F.when(F.isnull("key"), "bad_key").when(
+        F.isnull("document"), F.when(is_object, "bad_field").otherwise("bad_json")
+    )
+    for field in FIELDS[topic]:
+        text, value = F.col(f"document.{field.path}"), F.col(field.column)
+        reason = reason.when(js.is_unreadable(text, value, field.kind), "bad_field")
+    return reason
+
+
 def inspect(topic: Topic, records: DataFrame) -> DataFrame:
     """Add ``typed``, the decoded columns as a struct, and ``reason``, null for a valid record."""
-    fields = FIELDS[topic]
-    found = with_document(records).withColumns(
-        {f"{field.column}_json": js.field("document", field.path) for field in fields}
+    parsed = records.withColumns({"key": js.utf8_text("record_key"), "document": _document(topic)})
+    read = parsed.withColumns(
+        {name: F.col(f"document.{path}").try_cast(kind) for name, path, kind in FIELDS[topic]}
     )
-    read = found.withColumns(
-        {
-            "key": js.utf8_text("record_key"),
-            **{field.column: field.read(F.col(f"{field.column}_json")) for field in fields},
-        }
-    )
-    reason = F.when(F.isnull("key"), "bad_key").when(F.isnull("document"), "bad_json")
-    for field in fields:
-        unreadable = F.isnull(field.column) & ~js.is_missing(F.col(f"{field.column}_json"))
-        reason = reason.when(unreadable, "bad_field")
-    outcome = evaluated_once(_typed_row(topic).alias("typed"), reason.alias("reason"))
+    outcome = evaluated_once(_typed_row(topic).alias("typed"), _reason(topic).alias("reason"))
     return read.select(*records.columns, outcome)
 
 
@@ -91,11 +98,16 @@ def accepted(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.isnull("reason")).select("typed.*", *ARRIVAL)
 
 
+def rejection(topic: Topic) -> Column:
+    """An inspected record with its bytes and the reason, as a struct; null if it is valid."""
+    details = [F.lit(topic.name).alias("topic"), "record_key", "record_value", *ARRIVAL, "reason"]
+    return F.when(F.isnotnull("reason"), F.struct(*details))
+
+
 def refused(topic: Topic, inspected: DataFrame) -> DataFrame:
-    """The invalid ones of inspected records, with their bytes and the reason."""
-    return inspected.where(F.isnotnull("reason")).select(
-        F.lit(topic.name).alias("topic"), "record_key", "record_value", *ARRIVAL, "reason"
-    )
+    """The invalid ones of inspected records, with the columns of a quarantine."""
+    invalid = inspected.where(F.isnotnull("reason"))
+    return invalid.select(rejection(topic).alias("rejected")).select("rejected.*")
 
 
 def decode(topic: Topic, records: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """From typed rows to keyed JSON topic records; the inverse of :mod:`.decoding`."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,22 +55,18 @@ def partition_of(key: Column | str, partitions: int = TOPIC_PARTITIONS) -> Colum
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def end_offsets(log: DataFrame) -> dict[int, int]:
+def end_offsets(log: DataFrame) -> list[int]:
     """The next free offset of each partition that :func:`place_in_topic` writes to."""
-    written = log.where(F.col("partition_no").between(0, TOPIC_PARTITIONS - 1))
-    return dict(written.groupBy("partition_no").agg(F.max("record_offset") + 1).collect())
+    ends = [
+        F.max(F.when(F.col("partition_no") == partition, F.col("record_offset") + 1))
+        for partition in range(TOPIC_PARTITIONS)
+    ]
+    return list(log.agg(*map(F.zeroifnull, ends)).first())
 
 
-def place_in_topic(
-    rows: DataFrame,
-    order: Sequence[str],
-    ends: Mapping[int, int],
-    scratch: Location | None = None,
-) -> DataFrame:
+def place_in_topic(rows: DataFrame, ends: list[int], scratch: Location) -> DataFrame:
     """Give rows their trip's ``partition_no``, and offsets that continue from ``ends``."""
     spread = rows.withColumn("partition_no", partition_of("trip_id"))
-    numbered = number_rows(spread, ["partition_no"], order, "record_offset", scratch)
-    starts = F.lit([ends.get(partition, 0) for partition in range(TOPIC_PARTITIONS)])
-    return numbered.withColumn(
-        "record_offset", F.col("record_offset") + starts[F.col("partition_no")]
-    )
+    numbered = number_rows(spread, ["partition_no"], [], "record_offset", scratch)
+    start = F.lit(ends)[F.col("partition_no")]
+    return numbered.withColumn("record_offset", start + F.col("record_offset"))

@@ -18,6 +18,7 @@ from tripcast.functions.times import seconds_between
 from tripcast.operators.labels import finished_at, with_outcome
 from tripcast.operators.records import first_per_trip, first_predictions, first_records
 from tripcast.operators.running import ordered_blocks, sums_over_blocks, totals_before
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURES
 from tripcast.sources.tables import TripLogs
 
@@ -149,9 +150,9 @@ def feature_drift(predictions: DataFrame) -> DataFrame:
     )
     sums = {"today": F.col("today"), "yesterday": F.col("yesterday")}
     gap = F.col("today") / F.col("value_count") - F.col("yesterday") / F.col("previous_count")
+    up_to_value = sums_over_blocks(blocks, pair, ["value"], sums)
     return (
-        sums_over_blocks(blocks, pair, ["value"], sums)
-        .join(sizes.where("value_count > 0 AND previous_count > 0"), pair)
+        join_lookup(up_to_value, sizes.where("value_count > 0 AND previous_count > 0"), pair)
         .groupBy(*pair, "value_count", "previous_count")
         .agg(F.max(F.abs(gap)).alias("drift"))
     )

@@ -83,7 +83,9 @@ def learning_queue_changes(logs: TripLogs) -> DataFrame:
     queue = predicted.join(with_duration(arrived.join(departed, "trip_id", "left")), "trip_id")
 
     def change(at: Column, diff: int, duration: Column) -> Column:
-        return F.struct(at.alias("changed_at"), F.lit(diff).alias("diff"), duration.alias("duration"))
+        return F.struct(
+            at.alias("changed_at"), F.lit(diff).alias("diff"), duration.alias("duration")
+        )
 
     entered, corrected = F.greatest("predicted", "arrived"), F.col("departed")
     duration, unknown = F.col("duration"), F.lit(None).cast("double")

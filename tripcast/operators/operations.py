@@ -29,10 +29,11 @@ def _first_received(log: DataFrame, name: str) -> DataFrame:
 
 def ops_perf(logs: TripLogs) -> DataFrame:
     """One row: mean seconds from pick-up to latest prediction, trips completed and under way."""
+    latest = per_trip(logs.predictions, F.max("received_at").alias("predicted"))
     trips = (
         _first_received(logs.pick_ups, "departed")
         .join(first_per_trip(logs.drop_offs, "drop_off_at"), "trip_id", "left")
-        .join(per_trip(logs.predictions, F.max("received_at").alias("predicted")), "trip_id", "left")
+        .join(latest, "trip_id", "left")
     )
     return trips.agg(
         F.avg(seconds_between("departed", "predicted")).alias("prediction_lag"),
@@ -78,10 +79,11 @@ def ops_perf_history(logs: TripLogs) -> DataFrame:
     departures = _first_received(logs.pick_ups, "departed")
     arrivals = first_per_trip(logs.drop_offs, received_as("arrived"), "drop_off_at")
     completions = departures.join(arrivals.where(F.isnotnull("drop_off_at")), "trip_id")
+    completed_at = F.greatest("departed", "arrived").alias("at")
     changes = stack(
         [
             departures.select(F.col("departed").alias("at"), F.lit(1).alias("started")),
-            completions.select(F.greatest("departed", "arrived").alias("at"), F.lit(1).alias("done")),
+            completions.select(completed_at, F.lit(1).alias("done")),
             _lag_changes(departures, logs.predictions),
             *(log.where(F.isnotnull("trip_id")).select(received_as("at")) for log in logs),
         ]
@@ -141,23 +143,23 @@ def missing_predictions(
 ) -> DataFrame:
     """Each trip and model that was in the store at its pick-up yet gave it no finite value."""
     models = model_store.groupBy("model").agg(epoch_micros(F.min("updated_at")).alias("since"))
-    # Sets of model names: they do not grow when a trip is predicted again and again.
-    answers = per_trip(
-        predictions,
-        F.collect_set("model").alias("tried"),
-        F.collect_set(F.when(F.isnotnull(finite("prediction")), F.col("model"))).alias("answered"),
+    answers = predictions.groupBy("trip_id", "model").agg(
+        F.bool_or(finite("prediction").isNotNull()).alias("has_value")
+    )
+    trips = _first_received(pick_ups, "received_at").join(
+        _first_received(predictions, "predicted"), "trip_id", "left"
     )
-    trips = _first_received(pick_ups, "received_at").join(answers, "trip_id", "left")
     reason = (
-        F.when(F.isnull("tried"), "trip_skipped")
-        .when(~F.array_contains("tried", F.col("model")), "model_skipped")
-        .when(~F.array_contains("answered", F.col("model")), "no_value")
+        F.when(F.isnotnull("has_value"), "no_value")
+        .when(F.isnotnull("predicted"), "model_skipped")
+        .otherwise("trip_skipped")
     )
     return (
         with_every_model(trips, models)
         .where(F.col("since") <= epoch_micros("received_at"))
+        .join(answers, ["trip_id", "model"], "left")
+        .where("has_value IS NOT TRUE")
         .select("trip_id", "model", "received_at", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
     )
 
 

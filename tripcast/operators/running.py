@@ -72,14 +72,14 @@ def number_rows(
     name: str,
     scratch: Location | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 0 without gaps, with a single shuffle of the rows.
+    """Number each group's rows from 0 without gaps, with one shuffle, or none if any order will do.
 
     ``keys`` must have a fixed, small number of values, like the partitions of a topic: the table
-    of block starts, which is broadcast, has at most one row per value plus one per block.
+    of block starts, which is broadcast, has at most one row per value and task.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order) if order else rows
     places = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    blocks = materialize(ranged.withColumns(places), scratch)
+    blocks = materialize(ranged.sortWithinPartitions(*keys, *order).withColumns(places), scratch)
     sizes = blocks.groupBy(*keys, BLOCK).agg(F.count("*").alias("rows"), F.min(name).alias("first"))
     shift = F.zeroifnull(F.sum("rows").over(_earlier_blocks(keys))) - F.col("first")
     starts = sizes.select(*keys, BLOCK, shift.alias("_shift"))
@@ -97,17 +97,18 @@ def totals_before(
     known_at: Column,
     asked_at: Column,
     keep: Sequence[str],
+    asks: Column | bool = True,
     scratch: Location | None = None,
 ) -> DataFrame:
     """Per row, the ``known_count`` and ``known_sum`` of its key's values before ``asked_at``.
 
-    Every row asks once, and tells its own ``value``, if it has one, to rows that ask strictly
-    after its ``known_at``. Both kinds of event go on one time line, so the cost is that of a sort
-    and no pairs are formed. The result also has the key and the columns in ``keep``.
+    A row tells its own ``value``, if it has one, to rows that ask strictly after its ``known_at``.
+    Both kinds of event go on one time line, so the cost is that of a sort and no pairs are formed.
+    The result has the rows for which ``asks`` holds, with the key and the columns in ``keep``.
     """
     tells = F.col("_tells")
-    roles = F.when(value.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
-    events = rows.withColumn("_tells", F.explode(roles)).select(
+    roles = rows.withColumn("_tells", F.explode(F.lit([False, True])))
+    events = roles.where(F.when(tells, value.isNotNull()).otherwise(asks)).select(
         key,
         "_tells",
         F.when(tells, known_at).otherwise(asked_at).alias("_at"),

@@ -1,4 +1,4 @@
-"""Bringing rows and models together without overloading a task."""
+"""Bringing many rows together with a few models or lookup rows, without overloading a task."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,7 +10,27 @@ from pyspark.sql.types import ArrayType
 from tripcast.operators.running import number_rows
 
 MAX_INLINE_MODELS = 256
+MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_TASK = 250_000
+# The number of tasks over which a key is spread when its lookup table is too large to broadcast.
+SALTS = 64
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join of rows that may crowd on one key, such as a model or a day, with narrow rows.
+
+    The lookup table is computed at once, and broadcast if it has at most ``max_rows``. A larger
+    one is joined on a salted key.
+    """
+    few = lookup.limit(max_rows + 1).toArrow()
+    if len(few) <= max_rows:
+        small = rows.sparkSession.createDataFrame(few, lookup.schema)
+        return rows.join(F.broadcast(small), list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def with_every_model(
@@ -44,10 +64,13 @@ def cogroup_in_lanes(
     The caller bounds the lookup rows per key. The other rows are counted, and a key with many is
     split into lanes of about ``rows_per_task``, each with its own copy of the lookup rows.
     """
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_lanes"))
+    lane_count = F.ceil(F.count("*") / rows_per_task).alias("_lanes")
+    lanes = rows.groupBy(*keys).agg(lane_count)
     own_lane = F.pmod(F.xxhash64(*rows.columns), "_lanes")
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_lanes") - 1))
-    left = rows.join(lanes, list(keys)).select(*rows.columns, own_lane.alias("_lane"))
-    right = lookup.join(lanes, list(keys)).select(*lookup.columns, every_lane.alias("_lane"))
+    left = join_lookup(rows, lanes, keys).select(*rows.columns, own_lane.alias("_lane"))
+    right = join_lookup(lookup, lanes, keys).select(*lookup.columns, every_lane.alias("_lane"))
+    # Fresh columns, or Spark takes two sides that stem from one table for an ambiguous self-join.
+    right = right.toDF(*right.columns)
     pairs = left.groupBy(*keys, "_lane").cogroup(right.groupBy(*keys, "_lane"))
     return pairs.applyInArrow(lambda some, all_: work(some.drop_columns("_lane"), all_), schema)

@@ -155,7 +155,9 @@ RECORDS = rf"""
         FROM prediction_records WHERE reason IS NULL
     )"""
 
-DECODED_TRIPS = f"{RECORDS}, {trip_tables('valid_pick_ups', 'valid_drop_offs', 'valid_predictions')}"
+DECODED_TRIPS = ", ".join(
+    [RECORDS, trip_tables("valid_pick_ups", "valid_drop_offs", "valid_predictions")]
+)
 
 VERSIONS = """
     uploads AS (
@@ -188,7 +190,8 @@ SCORING = f"""
         WHERE len(mean) = 6 AND len(sd) = 6
     ),
     tree_nodes AS (
-        SELECT model, model_version, generate_subscripts(nodes, 1) - 1 AS spot, unnest(nodes) AS node
+        SELECT model, model_version, generate_subscripts(nodes, 1) - 1 AS spot,
+            unnest(nodes) AS node
         FROM parsed
     ),
     descent AS (
@@ -214,7 +217,8 @@ SCORING = f"""
     scored AS (
         SELECT trip_id, model, model_version, greatest(estimate, 0) AS prediction
         FROM (
-            SELECT trip_id, model, model_version, intercept + list_dot_product(weights, z) AS estimate
+            SELECT trip_id, model, model_version,
+                intercept + list_dot_product(weights, z) AS estimate
             FROM inputs WHERE kind = 'linear'
             UNION ALL
             SELECT trip_id, model, model_version, node.value

@@ -12,9 +12,9 @@ from tripcast.sources.storage import fresh_folder
 from tripcast.sources.tables import read_logs, read_table
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
 from tripcast.streaming.features import FeatureChanges, HourlySpeed
+from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
-from tripcast.streaming.jobs import consume_stored, replay_stored
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
 from tripcast.streaming.learning import LearningService, OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.loop import PredictLearnLoop
@@ -22,7 +22,7 @@ from tripcast.streaming.monitoring import MonitoringService
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
 # Models improve only from one slice of a replay to the next, so these two get more slices.
-LOOP_SLICES = 4
+LOOP_SLICES = 3
 TREE_SLICES = 6
 
 
@@ -55,7 +55,7 @@ def predict_learn_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system from a cold start; return every prediction with the true duration."""
     # A slice covers far more than the usual wait between uploads, so models go over after each.
     loop = PredictLearnLoop(fresh_folder(spark, "loop"), refresh_seconds=0)
-    predictions = replay_stored(loop, data_dir, LOOP_SLICES)
+    predictions = replay_stored(loop, data_dir, LOOP_SLICES, warm_up=True)
     trips = completed_trips(decode_pick_ups(spark, data_dir), decode_drop_offs(spark, data_dir))
     return predictions.join(trips.select("trip_id", "duration"), "trip_id", "left")
 

@@ -44,7 +44,9 @@ def rejected_records(
     return kept.select("topic", "partition_no", "record_offset", "received_at", "reason", size)
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, topic: Topic, folder: Location | None) -> DataFrame:
+def _rebuilt(
+    spark: SparkSession, data_dir: str, topic: Topic, folder: Location | None
+) -> DataFrame:
     records = encode(topic, read_table(spark, data_dir, topic.typed_table))
     target = next_generation(folder or fresh_folder(spark, "topics")) / table_file(topic.raw_table)
     return as_text(write_table(records, target))
@@ -89,9 +91,8 @@ def backfill_topics(
     tables["undated_trips"] = trips.where(F.isnull("pickup_datetime"))
 
     draft, published = OwnFolder(root), next_generation(root)
-    concurrently(
-        spark, (partial(write_table, rows, draft / table_file(name)) for name, rows in tables.items())
-    )
+    writes = (partial(write_table, rows, draft / table_file(name)) for name, rows in tables.items())
+    concurrently(spark, writes)
     draft.publish(published)
 
     written = stack(

@@ -57,7 +57,8 @@ RESENT_KEYS = f"""
     WITH {RECORDS},
     sendings AS (
         SELECT *, lag(received_at) OVER (PARTITION BY topic, key ORDER BY received_at) AS previous
-        FROM (SELECT DISTINCT topic, key, record_value, {ARRIVAL} FROM records WHERE key IS NOT NULL)
+        FROM (SELECT DISTINCT topic, key, record_value, {ARRIVAL} FROM records)
+        WHERE key IS NOT NULL
     )
     SELECT topic, key AS record_key, count(*) AS record_count,
         count(DISTINCT [record_value]) AS distinct_values,

@@ -1,12 +1,13 @@
 """Stored logs as streams in order of arrival.
 
 The files of a stored log are in no particular order, and Spark's file source knows nothing of the
-times inside them. A replay therefore cuts the logs into slices of ``received_at``, in one pass and
-without a shuffle, and moves one slice at a time into a folder that the streams follow.
+times inside them. A replay therefore cuts the logs into slices of ``received_at``, and moves one
+slice at a time into a folder that the streams follow.
 """
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,35 +19,48 @@ from tripcast.sources.storage import Location, OwnFolder
 # Slices are named after the last microsecond that they cover.
 SLICE = "until"
 MIN_FILE_ROWS = 5000
+# Up to this many slices, each task writes its own part of every slice and nothing is shuffled.
+MAX_SLICES_PER_TASK = 8
+# The sizes of the first slices of a warm-up, relative to the later ones.
+WARM_UP = (0.25, 0.5)
 
 
 class Replay:
-    """A replay of ``logs`` in about equal ``slices``, which resumes if ``folder`` holds one."""
+    """A replay of ``logs`` in about equal ``slices``, which resumes if ``folder`` holds one.
 
-    def __init__(self, folder: Location, logs: Mapping[str, DataFrame], slices: int):
+    With ``warm_up`` the first slices are shorter, so that untrained models get labels early.
+    """
+
+    def __init__(
+        self, folder: Location, logs: Mapping[str, DataFrame], slices: int, warm_up: bool = False
+    ):
         self._columns = {table: log.columns for table, log in logs.items()}
         self._records = stack(log.withColumn("log", F.lit(table)) for table, log in logs.items())
         self._waiting = folder / "waiting"
         self._released = (folder / "released").make_folder()
         if not self._waiting.exists():
+            sizes = [*(WARM_UP if warm_up else ()), *[1.0] * slices][:slices]
             draft = OwnFolder(folder)
-            self._cut(draft, slices)
+            self._cut(draft, [end / sum(sizes) for end in accumulate(sizes)])
             draft.publish(self._waiting)
-        self._until = max(self._released.numbered(f"{SLICE}="), default=0)
+        self._until = max(self._released.numbered(f"{SLICE}="), default=None)
 
-    def _cut(self, target: Location, slices: int) -> None:
+    def _cut(self, target: Location, shares: list[float]) -> None:
+        """Write slices that end after about these shares of all records."""
         arrival = epoch_micros("received_at")
-        shares = [(number + 1) / slices for number in range(slices)]
         quantiles, last, count = self._records.agg(
-            F.percentile_approx(arrival, shares, 100 * slices), F.max(arrival), F.count("*")
+            F.percentile_approx(arrival, shares, 100 * len(shares)), F.max(arrival), F.count("*")
         ).first()
         ends = sorted({*quantiles[:-1], last}) if count else [0]
         own_end = F.coalesce(*(F.when(arrival <= end, F.lit(end).cast("bigint")) for end in ends))
+        sliced = self._records.withColumn(SLICE, own_end)
+        if len(ends) > MAX_SLICES_PER_TASK:
+            sliced = sliced.hint("rebalance", SLICE, "log")
         # Enough files for every core to have a part in each slice, even if the logs are one file.
         cores = target.spark.sparkContext.defaultParallelism
-        writer = self._records.withColumn(SLICE, own_end).write.partitionBy(SLICE, "log")
         file_rows = max(MIN_FILE_ROWS, count // (len(ends) * cores))
-        writer.option("maxRecordsPerFile", file_rows).parquet(target.path)
+        writer = sliced.write.partitionBy(SLICE, "log").option("maxRecordsPerFile", file_rows)
+        writer.parquet(target.path)
 
     def streams(self) -> dict[str, DataFrame]:
         """One stream per log. They share a source, so a micro-batch holds whole slices of all."""
@@ -57,6 +71,9 @@ class Replay:
             for table, columns in self._columns.items()
         }
 
+    def has_begun(self) -> bool:
+        return self._until is not None
+
     def remaining(self) -> int:
         return len(self._waiting.numbered(f"{SLICE}="))
 
@@ -68,4 +85,4 @@ class Replay:
 
     def now(self) -> datetime:
         """The time on the logs' own clock: the end of the last slice released."""
-        return EPOCH + timedelta(microseconds=self._until)
+        return EPOCH + timedelta(microseconds=self._until or 0)

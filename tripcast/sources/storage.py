@@ -43,6 +43,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> Location:
         self._files.mkdirs(self._hadoop_path)
         return self
@@ -90,6 +94,9 @@ class OwnFolder(Location):
     def discard(self) -> None:
         self._files.delete(self._whereabouts._hadoop_path, True)
 
+    def discard_at_exit(self) -> None:
+        self._files.deleteOnExit(self._whereabouts._hadoop_path)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The cluster's folder for intermediate data. Only a local session may go without one."""
@@ -119,9 +126,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[Location]:
 
 
 def materialize(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
-    """Compute rows once into a table on shared storage, where they outlive any executor."""
-    spark = rows.sparkSession
-    return write_table(rows, (scratch or shared_root(spark)) / f"rows-{uuid.uuid4().hex}")
+    """Compute rows once into a table on shared storage, where they outlive any executor.
+
+    The table lasts as long as ``scratch``, or without one until the application ends.
+    """
+    table = OwnFolder(scratch or shared_root(rows.sparkSession))
+    stored = write_table(rows, table / "rows")
+    if scratch is None:
+        table.discard_at_exit()
+    return stored
 
 
 def write_table(rows: DataFrame, target: Location) -> DataFrame:

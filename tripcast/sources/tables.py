@@ -49,7 +49,7 @@ def read_topics(spark: SparkSession, data_dir: str) -> dict[Topic, DataFrame]:
     return {topic: read_table(spark, data_dir, topic.raw_table) for topic in TOPICS}
 
 
-def follow_path(spark: SparkSession, table: str, path: str, **options: str) -> DataFrame:
+def follow_path(spark: SparkSession, table: str, path: str, **options: str | int) -> DataFrame:
     """A stream of the files that are at ``path`` now or are added later."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
@@ -59,6 +59,9 @@ def follow_path(spark: SparkSession, table: str, path: str, **options: str) -> D
 
 
 def follow_tables(
-    spark: SparkSession, data_dir: str, tables: Iterable[str]
+    spark: SparkSession, data_dir: str, tables: Iterable[str], **options: str | int
 ) -> dict[str, DataFrame]:
-    return {name: follow_path(spark, name, f"{data_dir}/{table_file(name)}") for name in tables}
+    return {
+        table: follow_path(spark, table, f"{data_dir}/{table_file(table)}", **options)
+        for table in tables
+    }

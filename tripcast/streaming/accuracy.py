@@ -80,7 +80,7 @@ class BestModel(StreamJob):
     def _log_changes(self, include_last_hour: bool) -> None:
         """Append the changes of leader that are later than the last one in the log."""
         hours = Window.orderBy("period")
-        leaders = standings(self.totals.latest(), "1 HOUR").where("standing = 1")
+        leaders = standings(self.totals.latest()).where("standing = 1")
         is_change = ~F.col("model").eqNullSafe(F.lag("model").over(hours))
         is_decided = F.lead("period").over(hours).isNotNull() | include_last_hour
         logged_until = self.leaders.read().agg(F.max("decided_at")).scalar()

@@ -12,15 +12,18 @@ from tripcast.schemas import FEATURE_COLUMNS, FEATURES, TYPED_TABLES
 from tripcast.sources.sinks import BATCH_ID, SavedState, SnapshotTable
 from tripcast.sources.storage import Location
 from tripcast.streaming.jobs import AppendJob, Inputs, UpsertJob
-from tripcast.streaming.trips import final_record, follow_trips, is_new, trip_duration
+from tripcast.streaming.trips import TRIP, final_record, follow_trips, is_new, trip_duration
 
 HOURS_PER_DAY = 24
 
 
 def follow_departures(
-    pick_ups: DataFrame, drop_offs: DataFrame, predictions: DataFrame | None = None
+    pick_ups: DataFrame,
+    drop_offs: DataFrame,
+    predictions: DataFrame | None = None,
+    keys: Sequence[str] = TRIP,
 ) -> DataFrame:
-    """Touched trips that were picked up, with the facts behind their features and ``duration``.
+    """The trips that a batch touches, with the facts behind their features and ``duration``.
 
     The records ``pick_up``, ``drop_off`` and, given a log, ``predicted`` tell what is new.
     """
@@ -31,7 +34,7 @@ def follow_departures(
     if predictions is not None:
         firsts["predicted"] = (predictions, final_record())
     facts = ["pick_up.pick_up_at", "pick_up.passenger_count", "pick_up.l1_distance"]
-    return follow_trips(firsts).where(F.isnotnull("pick_up")).select("*", *facts, trip_duration())
+    return follow_trips(firsts, keys=keys).select("*", *facts, trip_duration())
 
 
 class HourlySpeed(UpsertJob):
@@ -70,7 +73,7 @@ class FeatureChanges(AppendJob):
         trips = follow_departures(*(inputs[table] for table in self.reads))
         is_waiting = F.isnull("predicted")
         leaves = is_new("predicted") & ~is_new("pick_up")
-        touched = trips.where(is_waiting | leaves)
+        touched = trips.where(F.isnotnull("pick_up") & (is_waiting | leaves))
         return touched.select(*self.waiting.columns, is_waiting.alias("is_waiting"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """The inference service: one logged prediction per new trip and stored model."""
 
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,68 @@ from tripcast.functions.features import feature_columns, speed
 from tripcast.models.catch_up import predict_for_log
 from tripcast.models.scoring import Scorer
 from tripcast.models.versions import current_versions
-from tripcast.operators.decoding import decode, inspect
+from tripcast.operators.decoding import inspect, rejection
 from tripcast.operators.encoding import encode, end_offsets
 from tripcast.operators.features import with_pick_up_hour
 from tripcast.operators.running import totals_before
-from tripcast.schemas import DROP_OFFS, PICK_UPS, PREDICTIONS, TOPIC_RECORD, TOPICS
+from tripcast.schemas import (
+    ARRIVAL,
+    DROP_OFFS,
+    FEATURE_COLUMNS,
+    PICK_UPS,
+    PREDICTIONS,
+    REJECTED_RECORD,
+    TOPIC_PARTITIONS,
+    TOPIC_RECORD,
+    TOPICS,
+    Topic,
+)
 from tripcast.session import cached
 from tripcast.sources.sinks import AppendTable, SavedState
 from tripcast.sources.storage import Location, scratch_folder
 from tripcast.sources.tables import table_file
 from tripcast.streaming.features import HOURS_PER_DAY, follow_departures
-from tripcast.streaming.ingest import Quarantine
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, Inputs, StreamJob
-from tripcast.streaming.trips import is_new
+from tripcast.streaming.trips import any_new, is_new
 
 # Written beside each record, like message headers: a key cannot be split if its trip id has a '#'.
 HEADERS = ("trip_id", "model", "model_version")
 _FACTS = ("trip_id", "pick_up_at", "passenger_count", "l1_distance")
 
 
+@dataclass
+class _Progress:
+    """What a batch needs of the earlier ones: speeds per hour, and offsets per partition."""
+
+    speed_counts: list[int] = field(default_factory=lambda: [0] * HOURS_PER_DAY)
+    speed_sums: list[float] = field(default_factory=lambda: [0.0] * HOURS_PER_DAY)
+    end_offsets: list[int] = field(default_factory=lambda: [0] * TOPIC_PARTITIONS)
+
+
+def _decoded_or_rejected(topic: Topic, records: DataFrame) -> DataFrame:
+    """Typed rows of all records. ``rejected`` keeps an invalid one out of its trip's group."""
+    rows = inspect(topic, records).select("typed.*", *ARRIVAL, rejection(topic).alias("rejected"))
+    return rows.fillna({"trip_id": ""})
+
+
+def _features(batch: DataFrame, progress: _Progress, scratch: Location) -> DataFrame:
+    """The features of the batch's wanted trips."""
+    known = totals_before(
+        batch,
+        key="pick_up_hour",
+        value=F.col("speed"),
+        known_at=F.col("known_at"),
+        asked_at=F.col("asked_at"),
+        keep=_FACTS,
+        asks=F.col("is_wanted"),
+        scratch=scratch,
+    )
+    hour = F.col("pick_up_hour")
+    total = F.get(F.lit(progress.speed_sums), hour) + F.col("known_sum")
+    count = F.get(F.lit(progress.speed_counts), hour) + F.col("known_count")
+    return known.select("trip_id", *feature_columns(F.try_divide(total, count)))
+
+
 class InferenceService(StreamJob):
     """Turns each newly seen pick-up into features, and logs what every current model predicts.
 
@@ -38,7 +82,8 @@ class InferenceService(StreamJob):
     has it, and whether its pick-up was seen before, which puts it in the service's own output.
 
     ``load_store`` returns the model store as it is now; it is called every ``reload_seconds``.
-    The output is the table ``prediction_topic`` of ``folder``.
+    Predictions go to the table ``prediction_topic`` of ``folder``. Invalid records pass through
+    the same query, so that nothing is parsed twice, and go to ``quarantine``.
     """
 
     def __init__(
@@ -49,26 +94,27 @@ class InferenceService(StreamJob):
         has_earlier_log: bool = True,
     ):
         super().__init__(folder)
-        topics = TOPICS if has_earlier_log else (PICK_UPS, DROP_OFFS)
-        self.quarantine = Quarantine(folder / "quarantine", topics)
-        self.parts = [self.quarantine]
-        self.reads = self.quarantine.reads
+        self.topics = TOPICS if has_earlier_log else (PICK_UPS, DROP_OFFS)
+        self.reads = tuple(topic.raw_table for topic in self.topics)
         self.reads_at_once = (PREDICTIONS.raw_table,) if has_earlier_log else ()
         self.output = AppendTable(
             folder / table_file(PREDICTIONS.raw_table),
             f"{TOPIC_RECORD}, trip_id string, model string, model_version bigint",
         )
+        self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
         self._progress = SavedState(folder / "progress")
         self._load_store = load_store
         self._reload = Every(reload_seconds)
         self._scorer: Scorer | None = None
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        """Trips to predict (``is_wanted``), and trips whose ``speed`` became known in the batch."""
-        logs = [decode(t, inputs[t.raw_table]) for t in TOPICS if t.raw_table in self.reads]
-        trips = follow_departures(*logs)
-        is_wanted = is_new("pick_up")
-        if PREDICTIONS.raw_table in self.reads:
+        """Trips to predict, trips whose ``speed`` became known, and newly ``rejected`` records."""
+        logs = [_decoded_or_rejected(topic, inputs[topic.raw_table]) for topic in self.topics]
+        trips = follow_departures(*logs, keys=["trip_id", "rejected"])
+        records = ["pick_up", "drop_off"]
+        is_wanted = F.isnull("rejected") & is_new("pick_up")
+        if PREDICTIONS in self.topics:
+            records.append("predicted")
             is_wanted &= F.isnull("predicted")
         news = with_pick_up_hour(trips).select(
             *_FACTS,
@@ -77,49 +123,43 @@ class InferenceService(StreamJob):
             F.col("pick_up.received_at").alias("asked_at"),
             F.when(is_new("pick_up", "drop_off"), speed()).alias("speed"),
             F.greatest("pick_up.received_at", "drop_off.received_at").alias("known_at"),
+            F.when(any_new(*records), F.col("rejected")).alias("rejected"),
         )
-        return news.where(F.col("is_wanted") | F.isnotnull("speed"))
+        return news.where(F.col("is_wanted") | F.isnotnull("speed") | F.isnotnull("rejected"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self._progress.load(before=batch_id) or {}
-        counts = progress.get("speed_counts", [0] * HOURS_PER_DAY)
-        sums = progress.get("speed_sums", [0.0] * HOURS_PER_DAY)
-        ends = dict(progress.get("end_offsets", []))
-        with cached(batch), scratch_folder(self.spark) as scratch:
-            figures = [F.count("speed"), F.sum("speed"), F.bool_or("is_wanted")]
-            hours = batch.groupBy("pick_up_hour").agg(*figures).collect()
-            if any(is_wanted for *_, is_wanted in hours):
+        progress = _Progress(**(self._progress.load(before=batch_id) or {}))
+        with cached(batch):
+            hours = (
+                batch.groupBy("pick_up_hour")
+                .agg(
+                    F.count("speed").alias("speeds"),
+                    F.sum("speed").alias("speed_sum"),
+                    F.count_if("is_wanted").alias("wanted"),
+                    F.count("rejected").alias("rejected"),
+                )
+                .collect()
+            )
+            if any(hour.rejected for hour in hours):
+                rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
+                self.quarantine.append(batch_id, rejected)
+            if any(hour.wanted for hour in hours):
                 if not self.output.has(batch_id):
-                    features = self._features(batch, counts, sums, scratch)
-                    rows = predict_for_log(features, self._models(), ends, self.clock(), scratch)
-                    self.output.append(batch_id, encode(PREDICTIONS, rows, *HEADERS))
-                ends |= end_offsets(self.output.read_batch(batch_id))
-        for hour, count, total, _ in hours:
-            if count:
-                counts[hour] += count
-                sums[hour] += total
-        progress = {"speed_counts": counts, "speed_sums": sums, "end_offsets": list(ends.items())}
-        self._progress.save(batch_id, progress)
-
-    @staticmethod
-    def _features(
-        batch: DataFrame, counts: list[int], sums: list[float], scratch: Location
-    ) -> DataFrame:
-        """The features of the wanted trips, given the hourly totals of the earlier batches."""
-        known = totals_before(
-            batch,
-            key="pick_up_hour",
-            value=F.col("speed"),
-            known_at=F.col("known_at"),
-            asked_at=F.col("asked_at"),
-            keep=[*_FACTS, "is_wanted"],
-            scratch=scratch,
-        )
-        hour = F.col("pick_up_hour")
-        total = F.get(F.lit(sums), hour) + F.col("known_sum")
-        count = F.get(F.lit(counts), hour) + F.col("known_count")
-        features = feature_columns(F.try_divide(total, count))
-        return known.where("is_wanted").select("trip_id", *features)
+                    self._predict(batch, batch_id, progress)
+                ends = end_offsets(self.output.read_batch(batch_id))
+                progress.end_offsets = list(map(max, progress.end_offsets, ends))
+        for hour in hours:
+            if hour.speeds:
+                progress.speed_counts[hour.pick_up_hour] += hour.speeds
+                progress.speed_sums[hour.pick_up_hour] += hour.speed_sum
+        self._progress.save(batch_id, asdict(progress))
+
+    def _predict(self, batch: DataFrame, batch_id: int, progress: _Progress) -> None:
+        with scratch_folder(self.spark) as scratch:
+            features = _features(batch, progress, scratch)
+            scorer, now = self._models(), self.clock()
+            rows = predict_for_log(features, scorer, progress.end_offsets, now, scratch)
+            self.output.append(batch_id, encode(PREDICTIONS, rows, *HEADERS))
 
     def _models(self) -> Scorer:
         if self._reload.due() or self._scorer is None:
@@ -129,9 +169,11 @@ class InferenceService(StreamJob):
         return self._scorer
 
     def predictions(self) -> DataFrame:
-        """The service's own output, decoded."""
-        decoded = inspect(PREDICTIONS, self.output.read())
-        return decoded.select(*HEADERS, "typed.features.*", "typed.prediction")
+        """The service's own output as columns. Unlike foreign records, it needs no checks."""
+        schema = f"features struct<{FEATURE_COLUMNS}>, prediction double"
+        value = F.from_json(F.col("record_value").cast("string"), schema)
+        logged = self.output.read().withColumn("value", value)
+        return logged.select(*HEADERS, "value.features.*", "value.prediction")
 
     def result(self) -> DataFrame:
         return self.predictions().drop("model_version")

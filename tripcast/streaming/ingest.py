@@ -13,7 +13,7 @@ from tripcast.session import cached, concurrently
 from tripcast.sources.sinks import BATCH_ID, AppendTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, table_file
-from tripcast.streaming.jobs import AppendJob, Inputs, StreamJob
+from tripcast.streaming.jobs import Inputs, StreamJob
 
 RECORD = ("topic", *RECORD_ID)
 # What became of a record. The first outcome marks those that the typed tables began with.
@@ -24,23 +24,6 @@ def _named(topic: Topic, records: DataFrame) -> DataFrame:
     return records.withColumn("topic", F.lit(topic.name))
 
 
-class Quarantine(AppendJob):
-    """Keeps the invalid records of some topics, with their bytes and the reason."""
-
-    schema = REJECTED_RECORD
-
-    def __init__(self, folder: Location, topics: tuple[Topic, ...] = TOPICS):
-        super().__init__(folder)
-        self.topics = topics
-        self.reads = tuple(topic.raw_table for topic in topics)
-
-    def changes(self, inputs: Inputs) -> DataFrame:
-        return stack(refused(topic, inspect(topic, inputs[topic.raw_table])) for topic in self.topics)
-
-    def result(self) -> DataFrame:
-        return self.output.read().dropDuplicates(list(RECORD))
-
-
 class IngestService(StreamJob):
     """Merges the topics' valid records into copies of the typed tables, each record once.
 
@@ -114,12 +97,14 @@ class IngestService(StreamJob):
                 )
                 for topic in TOPICS
             }
-            writes = {self.tables[t]: accepted(r.where("NOT is_stored")) for t, r in checked.items()}
-            writes[self.quarantine] = stack(refused(topic, rows) for topic, rows in checked.items())
-            writes[self.receipts] = stack(rows.select(*RECORD, outcome) for rows in checked.values())
-            concurrently(
-                self.spark, (partial(table.append, batch_id, rows) for table, rows in writes.items())
-            )
+            writes = {
+                self.quarantine: stack(refused(topic, rows) for topic, rows in checked.items()),
+                self.receipts: stack(rows.select(*RECORD, outcome) for rows in checked.values()),
+            }
+            for topic, rows in checked.items():
+                writes[self.tables[topic]] = accepted(rows.where("NOT is_stored"))
+            appends = (partial(table.append, batch_id, rows) for table, rows in writes.items())
+            concurrently(self.spark, appends)
         self._register_views()
 
     def result(self) -> DataFrame:

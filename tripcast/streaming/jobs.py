@@ -1,11 +1,12 @@
-"""What all streaming jobs share: a folder, a checkpoint, and the ways to run them."""
+"""What all streaming jobs share: a folder, a checkpoint, and a way to start and stop."""
 
 from __future__ import annotations
 
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcast.functions.times import utc_now
 from tripcast.session import runs_locally, temporary_settings
-from tripcast.sources.replay import Replay
 from tripcast.sources.sinks import AppendTable, UpsertTable
 from tripcast.sources.storage import Location
-from tripcast.sources.tables import follow_tables, read_table
 
 Inputs = Mapping[str, DataFrame]
-Clock = Callable[[], datetime]
 
-REPLAY_SLICES = 3
 # How often learning publishes its models and inference reloads them.
 MODEL_REFRESH_SECONDS = 30.0
 
@@ -35,21 +32,42 @@ STREAM_SETTINGS = {
     # again whenever the first repeats it. Ours pass on only what is new in the batch; see .trips.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Without a trigger interval, an idle stream would list its folders a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
+LOCAL_DISK_SETTINGS = {
+    # The default manager starts several processes for each rename on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop already keeps a checksum beside every local file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+@dataclass(frozen=True)
+class RunOptions:
+    """How a service runs. The defaults suit live traffic."""
 
+    # Stamps predictions, uploads and snapshots.
+    clock: Callable[[], datetime] = utc_now
+    # Seconds from the start of one micro-batch to the start of the next.
+    interval: float = 1.0
+    # For input of known size. Otherwise the state has the session's number of shuffle partitions.
+    max_partitions: int | None = None
 
-def _settings_for(folder: Location) -> dict[str, str]:
-    spark, settings = folder.spark, dict(STREAM_SETTINGS)
+
+def _settings_for(folder: Location, options: RunOptions) -> dict[str, str]:
+    """Streams cannot coalesce their shuffles, and every partition costs a store of its own."""
+    spark = folder.spark
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if runs_locally(spark):
-        # Streams cannot coalesce their shuffles, and every partition costs a store of its own.
-        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(width, cores))
-    if folder.is_local():
-        # The default manager starts several processes for each rename on a local disk.
-        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    return settings
+        width = min(width, spark.sparkContext.defaultParallelism)
+    return {
+        **STREAM_SETTINGS,
+        **(LOCAL_DISK_SETTINGS if folder.is_local() else {}),
+        "spark.sql.shuffle.partitions": str(min(width, options.max_partitions or width)),
+    }
 
 
 class Every:
@@ -68,10 +86,7 @@ class Every:
 
 
 class Service:
-    """Streaming work that keeps all it knows in ``folder``, and resumes from there.
-
-    On its own a service only starts and stops its ``parts`` together.
-    """
+    """Streaming work that keeps all it knows in ``folder``, and resumes from there."""
 
     # The tables that it follows.
     reads: tuple[str, ...] = ()
@@ -81,24 +96,17 @@ class Service:
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
-        self.clock: Clock = utc_now
-        self.parts: list[Service] = []
 
-    def start(self, inputs: Inputs, clock: Clock = utc_now, interval: float = 1.0) -> None:
-        """Follow the streams in ``inputs``, looking for new records every ``interval`` seconds."""
-        self.clock = clock
-        for part in self.parts:
-            part.start(inputs, clock, interval)
+    def start(self, inputs: Inputs, options: RunOptions) -> None:
+        """Follow the streams in ``inputs``, which holds one for each table in ``reads``."""
+        raise NotImplementedError
 
     def catch_up(self) -> None:
         """Wait until everything that has arrived is processed."""
-        for part in self.parts:
-            part.catch_up()
+        raise NotImplementedError
 
     def stop(self) -> None:
-        with ExitStack() as all_of_them:
-            for part in self.parts:
-                all_of_them.callback(part.stop)
+        raise NotImplementedError
 
     def end_of_input(self) -> None:
         """Settle what was waiting for later records, now that none will come."""
@@ -107,9 +115,9 @@ class Service:
         raise NotImplementedError
 
     @contextmanager
-    def running(self, inputs: Inputs, clock: Clock = utc_now, interval: float = 0) -> Iterator[None]:
+    def running(self, inputs: Inputs, options: RunOptions | None = None) -> Iterator[None]:
         try:
-            self.start(inputs, clock, interval)
+            self.start(inputs, options or RunOptions())
             yield
         finally:
             self.stop()
@@ -120,6 +128,7 @@ class StreamJob(Service):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
+        self.clock = utc_now
         self.query: StreamingQuery | None = None
 
     def changes(self, inputs: Inputs) -> DataFrame:
@@ -129,26 +138,24 @@ class StreamJob(Service):
         """Must read the whole batch, and must do no harm if it is called again for the same one."""
         raise NotImplementedError
 
-    def start(self, inputs: Inputs, clock: Clock = utc_now, interval: float = 1.0) -> None:
+    def start(self, inputs: Inputs, options: RunOptions) -> None:
         checkpoint, marker = self.folder / "checkpoint", self.folder / "_started"
         if marker.exists() and not checkpoint.exists():
             # Batches would be numbered from 0 again, and the sinks would take them for repeats.
             raise FileNotFoundError(f"{checkpoint.path} is gone; make a fresh start")
-        super().start(inputs, clock, interval)
+        self.clock = options.clock
         writer = self.changes(inputs).writeStream.outputMode("update").foreachBatch(self.process)
-        writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-        with temporary_settings(self.spark, _settings_for(self.folder)):
+        writer = writer.trigger(processingTime=f"{round(options.interval * 1000)} milliseconds")
+        with temporary_settings(self.spark, _settings_for(self.folder, options)):
             self.query = writer.start(checkpointLocation=checkpoint.path)
         marker.make_folder()
 
     def catch_up(self) -> None:
         self.query.processAllAvailable()
-        super().catch_up()
 
     def stop(self) -> None:
         if self.query is not None:
             self.query.stop()
-        super().stop()
 
 
 class AppendJob(StreamJob):
@@ -182,40 +189,3 @@ class UpsertJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.output.read()
-
-
-def run_replay(
-    service: Service, replay: Replay, other_inputs: Inputs, max_slices: int | None = None
-) -> None:
-    """Feed a service the rest of a replay, or stop after ``max_slices`` of it."""
-    count = replay.remaining() if max_slices is None else min(replay.remaining(), max_slices)
-    is_new = not (service.folder / "_replaying").exists()
-    (service.folder / "_replaying").make_folder()
-    if is_new and count:
-        # Spares a micro-batch for the other inputs alone. After a stop, the service must first
-        # finish the slice that it was in.
-        replay.release()
-        count -= 1
-    with service.running({**replay.streams(), **other_inputs}, replay.now):
-        service.catch_up()
-        for _ in range(count):
-            replay.release()
-            service.catch_up()
-    if not replay.remaining():
-        service.end_of_input()
-
-
-def replay_stored(service: Service, data_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Run a service over the tables of a data folder in order of arrival; return its result."""
-    ordered = [table for table in service.reads if table not in service.reads_at_once]
-    logs = {table: read_table(service.spark, data_dir, table) for table in ordered}
-    at_once = follow_tables(service.spark, data_dir, service.reads_at_once)
-    run_replay(service, Replay(service.folder / "replay", logs, slices), at_once)
-    return service.result()
-
-
-def consume_stored(service: Service, data_dir: str) -> DataFrame:
-    """Run a service that needs no order straight over a data folder's files; return its result."""
-    with service.running(follow_tables(service.spark, data_dir, service.reads)):
-        service.catch_up()
-    return service.result()

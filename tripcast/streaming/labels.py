@@ -133,7 +133,8 @@ class BoundedLearningQueue(AppendJob):
         rows = self.output.read()
         is_late = F.col("outcome") == "too_late"
         # "labelled" sorts before "unlabelled", and then the earlier arrival comes first.
-        settled = rows.where(~is_late).groupBy("trip_id", "model").agg(F.min(F.struct("*")).alias("row"))
+        best = F.min(F.struct(*rows.columns)).alias("row")
+        settled = rows.where(~is_late).groupBy("trip_id", "model").agg(best)
         return settled.select("row.*").unionByName(
             rows.where(is_late).dropDuplicates(["topic", *RECORD_ID])
         )

@@ -1,14 +1,17 @@
 """The whole system from a cold start: inference, learning and monitoring side by side."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.times import time_literal, utc_now
+from tripcast.functions.times import time_literal
 from tripcast.models.versions import VERSION
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import DROP_OFFS, PICK_UPS, PREDICTIONS
 from tripcast.sources.storage import Location
 from tripcast.streaming.inference import InferenceService
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Clock, Inputs, Service
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs, RunOptions, Service
 from tripcast.streaming.learning import LearningService, untrained_store
 from tripcast.streaming.monitoring import MonitoringService
 
@@ -30,7 +33,8 @@ class PredictLearnLoop(Service):
             folder / "inference", self._published, refresh_seconds, has_earlier_log=False
         )
         self.monitoring = MonitoringService(folder / "monitoring")
-        self.parts = [self.inference, self.learning, self.monitoring]
+        # Inference comes first: the other two have caught up only once they have its output.
+        self._jobs = (self.inference, self.learning, self.monitoring)
 
     def _published(self) -> DataFrame:
         """The versions from before now.
@@ -38,16 +42,26 @@ class PredictLearnLoop(Service):
         In a replay the clock stands still during a slice, so this keeps what learning has already
         drawn from the slice's drop-offs away from the predictions for its pick-ups.
         """
-        is_earlier = F.col("updated_at") < time_literal(self.clock())
+        is_earlier = F.col("updated_at") < time_literal(self.inference.clock())
         return self.learning.store.read().where(is_earlier | (F.col("model_version") == 0))
 
-    def start(self, inputs: Inputs, clock: Clock = utc_now, interval: float = 1.0) -> None:
-        log = {PREDICTIONS.raw_table: self.inference.output.follow()}
-        super().start({**inputs, **log}, clock, interval)
+    def start(self, inputs: Inputs, options: RunOptions) -> None:
+        with_log = {**inputs, PREDICTIONS.raw_table: self.inference.output.follow()}
+        for job in self._jobs:
+            job.start(with_log, options)
+
+    def catch_up(self) -> None:
+        for job in self._jobs:
+            job.catch_up()
+
+    def stop(self) -> None:
+        with ExitStack() as all_of_them:
+            for job in self._jobs:
+                all_of_them.callback(job.stop)
 
     def result(self) -> DataFrame:
         """Every prediction made, with the number of samples that its model had learned by then."""
         learned = F.get_json_object("payload", "$.samples").cast("bigint").alias("labels_seen")
         versions = self.learning.store.read().select(*VERSION, learned)
-        made = self.inference.predictions().join(versions, list(VERSION))
+        made = join_lookup(self.inference.predictions(), versions, VERSION)
         return made.select("trip_id", "model", "prediction", "labels_seen")

@@ -14,6 +14,7 @@ from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs
 from tripcast.streaming.jobs import Inputs, StreamJob
 from tripcast.streaming.trips import (
+    any_new,
     decoded_logs,
     first_per_model,
     is_new,
@@ -60,7 +61,7 @@ def _trip_histories(logs: TripLogs) -> DataFrame:
     version = F.struct(this_batch(), "pick_up", "drop_off", "latest")
     news = kept.select(
         "trip_id",
-        F.when(is_new("pick_up") | is_new("drop_off") | is_new("pick_up", "latest"), version),
+        F.when(any_new("pick_up", "drop_off") | is_new("pick_up", "latest"), version),
         F.when(is_new("prediction"), F.col("prediction")),
     ).toDF("trip_id", "version", "prediction")
     return (

@@ -14,6 +14,7 @@ from tripcast.sources.storage import Location
 from tripcast.streaming.jobs import AppendJob, Inputs, StreamJob, UpsertJob
 from tripcast.streaming.trips import (
     TRIP,
+    any_new,
     final_record,
     first_per_model,
     follow_trips,
@@ -57,7 +58,7 @@ class TripStatus(UpsertJob):
             },
             predictions=(logs.predictions, revisable_record("model", predicted_value())),
         )
-        has_changed = is_new("pick_up") | is_new("drop_off")
+        has_changed = any_new("pick_up", "drop_off")
         has_changed |= F.exists("predictions", lambda record: is_new(record))
         status = (
             F.when(F.isnull("pick_up"), "no_pick_up")
@@ -115,7 +116,8 @@ class LabelTimeouts(AppendJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            is_overdue = F.col("deadline") < time_literal(batch.agg(F.max("stream_time")).first()[0])
+            (now,) = batch.agg(F.max("stream_time")).first()
+            is_overdue = F.col("deadline") < time_literal(now)
             opened = batch.where("event = 'opens'").select(*self.output.columns)
             waits = opened.unionByName(self.open_waits.latest(before=batch_id)).join(
                 batch.where("event = 'closes'"), "trip_id", "left_anti"

@@ -47,10 +47,14 @@ def revisable_record(*columns: Column | str) -> Column:
     return F.struct(*ARRIVAL, this_batch(), *columns)
 
 
+def any_new(*records: Column | str) -> Column:
+    """True if at least one of the records came in this batch."""
+    return this_batch().isin(*(as_column(record)["batch"] for record in records))
+
+
 def is_new(*records: Column | str) -> Column:
-    """True if all the records are there, and at least one of them came in this batch."""
-    batches = [as_column(record)["batch"] for record in records]
-    return all_present(*batches) & this_batch().isin(*batches)
+    """True if this batch brought the last of the records, so that all of them are there now."""
+    return all_present(*records) & any_new(*records)
 
 
 def new_records(log: DataFrame, keys: Sequence[str], record: Column, name: str) -> DataFrame:
@@ -67,10 +71,11 @@ def follow_trips(
     """A row for every trip that a batch touches, with all that is known of it so far.
 
     ``firsts`` maps a column name to a log and the record to keep of it. ``predictions`` gives a
-    column of that name: an array with the record of each model.
+    column of that name: an array with the record of each model. Further ``keys`` beside
+    ``trip_id`` split a trip into groups that are followed separately.
     """
     parts = [
-        log.where(all_present(*keys)).select(*keys, record.alias(name))
+        log.where(F.isnotnull("trip_id")).select(*keys, record.alias(name))
         for name, (log, record) in firsts.items()
     ]
     kept = [F.min(name).alias(name) for name in firsts]
@@ -86,7 +91,7 @@ def first_per_model(predictions: Column) -> Column:
     """Of an array of revisable prediction records, each model's first."""
 
     def is_first(record: Column) -> Column:
-        return ~F.exists(predictions, lambda other: (other.model == record.model) & (other < record))
+        return ~F.exists(predictions, lambda each: (each.model == record.model) & (each < record))
 
     return F.filter(predictions, is_first)
 
@@ -118,7 +123,8 @@ def _newly_labelled(followed: DataFrame, *columns: Column | str) -> DataFrame:
 
 def labelled_samples(logs: TripLogs) -> DataFrame:
     """Each prediction's logged features with the duration, once, as soon as that is known."""
-    return _newly_labelled(follow_predictions(logs, "features"), *logged_features("logged.features"))
+    followed = follow_predictions(logs, "features")
+    return _newly_labelled(followed, *logged_features("logged.features"))
 
 
 def error_samples(logs: TripLogs) -> DataFrame:
