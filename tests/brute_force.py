@@ -3,17 +3,12 @@
 import numpy as np
 
 from tests.compare import rows_of, run_sql
-from tripcast.plans.shared_sql import SIX_AS_LIST, TRIPS
+from tripcast.plans.models_sql import TRIPS_SHOWN
 
 
 def trips_shown(data_dir: str, model: str) -> list[dict]:
     """The trips for which a model logged six usable features ``x``, with times and duration."""
-    statement = f"""
-        WITH {TRIPS}
-        SELECT trip_id, x, pick_up_at, drop_off_at, duration
-        FROM (SELECT trip_id, {SIX_AS_LIST} AS x FROM logged WHERE model = '{model}')
-        LEFT JOIN rides USING (trip_id) WHERE list_count(x) = 6"""
-    return rows_of(run_sql(statement, data_dir))
+    return [trip for trip in rows_of(run_sql(TRIPS_SHOWN, data_dir)) if trip["model"] == model]
 
 
 def labelled(trips: list[dict]) -> list[dict]:

@@ -19,8 +19,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_table(result).to_pylist()
 
 
 def _sort_key(row: dict) -> tuple:
@@ -43,9 +47,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], absolute: float =
 
 
 def assert_matches_sql(
-    result: DataFrame, statement: str, data_dir: str, absolute: float = 1e-15
+    result: DataFrame | pa.Table, statement: str, data_dir: str, absolute: float = 1e-15
 ) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual, expected = _as_table(result), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected), absolute)

@@ -18,15 +18,20 @@ QUICK_START = [
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     session = get_session(
         "tripcast-tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(shared_dir),
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, so starting fast matters more than top speed.
             "spark.driver.extraJavaOptions": " ".join(QUICK_START),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             # Small inputs must still be cut into several blocks, as large ones are.

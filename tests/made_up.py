@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tripcast.schemas import FEATURES
+from tripcast.session import local_frame
 
 # The Saturday before New York moves its clocks forward, at 02:00 on the next day.
 START = datetime(2025, 3, 8)
@@ -134,6 +135,13 @@ def as_record(row: dict) -> dict:
     }
 
 
+def as_samples(spark, x, y):
+    """A matrix of features and its labels as a DataFrame."""
+    columns = ", ".join(f"{name} double" for name in (*FEATURES, "duration"))
+    rows = [(str(number), *row, label) for number, (row, label) in enumerate(zip(x.tolist(), y))]
+    return local_frame(spark, rows, f"trip_id string, {columns}")
+
+
 def payload(kind: str, **fields) -> str:
     scaler = {"mean": [1.5, 0.3, 0.05, 0.0, 0.0, 0.0], "sd": [1.0, 0.5, 0.03, 0.0, 0.7, 0.7]}
     return json.dumps({"kind": kind, **scaler, **fields})
@@ -149,7 +157,8 @@ def _awkward_store(chance: random.Random) -> list[dict]:
 
     def neighbors(count):
         points = [[chance.choice([-1.0, 0.0, 1.0]) for _ in FEATURES] for _ in range(count)]
-        return payload("neighbors", k=5, points=points * 2, durations=list(range(-9, 2 * count - 9)))
+        durations = list(range(-9, 2 * count - 9))
+        return payload("neighbors", k=5, points=points * 2, durations=durations)
 
     nodes = [
         {"feature": 2, "threshold": 0.0, "left": 2, "right": 1},
@@ -207,12 +216,15 @@ def write_awkward_city(folder: Path, seed: int = 1) -> str:
         minute = 1440 * chance.choice([0, 1, 2, 3, 5, 9]) + 30 * chance.randrange(9)
         distance, passengers = chance.randrange(1, 6) / 50, chance.choice([1, 1, 2])
         angle = 2 * 3.1415 * at(minute).hour / 24
-        shown = [passengers, at(minute).weekday() > 4, distance, 0.1, math.cos(angle), math.sin(angle)]
+        is_weekend = at(minute).weekday() > 4
+        shown = [passengers, is_weekend, distance, 0.1, math.cos(angle), math.sin(angle)]
         for _ in range(mostly(1, 0, 2, 3)):
             facts = (mostly(distance, None, math.nan, math.inf, 0.0), mostly(passengers, None, 0))
-            pick_ups.append(pick_up(trip_id, mostly(minute, None, minute + 1), received(minute), *facts))
+            start = mostly(minute, None, minute + 1)
+            pick_ups.append(pick_up(trip_id, start, received(minute), *facts))
         for _ in range(mostly(1, 0, 0, 2)):
-            end = minute + mostly(distance * 300 + chance.randrange(3), 0, -30, 30, 120, 0.123456, 900)
+            usual = distance * 300 + chance.randrange(3)
+            end = minute + mostly(usual, 0, -30, 30, 120, 0.123456, 900)
             drop_offs.append(drop_off(trip_id, mostly(end, None, end), received(end)))
         for model in mostly(MODELS, [], [], MODELS[:1], [*MODELS, "", None, "Decision-Tree"]):
             for _ in range(mostly(1, 2)):
@@ -235,11 +247,12 @@ def write_awkward_city(folder: Path, seed: int = 1) -> str:
             arrival = {"received_at": at(offset), "partition_no": 5, "record_offset": offset}
             tables[raw] += [junk | arrival] * (1 + offset % 2)
 
+    fractions = timedelta(), timedelta(microseconds=2500)
     tables["trips"] = [
         {
             "trip_no": number,
             "vendor_id": mostly("1", None),
-            "pickup_datetime": row["pick_up_at"] and row["pick_up_at"] + mostly(timedelta(), timedelta(microseconds=2500)),
+            "pickup_datetime": row["pick_up_at"] and row["pick_up_at"] + mostly(*fractions),
             "passenger_count": row["passenger_count"],
             **{wire: row[place] for wire, place in zip(_WIRE_PLACES, _PLACES)},
             "dispatch_note": mostly(None, "", 'say "hi"\n\\ 🚕'),

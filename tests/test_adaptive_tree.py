@@ -5,7 +5,7 @@ import json
 import numpy as np
 import pytest
 
-from tests.test_fitting import as_samples
+from tests.made_up import as_samples
 from tripcast.models import adaptive_tree
 from tripcast.models.adaptive_tree import AdaptiveTree
 from tripcast.models.payloads import Scaler, TreeModel, untrained_models
@@ -100,7 +100,8 @@ def test_depth_and_size_are_bounded(tree, traffic, monkeypatch):
 
 def test_a_stored_tree_is_taken_over_unchanged(tree, traffic):
     tree.learn(traffic.batch(free_flow, 2000))
-    stored = TreeModel.from_unscaled(Scaler([1, 0.5, 0.05, 0, 0, 0], [2, 0.5, 0.03, 0, 1, 1]), tree.nodes())
+    scaler = Scaler([1, 0.5, 0.05, 0, 0, 0], [2, 0.5, 0.03, 0, 1, 1])
+    stored = TreeModel.from_unscaled(scaler, tree.nodes())
     taken_over = TreeModel(Scaler.identity(), AdaptiveTree.continuing(stored).nodes())
     x = traffic.trips(500)
     np.testing.assert_allclose(taken_over.predict(x), stored.predict(x))

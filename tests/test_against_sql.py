@@ -1,6 +1,10 @@
 """Every query whose result SQL can state must give that result, on sample, awkward and no data."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.compare import assert_matches_sql
 from tripcast.plans import (
@@ -40,7 +44,24 @@ ABSOLUTE_ERRORS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, run a few at a time, because jobs this small leave most cores idle."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    pool, pending = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            case = item.callspec.params
+            arguments = case["query"], request.getfixturevalue(f"{case['any_dir']}_dir")
+            pending[arguments] = pool.submit(inheritable_thread_target(spark)(compute), *arguments)
+    yield pending
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
+def test_query_matches_its_sql(results, any_dir, query):
     absolute = ABSOLUTE_ERRORS.get(query, 1e-15)
-    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir, absolute)
+    assert_matches_sql(results[query, any_dir].result(), STATEMENTS[query], any_dir, absolute)

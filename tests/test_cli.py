@@ -43,7 +43,8 @@ def test_an_option_that_a_query_cannot_use_is_refused(command, awkward_dir):
 
 def test_a_service_resumes_unless_told_to_start_fresh(command, tmp_path):
     def seen(data, *flags):
-        rows = command("run", "first-seen", "--data", data, "--work", tmp_path / "work", "--once", *flags)
+        options = ["--data", data, "--work", tmp_path / "work", "--once", *flags]
+        rows = command("run", "first-seen", *options)
         return sorted(row["trip_id"] for row in rows)
 
     add_file(tmp_path / "a", "pick_ups", as_log([pick_up("1", 0)]))
@@ -60,10 +61,15 @@ def test_backfilled_history_is_served_by_models_trained_offline(command, awkward
     command("query", "backfill_topics", "--data", awkward_dir, "--work", topics)
     command("query", "offline_model_test", "--data", awkward_dir, "--work", trained)
     store = f"model_store={Path(trained, 'generation-1', 'model_store.parquet')}"
-    made = command("run", "inference", "--data", topics, "--table", store, "--work", served, "--replay", 2)
+    made = command(
+        "run", "inference", "--data", topics, "--table", store, "--work", served, "--replay", 2
+    )
     departures = [trip for trip in read_rows(awkward_dir, "trips") if trip["pickup_datetime"]]
     assert len(made) == 3 * len(departures)
 
     log = f"prediction_topic={Path(served, 'generation-1', 'prediction_topic.parquet')}"
-    tiles = command("run", "monitoring", "--data", topics, "--table", log, "--work", tmp_path / "m", "--once")
-    assert sum(tile["metric_value"] for tile in tiles if "trips" in tile["metric"]) == len(departures)
+    tiles = command(
+        "run", "monitoring", "--data", topics, "--table", log, "--work", tmp_path / "m", "--once"
+    )
+    trips = sum(tile["metric_value"] for tile in tiles if "trips" in tile["metric"])
+    assert trips == len(departures)

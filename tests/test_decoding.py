@@ -32,12 +32,30 @@ def test_only_one_strict_json_object_is_a_valid_value(inspected):
     invalid = [
         *(None, b'{"a": "\xe9"}', "", " ", "null", "3", '"text"', "[]", "[{}]", '{"a": 1', '{"a"}'),
         *('{"a": NaN}', '{"a": Infinity}', "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": 01}'),
-        *('{"a": "line\nbreak"}', '{"a": 1} // remark', "{} {}", "{},{}", "{}]", "﻿{}"),
+        *('{"a": "line\nbreak"}', '{"a": 1} // remark', "{} {}", "{},{}", "{}]", "\ufeff{}"),
     ]
     reasons = [row["reason"] for row in inspected(PICK_UPS, valid + invalid)]
     assert reasons == [None] * len(valid) + ["bad_json"] * len(invalid)
 
 
+def test_broken_json_is_told_from_a_field_of_the_wrong_type(inspected):
+    reasons = {
+        '{"features": {"l1_distance": NaN}, "prediction": 1}': "bad_json",
+        '{"features": {"is_weekend": 1}, "prediction": NaN}': "bad_json",
+        '{"features": {"is_weekend": tru}}': "bad_json",
+        '{"features": {"is_weekend": true}': "bad_json",
+        '{"features": [1, 2}': "bad_json",
+        '{"features": {"is_weekend": [true]}, "prediction": 1}': "bad_field",
+        '{"prediction": 1}]}': "bad_json",
+    }
+    assert [row["reason"] for row in inspected(PREDICTIONS, list(reasons))] == [*reasons.values()]
+
+
+def test_the_last_of_two_fields_with_one_name_counts(inspected):
+    (row,) = inspected(PREDICTIONS, ['{"prediction": 1, "\\u0070rediction": 2}'])
+    assert (row["reason"], row["typed"]["prediction"]) == (None, 2)
+
+
 def test_a_bad_key_is_the_first_reason(inspected):
     rows = inspected(PICK_UPS, ["{", "{", "{}", "{}"], [None, b"\xff1", b"", " é ".encode()])
     assert [row["reason"] for row in rows] == ["bad_key", "bad_key", None, None]
@@ -60,11 +78,12 @@ def test_times(inspected):
         **dict.fromkeys(unreadable, "bad_field"),
     }
     template = '{"drop_off_datetime": %s}'
-    assert outcomes(inspected, DROP_OFFS, template, lambda r: r["drop_off_at"], expected) == expected
+    found = outcomes(inspected, DROP_OFFS, template, lambda r: r["drop_off_at"], expected)
+    assert found == expected
 
 
 def test_integers(inspected):
-    unreadable = ["2.0", "2.5", "1e2", "2147483648", "1" + "0" * 30, '"two"', '"+2"', '" 2"', "true"]
+    unreadable = ["2.0", "2.5", "1e2", "2147483648", str(10**30), '"two"', '"+2"', '" 2"', "true"]
     expected = {"2": 2, '"2"': 2, '"-07"': -7, "-2147483648": -(2**31), "null": None}
     expected |= dict.fromkeys(unreadable, "bad_field")
     template = '{"passenger_count": %s}'
@@ -79,7 +98,8 @@ def test_numbers_are_read_exactly(inspected):
     expected |= {f'"{text}"': float(text) for text in readable}
     expected |= dict.fromkeys(unreadable, "bad_field")
     template = '{"prediction": %s}'
-    assert outcomes(inspected, PREDICTIONS, template, lambda r: r["prediction"], expected) == expected
+    found = outcomes(inspected, PREDICTIONS, template, lambda r: r["prediction"], expected)
+    assert found == expected
 
 
 def test_features_must_be_an_object_with_a_true_flag(inspected):

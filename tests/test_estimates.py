@@ -8,28 +8,13 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of, run_sql
 from tripcast.operators.operations import daily_distinct_trips
 from tripcast.operators.quantiles import QUANTILES, summarize
-from tripcast.plans import monitoring, topics
-from tripcast.plans.shared_sql import TRIPS, seconds
+from tripcast.plans import monitoring, monitoring_sql, topics, topics_sql
 
-# For each query: its keys, its count column, and SQL for the values x that it summarises.
+# For each query: its count column, and the SQL for the values that it summarises.
 VALUES = {
-    monitoring.error_quantiles: (["model"], "samples", "SELECT model, absolute_error AS x FROM errors"),
-    monitoring.prediction_lag_quantiles: (
-        ["model", "received_date"],
-        "trip_count",
-        f"""SELECT model, departures.received_at::DATE AS received_date,
-            {seconds("departures.received_at", "logged.received_at")} AS x
-        FROM logged JOIN departures USING (trip_id)""",
-    ),
-    topics.arrival_delay_quantiles: (
-        ["topic", "received_date"],
-        "row_count",
-        f"""SELECT topic, received_at::DATE AS received_date, {seconds("t", "received_at")} AS x
-        FROM (
-            SELECT 'pick-ups' AS topic, pick_up_at AS t, received_at FROM pick_ups
-            UNION ALL SELECT 'drop-offs', drop_off_at, received_at FROM drop_offs
-        ) WHERE t IS NOT NULL""",
-    ),
+    monitoring.error_quantiles: ("samples", monitoring_sql.SORTED_ERRORS),
+    monitoring.prediction_lag_quantiles: ("trip_count", monitoring_sql.SORTED_PREDICTION_LAGS),
+    topics.arrival_delay_quantiles: ("row_count", topics_sql.SORTED_ARRIVAL_DELAYS),
 }
 
 
@@ -44,10 +29,10 @@ def assert_quantiles(row, values):
 
 @pytest.mark.parametrize("query", VALUES, ids=lambda query: query.__name__)
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, any_dir, query):
-    keys, count, values = VALUES[query]
-    statement = f"WITH {TRIPS} SELECT {', '.join(keys)}, list(x ORDER BY x) AS xs FROM ({values})"
-    groups = rows_of(run_sql(f"{statement} GROUP BY ALL", any_dir))
-    expected = {tuple(group[key] for key in keys): group["xs"] for group in groups}
+    count, statement = VALUES[query]
+    groups = run_sql(statement, any_dir)
+    keys = groups.drop_columns("sorted_values").column_names
+    expected = {tuple(map(group.get, keys)): group["sorted_values"] for group in rows_of(groups)}
     rows = rows_of(query(spark, any_dir))
     assert len(rows) == len(expected)
     for row in rows:
@@ -58,25 +43,13 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, any_dir, query):
 
 def test_quantiles_of_more_values_than_a_sketch_holds(spark):
     size = 300_000
-    shuffled = spark.range(size, numPartitions=7).selectExpr("'all' AS k", f"id * 7919 % {size} AS x")
+    shuffled = spark.range(size, numPartitions=7).selectExpr("0 AS k", f"id * 7919 % {size} AS x")
     (row,) = rows_of(summarize(shuffled, ["k"], F.col("x"), "n"))
     assert_quantiles(row, range(size))
 
 
 def test_distinct_trips_are_close_to_the_true_numbers(spark, any_dir):
-    truth = run_sql(
-        """WITH scored AS (
-            SELECT model, received_at::DATE AS day, trip_id FROM predictions
-            WHERE trip_id IS NOT NULL AND model IS NOT NULL
-        )
-        SELECT model, day AS received_date, count(*) AS row_count,
-            count(DISTINCT trip_id) AS trips_that_day, (
-                SELECT count(DISTINCT trip_id) FROM scored AS past
-                WHERE past.model = scored.model AND past.day <= scored.day
-            ) AS trips_so_far
-        FROM scored GROUP BY model, day ORDER BY model, day""",
-        any_dir,
-    )
+    truth = run_sql(monitoring_sql.EXACT_DISTINCT_TRIPS, any_dir)
     estimates = monitoring.daily_distinct_trips(spark, any_dir).orderBy("model", "received_date")
     for row, true in zip(rows_of(estimates), rows_of(truth), strict=True):
         for name in ("trips_that_day", "trips_so_far"):
@@ -91,7 +64,8 @@ def test_repeated_rows_move_no_estimate_of_many_trips(spark):
         "TIMESTAMP_NTZ '2025-03-08' + INTERVAL '1' DAY * (id div 80000) AS received_at",
     )
     repeated = log.union(log.where("hash(trip_id) % 3 = 0")).repartition(5)
-    once, again = (rows_of(daily_distinct_trips(x).orderBy("received_date")) for x in (log, repeated))
+    once = rows_of(daily_distinct_trips(log).orderBy("received_date"))
+    again = rows_of(daily_distinct_trips(repeated).orderBy("received_date"))
     for name, truth in [("trips_that_day", [80e3] * 3), ("trips_so_far", [80e3, 150e3, 150e3])]:
         assert [row[name] for row in once] == [row[name] for row in again]
         assert [row[name] for row in once] == pytest.approx(truth, rel=0.05)

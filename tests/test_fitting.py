@@ -16,23 +16,16 @@ from tests.brute_force import (
     trips_shown,
 )
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import read_rows, write_tables
+from tests.made_up import as_samples, read_rows, write_tables
 from tripcast.models.linear import TERMS, least_absolute
-from tripcast.models.moments import Moments, moments_by
+from tripcast.models.moments import Moments, moments_by, moments_of
 from tripcast.models.neighbors import similar_trips
 from tripcast.models.payloads import MAX_DEPTH, parse_payload
 from tripcast.plans import models
-from tripcast.schemas import FEATURES
-from tripcast.session import local_frame
+from tripcast.schemas import TYPED_TABLES
 from tripcast.sources.storage import current_generation
 
 
-def as_samples(spark, x, y):
-    columns = ", ".join(f"{name} double" for name in (*FEATURES, "duration"))
-    rows = [(str(number), *row, label) for number, (row, label) in enumerate(zip(x.tolist(), y))]
-    return local_frame(spark, rows, f"trip_id string, {columns}")
-
-
 def test_merged_moments_keep_their_precision_around_a_large_mean(spark):
     chance = np.random.default_rng(0)
     x = chance.normal([1e7, 0.1, -74, 0, 0, 0], [1, 0, 1e-3, 1e-9, 1, 1], (900, 6))
@@ -41,6 +34,17 @@ def test_merged_moments_keep_their_precision_around_a_large_mean(spark):
     np.testing.assert_allclose([scaler.mean, scaler.sd], mean_and_sd(x), rtol=1e-8)
 
 
+def test_a_feature_whose_variance_overflows_is_left_out_of_the_fit(spark):
+    x = np.random.default_rng(0).normal(size=(200, 6))
+    x[:, 4] = 0.0
+    y = 600 + 50 * x[:, 2]
+    intercept, weights = ridge(x, y)
+    x[7, 4] = 1e300
+    stored = parse_payload(moments_of(as_samples(spark, x, y)).ridge().payload(len(y)))
+    assert np.isfinite([stored.scaler.mean, stored.scaler.sd]).all()
+    assert [stored.intercept, *stored.weights] == pytest.approx([intercept, *weights], abs=1e-9)
+
+
 def test_daily_linear_predictions(spark, any_dir):
     trips, expected = trips_shown(any_dir, "linear-regression"), []
     dated = [trip for trip in trips if trip["pick_up_at"]]
@@ -132,13 +136,13 @@ def test_weekly_trees_beat_the_mean_and_ignore_later_labels(spark, sample_dir, t
     tested = [row for row in labelled(rows) if row["training_samples"] >= 1000]
     assert mean_error(tested, "prediction") < 0.75 * mean_error(tested, "baseline")
 
-    tables = {name: read_rows(sample_dir, name) for name in ("pick_ups", "drop_offs", "predictions")}
+    tables = {name: read_rows(sample_dir, name) for name in TYPED_TABLES}
     last = max(row["pick_up_at"] for row in tables["pick_ups"] if row["pick_up_at"]).date()
     for row in tables["drop_offs"]:
         if row["drop_off_at"] and row["drop_off_at"].date() >= last - timedelta(last.weekday()):
             row["drop_off_at"] = None
     blind = rows_of(models.tree_predict(spark, write_tables(tmp_path, **tables)))
-    predictions = [{row["trip_id"]: row["prediction"] for row in result} for result in (rows, blind)]
+    predictions = [{row["trip_id"]: row["prediction"] for row in run} for run in (rows, blind)]
     assert predictions[0] == pytest.approx(predictions[1], rel=1e-12)
 
 
@@ -167,7 +171,12 @@ def test_full_history_search_is_exact(spark, any_dir):
 
 @pytest.mark.parametrize(
     ("samples", "layout"),
-    [(3, {}), (3000, {}), (3000, {"cell_samples": 40}), (3000, {"cell_samples": 90, "max_cells": 8})],
+    [
+        (3, {}),
+        (3000, {}),
+        (3000, {"cell_samples": 40}),
+        (3000, {"cell_samples": 90, "max_cells": 8}),
+    ],
 )
 def test_full_history_search_is_exact_across_cells_and_shards(spark, samples, layout):
     chance = np.random.default_rng(5)
@@ -181,10 +190,11 @@ def test_full_history_search_is_exact_across_cells_and_shards(spark, samples, la
 
 def test_offline_test_splits_at_the_final_week(spark, any_dir, folder):
     def is_usable(trip):
-        needed = [value for name, value in trip.items() if name not in ("vendor_id", "dispatch_note")]
+        needed = [trip[name] for name in trip.keys() - {"vendor_id", "dispatch_note"}]
         return None not in needed and np.isfinite([v for v in needed if isinstance(v, float)]).all()
 
-    trips = [(t["pickup_datetime"], t["trip_duration"]) for t in read_rows(any_dir, "trips") if is_usable(t)]
+    usable = filter(is_usable, read_rows(any_dir, "trips"))
+    trips = [(trip["pickup_datetime"], trip["trip_duration"]) for trip in usable]
     start = trips and datetime.combine(max(trips)[0].date() - timedelta(6), time())
     training = [length for at, length in trips if max(at, at + timedelta(seconds=length)) < start]
     test = np.array([length for at, length in trips if at >= start])

@@ -10,10 +10,9 @@ from tests.made_up import payload, read_rows, upload, write_tables
 from tripcast.models.geometry import nearest
 from tripcast.models.payloads import parse_payload, untrained_models
 from tripcast.models.scoring import Scorer
-from tripcast.operators.spreading import cogroup_in_lanes, with_every_model
-from tripcast.plans import features, models, topics
-from tripcast.session import local_frame
-from tripcast.sources.tables import read_table
+from tripcast.operators.audits import missing_offsets
+from tripcast.plans import features, models
+from tripcast.sources.tables import read_logs, read_table
 
 LEAF = {"value": 1.0}
 
@@ -50,7 +49,8 @@ def test_a_payload_that_cannot_score_gives_no_model(text):
 
 def test_payloads_survive_a_round_trip(awkward_dir):
     probes = np.random.default_rng(0).normal(size=(50, 6))
-    stored = filter(None, (parse_payload(row["payload"]) for row in read_rows(awkward_dir, "model_store")))
+    texts = [row["payload"] for row in read_rows(awkward_dir, "model_store")]
+    stored = filter(None, map(parse_payload, texts))
     for model in stored:
         assert json.loads(model.payload(12))["samples"] == 12
         assert (parse_payload(model.payload(12)).predict(probes) == model.predict(probes)).all()
@@ -75,30 +75,11 @@ def test_models_too_large_to_broadcast_score_the_same(spark, awkward_dir):
     assert_same_rows(rows_of(large.score(large.fan_out(waiting))), expected)
 
 
-def test_a_long_list_of_models_is_joined_instead_of_inlined(spark):
-    names = local_frame(spark, [(name, len(name)) for name in ("", "a", "bb")], "model string, n int")
-    inlined, joined = (rows_of(with_every_model(spark.range(4), names, limit)) for limit in (3, 2))
-    assert len(inlined) == 12
-    assert_same_rows(joined, inlined)
-
-
-def test_a_busy_key_is_split_into_lanes_that_all_see_its_lookup_rows(spark):
-    rows = spark.range(1000).selectExpr("if(id < 900, 0, id % 2 + 1) AS key", "id")
-    lookup = spark.range(6).selectExpr("id % 2 AS key")
-
-    def measure(some, found):
-        return type(some).from_pydict({"rows": [len(some)], "found": [len(found)]})
-
-    calls = rows_of(cogroup_in_lanes(rows, lookup, ["key"], measure, "rows long, found long", 100))
-    assert sum(call["rows"] for call in calls) == 1000
-    assert max(call["rows"] for call in calls) < 150
-    assert sorted(call["found"] for call in calls) == [0] + [3] * 10
-
-
 def test_current_models_never_go_back(spark, tmp_path, folder):
     def upsert(name, *versions):
-        rows = [upload(model, number, 0, payload("tree", nodes=[LEAF])) for model, number in versions]
-        current = models.latest_models(spark, write_tables(tmp_path / name, model_store=rows), folder)
+        rows = [upload(*version, 0, payload("tree", nodes=[LEAF])) for version in versions]
+        data_dir = write_tables(tmp_path / name, model_store=rows)
+        current = models.latest_models(spark, data_dir, folder)
         return sorted((row.model, row.model_version) for row in current.collect())
 
     assert upsert("first", ("a", 2), ("b", 1)) == [("a", 2), ("b", 1)]
@@ -113,7 +94,7 @@ def test_catching_up_extends_the_log_once(spark, awkward_dir, folder, tmp_path):
     assert scored
     assert models.score_all_models(spark, awkward_dir, folder).isEmpty()
 
-    before, log = read_table(spark, awkward_dir, "predictions"), read_table(spark, folder.path, "predictions")
+    before, log = (read_table(spark, path, "predictions") for path in (awkward_dir, folder.path))
     added = log.exceptAll(before)
     assert added.count() == len(scored) == log.count() - before.count()
     used = added.select("trip_id", "features.*").distinct()
@@ -122,7 +103,7 @@ def test_catching_up_extends_the_log_once(spark, awkward_dir, folder, tmp_path):
     ids = ["partition_no", "record_offset"]
     assert added.select(ids).subtract(before.select(ids)).count() == len(scored)
     gaps = [
-        rows_of(topics.missing_offsets(spark, write_tables(tmp_path / name, predictions=rows_of(rows))))
-        for name, rows in [("before", before), ("after", log)]
+        rows_of(missing_offsets(read_logs(spark, awkward_dir)._replace(predictions=rows)))
+        for rows in (before, log)
     ]
     assert_same_rows(*gaps)

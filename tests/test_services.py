@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import labelled, mean_error
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.interruptions import failing_after_each_write_of, replay_with_interruptions, until_it_works
+from tests.interruptions import (
+    failing_after_each_write_of,
+    replay_with_interruptions,
+    until_it_works,
+)
 from tests.made_up import (
     MODELS,
     add_file,
@@ -24,8 +28,7 @@ from tests.made_up import (
     write_tables,
 )
 from tripcast.plans import models, streams, streams_sql, topics_sql
-from tripcast.plans.shared_sql import DECODED_TRIPS, SCORING, SIX, VERSIONS
-from tripcast.schemas import FEATURES, RAW_TABLES, RECORD_ID, TYPED_TABLES
+from tripcast.schemas import FEATURES, RAW_TABLES, RECORD_ID
 from tripcast.sources.tables import follow_tables, read_logs, read_table
 from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
@@ -67,11 +70,11 @@ def test_ingest_stores_each_record_once(spark, awkward_dir, folder, tmp_path):
     service = consume_in_thirds(lambda: IngestService(folder, stored), awkward_dir, tmp_path)
     assert_matches_sql(service.result(), streams_sql.INGEST_TOPICS, awkward_dir)
     assert_quarantined(service.quarantine.read(), awkward_dir)
-    for table in TYPED_TABLES:
-        merged = f"""
-            WITH {DECODED_TRIPS}
-            SELECT * FROM {table}
-            UNION SELECT * FROM valid_{table} ANTI JOIN {table} USING (partition_no, record_offset)"""
+    for table, merged in [
+        ("pick_ups", streams_sql.MERGED_PICK_UPS),
+        ("drop_offs", streams_sql.MERGED_DROP_OFFS),
+        ("predictions", streams_sql.MERGED_PREDICTIONS),
+    ]:
         expected = sorted(map(repr, rows_of(run_sql(merged, awkward_dir))))
         assert sorted(map(repr, rows_of(spark.sql(f"SELECT * FROM {table}")))) == expected
 
@@ -94,12 +97,14 @@ def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_
     topic = rows_of(read_table(spark, folder.path, "prediction_topic"))
     assert {r["record_key"].decode(): json.loads(r["record_value"]) for r in topic} == expected
     for partition, size in Counter(record["partition_no"] for record in topic).items():
-        offsets = [record["record_offset"] for record in topic if record["partition_no"] == partition]
+        offsets = [each["record_offset"] for each in topic if each["partition_no"] == partition]
         assert sorted(offsets) == list(range(size))
 
 
 @pytest.mark.parametrize(("reload_seconds", "second_value"), [(0, 2.0), (3600, 1.0)])
-def test_inference_reloads_models_at_intervals(spark, folder, tmp_path, reload_seconds, second_value):
+def test_inference_reloads_models_at_intervals(
+    spark, folder, tmp_path, reload_seconds, second_value
+):
     data_dir = write_tables(tmp_path)
     service = InferenceService(
         folder, lambda: read_table(spark, data_dir, "model_store"), reload_seconds
@@ -108,7 +113,8 @@ def test_inference_reloads_models_at_intervals(spark, folder, tmp_path, reload_s
         for number in (1, 2):
             text = payload("tree", nodes=[{"value": number}])
             add_file(tmp_path, "model_store", [upload("m", number, 0, text)])
-            send(tmp_path, "pick_up_topic", [pick_up(str(number), number), pick_up("1", 0)], 2 * number)
+            departures = [pick_up(str(number), number), pick_up("1", 0)]
+            send(tmp_path, "pick_up_topic", departures, 2 * number)
             service.catch_up()
     made = sorted((row.trip_id, row.prediction) for row in service.result().collect())
     assert made == [("1", 1.0), ("2", second_value)]
@@ -143,16 +149,11 @@ def test_learning_survives_interruptions_and_publishes_loadable_models(
 
     assert kinds(folder.path) == kinds(awkward_dir)
     topics = {table: read_rows(awkward_dir, table) for table in RAW_TABLES}
-    afterwards = write_tables(tmp_path / "after", **topics, model_store=rows_of(service.store.read()))
-    errors = f"""
-        WITH RECURSIVE {DECODED_TRIPS}, {VERSIONS},
-        asked AS (SELECT trip_id, model, model_version, {SIX} FROM lessons JOIN newest USING (model)),
-        {SCORING}
-        SELECT model, model_version AS published_version,
-            avg(abs(scored.prediction - duration)) AS fit_error
-        FROM scored JOIN lessons USING (trip_id, model) GROUP BY ALL"""
+    afterwards = write_tables(
+        tmp_path / "after", **topics, model_store=rows_of(service.store.read())
+    )
     published = service.result().select("model", "published_version", "fit_error").dropna()
-    assert_matches_sql(published, errors, afterwards)
+    assert_matches_sql(published, streams_sql.FIT_ERRORS, afterwards)
 
 
 def test_the_dashboard_after_the_last_record(spark, any_dir):
@@ -164,13 +165,8 @@ def test_monitoring_needs_no_order_and_survives_failures(spark, awkward_dir, fol
     service = consume_in_thirds(lambda: MonitoringService(folder), awkward_dir, tmp_path)
     assert_matches_sql(service.result().drop("delta"), streams_sql.DASHBOARD_FIGURES, awkward_dir)
     assert service.snapshots.history().where("metric = 'prediction_lag'").count() == 3
-    views = {
-        "ops_perf": "SELECT * FROM operations",
-        "model_perf": """SELECT model, count(absolute_error) AS samples,
-            avg(absolute_error) AS mean_absolute_error FROM queue GROUP BY model""",
-    }
-    for name, statement in views.items():
-        assert_matches_sql(spark.table(name), f"WITH {DECODED_TRIPS} {statement}", awkward_dir)
+    assert_matches_sql(spark.table("ops_perf"), streams_sql.TOPIC_OPS_PERF, awkward_dir)
+    assert_matches_sql(spark.table("model_perf"), streams_sql.TOPIC_MODEL_PERF, awkward_dir)
 
 
 def test_deltas_compare_with_the_previous_refresh(folder, tmp_path):
@@ -208,7 +204,7 @@ def test_the_loop_learns_from_a_cold_start(spark, sample_dir):
     rows = rows_of(streams.predict_learn_loop(spark, sample_dir))
     assert_no_label_from_the_future(rows, sample_dir)
     for model in MODELS:
-        late = [row for row in labelled(rows) if row["model"] == model and row["labels_seen"] >= 1000]
+        late = [r for r in labelled(rows) if r["model"] == model and r["labels_seen"] >= 1000]
         durations = np.array([row["duration"] for row in late])
         assert mean_error(late, "prediction") < 0.75 * np.abs(durations - durations.mean()).mean()
 
@@ -224,7 +220,8 @@ def test_the_loop_resumes_without_repeats(awkward_dir, folder):
     durations = rows_of(run_sql(streams_sql.LABELS_AVAILABLE, awkward_dir))
     # The wire format cannot carry a trip id with a '#', so no label ever finds such a trip.
     label = {t["trip_id"]: t["duration"] for t in durations if "#" not in t["trip_id"]}
-    made = [row | {"duration": label.get(row["trip_id"])} for row in rows_of(loop.inference.result())]
+    logged = rows_of(loop.inference.result())
+    made = [row | {"duration": label.get(row["trip_id"])} for row in logged]
     complete = Counter(row["model"] for row in made if None not in row.values())
     assert {row.model: row.samples_learned for row in loop.learning.result().collect()} == complete
     for tile in loop.monitoring.result().where("section = 'models'").collect():

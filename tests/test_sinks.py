@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tripcast.session import local_frame, temporary_settings
+from tripcast.session import local_frame
 from tripcast.sources.sinks import AppendTable, SavedState, SnapshotTable, UpsertTable
-from tripcast.sources.storage import CHECKPOINT_DIR, materialize, scratch_folder
+from tripcast.sources.storage import materialize, scratch_folder
 
 SCHEMA = "key string, value int"
 
@@ -42,7 +42,8 @@ def test_a_failed_write_shows_nothing(spark, folder):
 
 def test_upserts_keep_one_row_per_key_across_merges(spark, folder):
     expected = {}
-    for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"b": None, "c": 4}, {"a": 5}]):
+    batches = [{"a": 1, "b": 1}, {"a": 2}, {}, {"b": None, "c": 4}, {"a": 5}]
+    for batch_id, changes in enumerate(batches):
         table = UpsertTable(folder, SCHEMA, ["key"], merge_every=2)
         table.upsert(batch_id, pairs(spark, **changes))
         expected |= changes
@@ -68,8 +69,9 @@ def test_saved_state_gives_a_repeated_batch_what_it_had_the_first_time(folder):
     assert (SavedState(folder).load(before=1), SavedState(folder).load()) == ("é", [0.1])
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with temporary_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}), scratch_folder(spark) as scratch:
+def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, shared_dir):
+    with scratch_folder(spark) as scratch:
         assert contents(materialize(pairs(spark, a=1), scratch)) == [("a", 1)]
-        assert tmp_path in Path(scratch.path).parents
-    assert not list(tmp_path.rglob("*.parquet"))
+        assert shared_dir in Path(scratch.path).parents
+        assert list(Path(scratch.path).rglob("*.parquet"))
+    assert not Path(scratch.path).exists()

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tests.brute_force import arrays, labelled, mean_and_sd, ridge, trips_shown
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.interruptions import replay_with_interruptions
-from tests.made_up import add_file, as_log, at, drop_off, pick_up, prediction, read_rows, write_tables
+from tests.made_up import (
+    add_file,
+    as_log,
+    at,
+    drop_off,
+    pick_up,
+    prediction,
+    read_rows,
+    write_tables,
+)
 from tripcast.models.payloads import MAX_DEPTH, parse_payload
 from tripcast.plans import features_sql, streams, streams_sql
 from tripcast.schemas import FEATURES, TYPED_TABLES
@@ -50,16 +59,18 @@ def test_each_change_of_leader_is_logged_once(spark, awkward_dir, folder):
     assert_matches_sql(job.result(), streams_sql.STREAM_BEST_MODEL, awkward_dir)
 
 
-def test_a_replay_keeps_every_record_and_their_order(spark, awkward_dir, folder):
+@pytest.mark.parametrize(("slices", "warm_up"), [(6, False), (10, True)])
+def test_a_replay_keeps_every_record_and_their_order(spark, awkward_dir, folder, slices, warm_up):
     log = read_table(spark, awkward_dir, "drop_offs")
-    replay, ends = Replay(folder, {"drop_offs": log}, slices=6), []
+    replay, ends = Replay(folder, {"drop_offs": log}, slices, warm_up), []
     while replay.remaining():
         replay.release()
         ends.append(replay.now())
         arrived = spark.read.parquet((folder / "released").path).select(log.columns)
-        assert_same_rows(rows_of(arrived), [r for r in rows_of(log) if r["received_at"] <= ends[-1]])
+        due = [row for row in rows_of(log) if row["received_at"] <= ends[-1]]
+        assert_same_rows(rows_of(arrived), due)
     assert ends == sorted(set(ends))
-    assert len(ends) == 6
+    assert len(ends) == slices
 
 
 def test_a_job_refuses_to_resume_without_its_checkpoint(awkward_dir, folder):
@@ -98,12 +109,14 @@ def test_timeouts_at_the_edges_of_the_wait(spark, tmp_path):
             ]
         ),
     )
-    alerts = {row.trip_id: row.deadline for row in streams.stream_label_timeouts(spark, data_dir).collect()}
+    overdue = streams.stream_label_timeouts(spark, data_dir)
+    alerts = {row.trip_id: row.deadline for row in overdue.collect()}
     assert alerts == {"just-late": at(120), "never": at(120), "due-before-the-end": at(299)}
 
 
 def test_hot_keys_among_more_keys_than_the_sketch_holds(folder, tmp_path):
-    counts = Counter({b"probe#m": 20_000, b"stuck#m": 1000, b"busy#m": 490, None: 3000, b"\xff": 3000})
+    counts = Counter({b"probe#m": 20_000, b"stuck#m": 1000, b"busy#m": 490})
+    counts.update({None: 3000, b"\xff": 3000})
     keys = [*counts.elements(), *(b"%d#m" % number for number in range(78_510))]
     random.Random(0).shuffle(keys)
     keys.sort(key=lambda key: key != b"stuck#m")
@@ -173,7 +186,8 @@ def test_the_bounded_queue_forgets_old_trips_and_accounts_for_late_records(folde
         ]
     )
     operators = [state for batch in job.query.recentProgress for state in batch.stateOperators]
-    written, evicted = (sum(getattr(state, n) for state in operators) for n in ("numRowsUpdated", "numRowsRemoved"))
+    written = sum(state.numRowsUpdated for state in operators)
+    evicted = sum(state.numRowsRemoved for state in operators)
     assert evicted > 0.7 * written
 
     resumed = replay_with_interruptions(lambda: BoundedLearningQueue(folder / "again"), data_dir, 3)

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -78,31 +79,44 @@ class Sources:
         return stack(follow_path(self.spark, table, path) for path in self._paths(table))
 
 
-SERVICES: dict[str, Callable[[Location, Sources], Service]] = {
-    "ingest": lambda at, src: IngestService(at, TripLogs(*map(src.read, TYPED_TABLES))),
-    "inference": lambda at, src: InferenceService(
-        at, src.store, src.refresh, has_earlier_log=src.has(PREDICTIONS.raw_table)
+def _no_arguments(sources: Sources) -> tuple:
+    return ()
+
+
+# Each service's class, and the arguments that it takes after its folder.
+SERVICES: dict[str, tuple[type[Service], Callable[[Sources], tuple]]] = {
+    "ingest": (IngestService, lambda src: (TripLogs(*map(src.read, TYPED_TABLES)),)),
+    "inference": (
+        InferenceService,
+        lambda src: (src.store, src.refresh, src.has(PREDICTIONS.raw_table)),
     ),
-    "learning": lambda at, src: LearningService(at, src.store(), src.refresh),
-    "monitoring": lambda at, src: MonitoringService(at),
-    "loop": lambda at, src: PredictLearnLoop(at, src.refresh),
-    "first-seen": lambda at, src: FirstSeenTrips(at),
-    "trip-status": lambda at, src: TripStatus(at),
-    "label-timeouts": lambda at, src: LabelTimeouts(at),
-    "hot-keys": lambda at, src: HotKeys(at),
-    "hourly-speed": lambda at, src: HourlySpeed(at),
-    "feature-changes": lambda at, src: FeatureChanges(at),
-    "learning-queue": lambda at, src: LearningQueue(at),
-    "bounded-queue": lambda at, src: BoundedLearningQueue(at),
-    "model-perf": lambda at, src: ModelPerf(at),
-    "windowed-perf": lambda at, src: WindowedModelPerf(at),
-    "best-model": lambda at, src: BestModel(at, src.store()),
-    "online-linear": lambda at, src: OnlineLinear(at, src.refresh),
-    "online-neighbors": lambda at, src: OnlineNeighbors(at, src.refresh),
-    "online-tree": lambda at, src: OnlineTree(at, src.refresh),
+    "learning": (LearningService, lambda src: (src.store(), src.refresh)),
+    "monitoring": (MonitoringService, _no_arguments),
+    "loop": (PredictLearnLoop, lambda src: (src.refresh,)),
+    "first-seen": (FirstSeenTrips, _no_arguments),
+    "trip-status": (TripStatus, _no_arguments),
+    "label-timeouts": (LabelTimeouts, _no_arguments),
+    "hot-keys": (HotKeys, _no_arguments),
+    "hourly-speed": (HourlySpeed, _no_arguments),
+    "feature-changes": (FeatureChanges, _no_arguments),
+    "learning-queue": (LearningQueue, _no_arguments),
+    "bounded-queue": (BoundedLearningQueue, _no_arguments),
+    "model-perf": (ModelPerf, _no_arguments),
+    "windowed-perf": (WindowedModelPerf, _no_arguments),
+    "best-model": (BestModel, lambda src: (src.store(),)),
+    "online-linear": (OnlineLinear, lambda src: (src.refresh,)),
+    "online-neighbors": (OnlineNeighbors, lambda src: (src.refresh,)),
+    "online-tree": (OnlineTree, lambda src: (src.refresh,)),
 }
 
 
+def _print_list() -> None:
+    services = {name: service for name, (service, _) in SERVICES.items()}
+    for command, choices in [("query", QUERIES), ("run", services)]:
+        for name, choice in choices.items():
+            print(f"{command} {name}: {inspect.getdoc(choice).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query, extras = QUERIES[options.name], {}
     for flag, parameter, value in [
@@ -138,7 +152,8 @@ def _serve(service: Service, sources: Sources) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     root, sources = Location(spark, options.work), Sources(spark, options)
     folder = (None if options.fresh else current_generation(root)) or next_generation(root)
-    service = SERVICES[options.name](folder, sources)
+    create, arguments = SERVICES[options.name]
+    service = create(folder, *arguments(sources))
     if options.replay:
         at_once = {table: sources.follow(table) for table in service.reads_at_once}
         logs = {table: sources.read(table) for table in service.reads if table not in at_once}
@@ -211,10 +226,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"query {name}: {inspect.getdoc(query).splitlines()[0]}")
-        print("\n".join(f"run {name}" for name in SERVICES))
+        _print_list()
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tripcast").setLevel(logging.INFO)
     result = options.action(get_session(), options)
     if options.output:
         result.write.parquet(options.output)

@@ -1,9 +1,9 @@
 """A regression tree that grows from a stream and renews its branches when traffic drifts.
 
 The idea is that of the Hoeffding adaptive tree (Bifet and Gavalda, 2009), recast for micro-batches.
-Spark routes a batch to the leaves and adds up a histogram per leaf and feature. From those sums
-alone, leaves split once the gain is beyond chance, a branch whose predictions have become biased
-gets a rival grown on new samples only, and the rival takes over if it then predicts better.
+Spark routes a batch to the leaves and adds up their :mod:`.histograms`. From those sums alone,
+leaves split once the gain is beyond chance, a branch whose predictions have become biased gets a
+rival grown on new samples only, and the rival takes over if it then predicts better.
 The tree, and with it everything that is collected or saved, has a fixed maximum size.
 """
 
@@ -11,49 +11,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, fields
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tripcast.functions.features import feature_numbers
-from tripcast.models.geometry import Splits, as_matrix, positions_by_label
-from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, TreeModel
-from tripcast.models.tree import MIN_LEAF_SAMPLES
-
-# Bins are cut like floating-point numbers, 8 per power of two between these powers. They suit
-# features of any scale and need no look at the data.
-BIN_BITS = 3
-FINEST_POWER, COARSEST_POWER = -24, 16
-# The chance, per test, of splitting a leaf on noise.
-SPLIT_RISK = 1e-3
+from pyspark.sql import DataFrame
+
+from tripcast.models import histograms
+from tripcast.models.geometry import Splits, positions_by_label
+from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, Route
+from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, MIN_LEAF_SAMPLES, TreeModel
+
 # Passes over one batch: the first serves all leaves, the others only leaves that were just made.
 PASSES_PER_BATCH = 3
 # Branches are judged on stretches of at least this many samples.
-REVIEW_SAMPLES = 200
+JUDGED_SAMPLES = 200
 # A branch has drifted if its mean residual is this many standard errors from zero.
 DRIFT_SIGMAS = 3.0
 
 
-def _no_bins() -> np.ndarray:
-    return np.empty((0, 5))
-
-
-class Errors(NamedTuple):
-    """Sums over the residuals of samples that were predicted before they were learned."""
-
-    count: float = 0.0
-    signed: float = 0.0
-    squared: float = 0.0
-    absolute: float = 0.0
-
-    def plus(self, other: Errors) -> Errors:
-        return Errors(*(mine + theirs for mine, theirs in zip(self, other)))
-
-
 @dataclass(eq=False)
 class Node:
     count: float = 0.0
@@ -61,9 +36,8 @@ class Node:
     feature: int | None = None
     threshold: float | None = None
     children: list[Node] = field(default_factory=list)
-    # A leaf's histograms. Columns: feature, upper edge, count, sum and sum of squares of labels.
-    bins: np.ndarray = field(default_factory=_no_bins)
-    # Errors since the last review.
+    bins: np.ndarray = field(default_factory=histograms.as_bins)
+    # Errors since the branch was last judged.
     errors: Errors = Errors()
     rival: Node | None = None
 
@@ -72,7 +46,7 @@ class Node:
         return self.total / self.count if self.count else 0.0
 
     def walk(self, depth: int = 0, rivals: bool = False) -> Iterator[tuple[Node, int]]:
-        """Nodes and their depths, parents first; on request with rivals in their branches' place."""
+        """Nodes and their depths, parents first; on request, rivals stand in for their branches."""
         node = self.rival if rivals and self.rival else self
         yield node, depth
         for child in node.children:
@@ -86,17 +60,58 @@ class Node:
         variance = max(self.errors.squared / recent - bias**2, 0.0)
         return abs(bias) > DRIFT_SIGMAS * math.sqrt(variance * (1 / recent + 1 / earlier))
 
+    def record(self, leaf_errors: Mapping[Node, Errors]) -> Errors:
+        """Add a batch's errors and labels to the branch and its rivals; return its own errors."""
+        if self.rival:
+            self.rival.record(leaf_errors)
+        errors = leaf_errors.get(self, Errors())
+        self.total += errors.signed + errors.count * self.value
+        for child in self.children:
+            errors = errors.plus(child.record(leaf_errors))
+        self.count += errors.count
+        self.errors = self.errors.plus(errors)
+        return errors
+
+    def best_feature(self) -> tuple[float, float, np.ndarray]:
+        """The gains of a leaf's best and second-best feature, and the bins of the best."""
+        if self.count < 2 * MIN_LEAF_SAMPLES or not len(self.bins):
+            return 0.0, 0.0, self.bins
+        by_feature = [self.bins[rows] for _, rows in positions_by_label(self.bins[:, FEATURE])]
+        gains = [histograms.best_cut(bins, len(self.bins))[0] for bins in by_feature]
+        second, best = np.argsort(gains, kind="stable")[-2:]
+        return gains[best], gains[second], by_feature[best]
+
+    def split(self, depth: int, bins: np.ndarray, min_gain: float, room: int) -> list[Node]:
+        """Cut a leaf along one feature, again and again while no other feature promises more.
+
+        The parts' histograms of that feature are known, so these cuts need no further pass.
+        """
+        candidates, self.bins = len(self.bins), histograms.as_bins()
+        pending, made = [(self, depth, bins)], []
+        while pending:
+            node, depth, bins = pending.pop(0)
+            gain, cut = histograms.best_cut(bins, candidates)
+            if not gain or gain < min_gain or depth >= MAX_DEPTH or room <= 0:
+                made.append(node)
+                continue
+            room -= 1
+            node.feature, node.threshold = int(bins[0, FEATURE]), float(bins[cut - 1, EDGE])
+            for part in (bins[:cut], bins[cut:]):
+                child = Node(float(part[:, COUNT].sum()), float(part[:, SUM].sum()))
+                node.children.append(child)
+                pending.append((child, depth + 1, part))
+        return made
+
     def state(self) -> dict:
-        plain = {item.name: getattr(self, item.name) for item in fields(self)}
         children = [child.state() for child in self.children]
         rival = self.rival and self.rival.state()
-        return {**plain, "children": children, "bins": self.bins.tolist(), "rival": rival}
+        return {**vars(self), "children": children, "bins": self.bins.tolist(), "rival": rival}
 
     @classmethod
     def from_state(cls, state: Mapping) -> Node:
         rebuilt = {
             "children": [cls.from_state(child) for child in state["children"]],
-            "bins": np.reshape(state["bins"], (-1, 5)),
+            "bins": histograms.as_bins(state["bins"]),
             "errors": Errors(*state["errors"]),
             "rival": state["rival"] and cls.from_state(state["rival"]),
         }
@@ -116,83 +131,6 @@ def _listing(nodes: Sequence[Node]) -> list[dict]:
     return [listed(node) for node in nodes]
 
 
-def _bin_edge(value: Column) -> Column:
-    """The upper edge of the value's bin."""
-    limit = 2.0**COARSEST_POWER
-    clipped = F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
-    power = F.floor(F.log2(F.greatest(F.abs(clipped), F.lit(2.0**FINEST_POWER))))
-    width = F.pow(2.0, power - BIN_BITS)
-    return F.ceil(clipped / width) * width
-
-
-def _measure(
-    samples: DataFrame, trees: Sequence[Sequence[Node]], leaves: Sequence[Node]
-) -> dict[Node, tuple[np.ndarray, Errors]]:
-    """One Spark pass: the histograms and errors of the samples that reach the given leaves."""
-    unrouted = {leaf: number for number, leaf in enumerate(leaves)}
-    routes = [
-        (Splits(_listing(nodes)), np.array([unrouted.pop(node, -1) for node in nodes]))
-        for nodes in trees
-    ]
-    values = np.array([leaf.value for leaf in leaves])
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = as_matrix(batch.columns[:-1])
-            for splits, numbers in routes:
-                leaf = numbers[splits.leaf_of(points)]
-                reached, leaf = batch.filter(leaf >= 0), leaf[leaf >= 0]
-                reached = reached.append_column("leaf", pa.array(leaf))
-                yield reached.append_column("predicted", pa.array(values[leaf]))
-
-    numbers = samples.select(*feature_numbers(), "duration")
-    schema = f"{numbers.schema.toNullable().toDDL()}, leaf bigint, predicted double"
-    label = F.col("duration")
-    residual = label - F.col("predicted")
-    terms = [F.lit(1.0), label, label * label, residual, residual * residual, F.abs(residual)]
-    sums = (
-        numbers.mapInArrow(route, schema)
-        .select("*", F.posexplode(F.array(*numbers.columns[:-1])).alias("feature", "value"))
-        .groupBy("leaf", "feature", _bin_edge(F.col("value")).alias("edge"))
-        .agg(*(F.sum(term).alias(f"sum_{index}") for index, term in enumerate(terms)))
-    )
-    table, measured = as_matrix(sums.toArrow().columns), {}
-    for number, rows in positions_by_label(table[:, 0].astype(int)):
-        bins, residuals = table[rows, 1:6], table[rows, 6:]
-        # Every feature's bins hold all of the leaf's samples, so one feature gives the totals.
-        once = bins[:, 0] == 0
-        errors = Errors(float(bins[once, 2].sum()), *residuals[once].sum(axis=0).tolist())
-        measured[leaves[number]] = bins, errors
-    return measured
-
-
-def _merged_bins(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Both histograms added up, sorted by feature and edge."""
-    both = np.vstack([old, new])
-    both = both[np.lexsort((both[:, 1], both[:, 0]))]
-    starts = np.flatnonzero(np.append(True, np.diff(both[:, :2], axis=0).any(axis=1)))
-    return np.hstack([both[starts, :2], np.add.reduceat(both[:, 2:], starts)])
-
-
-def _best_cut(bins: np.ndarray, candidates: int) -> tuple[float, int]:
-    """The most squared error that a cut in one feature's bins removes, and the bins left of it.
-
-    The gain is 0 unless it is more than the best of that many ``candidates`` could get by chance.
-    """
-    left_count, left_sum, squares = bins[:, 2:].cumsum(axis=0).T
-    count, total = left_count[-1], left_sum[-1]
-    allowed = np.flatnonzero(np.minimum(left_count, count - left_count) >= MIN_LEAF_SAMPLES)
-    if not len(allowed):
-        return 0.0, 0
-    left_count, left_sum = left_count[allowed], left_sum[allowed]
-    gains = np.square(left_sum - left_count * total / count) * count
-    gains /= left_count * (count - left_count)
-    gain = float(gains.max())
-    noise = max(squares[-1] - total**2 / count - gain, 1e-12 * squares[-1]) / count
-    is_significant = gain > 2 * math.log(candidates / SPLIT_RISK) * noise
-    return (gain, int(allowed[gains.argmax()]) + 1) if is_significant else (0.0, 0)
-
-
 class AdaptiveTree:
     def __init__(self, root: Node, replaced: int = 0):
         self.root = root
@@ -203,7 +141,7 @@ class AdaptiveTree:
 
     @classmethod
     def continuing(cls, model: TreeModel) -> AdaptiveTree:
-        """Go on from a stored tree, whose leaves count as the smallest that could have been made."""
+        """Go on from a stored tree, whose leaves count as the smallest that can be made."""
         weight = MIN_LEAF_SAMPLES if model.values.any() else 0
         splits, scaler = model.splits, model.scaler
 
@@ -235,12 +173,12 @@ class AdaptiveTree:
         return leaves, max(nodes.values()), sum(node.rival is not None for node in nodes)
 
     def learn(self, samples: DataFrame) -> None:
-        """Test the tree on a batch, review its branches, and grow it. Reads ``samples`` a few times."""
+        """Test the tree on a batch, judge its branches, and grow it, in a few passes."""
         known = dict.fromkeys(self._view(rivals=False) + self._view(rivals=True))
         errors = self._take_in(samples, [node for node in known if not node.children])
-        self.last_errors = self._record(self.root, errors)
+        self.last_errors = self.root.record(errors)
         challengers: list[Node] = []
-        self.root = self._review(self.root, challengers)
+        self.root = self._judge(self.root, challengers)
         sprouts = challengers + self._grow()
         for _ in range(PASSES_PER_BATCH - 1):
             if not sprouts:
@@ -255,28 +193,23 @@ class AdaptiveTree:
         return [node for node, _ in self.root.walk(rivals=rivals)]
 
     def _take_in(self, samples: DataFrame, leaves: Sequence[Node]) -> dict[Node, Errors]:
+        """Add the samples that reach these leaves to their bins, and return the leaves' errors."""
         serving, challenging = self._view(rivals=False), self._view(rivals=True)
-        trees = [serving] if serving == challenging else [serving, challenging]
-        measured = _measure(samples, trees, leaves)
-        for leaf, (bins, _) in measured.items():
-            leaf.bins = _merged_bins(leaf.bins, bins)
-        return {leaf: errors for leaf, (_, errors) in measured.items()}
-
-    def _record(self, node: Node, leaf_errors: Mapping[Node, Errors]) -> Errors:
-        """Add a batch's errors and labels to a branch and its rivals; return the branch's errors."""
-        if node.rival:
-            self._record(node.rival, leaf_errors)
-        errors = leaf_errors.get(node, Errors())
-        node.total += errors.signed + errors.count * node.value
-        for child in node.children:
-            errors = errors.plus(self._record(child, leaf_errors))
-        node.count += errors.count
-        node.errors = node.errors.plus(errors)
+        # A leaf that both views share is measured on the first only.
+        unrouted = {leaf: number for number, leaf in enumerate(leaves)}
+        routes = [
+            Route(Splits(_listing(nodes)), np.array([unrouted.pop(node, -1) for node in nodes]))
+            for nodes in ([serving] if serving == challenging else [serving, challenging])
+        ]
+        values, errors = np.array([leaf.value for leaf in leaves]), {}
+        for number, bins, seen in histograms.measure_leaves(samples, routes, values):
+            leaf = leaves[number]
+            leaf.bins, errors[leaf] = histograms.merged_bins(leaf.bins, bins), seen
         return errors
 
-    def _review(self, node: Node, challengers: list[Node]) -> Node:
+    def _judge(self, node: Node, challengers: list[Node]) -> Node:
         """Start, settle or drop challenges; return the branch that serves from now on."""
-        if node.errors.count >= REVIEW_SAMPLES:
+        if node.errors.count >= JUDGED_SAMPLES:
             rival = node.rival
             if rival and rival.errors.absolute < node.errors.absolute and self._has_room(node):
                 self.replaced += 1
@@ -296,57 +229,27 @@ class AdaptiveTree:
             node.errors = Errors()
         if not node.rival:
             for side, child in enumerate(node.children):
-                node.children[side] = self._review(child, challengers)
+                node.children[side] = self._judge(child, challengers)
         return node
 
     def _has_room(self, challenged: Node) -> bool:
         """Whether the serving tree stays within its size if the rival takes over."""
-        sizes = [len(list(node.walk())) for node in (self.root, challenged.rival, challenged)]
-        return sizes[0] + sizes[1] - sizes[2] <= max(sizes[0], 2 * MAX_LEAVES - 1)
+        branches = (self.root, challenged.rival, challenged)
+        now, added, removed = (len(list(branch.walk())) for branch in branches)
+        return now + added - removed <= max(now, 2 * MAX_LEAVES - 1)
 
     def _grow(self) -> list[Node]:
-        """Split leaves, those that gain most first, as far as there is room; return the new ones."""
+        """Split leaves while there is room, those that gain most first; return the new ones."""
         sprouts: list[Node] = []
         for rivals in (False, True):
             serving = set(self._view(rivals=False)) if rivals else set()
             leaves = {n: depth for n, depth in self.root.walk(rivals=rivals) if not n.children}
             room = MAX_LEAVES - len(leaves)
-            options = {leaf: self._options(leaf) for leaf in leaves if leaf not in serving}
+            options = {leaf: leaf.best_feature() for leaf in leaves if leaf not in serving}
             for leaf in sorted(options, key=lambda leaf: -options[leaf][0]):
                 gain, runner_up, bins = options[leaf]
                 if gain and room > 0 and leaves[leaf] < MAX_DEPTH:
-                    made = self._split(leaf, leaves[leaf], bins, runner_up, room)
+                    made = leaf.split(leaves[leaf], bins, runner_up, room)
                     room -= len(made) - 1
                     sprouts += made
         return sprouts
-
-    @staticmethod
-    def _options(leaf: Node) -> tuple[float, float, np.ndarray]:
-        """The gains of a leaf's best and second-best feature, and the bins of the best."""
-        if leaf.count < 2 * MIN_LEAF_SAMPLES or not len(leaf.bins):
-            return 0.0, 0.0, leaf.bins
-        histograms = [leaf.bins[rows] for _, rows in positions_by_label(leaf.bins[:, 0])]
-        gains = [_best_cut(bins, len(leaf.bins))[0] for bins in histograms]
-        second, best = np.argsort(gains, kind="stable")[-2:]
-        return gains[best], gains[second], histograms[best]
-
-    @staticmethod
-    def _split(leaf: Node, depth: int, bins: np.ndarray, min_gain: float, room: int) -> list[Node]:
-        """Cut a leaf along one feature, again and again while no other feature promises more.
-
-        The parts' histograms of that feature are known, so these cuts need no further pass.
-        """
-        candidates, leaf.bins = len(leaf.bins), _no_bins()
-        pending, made = [(leaf, depth, bins)], []
-        while pending:
-            node, depth, bins = pending.pop(0)
-            gain, cut = _best_cut(bins, candidates)
-            if not gain or gain < min_gain or depth >= MAX_DEPTH or room <= 0:
-                made.append(node)
-                continue
-            room -= 1
-            node.feature, node.threshold = int(bins[0, 0]), float(bins[cut - 1, 1])
-            for part in (bins[:cut], bins[cut:]):
-                node.children.append(Node(*part[:, 2:4].sum(axis=0).tolist()))
-                pending.append((node.children[-1], depth + 1, part))
-        return made

@@ -1,4 +1,7 @@
-"""Walk-forward tests: predict each period's trips with a model fitted on those finished before."""
+"""Walk-forward tests: predict each period's trips with a model fitted on those finished before.
+
+``shown`` are one model's trips, as :func:`tripcast.operators.labels.trips_shown_to` gives them.
+"""
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,36 +12,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import all_present
-from tripcast.functions.features import feature_numbers, logged_features
+from tripcast.functions.features import feature_numbers
 from tripcast.functions.times import day_number, week_number
 from tripcast.models.geometry import feature_matrix
 from tripcast.models.moments import Moments, moments_by
 from tripcast.models.payloads import MAX_POINTS, NEIGHBORS, Model, NeighborModel
 from tripcast.models.scoring import Scorer
 from tripcast.models.tree import fit_tree
-from tripcast.operators.labels import finished_at, with_outcome
-from tripcast.operators.records import first_per_trip, first_predictions
+from tripcast.operators.labels import finished_at
 from tripcast.operators.spreading import cogroup_in_lanes, join_lookup
-from tripcast.schemas import FEATURES
 from tripcast.session import concurrently, local_frame
 from tripcast.sources.storage import materialize
-from tripcast.sources.tables import TripLogs
-
 
-def _trips_by_period(logs: TripLogs, period_of: Callable[[Column], Column]) -> DataFrame:
-    """The trips that a model was shown complete features for, given logs of that model alone.
 
-    A trip is predicted in ``period``; its label, if any, can be learned from ``known_from`` on.
-    """
-    shown = first_predictions(logs.predictions, *logged_features()).where(all_present(*FEATURES))
-    departures = first_per_trip(logs.pick_ups, "pick_up_at").where(F.isnotnull("pick_up_at"))
-    trips = shown.drop("model").join(with_outcome(departures, logs.drop_offs), "trip_id")
+def _by_period(shown: DataFrame, period_of: Callable[[Column], Column]) -> DataFrame:
+    """A trip is predicted in ``period``; its label, if any, is learned from ``known_from`` on."""
     periods = {
         "period": period_of(F.col("pick_up_at")),
         "known_from": F.when(F.isnotnull("duration"), period_of(finished_at()) + 1),
     }
-    return materialize(trips.withColumns(periods))
+    return materialize(shown.where(F.isnotnull("pick_up_at")).withColumns(periods))
 
 
 def _moments_by_period(trips: DataFrame) -> dict[int, Moments]:
@@ -68,17 +61,17 @@ def _fits(trips: DataFrame, known: Mapping[int, Moments], models: list[Model]) -
     return local_frame(trips.sparkSession, rows, schema)
 
 
-def daily_linear(logs: TripLogs) -> DataFrame:
+def daily_linear(shown: DataFrame) -> DataFrame:
     """Each day's trips predicted by a ridge fit on all trips finished before that day."""
-    trips = _trips_by_period(logs, day_number)
+    trips = _by_period(shown, day_number)
     known = _moments_by_period(trips)
     fits = _fits(trips, known, [moments.ridge() for moments in known.values()])
     return _predict(trips, fits).select("trip_id", "training_samples", "prediction")
 
 
-def weekly_tree(logs: TripLogs) -> DataFrame:
+def weekly_tree(shown: DataFrame) -> DataFrame:
     """Each week's trips predicted by a tree fitted on all trips finished before that week."""
-    trips = _trips_by_period(logs, week_number)
+    trips = _by_period(shown, week_number)
     known = _moments_by_period(trips)
     trees = concurrently(
         trips.sparkSession,
@@ -122,9 +115,9 @@ def _daily_windows(samples: DataFrame, periods: Iterable[int]) -> DataFrame:
     )
 
 
-def daily_neighbors(logs: TripLogs) -> DataFrame:
+def daily_neighbors(shown: DataFrame) -> DataFrame:
     """Each day's trips predicted from the most similar of the last trips finished before it."""
-    trips = _trips_by_period(logs, day_number)
+    trips = _by_period(shown, day_number)
     scalers = {day: moments.scaler() for day, moments in _moments_by_period(trips).items()}
 
     def predict(targets: pa.Table, window: pa.Table) -> pa.Table:

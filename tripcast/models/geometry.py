@@ -20,7 +20,7 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def feature_matrix(rows: pa.Table) -> np.ndarray:
+def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The six feature columns of a table, as numbers."""
     return as_matrix(rows[name].cast(pa.float64()) for name in FEATURES)
 

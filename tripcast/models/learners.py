@@ -4,14 +4,18 @@ Spark reduces a batch to a summary (moments, the latest samples, histograms per
 that summary is merged into the state. States are plain JSON, so a job can save one per batch.
 """
 
+from itertools import starmap
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.functions.features import feature_numbers
+from tripcast.functions.times import epoch_micros
 from tripcast.models.adaptive_tree import AdaptiveTree
 from tripcast.models.moments import Moments
-from tripcast.models.neighbors import slide_window, window_entry, window_model
-from tripcast.models.payloads import MAX_POINTS, LinearModel, Model, NeighborModel, TreeModel
+from tripcast.models.payloads import MAX_POINTS, WIDTH, LinearModel, Model, NeighborModel, TreeModel
 
 # A payload holds no statistics to go on from. A stored linear model counts as this many samples.
 PRIOR_SAMPLES = 100
@@ -58,37 +62,49 @@ class LinearLearner(Learner):
         return (self.prior + self.moments).ridge()
 
 
+class WindowEntry(NamedTuple):
+    """A remembered sample. Entries sort from the oldest to the most recently finished."""
+
+    drop_off_micros: int
+    trip_id: str
+    features: list[float]
+    duration: float
+
+
 class NeighborLearner(Learner):
     """Remembers the most recently finished samples; stored points count as older than any."""
 
     def __init__(self, start: NeighborModel):
         super().__init__()
-        self.k = start.k
+        self.start = start
         features = start.points * start.scaler.sd + start.scaler.mean
-        stored = np.column_stack([features, start.durations])
-        long_ago = np.iinfo(np.int64).min
-        self.window = [(long_ago + age, "", *row) for age, row in enumerate(stored.tolist())]
-        self._stored_points, self._stored_scaler = len(stored), start.scaler
+        stored = enumerate(zip(features.tolist(), start.durations.tolist()), np.iinfo(np.int64).min)
+        self.window = [WindowEntry(long_ago, "", *sample) for long_ago, sample in stored]
 
     def learn(self, samples: DataFrame, moments: Moments) -> None:
         super().learn(samples, moments)
         latest = samples.orderBy(F.desc("drop_off_at"), F.desc("trip_id")).limit(MAX_POINTS)
-        entries = [row.entry for row in latest.select(window_entry()).collect()]
-        self.window = slide_window(self.window, entries)
+        entries = latest.select(
+            epoch_micros("drop_off_at"), "trip_id", F.array(*feature_numbers()), "duration"
+        )
+        self.window = sorted([*self.window, *starmap(WindowEntry, entries.collect())])[-MAX_POINTS:]
 
     def model(self) -> NeighborModel:
         # A handful of new samples would make a worse scaler than the stored one.
-        is_early = self.moments.count < min(self._stored_points, PRIOR_SAMPLES)
-        scaler = self._stored_scaler if is_early else self.moments.scaler()
-        exact = window_model(self.window, scaler, self.k)
-        return NeighborModel(scaler, self.k, exact.points.round(POINT_DECIMALS), exact.durations)
+        is_early = self.moments.count < min(len(self.start.points), PRIOR_SAMPLES)
+        scaler = self.start.scaler if is_early else self.moments.scaler()
+        # In this order, the smaller trip id wins a tie.
+        by_id = sorted(self.window, key=lambda entry: entry.trip_id)
+        points = scaler.standardize(np.reshape([entry.features for entry in by_id], (-1, WIDTH)))
+        durations = [entry.duration for entry in by_id]
+        return NeighborModel(scaler, self.start.k, points.round(POINT_DECIMALS), durations)
 
     def state(self) -> dict:
         return {**super().state(), "window": self.window}
 
     def restore(self, state: dict) -> None:
         super().restore(state)
-        self.window = slide_window(state["window"], [])
+        self.window = list(starmap(WindowEntry, state["window"]))
 
 
 class TreeLearner(Learner):

@@ -1,5 +1,6 @@
 """Other ways to fit the linear model than the ridge solution of :mod:`.moments`."""
 
+import logging
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from tripcast.schemas import FEATURES
 from tripcast.session import local_frame
 from tripcast.sources.storage import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 LEARNING_RATE = 0.01
 TERMS = ("intercept", *FEATURES)
 _TERM_COLUMNS = ", ".join(f"{term} double" for term in TERMS)
@@ -170,6 +173,8 @@ def _fit_least_absolute(samples: DataFrame, moments: Moments) -> tuple[LinearMod
         safe, bold = _solve(best.reweighted, best.pull), _solve(best.curvature, best.pull)
         damped = _solve(best.curvature + best.reweighted / 20, best.pull)
         candidates = [best.coefficients + step for step in (safe, 2 * safe, damped, bold, bold / 2)]
+    else:
+        logger.warning("stopped at a mean error of %g; the smallest is at least %g", error, floor)
     return LinearModel(start.scaler, best.coefficients[1:], best.coefficients[0]), float(error)
 
 

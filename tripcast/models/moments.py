@@ -45,7 +45,7 @@ class Moments:
         scatter[np.triu_indices_from(scatter)] = summary["scatter"]
         # Rounding must not give a constant variable a tiny spread for a scaler to divide by.
         varies = lowest < highest
-        scatter = (scatter + np.triu(scatter, 1).T) * np.outer(varies, varies)
+        scatter = np.where(np.outer(varies, varies), scatter + np.triu(scatter, 1).T, 0.0)
         mean = np.where(varies, summary["mean"], lowest)
         return cls(summary["count"], mean, scatter, lowest, highest)
 
@@ -76,13 +76,19 @@ class Moments:
     def mean_duration(self) -> float | None:
         return float(self.mean[WIDTH]) if self.count else None
 
+    def _is_measurable(self) -> np.ndarray:
+        """Per feature: false after a value so wild that its square overflows. Fits ignore those."""
+        return np.isfinite(np.diag(self.scatter)[:WIDTH])
+
     def scaler(self) -> Scaler:
         variance = np.diag(self.scatter)[:WIDTH] / max(self.count, 1)
-        return Scaler(self.mean[:WIDTH], np.sqrt(variance))
+        mean, variance = np.where(self._is_measurable(), [self.mean[:WIDTH], variance], 0.0)
+        return Scaler(mean, np.sqrt(variance))
 
     def scaled_scatter(self, scaler: Scaler) -> tuple[np.ndarray, np.ndarray]:
         """The scatter of the standardised features with each other, and with the label."""
-        rows = self.scatter[:WIDTH] / scaler.sd[:, None]
+        used = np.append(self._is_measurable(), True)
+        rows = np.where(np.outer(used, used), self.scatter, 0.0)[:WIDTH] / scaler.sd[:, None]
         return rows[:, :WIDTH] / scaler.sd, rows[:, WIDTH]
 
     def ridge(self, penalty: float = RIDGE_PENALTY) -> LinearModel:

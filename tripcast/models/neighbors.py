@@ -1,9 +1,8 @@
-"""The nearest-neighbour model's window of recent samples, and exact search without a window."""
+"""Exact nearest-neighbour search over all samples, as a join on cells of feature space."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import feature_numbers
-from tripcast.functions.times import epoch_micros
 from tripcast.models.geometry import Splits, as_matrix, feature_matrix, nearest, positions_by_label
 from tripcast.models.moments import moments_of
-from tripcast.models.payloads import MAX_POINTS, NEIGHBORS, WIDTH, NeighborModel, Scaler
+from tripcast.models.payloads import NEIGHBORS, WIDTH
 from tripcast.operators.spreading import ROWS_PER_TASK, cogroup_in_lanes
 from tripcast.schemas import FEATURES
 from tripcast.sources.storage import materialize
@@ -27,24 +25,6 @@ DRAWS_PER_CELL = 32
 GROUP_POINTS = 512
 
 
-def window_entry() -> Column:
-    """A sample as the window keeps it: drop-off time, trip id, six features and the duration."""
-    at = epoch_micros("drop_off_at").alias("drop_off_micros")
-    return F.struct(at, "trip_id", *feature_numbers(), "duration").alias("entry")
-
-
-def slide_window(window: Iterable[Sequence], entries: Iterable[Sequence]) -> list[tuple]:
-    """The window after taking in entries, oldest first. A late one takes its place by time."""
-    return sorted(map(tuple, [*window, *entries]))[-MAX_POINTS:]
-
-
-def window_model(window: Iterable[Sequence], scaler: Scaler, k: int = NEIGHBORS) -> NeighborModel:
-    """The model over a window's samples, in which the smaller trip id wins a tie."""
-    by_id = sorted(window, key=lambda entry: entry[1])
-    numbers = np.array([entry[2:] for entry in by_id]).reshape(-1, WIDTH + 1)
-    return NeighborModel(scaler, k, scaler.standardize(numbers[:, :WIDTH]), numbers[:, WIDTH])
-
-
 class Cells:
     """Space cut into boxes that each hold at most ``capacity`` of the given points (a k-d tree)."""
 
@@ -93,7 +73,9 @@ class Cells:
         return point[away], node[away]
 
 
-def _search(points: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int):
+def _search(
+    points: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of each query's nearest points in reach; infinite where fewer."""
     positions, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
     if not len(points):
@@ -142,7 +124,9 @@ def _search_cells(targets: DataFrame, samples: DataFrame, k: int) -> DataFrame:
     return cogroup_in_lanes(targets, samples, ["cell", "shard"], search, schema)
 
 
-def _cell_functions(cells: Cells):
+def _cell_functions(cells: Cells) -> tuple[Column, Column]:
+    """A row's own cell, and the list of the other cells within its ``reach``."""
+
     @F.arrow_udf("bigint")
     def home_cell(*features: pa.Array) -> pa.Array:
         return pa.array(cells.home(as_matrix(features)))

@@ -97,7 +97,9 @@ class Scorer:
 
     def versions(self) -> DataFrame:
         """The ``model`` and ``model_version`` pairs on offer."""
-        return (self._versions if self._catalog is None else self._catalog).select(*VERSION)
+        if self._catalog is None:
+            return self._versions.select(*VERSION).distinct()
+        return self._catalog.select(*VERSION)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``model``, ``model_version`` and the six features."""

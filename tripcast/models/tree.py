@@ -1,5 +1,6 @@
 """Fitting a regression tree to a whole table of samples with Spark ML."""
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -8,12 +9,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from tripcast.models.moments import Moments
-from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, TreeModel
+from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, MIN_LEAF_SAMPLES, TreeModel
 from tripcast.schemas import FEATURES
 
-MIN_LEAF_SAMPLES = 20
 THRESHOLDS_PER_FEATURE = 64
-SAMPLES_PER_PARTITION = 250_000
+# Every level of the tree is a pass over all partitions, so they should not be tiny.
+MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES = 10_000, 1_000_000
 
 # One node of a fitted tree, as Spark ML lists them: each parent before its left and right branch.
 _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -36,15 +37,16 @@ def fit_tree(samples: DataFrame, moments: Moments) -> TreeModel:
         return TreeModel(moments.scaler(), [{"value": 0.0}])
     # Spark ML picks its thresholds from a sample of each partition. Laying the rows out by their
     # ids makes the tree depend on the samples alone, not on the files that they came from.
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, moments.count // SAMPLES_PER_PARTITION)
+    per_core = moments.count / samples.sparkSession.sparkContext.defaultParallelism
+    per_partition = min(max(per_core, MIN_PARTITION_SAMPLES), MAX_PARTITION_SAMPLES)
+    partitions = max(1, round(moments.count / per_partition))
     laid_out = samples.repartition(partitions, "trip_id").sortWithinPartitions("trip_id")
     regressor = DecisionTreeRegressor(
         featuresCol="vector",
         labelCol="duration",
         maxDepth=MAX_DEPTH,
         maxBins=THRESHOLDS_PER_FEATURE,
-        minInstancesPerNode=max(MIN_LEAF_SAMPLES, -(-moments.count // MAX_LEAVES)),
+        minInstancesPerNode=max(MIN_LEAF_SAMPLES, math.ceil(moments.count / MAX_LEAVES)),
         seed=0,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")

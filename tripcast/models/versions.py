@@ -27,7 +27,7 @@ def uploads(
 ) -> DataFrame:
     """Rows for the model store from (model, version, payload) triples."""
     rows = [(model, version, updated_at, payload) for model, version, payload in payloads]
-    return local_frame(spark, rows, TABLES["model_store"])
+    return local_frame(spark, rows, TABLES["model_store"]).coalesce(1)
 
 
 def model_store_at(folder: Location) -> AppendTable:

@@ -85,7 +85,8 @@ def resent_keys(topics: Mapping[Topic, DataFrame]) -> DataFrame:
 
     Values are compared by their SHA-256 digests, so no payload is shuffled.
     """
-    key = ["topic", "record_key"]
+    # Sorting is quicker when the column that differs most comes first.
+    key = ["record_key", "topic"]
     keyed = (
         _tagged(topics, "record_key", "record_value", *ARRIVAL)
         .withColumn("record_key", js.utf8_text("record_key"))
@@ -108,7 +109,8 @@ def resent_keys(topics: Mapping[Topic, DataFrame]) -> DataFrame:
         F.min("first").alias("first_received_at"),
         F.max("last").alias("last_received_at"),
     )
-    return keys.where(F.col("record_count") > 1).join(_longest_gaps(keyed, key), key)
+    resent = keys.where(F.col("record_count") > 1)
+    return resent.join(_longest_gaps(keyed, key), ["topic", "record_key"])
 
 
 def missing_offsets(logs: TripLogs) -> DataFrame:

@@ -84,13 +84,14 @@ def _reason(topic: Topic) -> Column:
 
 
 def inspect(topic: Topic, records: DataFrame) -> DataFrame:
-    """Add ``typed``, the decoded columns as a struct, and ``reason``, null for a valid record."""
+    """Add ``typed``, a struct of a valid record's columns, and ``reason`` for an invalid one."""
     parsed = records.withColumns({"key": js.utf8_text("record_key"), "document": _document(topic)})
     read = parsed.withColumns(
         {name: F.col(f"document.{path}").try_cast(kind) for name, path, kind in FIELDS[topic]}
     )
-    outcome = evaluated_once(_typed_row(topic).alias("typed"), _reason(topic).alias("reason"))
-    return read.select(*records.columns, outcome)
+    typed = F.when(F.isnull("reason"), _typed_row(topic)).alias("typed")
+    judged = read.withColumn("reason", _reason(topic))
+    return judged.select(*records.columns, evaluated_once(typed, F.col("reason")))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

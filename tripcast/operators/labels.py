@@ -58,6 +58,13 @@ def training_samples(logs: TripLogs) -> DataFrame:
     return _shown_and_completed(logs).where(is_learnable())
 
 
+def trips_shown_to(logs: TripLogs, model: str) -> DataFrame:
+    """The trips for which a model logged six usable features, with times and duration if known."""
+    shown = first_per_trip(logs.predictions_of(model), *logged_features())
+    trips = with_outcome(first_per_trip(logs.pick_ups, "pick_up_at"), logs.drop_offs)
+    return shown.where(all_present(*FEATURES)).join(trips, "trip_id", "left")
+
+
 def judged_predictions(logs: TripLogs, pick_up_columns: Sequence[str] = ()) -> DataFrame:
     """Each model's prediction for each dropped-off trip, and its ``absolute_error`` if known."""
     trips = completed_trips(logs.pick_ups, logs.drop_offs, pick_up_columns)

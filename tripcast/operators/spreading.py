@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripcast.operators.running import number_rows
+from tripcast.session import cached
 
 MAX_INLINE_MODELS = 256
 MAX_BROADCAST_ROWS = 200_000
@@ -65,11 +66,11 @@ def cogroup_in_lanes(
     split into lanes of about ``rows_per_task``, each with its own copy of the lookup rows.
     """
     lane_count = F.ceil(F.count("*") / rows_per_task).alias("_lanes")
-    lanes = rows.groupBy(*keys).agg(lane_count)
     own_lane = F.pmod(F.xxhash64(*rows.columns), "_lanes")
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_lanes") - 1))
-    left = join_lookup(rows, lanes, keys).select(*rows.columns, own_lane.alias("_lane"))
-    right = join_lookup(lookup, lanes, keys).select(*lookup.columns, every_lane.alias("_lane"))
+    with cached(rows.groupBy(*keys).agg(lane_count)) as lanes:
+        left = join_lookup(rows, lanes, keys).select(*rows.columns, own_lane.alias("_lane"))
+        right = join_lookup(lookup, lanes, keys).select(*lookup.columns, every_lane.alias("_lane"))
     # Fresh columns, or Spark takes two sides that stem from one table for an ambiguous self-join.
     right = right.toDF(*right.columns)
     pairs = left.groupBy(*keys, "_lane").cogroup(right.groupBy(*keys, "_lane"))

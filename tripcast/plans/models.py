@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.functions.columns import all_present
-from tripcast.functions.features import logged_features
+from tripcast.functions.features import is_learnable
 from tripcast.models import backtests, linear, scaling, scoring, versions
 from tripcast.models.catch_up import catch_up
 from tripcast.models.neighbors import similar_trips
 from tripcast.models.offline import train_and_test
 from tripcast.models.payloads import LinearModel, NeighborModel, TreeModel
-from tripcast.operators.labels import completed_trips, training_samples
-from tripcast.operators.records import first_predictions
-from tripcast.schemas import DECISION_TREE, FEATURES, LINEAR_REGRESSION, NEAREST_NEIGHBORS
+from tripcast.operators.labels import training_samples, trips_shown_to
+from tripcast.schemas import DECISION_TREE, LINEAR_REGRESSION, NEAREST_NEIGHBORS
 from tripcast.sources.storage import Location, fresh_folder, next_generation
 from tripcast.sources.tables import read_logs, read_table, read_tables
 
@@ -71,8 +69,12 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.scaled_features(training_samples(read_logs(spark, data_dir)))
 
 
+def _shown(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return trips_shown_to(read_logs(spark, data_dir), model)
+
+
 def _linear_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_samples(read_logs(spark, data_dir).of_model(LINEAR_REGRESSION))
+    return _shown(spark, data_dir, LINEAR_REGRESSION).where(is_learnable())
 
 
 def linreg_suffstats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +94,22 @@ def linreg_least_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trips predicted by a linear model fitted on all trips finished before."""
-    return backtests.daily_linear(read_logs(spark, data_dir).of_model(LINEAR_REGRESSION))
+    return backtests.daily_linear(_shown(spark, data_dir, LINEAR_REGRESSION))
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's trips predicted by a regression tree fitted on all trips finished before."""
-    return backtests.weekly_tree(read_logs(spark, data_dir).of_model(DECISION_TREE))
+    return backtests.weekly_tree(_shown(spark, data_dir, DECISION_TREE))
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trips predicted from the five most similar of the last 1,000 finished before."""
-    return backtests.daily_neighbors(read_logs(spark, data_dir).of_model(NEAREST_NEIGHBORS))
+    return backtests.daily_neighbors(_shown(spark, data_dir, NEAREST_NEIGHBORS))
 
 
 def knn_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip without a label, the five most similar finished trips of all time."""
-    logs = read_logs(spark, data_dir).of_model(NEAREST_NEIGHBORS)
-    shown = first_predictions(logs.predictions, *logged_features()).where(all_present(*FEATURES))
-    labels = completed_trips(logs.pick_ups, logs.drop_offs)
-    return similar_trips(shown.join(labels, "trip_id", "left"))
+    return similar_trips(_shown(spark, data_dir, NEAREST_NEIGHBORS))
 
 
 def offline_model_test(

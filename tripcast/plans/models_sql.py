@@ -127,3 +127,10 @@ KNN_PREDICT = f"""
         QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY round(gap, 9), neighbor) <= 5
     )
     GROUP BY trip_id"""
+
+# The input of the fits that SQL cannot state: the trips for which a model logged six features x.
+TRIPS_SHOWN = f"""
+    WITH {TRIPS}
+    SELECT model, trip_id, x, pick_up_at, drop_off_at, duration
+    FROM (SELECT model, trip_id, {SIX_AS_LIST} AS x FROM logged) LEFT JOIN rides USING (trip_id)
+    WHERE list_count(x) = 6"""

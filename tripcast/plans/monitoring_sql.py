@@ -158,3 +158,26 @@ MISSING_PREDICTIONS = f"""
         WHEN EXISTS (FROM predictions AS p WHERE p.trip_id = due.trip_id) THEN 'model_skipped'
         ELSE 'trip_skipped' END AS reason
     FROM due ANTI JOIN (FROM predictions WHERE isfinite(prediction)) USING (trip_id, model)"""
+
+# The exact figures behind the estimates: every group's sorted values, and the true counts.
+SORTED_ERRORS = f"""
+    WITH {TRIPS}
+    SELECT model, list_sort(list(absolute_error)) AS sorted_values FROM errors GROUP BY model"""
+
+SORTED_PREDICTION_LAGS = f"""
+    WITH {TRIPS}
+    SELECT model, departures.received_at::DATE AS received_date,
+        list_sort(list({seconds("departures.received_at", "logged.received_at")})) AS sorted_values
+    FROM logged JOIN departures USING (trip_id) GROUP BY model, received_date"""
+
+EXACT_DISTINCT_TRIPS = """
+    WITH scored AS (
+        SELECT model, received_at::DATE AS day, trip_id FROM predictions
+        WHERE trip_id IS NOT NULL AND model IS NOT NULL
+    )
+    SELECT model, day AS received_date, count(*) AS row_count,
+        count(DISTINCT trip_id) AS trips_that_day, (
+            SELECT count(DISTINCT trip_id) FROM scored AS past
+            WHERE past.model = scored.model AND past.day <= scored.day
+        ) AS trips_so_far
+    FROM scored GROUP BY model, day ORDER BY model, day"""

@@ -29,7 +29,8 @@ TREE_SLICES = 6
 def ingest_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topics into copies of the typed tables, and account for every record."""
     service = IngestService(fresh_folder(spark, "ingest"), read_logs(spark, data_dir))
-    return consume_stored(service, data_dir)
+    # Stored files may each span all offsets, so every further batch would read all receipts again.
+    return consume_stored(service, data_dir, at_once=True)
 
 
 def inference_service(spark: SparkSession, data_dir: str) -> DataFrame:

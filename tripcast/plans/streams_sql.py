@@ -26,6 +26,19 @@ INGEST_TOPICS = f"""
         max(record_offset) + 1 AS next_offset
     FROM delivered FULL JOIN held USING (topic, partition_no, record_offset) GROUP BY ALL"""
 
+
+def _merged(table: str) -> str:
+    return f"""
+    WITH {RECORDS}
+    SELECT * FROM {table}
+    UNION SELECT * FROM valid_{table} ANTI JOIN {table} USING (partition_no, record_offset)"""
+
+
+# The typed tables after the ingest service has merged the topics into them.
+MERGED_PICK_UPS = _merged("pick_ups")
+MERGED_DROP_OFFS = _merged("drop_offs")
+MERGED_PREDICTIONS = _merged("predictions")
+
 INFERENCE_SERVICE = f"""
     WITH RECURSIVE {DECODED_TRIPS}, {VERSIONS},
     waiting AS (
@@ -48,6 +61,23 @@ DASHBOARD_FIGURES = f"""
     SELECT 'models', model, avg(absolute_error), printf('%.2fs', avg(absolute_error))
     FROM queue GROUP BY model"""
 
+# The two views that the monitoring service keeps.
+TOPIC_OPS_PERF = f"WITH {DECODED_TRIPS} SELECT * FROM operations"
+
+TOPIC_MODEL_PERF = f"""
+    WITH {DECODED_TRIPS}
+    SELECT model, count(absolute_error) AS samples, avg(absolute_error) AS mean_absolute_error
+    FROM queue GROUP BY model"""
+
+# The error of each model's newest stored version on its samples in the topics.
+FIT_ERRORS = f"""
+    WITH RECURSIVE {DECODED_TRIPS}, {VERSIONS},
+    asked AS (SELECT trip_id, model, model_version, {SIX} FROM lessons JOIN newest USING (model)),
+    {SCORING}
+    SELECT model, model_version AS published_version,
+        avg(abs(scored.prediction - duration)) AS fit_error
+    FROM scored JOIN lessons USING (trip_id, model) GROUP BY ALL"""
+
 # The columns of the learning service's report that do not depend on how the models learn.
 LEARNING_COUNTS = f"""
     WITH {DECODED_TRIPS}, {VERSIONS},

@@ -95,3 +95,13 @@ TRIP_RECONCILIATION = f"""
         FROM typed_rows WHERE trip_id IS NOT NULL GROUP BY trip_id
     )
     GROUP BY ALL"""
+
+# Every group's values, of which the query estimates the quantiles.
+SORTED_ARRIVAL_DELAYS = f"""
+    SELECT topic, received_at::DATE AS received_date,
+        list_sort(list({seconds("event_at", "received_at")})) AS sorted_values
+    FROM (
+        SELECT 'pick-ups' AS topic, pick_up_at AS event_at, received_at FROM pick_ups
+        UNION ALL SELECT 'drop-offs', drop_off_at, received_at FROM drop_offs
+    )
+    WHERE event_at IS NOT NULL GROUP BY topic, received_date"""

@@ -17,7 +17,8 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 8
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A service repeats a few hundred pieces of generated code in every micro-batch. These two
     # settings let it compile each of them once, also across its streaming queries.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -17,9 +17,8 @@ class TripLogs(NamedTuple):
     drop_offs: DataFrame
     predictions: DataFrame
 
-    def of_model(self, model: str) -> "TripLogs":
-        """The same logs with one model's predictions only."""
-        return self._replace(predictions=self.predictions.where(F.col("model") == model))
+    def predictions_of(self, model: str) -> DataFrame:
+        return self.predictions.where(F.col("model") == model)
 
 
 def table_file(table: str) -> str:
@@ -55,7 +54,8 @@ def follow_path(spark: SparkSession, table: str, path: str, **options: str | int
     # The file source refuses a plain path to a single file, but takes a pattern that matches one.
     pattern = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(TABLES[table]).options(**options)
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    # By default Spark would skip a new file whose date is a week behind those it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(pattern, recursiveFileLookup=True)
 
 
 def follow_tables(

@@ -66,11 +66,15 @@ def replay_stored(
     return service.result()
 
 
-def consume_stored(service: Service, data_dir: str) -> DataFrame:
-    """Run a service that needs no order straight over a data folder's files; return its result."""
-    partitions = _partitions_for(_input_bytes(service, data_dir))
+def consume_stored(service: Service, data_dir: str, at_once: bool = False) -> DataFrame:
+    """Run a service that needs no order straight over a data folder's files; return its result.
+
+    Large tables are read in several micro-batches, unless they are wanted ``at_once``.
+    """
     per_batch = SLICE_BYTES_PER_CORE * service.spark.sparkContext.defaultParallelism
-    inputs = follow_tables(service.spark, data_dir, service.reads, maxBytesPerTrigger=per_batch)
+    limits = {} if at_once else {"maxBytesPerTrigger": per_batch}
+    inputs = follow_tables(service.spark, data_dir, service.reads, **limits)
+    partitions = _partitions_for(_input_bytes(service, data_dir))
     with service.running(inputs, RunOptions(interval=0, max_partitions=partitions)):
         service.catch_up()
     return service.result()

@@ -1,5 +1,6 @@
 """The inference service: one logged prediction per new trip and stored model."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
@@ -34,6 +35,8 @@ from tripcast.streaming.features import HOURS_PER_DAY, follow_departures
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, Inputs, StreamJob
 from tripcast.streaming.trips import any_new, is_new
 
+logger = logging.getLogger(__name__)
+
 # Written beside each record, like message headers: a key cannot be split if its trip id has a '#'.
 HEADERS = ("trip_id", "model", "model_version")
 _FACTS = ("trip_id", "pick_up_at", "passenger_count", "l1_distance")
@@ -140,7 +143,8 @@ class InferenceService(StreamJob):
                 )
                 .collect()
             )
-            if any(hour.rejected for hour in hours):
+            if invalid := sum(hour.rejected for hour in hours):
+                logger.info("batch %d has %d invalid records", batch_id, invalid)
                 rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
                 self.quarantine.append(batch_id, rejected)
             if any(hour.wanted for hour in hours):

@@ -1,5 +1,6 @@
 """Online learning: the learning service, and jobs that train a single model from a cold start."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ from tripcast.streaming.trips import (
     typed_logs,
 )
 
+logger = logging.getLogger(__name__)
+
 # Every model has a learner in the service's own memory. More belong in several services.
 MAX_MODELS = 256
 
@@ -100,7 +103,8 @@ class TrainingJob(StreamJob):
             if (count := learner.moments.count)
         ]
         if payloads and not self.store.has(batch_id):
-            self.store.append(batch_id, uploads(self.spark, payloads, self.clock()).coalesce(1))
+            self.store.append(batch_id, uploads(self.spark, payloads, self.clock()))
+            logger.info("published %s", {name: version for name, version, _ in payloads})
 
     def stop(self) -> None:
         super().stop()
@@ -210,7 +214,7 @@ class _SingleModelJob(TrainingJob):
         return self.learners[self.model]
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return labelled_samples(typed_logs(inputs).of_model(self.model)).where(is_learnable())
+        return labelled_samples(typed_logs(inputs), self.model).where(is_learnable())
 
 
 class OnlineLinear(_SingleModelJob):
@@ -237,19 +241,18 @@ class OnlineNeighbors(_SingleModelJob):
 
     def result(self) -> DataFrame:
         """The samples in the window; the one that finished last has ``recency`` 1."""
-        numbers = ", ".join(f"{name} double" for name in (*FEATURES, "duration"))
         window = local_frame(
             self.spark,
             [(recency, *entry) for recency, entry in enumerate(reversed(self.learner.window), 1)],
-            f"recency int, drop_off_micros bigint, trip_id string, {numbers}",
-        )
-        return window.select(
-            "trip_id",
-            "recency",
-            from_epoch_micros("drop_off_micros").alias("drop_off_at"),
-            *(F.col(name).cast(kind) for name, kind in FEATURE_TYPES.items()),
-            "duration",
+            "recency int, drop_off_micros bigint, trip_id string, features array<double>, "
+            "duration double",
         )
+        features = [
+            F.col("features")[index].cast(kind).alias(name)
+            for index, (name, kind) in enumerate(FEATURE_TYPES.items())
+        ]
+        drop_off_at = from_epoch_micros("drop_off_micros").alias("drop_off_at")
+        return window.select("trip_id", "recency", drop_off_at, *features, "duration")
 
 
 class OnlineTree(_SingleModelJob):

@@ -100,16 +100,23 @@ def trip_duration() -> Column:
     return seconds_between("pick_up.pick_up_at", "drop_off.drop_off_at").alias("duration")
 
 
-def follow_predictions(logs: TripLogs, *columns: Column | str) -> DataFrame:
-    """A row per touched trip and model: ``pick_up``, ``drop_off`` and the ``logged`` columns."""
-    trips = follow_trips(
-        {
-            "pick_up": (logs.pick_ups, final_record("pick_up_at")),
-            "drop_off": (logs.drop_offs, final_record("drop_off_at")),
-        },
-        predictions=(logs.predictions, final_record("model", *columns)),
-    )
-    return trips.select("trip_id", "pick_up", "drop_off", F.explode("predictions").alias("logged"))
+def follow_predictions(
+    logs: TripLogs, *columns: Column | str, model: str | None = None
+) -> DataFrame:
+    """A row per touched trip and model: ``pick_up``, ``drop_off`` and the ``logged`` columns.
+
+    Following a single ``model`` takes one shuffle and one state store less.
+    """
+    ends = {
+        "pick_up": (logs.pick_ups, final_record("pick_up_at")),
+        "drop_off": (logs.drop_offs, final_record("drop_off_at")),
+    }
+    record = final_record("model", *columns)
+    if model is not None:
+        trips = follow_trips({**ends, "logged": (logs.predictions_of(model), record)})
+        return trips.where(F.isnotnull("logged"))
+    trips = follow_trips(ends, predictions=(logs.predictions, record))
+    return trips.select("trip_id", *ends, F.explode("predictions").alias("logged"))
 
 
 def _newly_labelled(followed: DataFrame, *columns: Column | str) -> DataFrame:
@@ -121,9 +128,9 @@ def _newly_labelled(followed: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.where(F.isnotnull("duration"))
 
 
-def labelled_samples(logs: TripLogs) -> DataFrame:
+def labelled_samples(logs: TripLogs, model: str | None = None) -> DataFrame:
     """Each prediction's logged features with the duration, once, as soon as that is known."""
-    followed = follow_predictions(logs, "features")
+    followed = follow_predictions(logs, "features", model=model)
     return _newly_labelled(followed, *logged_features("logged.features"))
 
 
