@@ -33,8 +33,8 @@ def test_decoding_needs_no_shuffle_and_no_python(plan_of):
     plan = plan_of(topics.decode_predictions)
     assert "Exchange" not in plan
     assert "Python" not in plan
-    # The second parse stands in the branch for records that the first one refused.
-    assert plan.count("from_json") == 2
+    # Two parses are only for records that the first refused, and no filter repeats any.
+    assert [line.count("from_json") for line in plan.splitlines() if "from_json" in line] == [2, 1]
 
 
 def test_model_errors_do_not_read_features_or_coordinates(plan_of):

@@ -50,10 +50,18 @@ def test_upserts_keep_one_row_per_key_across_merges(spark, folder):
         assert contents(table.read()) == sorted(expected.items())
 
 
-def test_snapshots_drop_only_old_versions_of_their_own(spark, folder, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "VERSIONS_KEPT", 2)
-    SnapshotTable(folder, SCHEMA).replace(0, pairs(spark, a=0))
-    table = SnapshotTable(folder, SCHEMA)
+def test_a_long_run_of_upserts_keeps_few_folders_and_all_keys(spark, folder):
+    table = UpsertTable(folder, SCHEMA, ["key"], merge_every=2)
+    for batch_id, key in enumerate("abcdefb"):
+        table.upsert(batch_id, pairs(spark, **{key: batch_id}))
+    assert dict(contents(table.read())) == {"a": 0, "b": 6, "c": 2, "d": 3, "e": 4, "f": 5}
+    assert table.changes.folder.numbered("batch_id=") == [3, 4, 5, 6]
+    assert table.merged.folder.numbered("batch_id=") == [3, 5]
+
+
+def test_snapshots_drop_only_old_versions_of_their_own(spark, folder):
+    SnapshotTable(folder, SCHEMA, keep=2).replace(0, pairs(spark, a=0))
+    table = SnapshotTable(folder, SCHEMA, keep=2)
     for batch_id in (1, 2, 3):
         table.replace(batch_id, pairs(spark, a=batch_id))
     assert folder.numbered("batch_id=") == [0, 2, 3]

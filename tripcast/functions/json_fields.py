@@ -3,13 +3,15 @@
 Spark's parsers are lenient in two ways that would let bad records through. They stop after the
 first value and ignore what follows it, so a payload is parsed here as the head of an array whose
 second element must turn out to be our own end mark. And their casts would read ``"2025"`` as a time
-or ``2.7`` as an integer, so fields are taken as text and their spelling is checked.
+or ``"1.5d"`` as a number, so the spelling of every field that comes as text is checked.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import as_column, finite
+from tripcast.functions.columns import as_column
 
 # How a field must be spelt to be read as each type. Numbers may be quoted or not.
 SPELLINGS = {
@@ -66,17 +68,12 @@ def parse_variant(data: Column | str) -> Column:
     return F.transform(F.array(F.try_parse_json(_marked(data))), checked)[0]
 
 
-def parsed_type(kind: str) -> str:
-    """The type to ask :func:`parse_object` for. Its own check of a flag is strict enough."""
-    return "string" if kind in SPELLINGS else kind
-
-
 def is_unreadable(text: Column, value: Column, kind: str) -> Column:
-    """True if a field's ``text`` is misspelt, or its ``try_cast`` gave no finite ``value``."""
+    """True if a field's ``text`` is misspelt or gave no ``value``, or if that is infinite."""
     if kind not in SPELLINGS:
         return F.lit(False)
-    usable = finite(value) if kind == "double" else value
-    return text.isNotNull() & (usable.isNull() | ~text.rlike(rf"\A{SPELLINGS[kind]}\z"))
+    is_misspelt = text.isNotNull() & (value.isNull() | ~text.rlike(rf"\A{SPELLINGS[kind]}\z"))
+    return is_misspelt | (F.abs(value) == math.inf) if kind == "double" else is_misspelt
 
 
 def json_type(value: Column | str) -> Column:

@@ -4,7 +4,7 @@ A record is valid if its key is UTF-8, its value is one strict JSON object in UT
 field that is used is absent, null or readable. Other fields are ignored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tripcast.operators.records import stack
 from tripcast.schemas import ARRIVAL, DROP_OFFS, FEATURES, PICK_UPS, PREDICTIONS, Topic
 
 KEY_SEPARATOR = "#"
+TIME = "timestamp_ntz"
 
 
 class Field(NamedTuple):
@@ -29,14 +30,14 @@ class Field(NamedTuple):
 # The wire format of each topic.
 FIELDS = {
     PICK_UPS: (
-        Field("pick_up_at", "pickup_datetime", "timestamp_ntz"),
+        Field("pick_up_at", "pickup_datetime", TIME),
         Field("passenger_count", "passenger_count", "int"),
         Field("pick_up_longitude", "pickup_longitude", "double"),
         Field("pick_up_latitude", "pickup_latitude", "double"),
         Field("drop_off_longitude", "dropoff_longitude", "double"),
         Field("drop_off_latitude", "dropoff_latitude", "double"),
     ),
-    DROP_OFFS: (Field("drop_off_at", "drop_off_datetime", "timestamp_ntz"),),
+    DROP_OFFS: (Field("drop_off_at", "drop_off_datetime", TIME),),
     PREDICTIONS: (
         Field("passenger_count", "features.passenger_count", "int"),
         Field("is_weekend", "features.is_weekend", "boolean"),
@@ -49,9 +50,9 @@ FIELDS = {
 }
 
 
-def _document(topic: Topic) -> Column:
-    """The fields of a record's value, still unread; null if it is no object of the right shape."""
-    members = [f"{field.path} {js.parsed_type(field.kind)}" for field in FIELDS[topic]]
+def _parsed(topic: Topic, as_text: Container[str]) -> Column:
+    """The fields of a record's value; those whose type is in ``as_text`` are left unread."""
+    members = [f"{path} {'string' if kind in as_text else kind}" for _, path, kind in FIELDS[topic]]
     outer = [member for member in members if not member.startswith("features.")]
     inner = [member.removeprefix("features.") for member in members if member not in outer]
     if inner:
@@ -59,39 +60,63 @@ def _document(topic: Topic) -> Column:
     return js.parse_object("record_value", *outer)
 
 
+def _with_documents(topic: Topic, records: DataFrame) -> DataFrame:
+    """Add the parsed value: as ``plain`` if its numbers are JSON numbers, otherwise as ``spelt``.
+
+    Nearly all records are plain, and are parsed once. Only the others take the slower reading as
+    text, and the test whether their value ``is_object`` at all.
+    """
+    is_unusual = F.isnull("plain")
+    return records.withColumn("plain", _parsed(topic, as_text=[TIME])).withColumns(
+        {
+            "spelt": F.when(is_unusual, _parsed(topic, as_text=js.SPELLINGS)),
+            "is_object": ~is_unusual | js.parse_object("record_value").isNotNull(),
+        }
+    )
+
+
+def _value(field: Field) -> Column:
+    found = (F.col(f"{document}.{field.path}") for document in ("plain", "spelt"))
+    return F.coalesce(*(member.try_cast(field.kind) for member in found))
+
+
+def _reason(topic: Topic) -> Column:
+    """Why a record is invalid: the first reason that applies."""
+    reason = (
+        F.when(F.isnull("key"), "bad_key")
+        .when(~F.col("is_object"), "bad_json")
+        .when(F.isnull("plain") & F.isnull("spelt"), "bad_field")
+    )
+    for column, path, kind in FIELDS[topic]:
+        spelt = F.col(f"spelt.{path}")
+        text = F.coalesce(f"plain.{path}", spelt) if kind == TIME else spelt
+        reason = reason.when(js.is_unreadable(text, F.col(column), kind), "bad_field")
+    return reason
+
+
 def _typed_row(topic: Topic) -> Column:
     """The columns of the topic's typed table, from ``key`` and the fields that were read."""
     if topic != PREDICTIONS:
         return F.struct(F.col("key").alias("trip_id"), *(field.column for field in FIELDS[topic]))
+    has_features = F.isnotnull("plain.features") | F.isnotnull("spelt.features")
     return F.struct(
         F.substring_index("key", KEY_SEPARATOR, 1).alias("trip_id"),
         F.split_part("key", F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
-        F.when(F.isnotnull("document.features"), F.struct(*FEATURES)).alias("features"),
+        F.when(has_features, F.struct(*FEATURES)).alias("features"),
         "prediction",
     )
 
 
-def _reason(topic: Topic) -> Column:
-    """Why a record is invalid. Only one without a ``document`` is parsed a second time."""
-    is_object = js.parse_object("record_value").isNotNull()
-    reason = F.when(F.isnull("key"), "bad_key").when(
-        F.isnull("document"), F.when(is_object, "bad_field").otherwise("bad_json")
-    )
-    for field in FIELDS[topic]:
-        text, value = F.col(f"document.{field.path}"), F.col(field.column)
-        reason = reason.when(js.is_unreadable(text, value, field.kind), "bad_field")
-    return reason
-
-
 def inspect(topic: Topic, records: DataFrame) -> DataFrame:
     """Add ``typed``, a struct of a valid record's columns, and ``reason`` for an invalid one."""
-    parsed = records.withColumns({"key": js.utf8_text("record_key"), "document": _document(topic)})
-    read = parsed.withColumns(
-        {name: F.col(f"document.{path}").try_cast(kind) for name, path, kind in FIELDS[topic]}
-    )
+    values = {field.column: _value(field) for field in FIELDS[topic]}
     typed = F.when(F.isnull("reason"), _typed_row(topic)).alias("typed")
-    judged = read.withColumn("reason", _reason(topic))
-    return judged.select(*records.columns, evaluated_once(typed, F.col("reason")))
+    return (
+        _with_documents(topic, records)
+        .withColumns({"key": js.utf8_text("record_key"), **values})
+        .withColumn("reason", _reason(topic))
+        .select(*records.columns, evaluated_once(typed, F.col("reason")))
+    )
 
 
 def accepted(inspected: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def sums_over_blocks(
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Each block was stored as a file and gets a task of its own; hashing would pile some up.
     return (
-        terms.repartitionById(len(blocks.inputFiles()), BLOCK)
+        terms.repartitionById(max(len(blocks.inputFiles()), 1), BLOCK)
         .withColumns({name: F.sum(name).over(so_far) for name in sums})
         .join(F.broadcast(carry), [*keys, BLOCK], "left")
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in sums})

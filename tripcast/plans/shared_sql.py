@@ -151,7 +151,7 @@ RECORDS = rf"""
     ),
     valid_predictions AS (
         SELECT split_part(key, '#', 1) AS trip_id, split_part(key, '#', 2) AS model,
-            struct_pack({SIX}) AS features, prediction, {ARRIVAL}
+            CASE WHEN has_features THEN struct_pack({SIX}) END AS features, prediction, {ARRIVAL}
         FROM prediction_records WHERE reason IS NULL
     )"""
 

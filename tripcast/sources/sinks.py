@@ -5,6 +5,7 @@ batch number and shows it only when complete, so a repeated batch changes nothin
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -20,12 +21,22 @@ BATCH_ID = "batch_id"
 SEED_BATCH = -1
 
 
+def drain(rows: DataFrame) -> None:
+    """Compute rows for their side effect: a stream saves its state only as its output is read."""
+    rows.write.format("noop").mode("append").save()
+
+
 class _BatchFolders:
-    """One subfolder per batch, each written at most once."""
+    """One subfolder per batch, each written at most once.
 
-    def __init__(self, folder: Location):
+    With ``keep``, only that many of the batches written by this object stay. Those of earlier
+    runs are never touched.
+    """
+
+    def __init__(self, folder: Location, keep: int | None = None):
         self.folder = folder.make_folder()
-        self._written: dict[int, OwnFolder] = {}
+        self._keep = keep
+        self._written: deque[OwnFolder] = deque()
 
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"{BATCH_ID}={batch_id}"
@@ -44,52 +55,41 @@ class _BatchFolders:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def _commit(self, batch_id: int, write: Callable[[Location], None]) -> OwnFolder:
+    def _commit(self, batch_id: int, write: Callable[[Location], None]) -> None:
         draft = OwnFolder(self.folder)
         write(draft)
         draft.publish(self._batch(batch_id))
-        return draft
-
-    def _supersede(self, batch_id: int, write: Callable[[Location], None], keep: int) -> None:
-        """Commit a batch, then drop all but the last ``keep`` of those written by this object."""
-        self._written[batch_id] = self._commit(batch_id, write)
-        for old in sorted(self._written)[:-keep]:
-            self._written.pop(old).discard()
+        if self._keep is not None:
+            self._written.append(draft)
+            if len(self._written) > self._keep:
+                self._written.popleft().discard()
 
 
 class _ParquetBatches(_BatchFolders):
-    def __init__(self, folder: Location, schema: str):
-        super().__init__(folder)
+    def __init__(self, folder: Location, schema: str, keep: int | None = None):
+        super().__init__(folder, keep)
         self.spark = folder.spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def _writer(self, rows: DataFrame) -> Callable[[Location], None]:
-        return lambda draft: rows.select(*self.columns).write.parquet(draft.path)
+    def _write_once(self, batch_id: int, rows: DataFrame) -> None:
+        if self.has(batch_id):
+            drain(rows)
+        else:
+            writer = rows.select(*self.columns).write
+            self._commit(batch_id, lambda draft: writer.parquet(draft.path))
 
     def read_batch(self, batch_id: int | None) -> DataFrame:
         if batch_id is None:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._batch(batch_id).path)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or of the newest one before the given number."""
-        return self.read_batch(self.last_batch(before))
-
-
-def drain(rows: DataFrame) -> None:
-    """Compute rows for their side effect: a stream saves its state only as its output is read."""
-    rows.write.format("noop").mode("append").save()
-
 
 class AppendTable(_ParquetBatches):
     """A growing table: plain Parquet, partitioned by batch, that any job can read or follow."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        if self.has(batch_id):
-            drain(rows)
-        else:
-            self._commit(batch_id, self._writer(rows))
+        self._write_once(batch_id, rows)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless an earlier run did."""
@@ -111,27 +111,29 @@ class AppendTable(_ParquetBatches):
 class SnapshotTable(_ParquetBatches):
     """A table that each batch replaces. A few versions stay for retries and slow readers."""
 
-    VERSIONS_KEPT = 10
+    def __init__(self, folder: Location, schema: str, keep: int = 10):
+        super().__init__(folder, schema, keep)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
-        if self.has(batch_id):
-            drain(rows)
-        else:
-            self._supersede(batch_id, self._writer(rows), self.VERSIONS_KEPT)
+        self._write_once(batch_id, rows)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest from before the given batch."""
+        return self.read_batch(self.last_batch(before))
 
 
 class UpsertTable:
     """A table with one row per key, where a batch costs only as much as the rows it changes.
 
     Changed rows are appended. Readers lay them over the last merged version, which is rewritten
-    every ``merge_every`` batches.
+    every ``merge_every`` batches. The version before it and its changes stay for slow readers.
     """
 
     def __init__(self, folder: Location, schema: str, keys: Sequence[str], merge_every: int = 100):
         self.keys = list(keys)
         self.merge_every = merge_every
-        self.changes = AppendTable(folder / "changes", schema)
-        self.merged = SnapshotTable(folder / "merged", schema)
+        self.changes = AppendTable(folder / "changes", schema, keep=2 * merge_every)
+        self.merged = SnapshotTable(folder / "merged", schema, keep=2)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows, which must have distinct keys."""
@@ -153,10 +155,13 @@ class UpsertTable:
 class SavedState(_BatchFolders):
     """A job's fixed-size state, such as a model's statistics, as one JSON document per batch."""
 
+    def __init__(self, folder: Location):
+        super().__init__(folder, keep=2)
+
     def save(self, batch_id: int, state: Any) -> None:
         if not self.has(batch_id):
             text = json.dumps(state)
-            self._supersede(batch_id, lambda draft: (draft / "state.json").write_text(text), keep=2)
+            self._commit(batch_id, lambda draft: (draft / "state.json").write_text(text))
 
     def load(self, before: int | None = None) -> Any:
         """The newest state, or the newest before the given batch; None if there is none."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.session import runs_locally
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GENERATION = "generation-"
 
@@ -154,4 +157,6 @@ def current_generation(root: Location) -> Location | None:
 
 
 def next_generation(root: Location) -> Location:
-    return root / f"{GENERATION}{max(root.numbered(GENERATION), default=0) + 1}"
+    generation = root / f"{GENERATION}{max(root.numbered(GENERATION), default=0) + 1}"
+    logger.info("starting %s", generation.path)
+    return generation

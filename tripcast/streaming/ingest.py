@@ -1,7 +1,9 @@
 """The ingest service: from the raw topics into the typed tables, with a quarantine beside them."""
 
+import logging
 from contextlib import ExitStack
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, table_file
 from tripcast.streaming.jobs import Inputs, StreamJob
 
+logger = logging.getLogger(__name__)
+
 RECORD = ("topic", *RECORD_ID)
 # What became of a record. The first outcome marks those that the typed tables began with.
 SEEDED, REJECTED, ALREADY_STORED, INSERTED = "seeded", "rejected", "already_stored", "inserted"
@@ -90,20 +94,21 @@ class IngestService(StreamJob):
             .alias("outcome")
         )
         with ExitStack() as held:
+            # Each cache is filled by one action before several read it at the same time.
             unread = held.enter_context(cached(self._unread(batch, batch_id)))
+            logger.info("batch %d has %d new records", batch_id, unread.count())
             checked = {
                 topic: held.enter_context(
                     cached(inspect(topic, unread.where(F.col("topic") == topic.name)))
                 )
                 for topic in TOPICS
             }
-            writes = {
-                self.quarantine: stack(refused(topic, rows) for topic, rows in checked.items()),
-                self.receipts: stack(rows.select(*RECORD, outcome) for rows in checked.values()),
-            }
-            for topic, rows in checked.items():
-                writes[self.tables[topic]] = accepted(rows.where("NOT is_stored"))
-            appends = (partial(table.append, batch_id, rows) for table, rows in writes.items())
+            self.quarantine.append(batch_id, stack(starmap(refused, checked.items())))
+            receipts = stack(rows.select(*RECORD, outcome) for rows in checked.values())
+            appends = [partial(self.receipts.append, batch_id, receipts)] + [
+                partial(self.tables[topic].append, batch_id, accepted(rows.where("NOT is_stored")))
+                for topic, rows in checked.items()
+            ]
             concurrently(self.spark, appends)
         self._register_views()
 
