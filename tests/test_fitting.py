@@ -17,7 +17,8 @@ from tests.brute_force import (
 )
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import as_samples, read_rows, write_tables
-from tripcast.models.linear import TERMS, least_absolute
+from tripcast.models.least_absolute import least_absolute
+from tripcast.models.linear import TERMS
 from tripcast.models.moments import Moments, moments_by, moments_of
 from tripcast.models.neighbors import similar_trips
 from tripcast.models.payloads import MAX_DEPTH, parse_payload

@@ -79,13 +79,9 @@ def test_ingest_stores_each_record_once(spark, awkward_dir, folder, tmp_path):
         assert sorted(map(repr, rows_of(spark.sql(f"SELECT * FROM {table}")))) == expected
 
 
-def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_dir, folder):
-    def create():
-        return InferenceService(folder, lambda: read_table(spark, awkward_dir, "model_store"))
-
-    service = replay_with_interruptions(create, awkward_dir, slices=5)
-    assert_matches_sql(service.result(), streams_sql.INFERENCE_SERVICE, awkward_dir)
-    assert_quarantined(service.quarantine.read(), awkward_dir)
+def assert_each_trip_logged_once(spark, service, data_dir):
+    assert_matches_sql(service.result(), streams_sql.INFERENCE_SERVICE, data_dir)
+    assert_quarantined(service.quarantine.read(), data_dir)
 
     expected = {
         f"{row['trip_id']}#{row['model']}": {
@@ -94,13 +90,31 @@ def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_
         }
         for row in rows_of(service.result())
     }
-    topic = rows_of(read_table(spark, folder.path, "prediction_topic"))
+    topic = rows_of(read_table(spark, service.folder.path, "prediction_topic"))
     assert {r["record_key"].decode(): json.loads(r["record_value"]) for r in topic} == expected
     for partition, size in Counter(record["partition_no"] for record in topic).items():
         offsets = [each["record_offset"] for each in topic if each["partition_no"] == partition]
         assert sorted(offsets) == list(range(size))
 
 
+def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_dir, folder):
+    def create():
+        return InferenceService(folder, lambda: read_table(spark, awkward_dir, "model_store"))
+
+    service = replay_with_interruptions(create, awkward_dir, slices=5)
+    assert_each_trip_logged_once(spark, service, awkward_dir)
+
+
+def test_inference_logs_the_same_by_the_way_for_large_batches(
+    spark, awkward_dir, folder, monkeypatch
+):
+    monkeypatch.setattr("tripcast.streaming.inference.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("tripcast.streaming.history.MIN_PARTITION_BYTES", 10_000)
+    service = InferenceService(folder, lambda: read_table(spark, awkward_dir, "model_store"))
+    replay_stored(service, awkward_dir)
+    assert_each_trip_logged_once(spark, service, awkward_dir)
+
+
 @pytest.mark.parametrize(("reload_seconds", "second_value"), [(0, 2.0), (3600, 1.0)])
 def test_inference_reloads_models_at_intervals(
     spark, folder, tmp_path, reload_seconds, second_value

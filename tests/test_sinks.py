@@ -1,6 +1,7 @@
 """Exactly-once sinks and the shared folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripcast.session import local_frame
 from tripcast.sources.sinks import AppendTable, SavedState, SnapshotTable, UpsertTable
-from tripcast.sources.storage import materialize, scratch_folder
+from tripcast.sources.storage import materialize, scratch_folder, shared_root
 
 SCHEMA = "key string, value int"
 
@@ -77,6 +78,14 @@ def test_saved_state_gives_a_repeated_batch_what_it_had_the_first_time(folder):
     assert (SavedState(folder).load(before=1), SavedState(folder).load()) == ("é", [0.1])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(cluster)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, shared_dir):
     with scratch_folder(spark) as scratch:
         assert contents(materialize(pairs(spark, a=1), scratch)) == [("a", 1)]

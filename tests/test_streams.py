@@ -25,12 +25,13 @@ from tripcast.models.payloads import MAX_DEPTH, parse_payload
 from tripcast.plans import features_sql, streams, streams_sql
 from tripcast.schemas import FEATURES, TYPED_TABLES
 from tripcast.sources.replay import Replay
-from tripcast.sources.tables import read_table
+from tripcast.sources.tables import follow_tables, read_table
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
 from tripcast.streaming.features import FeatureChanges, HourlySpeed
 from tripcast.streaming.history import consume_stored, replay_stored
+from tripcast.streaming.jobs import Every, RunOptions
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
-from tripcast.streaming.learning import OnlineLinear, OnlineNeighbors, OnlineTree
+from tripcast.streaming.single_models import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
 FINAL_ROWS = {
@@ -238,6 +239,21 @@ def test_models_are_published_at_intervals_and_at_the_stop(awkward_dir, folder,
     np.testing.assert_allclose(parse_payload(published[-1].payload).weights, weights, atol=1e-9)
 
 
+def test_a_model_is_published_when_due_even_if_no_batch_follows(
+    spark, awkward_dir, folder, monkeypatch
+):
+    job = OnlineLinear(folder)
+    monkeypatch.setattr(Every, "due", lambda self: False)
+    with job.running(follow_tables(spark, awkward_dir, job.reads), RunOptions(max_partitions=2)):
+        job.catch_up()
+        job.tick()
+        assert job.store.read().isEmpty()
+        monkeypatch.setattr(Every, "due", lambda self: True)
+        job.tick()
+        assert job.store.read().count() == 1
+    assert job.store.read().count() == 1
+
+
 def test_the_online_tree_beats_the_mean_on_samples_it_has_not_seen(spark, sample_dir):
     curve = rows_of(streams.adaptive_tree_online(spark, sample_dir).orderBy("batch_id"))
     samples = labelled(trips_shown(sample_dir, "decision-tree"))

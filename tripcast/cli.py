@@ -26,9 +26,10 @@ from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, RunOptions, Service
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
-from tripcast.streaming.learning import LearningService, OnlineLinear, OnlineNeighbors, OnlineTree
+from tripcast.streaming.learning import LearningService
 from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
+from tripcast.streaming.single_models import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
 QUERIES = {
@@ -146,7 +147,7 @@ def _serve(service: Service, sources: Sources) -> None:
             records, checkpoint = producer.output.follow(), producer.folder / "kafka"
             cleanup.callback(kafka.forward(records, sources.servers, PREDICTIONS, checkpoint).stop)
         while not ending.is_set() and not service.spark.streams.awaitAnyTermination(1):
-            pass
+            service.tick()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

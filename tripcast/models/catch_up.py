@@ -17,11 +17,8 @@ from tripcast.sources.storage import Location, scratch_folder
 from tripcast.sources.tables import TripLogs, table_file
 
 
-def predict_for_log(
-    features: DataFrame, scorer: Scorer, ends: list[int], now: datetime, scratch: Location
-) -> DataFrame:
-    """Score trips with every model, as rows that continue a prediction log at offsets ``ends``."""
-    placed = place_in_topic(scorer.fan_out(features), ends, scratch)
+def predict_for_log(placed: DataFrame, scorer: Scorer, now: datetime) -> DataFrame:
+    """Score pairs of trip and model that have their places in the log, and complete the rows."""
     logged = {"features": F.struct(*FEATURES), "received_at": time_literal(now)}
     return scorer.score(placed).withColumns(logged)
 
@@ -38,7 +35,7 @@ def catch_up(logs: TripLogs, store: DataFrame, folder: Location) -> DataFrame:
     scorer = Scorer(current_versions(store))
     waiting = feature_view(logs._replace(predictions=logged))
     with scratch_folder(folder.spark) as scratch:
-        rows = predict_for_log(waiting, scorer, end_offsets(logged), utc_now(), scratch)
-        log.append(batch_id, rows)
+        placed = place_in_topic(scorer.fan_out(waiting), end_offsets(logged), scratch)
+        log.append(batch_id, predict_for_log(placed, scorer, utc_now()))
     added = join_lookup(log.read_batch(batch_id), scorer.versions(), ["model"])
     return added.select("trip_id", *VERSION, prediction_key().alias("record_key"), "prediction")

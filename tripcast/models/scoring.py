@@ -79,7 +79,8 @@ class Scorer:
         self._catalog: DataFrame | None = None
         self._payloads: Broadcast | None = None
         size = F.octet_length(F.concat_ws(" ", *VERSION, "payload"))
-        if self._versions.agg(F.zeroifnull(F.sum(size))).first()[0] <= max_broadcast_bytes:
+        self.count, total_size = self._versions.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+        if total_size <= max_broadcast_bytes:
             loaded = {(model, number): text for model, number, text in self._versions.collect()}
             self._prepare(versions.sparkSession, loaded)
 

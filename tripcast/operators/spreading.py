@@ -49,7 +49,7 @@ def with_every_model(
     numbered = number_rows(models, [], ["model"], "_model_no")
     numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(numbered.count() - 1))
     repeated = rows.withColumn("_model_no", F.explode(numbers))
-    return repeated.join(numbered, "_model_no").drop("_model_no")
+    return join_lookup(repeated, numbered, ["_model_no"]).drop("_model_no")
 
 
 def cogroup_in_lanes(

@@ -10,12 +10,18 @@ from tripcast.sources.tables import read_logs, read_table, read_tables
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature view: six model inputs for every trip that still awaits a prediction."""
+    """What the models would be shown now: six features for each trip that nobody has predicted.
+
+    The hourly speed is averaged over those unpredicted trips alone, and is 0 if none has ended.
+    """
     return feature_ops.feature_view(read_logs(spark, data_dir))
 
 
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip's features as of its departure, with its label: training data without leaks."""
+    """A training set: each trip's duration, with the features that were knowable when it began.
+
+    The hourly speed counts only trips that had ended by then, so no label leaks into a feature.
+    """
     logs = read_tables(spark, data_dir, "pick_ups", "drop_offs")
     return feature_ops.features_point_in_time(*logs)
 
@@ -33,35 +39,53 @@ def first_seen_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inference_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that still await any prediction, and for how long."""
+    """The backlog of inference: picked-up trips that the prediction log does not mention.
+
+    Their wait is measured up to the newest pick-up record, not up to the present.
+    """
     return feature_ops.inference_queue(*read_tables(spark, data_dir, "pick_ups", "predictions"))
 
 
 def hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean speed of completed trips by hour of departure, in degrees per second."""
+    """How fast traffic moves in each hour of the day, in degrees per second, over all trips."""
     return feature_ops.hourly_speed(*read_tables(spark, data_dir, "pick_ups", "drop_offs"))
 
 
 def completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drop-off with its pick-up time and the trip's true duration."""
+    """The labels: one row per trip that has ended, with its duration in seconds.
+
+    Zero and negative durations stay. The duration is null if either time is unknown.
+    """
     return labels.completed_trips(*read_tables(spark, data_dir, "pick_ups", "drop_offs"))
 
 
 def learning_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that each model was shown, with the duration that arrived later."""
+    """What the models have to learn from: one row per model and ended trip that it predicted.
+
+    The features are the logged ones, so a model learns from exactly what it saw.
+    """
     return labels.learning_queue(read_logs(spark, data_dir))
 
 
 def learning_queue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learning queue as a change feed, with retractions where a pick-up came late."""
+    """The history of the learning queue, as a subscriber would have been told it.
+
+    A sample whose pick-up comes last is first sent without a duration, then withdrawn and resent.
+    """
     return labels.learning_queue_changes(read_logs(spark, data_dir))
 
 
 def logged_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how often logged features disagree with those recomputed from the pick-up."""
+    """Per day and feature, how many logged values the pick-up record does not bear out.
+
+    Mismatches mean that serving and training compute a feature differently.
+    """
     return feature_ops.logged_feature_skew(*read_tables(spark, data_dir, "pick_ups", "predictions"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each logged feature's distribution moves from one day to the next."""
+    """Day-to-day shifts in what the models are shown, from 0 (none) to 1 (no overlap).
+
+    One row per feature and day, with the Kolmogorov-Smirnov distance from the day before.
+    """
     return feature_ops.feature_drift(read_table(spark, data_dir, "predictions"))

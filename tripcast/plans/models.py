@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.functions.features import is_learnable
 from tripcast.models import backtests, linear, scaling, scoring, versions
 from tripcast.models.catch_up import catch_up
+from tripcast.models.least_absolute import least_absolute
 from tripcast.models.neighbors import similar_trips
 from tripcast.models.offline import train_and_test
 from tripcast.models.payloads import LinearModel, NeighborModel, TreeModel
@@ -15,7 +16,10 @@ from tripcast.sources.tables import read_logs, read_table, read_tables
 
 
 def latest_models(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
-    """Upsert each model's current usable version into a table in ``folder``, and return it."""
+    """Bring the table of current models in ``folder`` up to date with the store, and return it.
+
+    A model's current version is its highest with a readable payload.
+    """
     current = versions.CurrentModels(folder or fresh_folder(spark, "current-models"))
     current.upsert(read_table(spark, data_dir, "model_store"))
     return current.read()
@@ -26,46 +30,55 @@ def _rescored(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged features scored again with the current linear models."""
+    """What today's linear models make of the features that were logged for them."""
     return _rescored(spark, data_dir, LinearModel.kind)
 
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged features scored again with the current decision trees."""
+    """What today's trees make of the features that were logged for them."""
     return _rescored(spark, data_dir, TreeModel.kind)
 
 
 def score_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged features scored again with the current nearest-neighbour models."""
+    """What today's nearest-neighbour models make of the features that were logged for them."""
     return _rescored(spark, data_dir, NeighborModel.kind)
 
 
 def score_all_models(
     spark: SparkSession, data_dir: str, folder: Location | None = None
 ) -> DataFrame:
-    """Catch up after an outage: score every waiting trip with every model, and log the results."""
+    """Clear the backlog of inference in one batch, and return the predictions made.
+
+    They extend a copy of the prediction log in ``folder``, so a second run there makes none.
+    """
     logs, store = read_logs(spark, data_dir), read_table(spark, data_dir, "model_store")
     return catch_up(logs, store, folder or fresh_folder(spark, "catch-up"))
 
 
 def replay_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged features scored with the version that was current when they were logged."""
+    """What the model store's history says each logged prediction should have been.
+
+    Features are scored by the highest usable version uploaded before their record arrived.
+    """
     return scoring.replay_versions(*read_tables(spark, data_dir, "predictions", "model_store"))
 
 
 def model_version_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error and staleness of each model version, from the predictions made in its time."""
+    """For each uploaded version: how much it served, how old it was then, and how wrong.
+
+    This shows whether an upload made things worse, and whether uploads come often enough.
+    """
     store = read_table(spark, data_dir, "model_store")
     return versions.version_performance(read_logs(spark, data_dir), store)
 
 
 def scaler_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's running feature means and variances, day by day."""
+    """The mean and variance of each feature, as each model's scaler knew them after every day."""
     return scaling.scaler_state(training_samples(read_logs(spark, data_dir)))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample standardised by the statistics known when it is learned."""
+    """The samples as an online scaler passes them on, each standardised by those seen so far."""
     return scaling.scaled_features(training_samples(read_logs(spark, data_dir)))
 
 
@@ -78,43 +91,61 @@ def _linear_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linreg_suffstats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily sums of products, from which a linear model for any range of days can be fitted."""
+    """The entries of X'X, X'y and y'y per day of drop-off.
+
+    Days add up, so these 36 numbers a day are enough to fit any period.
+    """
     return linear.daily_product_sums(_linear_samples(spark, data_dir))
 
 
 def linreg_online_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear model trained by hourly gradient steps, tested on each hour before learning it."""
+    """The path of a linear model that takes one gradient step per hour of drop-offs.
+
+    Each row has the error on that hour before the step, and the coefficients after it.
+    """
     return linear.online_descent(_linear_samples(spark, data_dir))
 
 
 def linreg_least_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear model with the least absolute error, which forgotten meters cannot bend."""
-    return linear.least_absolute(_linear_samples(spark, data_dir))
+    """One row: the linear model with the smallest mean absolute error, to within 1%.
+
+    Unlike least squares, it is not dragged along by a few absurdly long trips.
+    """
+    return least_absolute(_linear_samples(spark, data_dir))
 
 
 def linreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's trips predicted by a linear model fitted on all trips finished before."""
+    """Walk-forward test of the linear model, refitted every midnight on all labels so far."""
     return backtests.daily_linear(_shown(spark, data_dir, LINEAR_REGRESSION))
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's trips predicted by a regression tree fitted on all trips finished before."""
+    """Walk-forward test of the tree, refitted every Monday on all labels so far.
+
+    Each row also has the true duration, and as a baseline the mean of the training labels.
+    """
     return backtests.weekly_tree(_shown(spark, data_dir, DECISION_TREE))
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's trips predicted from the five most similar of the last 1,000 finished before."""
+    """Walk-forward test of the neighbour model, with its 1,000-trip memory as of midnight."""
     return backtests.daily_neighbors(_shown(spark, data_dir, NEAREST_NEIGHBORS))
 
 
 def knn_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trip without a label, the five most similar finished trips of all time."""
+    """Precedents for each unlabelled trip: its five nearest among all labelled trips ever.
+
+    The search is exact, and gives one row per trip and neighbour.
+    """
     return similar_trips(_shown(spark, data_dir, NEAREST_NEIGHBORS))
 
 
 def offline_model_test(
     spark: SparkSession, data_dir: str, folder: Location | None = None
 ) -> DataFrame:
-    """Train the three models on the archive, test them on its final week, and store them."""
+    """Fit all three models to the archive, holding out its last seven days to measure them.
+
+    The fitted models are written as a model store, so services need not start untrained.
+    """
     target = next_generation(folder or fresh_folder(spark, "offline-test"))
     return train_and_test(read_table(spark, data_dir, "trips"), target)

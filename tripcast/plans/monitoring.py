@@ -9,58 +9,76 @@ from tripcast.sources.tables import read_logs, read_table, read_tables
 
 
 def model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean absolute error of each model over all completed trips."""
+    """By how many seconds each model misses on average, and on how many trips that is known."""
     return accuracy.mean_errors(judged_predictions(read_logs(spark, data_dir)))
 
 
 def model_perf_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly history of each model's overall error, with the change since the snapshot before."""
+    """Each model's all-time error at the end of every hour with new labels, and how it moved."""
     return accuracy.hourly_history(error_samples(read_logs(spark, data_dir)))
 
 
 def model_perf_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily leaderboard of the models, formatted for the dashboard."""
+    """The models ranked by all-time error at the end of each day, with texts ready for display."""
     return accuracy.daily_report(error_samples(read_logs(spark, data_dir)))
 
 
 def rolling_model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learning curves: each model's overall and recent error after every completed trip."""
+    """Each model's error trip by trip: over all so far, and over the last 1,000.
+
+    The gap between the two curves shows whether a model is still improving.
+    """
     return accuracy.learning_curves(error_samples(read_logs(spark, data_dir)))
 
 
 def model_perf_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each model is weak or biased: by hour, type of day and number of passengers."""
+    """Error and bias per model, broken down by hour, type of day and number of passengers.
+
+    A positive bias means that the model expects trips to take longer than they do.
+    """
     samples = error_samples(read_logs(spark, data_dir), pick_up_columns=["passenger_count"])
     return accuracy.errors_by_segment(samples)
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ten largest misses per day, for finding bad data and weak spots."""
+    """The ten trips per model and day with the largest error: the first ones to look into."""
     return accuracy.worst_predictions(error_samples(read_logs(spark, data_dir)))
 
 
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail error of each model, which a few wild trips cannot distort."""
+    """The 50th, 90th and 99th percentile of each model's error, which outliers hardly move."""
     return accuracy.error_quantiles(error_samples(read_logs(spark, data_dir)))
 
 
 def best_model_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each departure, the prediction of the model with the lowest error so far."""
+    """What a client would have been told if the leading model always answered.
+
+    One row per departure. The leader is judged only on trips that had ended by then.
+    """
     return selection.best_model_asof(read_logs(spark, data_dir))
 
 
 def served_model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether serving the best model so far beats always serving one model."""
+    """Whether following the leader pays: each model's error beside that of the served answers.
+
+    Both are measured on the same trips; the answers are those of :func:`best_model_asof`.
+    """
     return selection.served_model_perf(read_logs(spark, data_dir))
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of models compared on the trips that both predicted, before promoting one."""
+    """Wins, draws and mean errors for every two models, on the trips that they share.
+
+    Overall errors mislead when a challenger sees only part of the traffic.
+    """
     return selection.head_to_head(error_samples(read_logs(spark, data_dir)))
 
 
 def ops_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean prediction lag, trips completed and trips in progress, as one row."""
+    """The health of the system in one row: prediction lag, trips ended and trips under way.
+
+    A trip's lag runs from its pick-up record to its last prediction record.
+    """
     return operations.ops_perf(read_logs(spark, data_dir))
 
 
@@ -70,27 +88,36 @@ def ops_perf_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ops_perf_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operational figures as the dashboard would have shown them at the end of each hour."""
+    """Lag and trip counts hour by hour, each time from only the records received until then."""
     return operations.ops_perf_history(read_logs(spark, data_dir))
 
 
 def prediction_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trip: when it was predicted, with what lag, and whether only after it had ended."""
+    """For each predicted trip, the times of its first and last prediction and the lag.
+
+    ``too_late`` marks trips whose drop-off was in before any prediction.
+    """
     return operations.prediction_times(read_logs(spark, data_dir))
 
 
 def prediction_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail prediction lag per model and day, which the mean hides."""
+    """Seconds until each model first answers a pick-up: quantiles and maximum per day."""
     logs = read_tables(spark, data_dir, "pick_ups", "predictions")
     return operations.prediction_lag_quantiles(*logs)
 
 
 def missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that a model available at the time did not score, and why."""
+    """Gaps in the prediction log: a trip, and a model then in the store that gave it no value.
+
+    The reason tells a skipped trip from a skipped model and from an unusable value.
+    """
     tables = read_tables(spark, data_dir, "pick_ups", "predictions", "model_store")
     return operations.missing_predictions(*tables)
 
 
 def daily_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different trips each model scored, per day and so far."""
+    """Each model's reach: estimated distinct trips per day and in total, beside raw row counts.
+
+    Far more rows than trips betray a producer that repeats itself.
+    """
     return operations.daily_distinct_trips(read_table(spark, data_dir, "predictions"))

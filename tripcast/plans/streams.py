@@ -16,9 +16,10 @@ from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
-from tripcast.streaming.learning import LearningService, OnlineLinear, OnlineNeighbors, OnlineTree
+from tripcast.streaming.learning import LearningService
 from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
+from tripcast.streaming.single_models import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
 # Models improve only from one slice of a replay to the next, so these two get more slices.
@@ -27,7 +28,7 @@ TREE_SLICES = 6
 
 
 def ingest_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topics into copies of the typed tables, and account for every record."""
+    """Load the topics into copies of the typed tables; return the tally for each partition."""
     service = IngestService(fresh_folder(spark, "ingest"), read_logs(spark, data_dir))
     # Stored files may each span all offsets, so every further batch would read all receipts again.
     return consume_stored(service, data_dir, at_once=True)
@@ -42,18 +43,18 @@ def inference_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learning_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teach the stored models their labelled samples, publish them, and report on each."""
+    """Train the stored models on the topics and publish them; return a report on each."""
     store = read_table(spark, data_dir, "model_store")
     return replay_stored(LearningService(fresh_folder(spark, "learning"), store), data_dir)
 
 
 def monitoring_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard after the last record of the three topics."""
+    """Follow the three topics; return the dashboard's tiles as they stand at the end."""
     return consume_stored(MonitoringService(fresh_folder(spark, "monitoring")), data_dir)
 
 
 def predict_learn_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system from a cold start; return every prediction with the true duration."""
+    """Predict, learn and monitor from untrained models; return each prediction with its label."""
     # A slice covers far more than the usual wait between uploads, so models go over after each.
     loop = PredictLearnLoop(fresh_folder(spark, "loop"), refresh_seconds=0)
     predictions = replay_stored(loop, data_dir, LOOP_SLICES, warm_up=True)
@@ -62,71 +63,71 @@ def predict_learn_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_seen_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip passed on exactly once, however often or late its pick-up is resent."""
+    """Filter the pick-up stream down to each trip's first record."""
     return replay_stored(FirstSeenTrips(fresh_folder(spark, "first-seen")), data_dir)
 
 
 def stream_trip_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each trip's current state and predictions."""
+    """Keep one row per trip with its stage and the range of its predictions."""
     return consume_stored(TripStatus(fresh_folder(spark, "trip-status")), data_dir)
 
 
 def stream_label_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose drop-off did not arrive within two hours."""
+    """Raise an alert for each trip that has no drop-off two hours after its pick-up came in."""
     return replay_stored(LabelTimeouts(fresh_folder(spark, "label-timeouts")), data_dir)
 
 
 def stream_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that flood the prediction topic, such as a probe or a stuck producer."""
+    """Name the keys that hold 1% or more of the prediction topic, in a fixed amount of memory."""
     return consume_stored(HotKeys(fresh_folder(spark, "hot-keys")), data_dir)
 
 
 def stream_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly speed feature, as kept current while trips end."""
+    """Update the mean speed of each hour of the day whenever trips end."""
     return replay_stored(HourlySpeed(fresh_folder(spark, "hourly-speed")), data_dir)
 
 
 def stream_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature view as a feed of insertions and retractions, batch by batch."""
+    """Publish every change of the feature view, so that a subscriber can keep its own copy."""
     return replay_stored(FeatureChanges(fresh_folder(spark, "feature-changes")), data_dir)
 
 
 def stream_learning_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled samples of the raw topics, each emitted when its last record arrived."""
+    """Join the raw topics into labelled samples, each appended when its last record arrives."""
     return replay_stored(LearningQueue(fresh_folder(spark, "learning-queue")), data_dir)
 
 
 def stream_late_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log and wait with bounded memory: what was labelled, what was not, and what came too late."""
+    """Label predictions while forgetting old trips; return each outcome, and the late records."""
     return replay_stored(BoundedLearningQueue(fresh_folder(spark, "bounded-queue")), data_dir)
 
 
 def stream_model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's overall error, as kept current while labels arrive."""
+    """Update each model's all-time error whenever labels arrive."""
     return replay_stored(ModelPerf(fresh_folder(spark, "model-perf")), data_dir)
 
 
 def stream_windowed_model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's error in one-hour windows, since the all-time mean hides a model going bad."""
+    """Update each model's error per sliding hour, where a sudden decline shows at once."""
     return replay_stored(WindowedModelPerf(fresh_folder(spark, "windowed-perf")), data_dir)
 
 
 def stream_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of the stored model that has the lowest error so far."""
+    """Rank the stored models hourly; return the hours at which another one took the lead."""
     store = read_table(spark, data_dir, "model_store")
     return replay_stored(BestModel(fresh_folder(spark, "best-model"), store), data_dir)
 
 
 def stream_linreg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaler and the linear model, learned from the labelled stream."""
+    """Train the linear model on the stream; return its final weights and scaling."""
     return replay_stored(OnlineLinear(fresh_folder(spark, "online-linear")), data_dir)
 
 
 def stream_neighbor_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest-neighbour model's memory: the 1,000 most recently finished labelled trips."""
+    """Train the neighbour model on the stream; return the 1,000 samples that it remembers."""
     return replay_stored(OnlineNeighbors(fresh_folder(spark, "online-neighbors")), data_dir)
 
 
 def adaptive_tree_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learning curve of a tree that grows from the labelled stream and adapts to drift."""
+    """Train the adaptive tree on the stream; return its error and shape after each batch."""
     return replay_stored(OnlineTree(fresh_folder(spark, "online-tree")), data_dir, TREE_SLICES)

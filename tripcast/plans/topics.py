@@ -19,17 +19,23 @@ def _decoded(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
 
 
 def decode_pick_ups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid raw pick-up records as typed rows."""
+    """Pick-ups read from their topic, with the columns of the typed table.
+
+    Repeats and resendings stay. Invalid records are left to :func:`rejected_records`.
+    """
     return _decoded(spark, data_dir, PICK_UPS)
 
 
 def decode_drop_offs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid raw drop-off records as typed rows."""
+    """Drop-offs read from their topic, with the columns of the typed table."""
     return _decoded(spark, data_dir, DROP_OFFS)
 
 
 def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid raw prediction records as typed rows, with the key split and features unpacked."""
+    """Predictions read from their topic, with a column for each logged feature.
+
+    Trip and model come from the key, which is cut at its ``#`` marks.
+    """
     decoded = _decoded(spark, data_dir, PREDICTIONS)
     return decoded.select("trip_id", "model", "features.*", "prediction", *ARRIVAL)
 
@@ -37,7 +43,10 @@ def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(
     spark: SparkSession, data_dir: str, folder: Location | None = None
 ) -> DataFrame:
-    """Quarantine the records that cannot be decoded, and list them with the reason."""
+    """Copy every undecodable record into a quarantine table, and say what is wrong with it.
+
+    The table keeps the original bytes, so a record can be repaired and sent again.
+    """
     target = next_generation(folder or fresh_folder(spark, "quarantine"))
     kept = write_table(decoding.rejected_records(read_topics(spark, data_dir)), target)
     size = F.octet_length("record_value").alias("value_bytes")
@@ -106,30 +115,45 @@ def backfill_topics(
 
 
 def trip_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures and arrivals of the archived trips as one numbered, time-ordered log."""
+    """The archive as the sequence of events that it would have produced.
+
+    Every event has its position ``seq`` and the number of taxis on the road after it.
+    """
     return archive.event_log(read_table(spark, data_dir, "trips"))
 
 
 def payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types each topic really carries, and since when."""
+    """A census of the JSON fields that producers send, to notice new, renamed or retyped ones.
+
+    One row per topic, field path and JSON type, with a count and the first and last sighting.
+    """
     return audits.payload_schema(read_topics(spark, data_dir))
 
 
 def resent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys sent more than once, which tell how long a seen key must be remembered."""
+    """The keys that have several records, and whether those records disagree.
+
+    The longest pause between two of them is the least that a duplicate filter must remember.
+    """
     return audits.resent_keys(read_topics(spark, data_dir))
 
 
 def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of records that never reached the typed tables and should be read again."""
+    """Holes in the typed tables' offsets, per topic and partition: the records to fetch again."""
     return audits.missing_offsets(read_logs(spark, data_dir))
 
 
 def trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per day that are in all three logs or only in some."""
+    """Daily counts of trips by the logs that mention them.
+
+    A trip that is missing from one log points to a lost record, an outage or an unfinished ride.
+    """
     return audits.trip_reconciliation(read_logs(spark, data_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events reach the bus, for choosing how long streams should wait."""
+    """Seconds from an event to its record on the bus: quantiles and maximum per topic and day.
+
+    The tail shows what a lateness limit would cut off.
+    """
     return audits.arrival_delay_quantiles(*read_tables(spark, data_dir, "pick_ups", "drop_offs"))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import feature_columns, speed
@@ -12,7 +12,7 @@ from tripcast.models.catch_up import predict_for_log
 from tripcast.models.scoring import Scorer
 from tripcast.models.versions import current_versions
 from tripcast.operators.decoding import inspect, rejection
-from tripcast.operators.encoding import encode, end_offsets
+from tripcast.operators.encoding import encode, end_offsets, place_in_topic
 from tripcast.operators.features import with_pick_up_hour
 from tripcast.operators.running import totals_before
 from tripcast.schemas import (
@@ -40,6 +40,8 @@ logger = logging.getLogger(__name__)
 # Written beside each record, like message headers: a key cannot be split if its trip id has a '#'.
 HEADERS = ("trip_id", "model", "model_version")
 _FACTS = ("trip_id", "pick_up_at", "passenger_count", "l1_distance")
+# A batch with no more rows than this uses plain windows, which keeps the lag of live traffic low.
+SMALL_BATCH_ROWS = 200_000
 
 
 @dataclass
@@ -50,6 +52,12 @@ class _Progress:
     speed_sums: list[float] = field(default_factory=lambda: [0.0] * HOURS_PER_DAY)
     end_offsets: list[int] = field(default_factory=lambda: [0] * TOPIC_PARTITIONS)
 
+    def add_speeds(self, hours: list[Row]) -> None:
+        for hour in hours:
+            if hour.speeds:
+                self.speed_counts[hour.pick_up_hour] += hour.speeds
+                self.speed_sums[hour.pick_up_hour] += hour.speed_sum
+
 
 def _decoded_or_rejected(topic: Topic, records: DataFrame) -> DataFrame:
     """Typed rows of all records. ``rejected`` keeps an invalid one out of its trip's group."""
@@ -57,7 +65,20 @@ def _decoded_or_rejected(topic: Topic, records: DataFrame) -> DataFrame:
     return rows.fillna({"trip_id": ""})
 
 
-def _features(batch: DataFrame, progress: _Progress, scratch: Location) -> DataFrame:
+def _hourly_tally(batch: DataFrame) -> list[Row]:
+    """What a batch holds, per hour of departure: 25 rows at most, with that for unknown hours."""
+    hours = batch.groupBy("pick_up_hour").agg(
+        F.count("speed").alias("speeds"),
+        F.sum("speed").alias("speed_sum"),
+        F.count_if("is_wanted").alias("wanted"),
+        F.count("rejected").alias("rejected"),
+    )
+    return hours.collect()
+
+
+def _features(
+    batch: DataFrame, progress: _Progress, scratch: Location, is_small: bool
+) -> DataFrame:
     """The features of the batch's wanted trips."""
     known = totals_before(
         batch,
@@ -68,6 +89,7 @@ def _features(batch: DataFrame, progress: _Progress, scratch: Location) -> DataF
         keep=_FACTS,
         asks=F.col("is_wanted"),
         scratch=scratch,
+        is_small=is_small,
     )
     hour = F.col("pick_up_hour")
     total = F.get(F.lit(progress.speed_sums), hour) + F.col("known_sum")
@@ -133,37 +155,30 @@ class InferenceService(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         progress = _Progress(**(self._progress.load(before=batch_id) or {}))
         with cached(batch):
-            hours = (
-                batch.groupBy("pick_up_hour")
-                .agg(
-                    F.count("speed").alias("speeds"),
-                    F.sum("speed").alias("speed_sum"),
-                    F.count_if("is_wanted").alias("wanted"),
-                    F.count("rejected").alias("rejected"),
-                )
-                .collect()
-            )
+            hours = _hourly_tally(batch)
             if invalid := sum(hour.rejected for hour in hours):
                 logger.info("batch %d has %d invalid records", batch_id, invalid)
                 rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
                 self.quarantine.append(batch_id, rejected)
             if any(hour.wanted for hour in hours):
                 if not self.output.has(batch_id):
-                    self._predict(batch, batch_id, progress)
+                    self._predict(batch, batch_id, progress, hours)
                 ends = end_offsets(self.output.read_batch(batch_id))
                 progress.end_offsets = list(map(max, progress.end_offsets, ends))
-        for hour in hours:
-            if hour.speeds:
-                progress.speed_counts[hour.pick_up_hour] += hour.speeds
-                progress.speed_sums[hour.pick_up_hour] += hour.speed_sum
+        progress.add_speeds(hours)
         self._progress.save(batch_id, asdict(progress))
 
-    def _predict(self, batch: DataFrame, batch_id: int, progress: _Progress) -> None:
+    def _predict(
+        self, batch: DataFrame, batch_id: int, progress: _Progress, hours: list[Row]
+    ) -> None:
+        scorer = self._models()
+        rows = sum(hour.speeds + hour.wanted * max(scorer.count, 1) for hour in hours)
+        is_small = rows <= SMALL_BATCH_ROWS
         with scratch_folder(self.spark) as scratch:
-            features = _features(batch, progress, scratch)
-            scorer, now = self._models(), self.clock()
-            rows = predict_for_log(features, scorer, progress.end_offsets, now, scratch)
-            self.output.append(batch_id, encode(PREDICTIONS, rows, *HEADERS))
+            wanted = scorer.fan_out(_features(batch, progress, scratch, is_small))
+            placed = place_in_topic(wanted, progress.end_offsets, scratch, is_small)
+            logged = predict_for_log(placed, scorer, self.clock())
+            self.output.append(batch_id, encode(PREDICTIONS, logged, *HEADERS))
 
     def _models(self) -> Scorer:
         if self._reload.due() or self._scorer is None:

@@ -108,6 +108,9 @@ class Service:
     def stop(self) -> None:
         raise NotImplementedError
 
+    def tick(self) -> None:
+        """Do what is due by the clock. Call it now and then, since batches may be far apart."""
+
     def end_of_input(self) -> None:
         """Settle what was waiting for later records, now that none will come."""
 

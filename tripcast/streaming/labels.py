@@ -16,8 +16,10 @@ from tripcast.schemas import (
     RAW_TABLES,
     RECORD_ID,
     TYPED_TABLES,
+    Topic,
 )
 from tripcast.sources.storage import Location
+from tripcast.sources.tables import TripLogs
 from tripcast.streaming.jobs import AppendJob, Inputs
 from tripcast.streaming.trips import (
     decoded_logs,
@@ -86,21 +88,24 @@ class BoundedLearningQueue(AppendJob):
             .withColumns({"window": window, "event_second": F.unix_seconds("event_at")})
         )
 
-    def changes(self, inputs: Inputs) -> DataFrame:
-        logs = typed_logs(inputs)
+    def _followed(self, logs: TripLogs) -> DataFrame:
+        """A row per touched trip, window and model, with the three kept records."""
 
-        def followed(log: DataFrame, time: str, *columns: str) -> tuple[DataFrame, Column]:
+        def kept(log: DataFrame, time: str, *columns: str) -> tuple[DataFrame, Column]:
             return self._windowed(log, time), final_record("event_second", *columns)
 
         trips = follow_trips(
             {
-                "pick_up": followed(logs.pick_ups, "pick_up_at", "pick_up_at"),
-                "drop_off": followed(logs.drop_offs, "drop_off_at", "drop_off_at"),
+                "pick_up": kept(logs.pick_ups, "pick_up_at", "pick_up_at"),
+                "drop_off": kept(logs.drop_offs, "drop_off_at", "drop_off_at"),
             },
-            predictions=followed(logs.predictions, "received_at", "model", "features"),
+            predictions=kept(logs.predictions, "received_at", "model", "features"),
             keys=["trip_id", "window"],
-        ).withColumn("logged", F.explode("predictions"))
+        )
+        return trips.withColumn("logged", F.explode("predictions"))
 
+    def _outcomes(self, followed: DataFrame) -> DataFrame:
+        """A row when a prediction comes in, and one when it is labelled, each from one window."""
         records = ["pick_up", "drop_off", "logged"]
         seconds = [f"{record}.event_second" for record in records]
         is_complete = is_new(*records) & trip_duration().isNotNull()
@@ -109,24 +114,28 @@ class BoundedLearningQueue(AppendJob):
         outcome = F.when(is_complete, F.when(F.least(*seconds) < middle, "labelled")).when(
             is_new("logged") & (F.col("logged.event_second") < middle), "unlabelled"
         )
-        samples = trips.select(
+        return followed.select(
             outcome.alias("outcome"),
             F.lit(PREDICTIONS.name).alias("topic"),
             "trip_id",
             *(f"logged.{name}" for name in ("model", *ARRIVAL)),
             *logged_features("logged.features"),
             F.when(is_complete, trip_duration()).alias("duration"),
-        )
-        set_aside = [
-            log.where(self._is_late(time)).select(
-                F.lit("too_late").alias("outcome"), F.lit(topic).alias("topic"), "trip_id", *ARRIVAL
-            )
-            for topic, log, time in [
-                (PICK_UPS.name, logs.pick_ups, "pick_up_at"),
-                (DROP_OFFS.name, logs.drop_offs, "drop_off_at"),
+        ).where(F.isnotnull("outcome"))
+
+    def _set_aside(self, topic: Topic, log: DataFrame, time: str) -> DataFrame:
+        labels = {"outcome": F.lit("too_late"), "topic": F.lit(topic.name)}
+        return log.where(self._is_late(time)).select("trip_id", *ARRIVAL).withColumns(labels)
+
+    def changes(self, inputs: Inputs) -> DataFrame:
+        logs = typed_logs(inputs)
+        return stack(
+            [
+                self._outcomes(self._followed(logs)),
+                self._set_aside(PICK_UPS, logs.pick_ups, "pick_up_at"),
+                self._set_aside(DROP_OFFS, logs.drop_offs, "drop_off_at"),
             ]
-        ]
-        return stack([samples.where(F.isnotnull("outcome")), *set_aside])
+        )
 
     def result(self) -> DataFrame:
         """One row per trip and model, labelled if it ever was, and one per record set aside."""

@@ -1,44 +1,21 @@
-"""Online learning: the learning service, and jobs that train a single model from a cold start."""
-
-import logging
-from functools import partial
+"""The learning service: logged features meet their labels, and the stored models learn."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import is_learnable, logged_features
-from tripcast.functions.times import EPOCH, from_epoch_micros
-from tripcast.models.learners import Learner, learner_for
-from tripcast.models.moments import moments_by
+from tripcast.functions.times import EPOCH
 from tripcast.models.payloads import Model, parse_payload, untrained_models
 from tripcast.models.scoring import Scorer
-from tripcast.models.versions import current_versions, model_store_at, uploads
+from tripcast.models.versions import current_versions, uploads
 from tripcast.operators.labels import absolute_error
-from tripcast.schemas import (
-    DECISION_TREE,
-    FEATURE_COLUMNS,
-    FEATURE_TYPES,
-    FEATURES,
-    LINEAR_REGRESSION,
-    NEAREST_NEIGHBORS,
-    RAW_TABLES,
-    TYPED_TABLES,
-)
-from tripcast.session import cached, concurrently, local_frame
-from tripcast.sources.sinks import BATCH_ID, SEED_BATCH, AppendTable, SavedState, drain
+from tripcast.schemas import FEATURE_COLUMNS, RAW_TABLES
+from tripcast.session import local_frame
+from tripcast.sources.sinks import BATCH_ID, SEED_BATCH, AppendTable
 from tripcast.sources.storage import Location
-from tripcast.sources.tables import table_file
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, Inputs, StreamJob
-from tripcast.streaming.trips import (
-    decoded_logs,
-    follow_predictions,
-    is_new,
-    labelled_samples,
-    trip_duration,
-    typed_logs,
-)
-
-logger = logging.getLogger(__name__)
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
+from tripcast.streaming.training import TrainingJob
+from tripcast.streaming.trips import decoded_logs, follow_predictions, is_new, trip_duration
 
 # Every model has a learner in the service's own memory. More belong in several services.
 MAX_MODELS = 256
@@ -50,69 +27,6 @@ def untrained_store(spark: SparkSession) -> DataFrame:
     return uploads(spark, payloads, EPOCH)
 
 
-class TrainingJob(StreamJob):
-    """Teaches each model its own complete samples exactly once, and publishes new versions.
-
-    The learners' state is saved after every batch, under the batch's number, so a repeated batch
-    is not learned again. Versions go to the table ``model_store`` of ``folder`` every
-    ``publish_seconds`` and when the job stops.
-    """
-
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
-        super().__init__(folder)
-        self.store = model_store_at(folder / table_file("model_store"))
-        self.learners: dict[str, Learner] = {}
-        self._starts: dict[str, Model] = {}
-        self._stored_versions: dict[str, int] = {}
-        self._states = SavedState(folder / "learners")
-        self._publishing = Every(publish_seconds)
-
-    def _begin_with(self, models: dict[str, Model], stored_versions: dict[str, int]) -> None:
-        self._starts, self._stored_versions = models, stored_versions
-        self._restore()
-
-    def _restore(self) -> None:
-        """Set the learners to their state after the last batch that was learned to its end."""
-        self.learners = {name: learner_for(model) for name, model in self._starts.items()}
-        for name, state in (self._states.load() or {}).items():
-            self.learners[name].restore(state)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._states.has(batch_id):
-            drain(batch)
-            return
-        with cached(batch):
-            self.learn(batch, batch_id)
-        self._states.save(batch_id, {name: each.state() for name, each in self.learners.items()})
-        if self._publishing.due():
-            self._publish(batch_id)
-
-    def learn(self, batch: DataFrame, batch_id: int) -> None:
-        samples = batch.where(is_learnable() & F.col("model").isin(list(self.learners)))
-        lessons = (
-            partial(self.learners[name].learn, samples.where(F.col("model") == name), moments)
-            for name, moments in moments_by(samples, "model").items()
-        )
-        concurrently(self.spark, lessons)
-
-    def _publish(self, batch_id: int) -> None:
-        """Upload the models as they are after a batch, whose number also gives their version."""
-        payloads = [
-            (name, self._stored_versions[name] + 1 + batch_id, learner.model().payload(count))
-            for name, learner in self.learners.items()
-            if (count := learner.moments.count)
-        ]
-        if payloads and not self.store.has(batch_id):
-            self.store.append(batch_id, uploads(self.spark, payloads, self.clock()))
-            logger.info("published %s", {name: version for name, version, _ in payloads})
-
-    def stop(self) -> None:
-        super().stop()
-        self._restore()
-        if (last := self._states.last_batch()) is not None:
-            self._publish(last)
-
-
 class LearningService(TrainingJob):
     """Pairs the logged features of the raw topics with durations, and trains the stored models.
 
@@ -197,89 +111,3 @@ class LearningService(TrainingJob):
                 *errors.columns[1:],
             )
         )
-
-
-class _SingleModelJob(TrainingJob):
-    """Trains one of the three models from nothing on the typed logs."""
-
-    reads = TYPED_TABLES
-    model: str
-
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
-        super().__init__(folder, publish_seconds)
-        self._begin_with({self.model: untrained_models()[self.model]}, {self.model: 0})
-
-    @property
-    def learner(self) -> Learner:
-        return self.learners[self.model]
-
-    def changes(self, inputs: Inputs) -> DataFrame:
-        return labelled_samples(typed_logs(inputs), self.model).where(is_learnable())
-
-
-class OnlineLinear(_SingleModelJob):
-    """Keeps the scaler and the linear model current without reading any sample twice."""
-
-    model = LINEAR_REGRESSION
-
-    def result(self) -> DataFrame:
-        """The weight, mean and sd of each term; nothing before the first sample."""
-        fitted, count = self.learner.model(), self.learner.moments.count
-        numbers = (part.tolist() for part in (fitted.weights, fitted.scaler.mean, fitted.scaler.sd))
-        terms = [("intercept", fitted.intercept, None, None), *zip(FEATURES, *numbers)]
-        return local_frame(
-            self.spark,
-            [(*term, count) for term in terms if count],
-            "term string, weight double, mean_value double, sd_value double, samples bigint",
-        )
-
-
-class OnlineNeighbors(_SingleModelJob):
-    """Keeps the nearest-neighbour model's memory: the most recently finished labelled trips."""
-
-    model = NEAREST_NEIGHBORS
-
-    def result(self) -> DataFrame:
-        """The samples in the window; the one that finished last has ``recency`` 1."""
-        window = local_frame(
-            self.spark,
-            [(recency, *entry) for recency, entry in enumerate(reversed(self.learner.window), 1)],
-            "recency int, drop_off_micros bigint, trip_id string, features array<double>, "
-            "duration double",
-        )
-        features = [
-            F.col("features")[index].cast(kind).alias(name)
-            for index, (name, kind) in enumerate(FEATURE_TYPES.items())
-        ]
-        drop_off_at = from_epoch_micros("drop_off_micros").alias("drop_off_at")
-        return window.select("trip_id", "recency", drop_off_at, *features, "duration")
-
-
-class OnlineTree(_SingleModelJob):
-    """Grows the adaptive tree, and records how it did on each batch before learning from it."""
-
-    model = DECISION_TREE
-
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
-        super().__init__(folder, publish_seconds)
-        self.curve = AppendTable(
-            folder / "curve",
-            "learned_at timestamp_ntz, samples bigint, error_before double, baseline_error double, "
-            "leaves int, depth int, branches_challenged int, branches_replaced int",
-        )
-
-    def learn(self, batch: DataFrame, batch_id: int) -> None:
-        mean_so_far = self.learner.moments.mean_duration or 0.0
-        baseline = batch.agg(F.avg(F.abs(F.col("duration") - mean_so_far))).first()[0]
-        if baseline is None:
-            return
-        super().learn(batch, batch_id)
-        tree = self.learner.tree
-        count = int(tree.last_errors.count)
-        errors = (count, tree.last_errors.absolute / count, baseline)
-        point = (self.clock(), *errors, *tree.shape(), tree.replaced)
-        self.curve.append(batch_id, local_frame(self.spark, [point], self.curve.schema))
-
-    def result(self) -> DataFrame:
-        """One row per batch: the error of the tree and of the mean so far, and the tree's shape."""
-        return self.curve.history().select(BATCH_ID, *self.curve.columns)

@@ -54,6 +54,9 @@ class PredictLearnLoop(Service):
         for job in self._jobs:
             job.catch_up()
 
+    def tick(self) -> None:
+        self.learning.tick()
+
     def stop(self) -> None:
         with ExitStack() as all_of_them:
             for job in self._jobs:
