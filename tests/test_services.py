@@ -202,6 +202,22 @@ def test_deltas_compare_with_the_previous_refresh(folder, tmp_path):
     }
 
 
+def test_a_trip_that_changes_in_every_batch_counts_once(folder, tmp_path):
+    send(tmp_path, "pick_up_topic", [pick_up("stuck", 0)])
+    send(tmp_path, "drop_off_topic", [drop_off("stuck", 10)])
+    # Minute received and value, then the lag and error expected: the third record is the first.
+    steps = [(2, 610.0, 120, 10), (3, 620.0, 180, 10), (1, 630.0, 180, 30), (5, 640.0, 300, 30)]
+    for offset, (minute, value, lag, error) in enumerate(steps):
+        send(tmp_path, "prediction_topic", [prediction("stuck", "m", minute, value)], offset)
+        dashboard = consume_stored(MonitoringService(folder), str(tmp_path))
+        assert dict(dashboard.select("metric", "metric_value").collect()) == {
+            "prediction_lag": lag,
+            "trips_completed": 1,
+            "trips_in_progress": 0,
+            "m": error,
+        }
+
+
 def assert_no_label_from_the_future(rows, data_dir):
     trips = {t["trip_id"]: t for t in rows_of(run_sql(streams_sql.LABELS_AVAILABLE, data_dir))}
     made = sorted((row["trip_id"], row["model"]) for row in rows)

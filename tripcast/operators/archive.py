@@ -53,11 +53,15 @@ def topic_records(trips: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataF
     departure = json_bytes(*(wire_value(trips, name).alias(name) for name in told))
     arrival = json_bytes(iso_text("event_at").alias("drop_off_datetime"))
 
-    events = _events(trips).withColumn("partition_no", partition_of("trip_no", partitions))
+    is_arrival = F.col("is_arrival")
+    # Only departures carry the trip's details through the shuffle.
+    details = {name: F.when(~is_arrival, F.col(name)) for name in told}
+    events = _events(trips).withColumns(
+        {**details, "partition_no": partition_of("trip_no", partitions)}
+    )
     numbered = number_rows(
         events, ["is_arrival", "partition_no"], ["event_at", "trip_no"], "record_offset"
     )
-    is_arrival = F.col("is_arrival")
     return numbered.select(
         F.when(is_arrival, DROP_OFFS.name).otherwise(PICK_UPS.name).alias("topic"),
         key.cast("binary").alias("record_key"),

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from tripcast.sources.replay import Replay
-from tripcast.sources.storage import Location
+from tripcast.sources.storage import Location, scratch_folder
 from tripcast.sources.tables import follow_tables, read_table, table_file
 from tripcast.streaming.jobs import Inputs, RunOptions, Service
 
@@ -52,17 +52,19 @@ def run_replay(
 def replay_stored(
     service: Service, data_dir: str, slices: int = MIN_SLICES, warm_up: bool = False
 ) -> DataFrame:
-    """Run a service over the tables of a data folder in order of arrival; return its result.
+    """Run a new service over the tables of a data folder in order of arrival; return its result.
 
     There are at least ``slices`` micro-batches, and more if the tables are large for the cluster.
+    The slices are dropped at the end; for a run that can be resumed, use :func:`run_replay`.
     """
     spark, size = service.spark, _input_bytes(service, data_dir)
     needed = math.ceil(size / SLICE_BYTES_PER_CORE / spark.sparkContext.defaultParallelism)
     ordered = [table for table in service.reads if table not in service.reads_at_once]
     logs = {table: read_table(spark, data_dir, table) for table in ordered}
-    replay = Replay(service.folder / "replay", logs, max(slices, needed), warm_up)
     at_once = follow_tables(spark, data_dir, service.reads_at_once)
-    run_replay(service, replay, at_once, max_partitions=_partitions_for(size))
+    with scratch_folder(spark) as scratch:
+        replay = Replay(scratch, logs, max(slices, needed), warm_up)
+        run_replay(service, replay, at_once, max_partitions=_partitions_for(size))
     return service.result()
 
 

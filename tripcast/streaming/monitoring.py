@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.display import change_text, seconds_text
-from tripcast.functions.times import MICROS_PER_SECOND, epoch_micros, time_literal
+from tripcast.functions.times import MICROS_PER_SECOND, micros_between, time_literal
 from tripcast.operators.operations import MICROS_SUM, operation_tiles
-from tripcast.operators.records import stack
+from tripcast.operators.records import received_as, stack
 from tripcast.schemas import RAW_TABLES
 from tripcast.session import local_frame
 from tripcast.sources.sinks import AppendTable
@@ -14,13 +14,12 @@ from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs
 from tripcast.streaming.jobs import Inputs, StreamJob
 from tripcast.streaming.trips import (
-    any_new,
     decoded_logs,
     first_per_model,
     is_new,
     revisable_record,
-    this_batch,
     trip_duration,
+    with_retractions,
 )
 
 OPERATIONS, MODELS = "operations", "models"
@@ -32,16 +31,13 @@ _EMPTY_DASHBOARD = [
 ]
 
 
-def _trip_histories(logs: TripLogs) -> DataFrame:
-    """For each trip that a batch changes, its ``versions`` so far and its kept ``predictions``.
+def _touched_trips(logs: TripLogs) -> DataFrame:
+    """Each trip that a batch touches, with its kept records and its ``latest`` prediction time.
 
-    A version holds the first pick-up, the first drop-off and the time of the latest prediction.
-    A batch adds at most one, and only if it can move a figure: a probe that is scored without end,
-    but never picked up, adds none.
+    ``revision`` counts the batches that have touched it.
     """
-    latest = F.struct((-epoch_micros("received_at")).alias("negated_micros"), this_batch())
     # A prediction goes to its model's group, and to the group of the trip as a whole (no model).
-    for_trip = F.isnull("group")
+    is_trip_wide = F.isnull("group")
     predictions = logs.predictions.withColumn("group", F.explode(F.array("model", F.lit(None))))
     records = stack(
         [
@@ -50,55 +46,51 @@ def _trip_histories(logs: TripLogs) -> DataFrame:
             predictions.select(
                 "trip_id",
                 "group",
-                F.when(for_trip, latest).alias("latest"),
-                F.when(~for_trip, revisable_record("model", "prediction")).alias("prediction"),
+                received_as("latest"),
+                F.when(~is_trip_wide, revisable_record("model", "prediction")).alias("logged"),
             ),
         ]
     )
-    kept = records.groupBy("trip_id", "group").agg(
-        *(F.min(name).alias(name) for name in ("pick_up", "drop_off", "latest", "prediction"))
-    )
-    version = F.struct(this_batch(), "pick_up", "drop_off", "latest")
-    news = kept.select(
-        "trip_id",
-        F.when(any_new("pick_up", "drop_off") | is_new("pick_up", "latest"), version),
-        F.when(is_new("prediction"), F.col("prediction")),
-    ).toDF("trip_id", "version", "prediction")
+    kept = [
+        F.min("pick_up").alias("pick_up"),
+        F.min("drop_off").alias("drop_off"),
+        F.max("latest").alias("latest"),
+    ]
     return (
-        news.where(F.isnotnull("version") | F.isnotnull("prediction"))
+        records.groupBy("trip_id", "group")
+        .agg(*kept, F.min("logged").alias("logged"))
+        .where(is_trip_wide | is_new("logged"))
         .groupBy("trip_id")
         .agg(
-            F.collect_list("version").alias("versions"),
-            F.collect_list("prediction").alias("predictions"),
+            *kept,
+            F.collect_list("logged").alias("predictions"),
+            F.count_if(is_trip_wide).alias("revision"),
         )
     )
 
 
-def _contributions(histories: DataFrame) -> DataFrame:
-    """What changed trips add to the figures now (``sign`` 1), and added before the batch (-1).
+def _contributions(trips: DataFrame) -> DataFrame:
+    """What touched trips add to the figures now (``sign`` 1), and added before the batch (-1).
 
     Rows without a model are for the operational figures.
     """
 
-    def counts(record: Column) -> Column:
-        return (F.col("sign") == 1) | ~is_new(record)
+    def judged(logged: Column) -> Column:
+        error = F.abs(logged.prediction - trip_duration())
+        return F.struct(logged.model.alias("model"), error.alias("error"))
 
-    states = histories.withColumn("sign", F.explode(F.lit([1, -1]))).select(
-        "sign",
-        F.array_max(F.filter("versions", counts)).alias("version"),
-        F.filter("predictions", counts).alias("predictions"),
-    )
-    judged = F.when(F.isnotnull("version.drop_off"), first_per_model(F.col("predictions")))
-    rows = states.select(
-        "sign", "version.*", F.explode_outer(F.array_append(judged, None)).alias("logged")
-    )
-    lag = -F.col("latest.negated_micros") - epoch_micros("pick_up.received_at")
-    return rows.select(
-        "sign",
-        "logged.model",
-        F.abs(F.col("logged.prediction") - trip_duration()).alias("error"),
+    errors = F.transform(first_per_model(F.col("predictions")), judged)
+    shares = trips.select(
+        "trip_id",
+        "revision",
+        micros_between("pick_up.received_at", "latest").alias("lag_micros"),
         F.when(F.isnotnull("pick_up"), F.isnotnull("drop_off.drop_off_at")).alias("is_completed"),
-        F.when(F.isnull("logged"), lag.cast(MICROS_SUM)).alias("lag_micros"),
+        F.when(F.isnotnull("drop_off"), errors).alias("errors"),
+    )
+    return (
+        with_retractions(shares)
+        .withColumn("judged", F.explode_outer(F.array_append("errors", None)))
+        .select("sign", "judged.*", "is_completed", F.col("lag_micros").cast(MICROS_SUM))
     )
 
 
@@ -144,7 +136,7 @@ class MonitoringService(StreamJob):
         self._register_views(self.snapshots.last_batch())
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return _changed_tiles(_contributions(_trip_histories(decoded_logs(inputs))))
+        return _changed_tiles(_contributions(_touched_trips(decoded_logs(inputs))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         figures = F.struct("metric_value", "display", "samples")

@@ -96,6 +96,23 @@ def first_per_model(predictions: Column) -> Column:
     return F.filter(predictions, is_first)
 
 
+def with_retractions(updates: DataFrame) -> DataFrame:
+    """Each update of a trip with ``sign`` 1, and the one that it replaces with ``sign`` -1.
+
+    ``revision`` must rise by one from update to update. The last two are then the highest even and
+    the highest odd one, so a trip's state stays the same size however often it changes.
+    """
+    update = F.struct("revision", *updates.drop("trip_id", "revision").columns)
+    even, odd = (F.max(F.when(F.col("revision") % 2 == parity, update)) for parity in (0, 1))
+    return (
+        updates.groupBy("trip_id")
+        .agg(F.sort_array(F.array(even, odd), asc=False).alias("last_two"))
+        .select("trip_id", F.posexplode("last_two").alias("age", "update"))
+        .where(F.isnotnull("update"))
+        .select("trip_id", F.when(F.col("age") == 0, 1).otherwise(-1).alias("sign"), "update.*")
+    )
+
+
 def trip_duration() -> Column:
     return seconds_between("pick_up.pick_up_at", "drop_off.drop_off_at").alias("duration")
 
