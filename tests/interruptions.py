@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from contextlib import contextmanager
+from functools import partial
 from unittest.mock import patch
 
-from tripcast.sources.replay import Replay
 from tripcast.sources.storage import OwnFolder
 from tripcast.sources.tables import follow_tables, read_table
-from tripcast.streaming.history import run_replay
+from tripcast.streaming.history import replay_for, run_replay
 from tripcast.streaming.jobs import Service
 
 FAILURE = "made-up failure"
@@ -44,9 +44,8 @@ def replay_with_interruptions(create: Callable[[], Service], data_dir: str, slic
     def resume(max_slices: int | None = None) -> Service:
         service = create()
         at_once = follow_tables(service.spark, data_dir, service.reads_at_once)
-        ordered = [table for table in service.reads if table not in at_once]
-        logs = {table: read_table(service.spark, data_dir, table) for table in ordered}
-        replay = Replay(service.folder / "replay", logs, slices)
+        read = partial(read_table, service.spark, data_dir)
+        replay = replay_for(service, service.folder / "replay", read, slices)
         run_replay(service, replay, at_once, max_slices, max_partitions=2)
         return service
 

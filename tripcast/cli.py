@@ -16,12 +16,11 @@ from tripcast.plans.views import register_views
 from tripcast.schemas import PREDICTIONS, TABLES, TOPICS, TYPED_TABLES
 from tripcast.session import get_session
 from tripcast.sources import kafka
-from tripcast.sources.replay import Replay
 from tripcast.sources.storage import Location, current_generation, next_generation
 from tripcast.sources.tables import TripLogs, follow_path, read_path, table_file
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
 from tripcast.streaming.features import FeatureChanges, HourlySpeed
-from tripcast.streaming.history import run_replay
+from tripcast.streaming.history import replay_for, run_replay
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, RunOptions, Service
@@ -157,8 +156,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     service = create(folder, *arguments(sources))
     if options.replay:
         at_once = {table: sources.follow(table) for table in service.reads_at_once}
-        logs = {table: sources.read(table) for table in service.reads if table not in at_once}
-        run_replay(service, Replay(folder / "replay", logs, options.replay), at_once)
+        replay = replay_for(service, folder / "replay", sources.read, options.replay)
+        run_replay(service, replay, at_once)
     else:
         inputs = {table: sources.follow(table) for table in service.reads}
         with service.running(inputs, RunOptions(interval=0 if options.once else options.interval)):

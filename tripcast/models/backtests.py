@@ -34,9 +34,9 @@ def _by_period(shown: DataFrame, period_of: Callable[[Column], Column]) -> DataF
     return materialize(shown.where(F.isnotnull("pick_up_at")).withColumns(periods))
 
 
-def _moments_by_period(trips: DataFrame) -> dict[int, Moments]:
+def _moments_by_period(trips: DataFrame, for_scaler: bool = False) -> dict[int, Moments]:
     """For each period with trips to predict, the moments of all samples known by its start."""
-    added = moments_by(trips.where(F.isnotnull("known_from")), "known_from")
+    added = moments_by(trips.where(F.isnotnull("known_from")), "known_from", for_scaler)
     periods = {row.period for row in trips.select("period").distinct().collect()}
     known, history = Moments.empty(), {}
     for period in sorted(periods | set(added)):
@@ -118,7 +118,8 @@ def _daily_windows(samples: DataFrame, periods: Iterable[int]) -> DataFrame:
 def daily_neighbors(shown: DataFrame) -> DataFrame:
     """Each day's trips predicted from the most similar of the last trips finished before it."""
     trips = _by_period(shown, day_number)
-    scalers = {day: moments.scaler() for day, moments in _moments_by_period(trips).items()}
+    known = _moments_by_period(trips, for_scaler=True)
+    scalers = {day: moments.scaler() for day, moments in known.items()}
 
     def predict(targets: pa.Table, window: pa.Table) -> pa.Table:
         scaler, by_id = scalers[targets["period"][0].as_py()], window.sort_by("trip_id")

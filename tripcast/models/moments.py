@@ -99,11 +99,15 @@ class Moments:
         return LinearModel(scaler, np.where(np.diag(gram) > 0, weights, 0.0), self.mean[WIDTH])
 
 
-def summary_column() -> Column:
-    """Aggregate over complete samples: the struct that :meth:`Moments.from_summary` reads."""
+def summary_column(for_scaler: bool) -> Column:
+    """Aggregate over complete samples: the struct that :meth:`Moments.from_summary` reads.
+
+    A scaler needs no products of different variables, which are most of the work, so
+    ``for_scaler`` leaves them at 0.
+    """
     numbers = [f"double({name})" for name in VARIABLES]
     products = [
-        f"count(*) * covar_pop({first}, {second})"
+        f"count(*) * covar_pop({first}, {second})" if first == second or not for_scaler else "0D"
         for index, first in enumerate(numbers)
         for second in numbers[index:]
     ]
@@ -120,11 +124,11 @@ def summary_column() -> Column:
     ).alias("summary")
 
 
-def moments_of(samples: DataFrame) -> Moments:
-    return Moments.from_summary(samples.agg(summary_column()).first().summary)
+def moments_of(samples: DataFrame, for_scaler: bool = False) -> Moments:
+    return Moments.from_summary(samples.agg(summary_column(for_scaler)).first().summary)
 
 
-def moments_by(samples: DataFrame, group: Column | str) -> dict:
+def moments_by(samples: DataFrame, group: Column | str, for_scaler: bool = False) -> dict:
     """The moments of each group. Groups must be few, such as the known models or calendar days."""
-    summaries = samples.groupBy(group).agg(summary_column()).collect()
+    summaries = samples.groupBy(group).agg(summary_column(for_scaler)).collect()
     return {key: Moments.from_summary(summary) for key, summary in summaries}

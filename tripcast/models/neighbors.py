@@ -153,7 +153,7 @@ def similar_trips(
     """
     trips = materialize(trips.select("trip_id", *feature_numbers(), "duration"))
     is_sample = F.isnotnull("duration")
-    moments = moments_of(trips.where(is_sample))
+    moments = moments_of(trips.where(is_sample), for_scaler=True)
     scaler, count = moments.scaler(), max(moments.count, 1)
     scales = zip(FEATURES, scaler.mean.tolist(), scaler.sd.tolist())
     trips = trips.withColumns({name: (F.col(name) - mean) / sd for name, mean, sd in scales})

@@ -19,6 +19,8 @@ ARRIVAL = ("received_at", "partition_no", "record_offset")
 ARRIVAL_COLUMNS = "received_at timestamp_ntz, partition_no int, record_offset bigint"
 RECORD_ID = ("partition_no", "record_offset")
 
+COORDINATES = ("pick_up_longitude", "pick_up_latitude", "drop_off_longitude", "drop_off_latitude")
+
 TOPIC_RECORD = f"record_key binary, record_value binary, {ARRIVAL_COLUMNS}"
 REJECTED_RECORD = f"topic string, {TOPIC_RECORD}, reason string"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.times import hour_end
 from tripcast.operators.accuracy import error_totals, mean_errors, standings
-from tripcast.schemas import TYPED_TABLES
+from tripcast.schemas import COORDINATES, TYPED_TABLES
 from tripcast.session import local_frame
 from tripcast.sources.sinks import AppendTable, SnapshotTable
 from tripcast.sources.storage import Location
@@ -17,6 +17,7 @@ class ModelPerf(UpsertJob):
     """Each model's mean absolute error over all its samples so far."""
 
     reads = TYPED_TABLES
+    ignores = (*COORDINATES, "features")
     keys = ("model",)
     schema = "model string, samples bigint, mean_absolute_error double"
 
@@ -28,6 +29,7 @@ class WindowedModelPerf(UpsertJob):
     """Each model's error in sliding windows of drop-off time. A late sample reopens its windows."""
 
     reads = TYPED_TABLES
+    ignores = (*COORDINATES, "features")
     keys = ("model", "window_start")
     schema = "model string, window_start timestamp_ntz, samples bigint, mean_absolute_error double"
 
@@ -47,6 +49,7 @@ class BestModel(StreamJob):
     """
 
     reads = TYPED_TABLES
+    ignores = (*COORDINATES, "features")
 
     def __init__(self, folder: Location, model_store: DataFrame):
         super().__init__(folder)

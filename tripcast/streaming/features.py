@@ -58,6 +58,7 @@ class FeatureChanges(AppendJob):
     """
 
     reads = TYPED_TABLES
+    ignores = ("model", "features", "prediction")
     schema = f"diff int, trip_id string, {FEATURE_COLUMNS}"
 
     def __init__(self, folder: Location):

@@ -1,6 +1,8 @@
 """Running a service over stored tables, from their first record to their last."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +27,19 @@ def _partitions_for(input_bytes: int) -> int:
     return 1 + input_bytes // MIN_PARTITION_BYTES
 
 
+def replay_for(
+    service: Service,
+    folder: Location,
+    read: Callable[[str], DataFrame],
+    slices: int,
+    warm_up: bool = False,
+) -> Replay:
+    """A replay of the tables that a service takes in order; ``read`` gives them by name."""
+    ordered = [table for table in service.reads if table not in service.reads_at_once]
+    logs = {table: service.needed(read(table)) for table in ordered}
+    return Replay(folder, logs, slices, warm_up)
+
+
 def run_replay(
     service: Service,
     replay: Replay,
@@ -59,11 +74,10 @@ def replay_stored(
     """
     spark, size = service.spark, _input_bytes(service, data_dir)
     needed = math.ceil(size / SLICE_BYTES_PER_CORE / spark.sparkContext.defaultParallelism)
-    ordered = [table for table in service.reads if table not in service.reads_at_once]
-    logs = {table: read_table(spark, data_dir, table) for table in ordered}
+    read = partial(read_table, spark, data_dir)
     at_once = follow_tables(spark, data_dir, service.reads_at_once)
     with scratch_folder(spark) as scratch:
-        replay = Replay(scratch, logs, max(slices, needed), warm_up)
+        replay = replay_for(service, scratch, read, max(slices, needed), warm_up)
         run_replay(service, replay, at_once, max_partitions=_partitions_for(size))
     return service.result()
 

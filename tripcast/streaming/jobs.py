@@ -92,11 +92,17 @@ class Service:
     reads: tuple[str, ...] = ()
     # Those among them that a replay must offer whole from the start.
     reads_at_once: tuple[str, ...] = ()
+    # Wide columns of those tables that it never looks at.
+    ignores: tuple[str, ...] = ()
 
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
 
+    def needed(self, log: DataFrame) -> DataFrame:
+        """The part of a stored log that is worth copying into a replay."""
+        return log.drop(*self.ignores)
+
     def start(self, inputs: Inputs, options: RunOptions) -> None:
         """Follow the streams in ``inputs``, which holds one for each table in ``reads``."""
         raise NotImplementedError

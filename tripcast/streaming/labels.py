@@ -9,6 +9,7 @@ from tripcast.operators.records import stack
 from tripcast.schemas import (
     ARRIVAL,
     ARRIVAL_COLUMNS,
+    COORDINATES,
     DROP_OFFS,
     FEATURE_COLUMNS,
     PICK_UPS,
@@ -59,6 +60,7 @@ class BoundedLearningQueue(AppendJob):
     """
 
     reads = TYPED_TABLES
+    ignores = COORDINATES
     schema = (
         f"outcome string, topic string, trip_id string, model string, {ARRIVAL_COLUMNS}, "
         f"{FEATURE_COLUMNS}, duration double"

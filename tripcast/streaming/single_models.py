@@ -8,6 +8,7 @@ from tripcast.functions.times import from_epoch_micros
 from tripcast.models.learners import Learner
 from tripcast.models.payloads import untrained_models
 from tripcast.schemas import (
+    COORDINATES,
     DECISION_TREE,
     FEATURE_TYPES,
     FEATURES,
@@ -27,6 +28,7 @@ class _SingleModelJob(TrainingJob):
     """Follows the typed logs, and only the predictions of its own ``model``."""
 
     reads = TYPED_TABLES
+    ignores = COORDINATES
     model: str
 
     def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
@@ -37,6 +39,10 @@ class _SingleModelJob(TrainingJob):
     def learner(self) -> Learner:
         return self.learners[self.model]
 
+    def needed(self, log: DataFrame) -> DataFrame:
+        own = log.where(F.col("model") == self.model) if "model" in log.columns else log
+        return super().needed(own)
+
     def changes(self, inputs: Inputs) -> DataFrame:
         return labelled_samples(typed_logs(inputs), self.model).where(is_learnable())
 

@@ -7,7 +7,7 @@ from tripcast.functions.json_fields import utf8_text
 from tripcast.functions.times import SECONDS_PER_HOUR, plus_seconds, time_literal
 from tripcast.operators.labels import predicted_value
 from tripcast.operators.records import stack
-from tripcast.schemas import ARRIVAL_COLUMNS, TYPED_TABLES
+from tripcast.schemas import ARRIVAL_COLUMNS, COORDINATES, TYPED_TABLES
 from tripcast.session import cached, concurrently
 from tripcast.sources.sinks import SnapshotTable
 from tripcast.sources.storage import Location
@@ -31,6 +31,7 @@ class FirstSeenTrips(AppendJob):
     """Passes each trip on exactly once, however often or late its pick-up is resent."""
 
     reads = ("pick_ups",)
+    ignores = COORDINATES
     schema = f"trip_id string, pick_up_at timestamp_ntz, passenger_count int, {ARRIVAL_COLUMNS}"
 
     def changes(self, inputs: Inputs) -> DataFrame:
@@ -90,6 +91,7 @@ class LabelTimeouts(AppendJob):
     """
 
     reads = ("pick_ups", "drop_offs")
+    ignores = COORDINATES
     schema = "trip_id string, pick_up_at timestamp_ntz, deadline timestamp_ntz"
 
     def __init__(self, folder: Location, wait_seconds: float = LABEL_WAIT_SECONDS):
