@@ -40,6 +40,10 @@ class Location:
     def _files(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute, percent-encoded form with a scheme, as Spark reports paths."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
