@@ -159,13 +159,23 @@ def compile_merges(base: Sequence[int], merges: Sequence[Merge], size: int) -> A
     spellings = Spellings.of(base, merges, size)
     unmade, columns = _number_labels(base, merges, size)
     targets = [START] * size
-    gadgets = []
+    gadgets: list[tuple[int, int, int]] = []
+
+    def follow(state: int, token: int) -> int:
+        column = columns[token]
+        while state > START:
+            state, low, high = gadgets[state - 1]
+            if low <= column < high:
+                return NONE
+        return NONE if state == NONE else targets[token]
+
     for left, right, merged in merges:
-        targets[merged] = targets[right]
-        # The copy lacks `right`, and so every arc that is made out of an arc `right` from now on.
-        gadgets.append((targets[left], unmade[right], columns[right] + 1))
-        targets[left] = len(gadgets)
+        targets[merged] = follow(targets[left], right)
+        if targets[merged] != NONE:
+            # The copy lacks `right`, and so every arc that is made out of one from now on.
+            gadgets.append((targets[left], unmade[right], columns[right] + 1))
+            targets[left] = len(gadgets)
         unmade[left] = columns[merged] + 1
-    reachable, renumbered = np.unique([START, *targets], return_inverse=True)
-    gaps = _table_gaps(reachable, np.array(gadgets), size)
-    return Automaton(renumbered[1:], np.array(columns), gaps, spellings)
+    reachable, renumbered = np.unique([NONE, START, *targets], return_inverse=True)
+    gaps = _table_gaps(reachable[1:], np.array(gadgets), size)
+    return Automaton(renumbered[2:] - 1, np.array(columns), gaps, spellings)
