@@ -14,7 +14,7 @@ from tripcast.llm.words import WORD
 
 SYMBOL = "[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+ELLIPSIS_LINE = r"(\.\.\.|…)\s*\z"
 REPEAT_WINDOW = 3
 
 # The commonest function words of English, German, French and Spanish, a language to a line.
@@ -56,7 +56,7 @@ DEFAULT_RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=3, at_most=12),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("capitals", "n_capitals", per="word_chars", at_most=0.4),
-    Rule("stop_words", "n_stop_words", per="n_words", at_least=0.05),
+    Rule("stop_words", "n_stop_words", per="n_words", at_least=0.02),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3),

@@ -79,9 +79,13 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, how likely label 1 is."""
         buckets, counts = _word_buckets(texts)
-        rows, bounds = self._padded(self.rows_of(buckets), counts)
-        features = self._features(self._convolve(self.embeddings.take(rows, axis=0)), bounds)
-        return _sigmoid(self._logits(features).astype(np.float64))
+        return _sigmoid(self.logits(self.rows_of(buckets), counts).astype(np.float64))
+
+    def logits(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log odds of texts given as their words' embedding rows, laid end to end."""
+        rows, bounds = self._padded(rows, counts)
+        responses = self._convolve(self.embeddings.take(rows, axis=0))
+        return self._weigh(self._features(responses, bounds))
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         return self.buckets.get_indexer(buckets.ravel()).reshape(buckets.shape) + 1
@@ -111,7 +115,7 @@ class TextCnn:
         pooled = np.stack([np.maximum.reduceat(each, bounds[:-1], axis=1) for each in responses])
         return np.maximum(pooled + self.offsets[:, :, None], 0)
 
-    def _logits(self, features: np.ndarray) -> np.ndarray:
+    def _weigh(self, features: np.ndarray) -> np.ndarray:
         return np.einsum("wf,wft->t", self.weights, features) + self.intercept
 
     def dense_parameters(self) -> list[np.ndarray]:
@@ -131,7 +135,7 @@ class TextCnn:
         vectors = vectors.reshape(len(vectors), -1)
         responses = self._convolve(vectors)
         features = self._features(responses, bounds)
-        errors = (_sigmoid(self._logits(features)) - labels) / len(labels)
+        errors = (_sigmoid(self._weigh(features)) - labels) / len(labels)
         pooled_errors = self.weights[:, :, None] * errors * (features > 0)
 
         dense = [errors.sum(keepdims=True), features @ errors, pooled_errors.sum(axis=2)]
