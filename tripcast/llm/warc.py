@@ -82,10 +82,10 @@ def read_extents(spark: SparkSession, folder: str) -> DataFrame:
                 yield name, *extent
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uris = (uri for batch in batches for uri in batch["path"].to_pylist())
+        uris = (uri for batch in batches for uri in batch["file_path"].to_pylist())
         return _as_batches(chain.from_iterable(map(extents, uris)), schema)
 
     listing = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return listing.select("path").mapInArrow(read, EXTENTS)
+    return listing.select("_metadata.file_path").mapInArrow(read, EXTENTS)
