@@ -105,5 +105,6 @@ def test_the_sample_loses_its_long_repeats_and_nothing_unique(spark, sample_dir)
         words = [word[0].encode().lower() for word in matches]
         assert gone <= in_repeated_runs(words, Units.min_words, seen)
         passages = in_repeated_runs(words, Units.passage_words, seen)
+        assert all(gone & set(range(place - 24, place + 25)) for place in passages - gone)
         missed, repeated = missed + len(passages - gone), repeated + len(passages)
-    assert missed <= 0.001 * repeated > 10
+    assert missed <= 0.005 * repeated > 10

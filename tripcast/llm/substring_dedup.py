@@ -109,7 +109,8 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
     return (
         docs.select(whole_row(), row_key().alias("key"))
         .join(plans, "key", "left")
-        .withColumn("cut", cut_texts(affected, "edges"))
+        # Otherwise a later filter on the result would cut every text a second time.
+        .withColumn("cut", cut_texts.asNondeterministic()(affected, "edges"))
         .select(
             "row",
             F.coalesce("cut.text", "row.text").alias("text"),
@@ -122,7 +123,8 @@ def find_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """For each row: ``doc_id``, the remaining ``text``, and the spans that were ``removed``.
 
     Spans are half-open ranges of code points in the original text. A passage is removed as far as
-    it matches the occurrence that stays. One of over half of ``passage_words`` may be found too.
+    it matches the occurrence that stays. If only a later copy matches further, fewer than half of
+    ``passage_words`` may remain at either end. Runs of over half that length may be found too.
 
     A null text stays null, and a null id ranks last. Rows with the same id and text are one
     document and get the same result. Different texts under one id rank by a hash of them.
@@ -133,6 +135,5 @@ def find_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """The rows with ``text`` cut as by ``find_repeats``, less those that lost all their words."""
     emptied = (F.size("removed") > 0) & ~F.col("text").rlike(r"\S")
-    shortened = F.col("row").withField("text", F.col("text"))
-    # A filter in place of `inline` would be pushed down, and cut every text a second time.
-    return _with_cuts(docs, units).select(F.inline(F.when(~emptied, F.array(shortened))))
+    shortened = F.col("row").withField("text", F.col("text")).alias("row")
+    return _with_cuts(docs, units).where(~emptied).select(shortened).select("row.*")

@@ -61,21 +61,23 @@ def _window_runs(words: Words, hasher: RunHasher, passage: int) -> tuple[np.ndar
     """Winnowed windows of just over half a passage (Schleimer et al., 2003).
 
     Of the windows inside each run of ``passage`` words, the one with the lowest hash is taken. Two
-    copies of a passage thus yield the same windows, and those overlap each other.
+    copies of a passage thus yield the same windows, and those overlap each other. The windows at
+    both ends of a text are taken too, so that they cover all of it.
     """
     width = passage // 2 + 1
     choices = passage - width + 1
-    first = ranges(words.bounds[:-1], (words.counts - width + 1) * (words.counts >= passage))
+    counts = (words.counts - width + 1) * (words.counts >= passage)
+    first, place = ranges(words.bounds[:-1], counts), ranges(np.zeros_like(counts), counts)
     # Zeros stand where no window starts, so that a choice reaching past a text takes nothing.
     hashes = np.zeros(len(words.starts) + 2 * (choices - 1), np.uint64)
     hashes[first + choices - 1] = own = hasher(first, first + width) | 1
     taken = _sliding(np.maximum, _sliding(np.minimum, hashes, choices), choices)[first] == own
-    first, own = first[taken], own[taken]
+    taken |= (place == 0) | (place == np.repeat(counts - 1, counts))
+    first, own, stretch = first[taken], own[taken], place[taken] // choices
 
-    # Periodic text ties everywhere; the outer two of each stretch of ties cover it as well.
-    stretch = (first - words.bounds[np.searchsorted(words.bounds, first, "right") - 1]) // choices
+    # Periodic text ties everywhere; the first two and the last of a stretch cover it as well.
     tied = (own[1:] == own[:-1]) & (stretch[1:] == stretch[:-1]) & (np.diff(first) < choices)
-    first = np.delete(first, np.flatnonzero(tied[1:] & tied[:-1]) + 1)
+    first = np.delete(first, np.flatnonzero(tied[2:] & tied[1:-1] & tied[:-2]) + 2)
     return first, first + width
 
 
