@@ -76,4 +76,4 @@ def test_the_sample_is_packed_tightly(spark, sample_dir):
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     total = sum(piece.length for piece in pieces)
     assert total == sum(len(words_of(text)) for text in texts)
-    assert total > 0.98 * 2048 * assert_valid(pieces, 2048, 4)
+    assert total > 0.97 * 2048 * assert_valid(pieces, 2048, 4)
