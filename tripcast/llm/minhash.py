@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.frames import text_function
 from tripcast.llm.near_duplicates import CandidateMethod
-from tripcast.llm.shingles import Likeness, set_digests, shingle_hashes, shingle_sets
-from tripcast.llm.words import mix
+from tripcast.llm.shingles import (
+    Likeness,
+    parity_bitmaps,
+    set_digests,
+    shingle_hashes,
+    shingle_sets,
+)
+from tripcast.llm.words import as_lists, mix
 
 PROFILE = "digest binary, size long, bands array<long>, parity array<long>"
 PARITY_WORDS = 8
@@ -33,24 +39,12 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, coefficients: np.ndarra
     return np.ascontiguousarray(minima.T >> 32, np.uint32)
 
 
-def _row_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _band_keys(signed: np.ndarray, band_rows: int) -> np.ndarray:
+def _band_keys(signed: np.ndarray, band_rows: int) -> pa.ListArray:
     """A hash of each whole band, which also tells the bands of one signature apart."""
     used = signed.shape[1] // band_rows * band_rows
     placed = mix(np.arange(used, dtype=np.uint64) << 32 | signed[:, :used])
-    return placed.reshape(len(signed), -1, band_rows).sum(axis=2).view(np.int64)
-
-
-def _parities(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit. Two sets differ at least as much as theirs."""
-    bits = 64 * PARITY_WORDS
-    cells = np.repeat(np.arange(len(sizes)) * bits, sizes) + (sets % bits).view(np.int64)
-    odd = np.bincount(cells, minlength=len(sizes) * bits) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, PARITY_WORDS)
+    keys = placed.reshape(-1, band_rows).sum(axis=1).view(np.int64)
+    return as_lists(keys, [used // band_rows] * len(signed))
 
 
 @dataclass(frozen=True)
@@ -87,9 +81,9 @@ class MinHash(CandidateMethod):
         """The share of permutations on which two fingerprints agree."""
 
         def agree(place: Column) -> Column:
-            digits = (F.substring(each.cast("binary"), place, 8) for each in (first, second))
-            return next(digits) == next(digits)
+            return F.substring(first, place, 8) == F.substring(second, place, 8)
 
+        first, second = first.cast("binary"), second.cast("binary")
         places = F.lit(list(range(1, 8 * self.permutations, 8)))
         return F.size(F.filter(places, agree)) / self.permutations
 
@@ -102,8 +96,8 @@ class MinHash(CandidateMethod):
             fields = {
                 "digest": set_digests(sets, bounds),
                 "size": np.diff(bounds),
-                "bands": _row_lists(_band_keys(signed, band_rows)),
-                "parity": _row_lists(_parities(sets, np.diff(bounds))),
+                "bands": _band_keys(signed, band_rows),
+                "parity": parity_bitmaps(sets, np.diff(bounds), np.full(len(texts), PARITY_WORDS)),
             }
             return pa.record_batch(fields).to_struct_array()
 
@@ -121,5 +115,4 @@ class MinHash(CandidateMethod):
             for word in range(PARITY_WORDS)
         )
         unshared = F.greatest(flipped, F.abs(first["size"] - second["size"]))
-        percent = self.likeness.percent
-        return unshared * (100 + percent) <= (first["size"] + second["size"]) * (100 - percent)
+        return self.likeness.tolerates(unshared, first["size"] + second["size"])

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
-from tripcast.llm.words import RunHasher, Words, blocks, bounds_of, ranges
+from tripcast.llm.words import RunHasher, Words, as_lists, blocks, bounds_of, ranges
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,10 @@ class Likeness:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
 
+    def tolerates(self, unshared: Column, both_sizes: Column) -> Column:
+        """Whether two sets with this sum of sizes are alike if so many shingles are in one only."""
+        return unshared * (100 + self.percent) <= both_sizes * (100 - self.percent)
+
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of a block in reading order, with repeats, and the bounds of each text's."""
@@ -57,6 +62,17 @@ def set_digests(sets: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(each) for each in per_text(sets, bounds)], pa.binary())
 
 
+def parity_bitmaps(sets: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """For each set a bitmap of so many 64-bit ``words``, in which every shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps in bits (Sandes et al., 2020).
+    """
+    bits = bounds_of(64 * words)
+    cells = np.repeat(bits[:-1], sizes) + sets.view(np.int64) % np.repeat(64 * words, sizes)
+    odd = np.bincount(cells, minlength=bits[-1]) % 2 == 1
+    return as_lists(np.packbits(odd).view(np.int64), words)
+
+
 def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union for each pair of texts."""
 

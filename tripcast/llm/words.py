@@ -44,6 +44,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def as_lists(values, counts) -> pa.ListArray:
+    """Values that were laid end to end, cut into lists of these sizes."""
+    return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
+
+
 def blocks(
     texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS
 ) -> Iterator[pa.Array]:
