@@ -46,7 +46,7 @@ def prose(chance: random.Random, length: int, vocabulary: int = 100_000) -> str:
 def as_docs(spark, texts, ids=None):
     """Documents in several partitions, with extra columns whose names invite clashes."""
     rows = [
-        (doc_id, text, ["en", "de", None][place % 3], [None, "web"][place % 2], text and len(text) or 0)
+        (doc_id, text, ["en", "de", None][place % 3], [None, "web"][place % 2], len(text or ""))
         for place, (doc_id, text) in enumerate(zip(ids or range(len(texts)), texts))
     ]
     extras = (f"'extra' AS `{name}`" for name in CLASHING)

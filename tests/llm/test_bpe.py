@@ -122,4 +122,5 @@ def test_the_digests_of_the_sample(spark, sample_dir):
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc["doc_id"], len(ids), *digests))
-    assert sorted(map(tuple, queries.token_digests(spark, sample_dir).collect())) == sorted(expected)
+    found = queries.token_digests(spark, sample_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

@@ -22,7 +22,10 @@ QUICK = CnnSettings(steps=100)
 def rude_corpus():
     chance = random.Random(0)
     labels = [int(number % 4 == 0) for number in range(200)]
-    texts = [f"{prose(chance, 30, 300)} {'Grumblewort!' * label} {prose(chance, 9, 300)}" for label in labels]
+    texts = [
+        f"{prose(chance, 30, 300)} {'Grumblewort!' * label} {prose(chance, 9, 300)}"
+        for label in labels
+    ]
     return texts, labels
 
 
@@ -61,7 +64,8 @@ def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     expected = {text: number % 2 for number, text in enumerate(texts) if number} | {"": 1}
     assert sorted(zip(drawn.to_pylist(), known)) == sorted(expected.items())
     assert len(labelled_sample(docs, labels, SampleBounds(max_rows=7))[0]) == 7
-    assert len("".join(labelled_sample(docs, labels, SampleBounds(max_bytes=40))[0].to_pylist())) == 40
+    few, _ = labelled_sample(docs, labels, SampleBounds(max_bytes=40))
+    assert len("".join(few.to_pylist())) == 40
 
 
 def test_gradients_equal_finite_differences():

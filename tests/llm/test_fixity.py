@@ -15,9 +15,10 @@ from tripcast.session import local_frame
 
 DATE = "2025-03-08T00:00:00Z"
 SHAPE = fixity.TreeShape(range_bytes=(8000, 1000), shelves=2)
-IDS, RECORDS = zip(
-    *(resource_record(str(n), "https://example.com/", prose(random.Random(n), 40), DATE) for n in range(60))
-)
+RECORDS = [
+    resource_record(str(number), "https://example.com/", prose(random.Random(number), 40), DATE)[1]
+    for number in range(60)
+]
 
 
 def offset_of(number):
@@ -99,10 +100,11 @@ def test_equal_replicas_have_no_findings_and_an_empty_one_lacks_all(spark, tmp_p
 def test_the_descent_never_looks_below_nodes_that_agree(spark, tmp_path, folder):
     whole = b"".join(RECORDS)
     good, bad = (
-        warc.read_extents(spark, replica(tmp_path / name, a_warc_gz=data)).withColumn("replica", F.lit(name))
+        warc.read_extents(spark, replica(tmp_path / name, a_warc_gz=data))
         for name, data in [("good", whole), ("bad", flipped(whole, offset_of(30) + 99))]
     )
-    *branches, leaves = fixity.build_trees(good.union(bad), SHAPE, folder)
+    both = good.withColumn("replica", F.lit("good")).union(bad.withColumn("replica", F.lit("bad")))
+    *branches, leaves = fixity.build_trees(both, SHAPE, folder)
     all_different = leaves.withColumn("digest", F.col("replica").cast("binary"))
     reached = fixity.differing_leaves([*branches, all_different], 2, SHAPE, folder)
     assert {row.offset // 1000 for row in reached.collect()} == {offset_of(30) // 1000}

@@ -24,7 +24,8 @@ def edited(chance, text, edits):
     words = text.split()
     for _ in range(edits):
         place = chance.randrange(len(words))
-        words[place : place + chance.randrange(2)] = [f"e{chance.randrange(999)}"] * chance.randrange(2)
+        inserted = [f"e{chance.randrange(999)}"] * chance.randrange(2)
+        words[place : place + chance.randrange(2)] = inserted
     return " ".join(words)
 
 
@@ -83,7 +84,7 @@ def test_links_between_representatives_are_all_links(spark, texts, method):
     expected, stands_for = all_links(texts, method.likeness), dict(membership.collect())
     copies = [pair for pair, jaccard in expected.items() if jaccard == 1]
     assert stands_for == dict(enumerate(smallest_reachable(len(texts), copies)))
-    between = [(a, b, j) for (a, b), j in expected.items() if (stands_for[a], stands_for[b]) == (a, b)]
+    between = [(a, b, j) for (a, b), j in expected.items() if {a, b} <= set(stands_for.values())]
     assert sorted(map(tuple, pairs.collect())) == between
 
 
@@ -97,6 +98,7 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 def test_a_candidate_must_overlap_under_every_order(spark, folder):
     prefixes = [[[1, 2], [5]], [[2, 3], [5]], [[1], [6]], [[4], [5]]]
     nodes = local_frame(spark, enumerate(prefixes), "node long, other_prefixes array<array<int>>")
+    nodes = nodes.selectExpr("*", "array(0L) AS parity", "9L AS size")
     pairs = local_frame(spark, [(0, 1), (0, 2), (0, 3)], "a long, b long")
     assert list(map(tuple, JaccardJoin().sift(pairs, nodes, folder).collect())) == [(0, 1)]
 
@@ -128,7 +130,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)
 
 
-@pytest.mark.parametrize(("method", "texts"), [(JaccardJoin(), []), (MinHash(), [None, ""])], ids=repr)
+@pytest.mark.parametrize(("method", "texts"), [(JaccardJoin(), []), (MinHash(), [None, ""])])
 def test_no_words_at_all(spark, method, texts):
     found = near_duplicates.groups(as_docs(spark, texts), method).collect()
     assert sorted(map(tuple, found)) == [(number, 0, number, 1) for number in range(len(texts))]

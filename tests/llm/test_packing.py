@@ -29,7 +29,9 @@ def assert_valid(pieces, capacity, max_per_source):
 @pytest.mark.parametrize("max_per_source", [1, 3])
 def test_each_piece_takes_the_tightest_compatible_bin(max_per_source):
     chance, bins = random.Random(max_per_source), []
-    pieces = [(chance.randint(1, 40), chance.randint(-1, 3), chance.randint(-1, 90)) for _ in range(900)]
+    pieces = [
+        (chance.randint(1, 40), chance.randint(-1, 3), chance.randint(-1, 90)) for _ in range(900)
+    ]
     for (length, source, cluster), placed in zip(pieces, best_fit(pieces, 100, max_per_source)):
         options = [
             (-sum(lengths), number)
@@ -46,10 +48,11 @@ def test_each_piece_takes_the_tightest_compatible_bin(max_per_source):
 
 def test_every_token_is_placed_once_despite_crowded_groups(spark):
     chance = random.Random(0)
-    docs = [
-        (n, chance.randint(1, 70), chance.choice(["hot", None, f"s{n % 7}"]), chance.choice(["hot", None, str(n)]))
-        for n in range(900)
-    ]
+
+    def group(own):
+        return chance.choice(["hot", None, str(own)])
+
+    docs = [(n, chance.randint(1, 70), group(n % 7), group(n)) for n in range(900)]
     docs += [(None, 64, None, None), (901, 64_001, "hot", "long"), *[(902, 5, "hot", "same")] * 400]
     unplaced = [(903, None, "hot", "hot"), (904, 0, "hot", "hot"), (905, -3, "hot", "hot")]
     frame = local_frame(spark, [(*doc, 0, 0) for doc in docs + unplaced], SCHEMA)

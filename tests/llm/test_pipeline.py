@@ -36,7 +36,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert docs.dtypes == original.dtypes
         assert sorted(row.doc_id for row in docs.collect()) == sorted(ids)
     shortened = quoting.replace(f"{passage} ", "")
-    assert docs.where("doc_id = 202").select("text", "n_chars").first() == (shortened, len(shortened))
+    quoter = docs.where("doc_id = 202").first()
+    assert (quoter.text, quoter.n_chars) == (shortened, len(shortened))
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()
     lengths = sorted((piece.doc_id, piece.length) for piece in pieces)

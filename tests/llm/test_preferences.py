@@ -67,7 +67,7 @@ def test_turns_are_gathered_in_order_and_once(spark):
 
 def test_formatting_runs_without_python(spark, sample_dir):
     conversations = gather_turns(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
-    pairs = conversations.selectExpr("conv_id pair_id", "turns chosen", "slice(turns, 1, 1) rejected")
+    pairs = conversations.selectExpr("conv_id pair_id", "turns chosen", "array(turns[0]) rejected")
     result = format_pairs(pairs)
     assert {row.prompt_turns for row in result.collect()} == {1}
     plan = result._jdf.queryExecution().executedPlan().toString()

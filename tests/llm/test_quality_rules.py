@@ -37,7 +37,8 @@ def test_measures_worked_out_by_hand(spark):
 
 
 def test_each_rule_rejects_its_own_kind_of_text(spark):
-    docs = as_docs(spark, [*FAILING.values(), lines(3), lines(3)], [*range(len(FAILING)), None, None])
+    ids = [*range(len(FAILING)), None, None]
+    docs = as_docs(spark, [*FAILING.values(), lines(3), lines(3)], ids)
     failures = [row.failed_rules for row in assess(docs).collect()]
     assert failures == [*([name] for name in FAILING), [], []]
     assert remove_failing(docs).collect() == docs.collect()[-2:]

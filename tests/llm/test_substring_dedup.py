@@ -70,7 +70,8 @@ def test_odd_and_long_texts(spark):
 
 def test_removal_keeps_other_columns_and_drops_emptied_rows(spark):
     line = prose(random.Random(3), 30)
-    rows = [(None, f"last\n{line}"), (4, line), (4, line), (6, line), (7, f"{line}\nown"), (8, None)]
+    rows = [(None, f"last\n{line}"), (4, line), (4, line), (6, line)]
+    rows += [(7, f"{line}\nown"), (8, None)]
     docs = as_docs(spark, *reversed(list(zip(*rows))))
     kept = remove_repeats(docs)
     assert kept.dtypes == docs.dtypes

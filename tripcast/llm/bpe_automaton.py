@@ -155,7 +155,7 @@ def _table_gaps(states: np.ndarray, gadgets: np.ndarray, size: int) -> np.ndarra
 
 
 def compile_merges(base: Sequence[int], merges: Sequence[Merge], size: int) -> Automaton:
-    """Compile ``(left, right, merged)`` ids below ``size``; symbol ``s`` is the token ``base[s]``."""
+    """Compile ``(left, right, merged)`` ids below ``size``. Symbol ``s`` has id ``base[s]``."""
     spellings = Spellings.of(base, merges, size)
     unmade, columns = _number_labels(base, merges, size)
     targets = [START] * size

@@ -67,9 +67,10 @@ def pairs_across_groups(grouped: DataFrame, may_link: TraitTest, scratch: Locati
     )
     divided = grouped.join(broadcast_if_small(materialize(largest, scratch)), "bucket")
     tiles = F.ceil(F.col("members") / TILE_MEMBERS)
-    member = F.struct("node", "group", "traits", (F.col("group") == F.col("largest")).alias("waits"))
+    waits = F.col("group") == F.col("largest")
+    member = F.struct("node", "group", "traits", waits.alias("waits"))
     seated = divided.select("bucket", F.pmod("node", tiles).alias("tile"), member.alias("found"))
-    seeking = divided.where(~member["waits"]).select(
+    seeking = divided.where(~waits).select(
         "bucket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), member.alias("seeker")
     )
     return (

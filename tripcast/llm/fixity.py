@@ -80,9 +80,10 @@ def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
         version.alias("own"),
     )
     seniority = F.array_position(F.lit(list(replicas)), F.col("replica"))
+    doubt = F.struct(-F.count("*"), F.min(seniority)).alias("doubt")
     trusted = (
         held.groupBy(*record, "own")
-        .agg(F.struct(-F.count("*"), F.min(seniority)).alias("doubt"), F.min_by("replica", seniority).alias("holder"))
+        .agg(doubt, F.min_by("replica", seniority).alias("holder"))
         .groupBy(record)
         .agg(F.min_by("own", "doubt").alias("good"), F.min_by("holder", "doubt").alias("holder"))
         .withColumn("replica", F.explode(F.lit(list(replicas))))
@@ -117,11 +118,11 @@ def audit(
 
     * ``unreadable``: bytes that are no record;
     * ``missing``: a record that another replica has, at its place there;
-    * ``altered`` or ``moved``: a record with other bytes, or at another offset, than it should have.
+    * ``altered`` or ``moved``: a record with the wrong bytes, or at the wrong offset.
 
-    The last three name the ``record_id`` and a replica to ``repair_from``. Right is the version that
-    most replicas hold, and in a tie that of the replica listed first. An absent or empty file lacks
-    all its records. Equal replicas give no rows, even if they are empty or damaged alike.
+    The last three name the ``record_id`` and a replica to ``repair_from``. Right is the version
+    that most replicas hold, and in a tie that of the replica listed first. An absent or empty file
+    lacks all its records. Equal replicas give no rows, even if they are empty or damaged alike.
     """
     if len(replicas) < 2:
         raise ValueError("an audit needs at least two replicas")

@@ -17,7 +17,7 @@ class SampleBounds:
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id``. Nulls, other values and contradictions are dropped."""
+    """One ``label`` of 0 or 1 per ``doc_id``, without nulls, other values or contradictions."""
     return (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")

@@ -1,8 +1,8 @@
 """MinHash fingerprints, and near-duplicate candidates from a join on their bands.
 
-Each permutation is a multiply-add-shift hash, ``(a * x + b) mod 2**64 div 2**32`` of a 32-bit shingle
-``x``, which is strongly universal (Dietzfelbinger, 1996). Two signatures agree at a place with a
-probability equal to the Jaccard similarity of their texts.
+Each permutation is a multiply-add-shift hash, ``(a * x + b) mod 2**64 div 2**32`` of a 32-bit
+shingle ``x``, which is strongly universal (Dietzfelbinger, 1996). Two signatures agree at a place
+with a probability equal to the Jaccard similarity of their texts.
 """
 
 from dataclasses import dataclass
@@ -51,8 +51,9 @@ def _band_keys(signed: np.ndarray, band_rows: int) -> pa.ListArray:
 class MinHash(CandidateMethod):
     """Fingerprints, and the banded method for the functions of ``near_duplicates``.
 
-    Candidates are verified, so no link is false. With the defaults, two texts right at the threshold
-    share a band with probability 0.998, and at a similarity of 0.9 all but one pair in 8 million do.
+    Candidates are verified, so no link is false. With the defaults, two texts right at the
+    threshold share a band with probability 0.998, and at a similarity of 0.9 all but one pair in 8
+    million do.
     """
 
     likeness: Likeness = Likeness()

@@ -75,7 +75,7 @@ class _Search:
         self.rows = profiles.join(copies, "digest", "left").withColumns(
             {"node": F.coalesce("node", "key"), "standing_in": F.coalesce("standing_in", "row_no")}
         )
-        self.nodes = self.rows.where((F.col("row_no") == F.col("standing_in")) & (F.col("size") > 0))
+        self.nodes = self.rows.where("row_no = standing_in AND size > 0")
         self.shared = shared_postings(method.postings(self.nodes), scratch)
 
     def verified(self, candidates: DataFrame) -> DataFrame:

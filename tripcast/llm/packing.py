@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping conflicting documents apart.
 
-Only documents longer than a sequence are split (Ding et al., 2024). The pieces are dealt into shards
-of bounded size by a hash of each single piece, so that a crowded source or cluster is spread
+Only documents longer than a sequence are split (Ding et al., 2024). The pieces are dealt into
+shards of bounded size by a hash of each single piece, so that a crowded source or cluster is spread
 evenly, and each shard is packed on its own.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripcast.sources.storage import materialize
 
 UNCONSTRAINED = -1
+# Equal rows are counted and then numbered, this many at a time, so that no array grows with them.
 _COPIES_AT_ONCE = 10_000
 
 
@@ -77,15 +78,16 @@ def _pack_shard(shard: pa.Table, capacity: int, max_per_source: int) -> pa.Table
 
 
 def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """Full pieces and a remainder for each row, with a ``draw`` that differs even for equal rows."""
+    """Full pieces and a remainder for each row, with a ``draw`` that even equal rows vary in."""
     identity = ["doc_id", "source", "cluster", F.col("length").cast("long").alias("total")]
     total, copies, first_copy = F.col("total"), F.col("count"), F.col("first_copy")
+    first_copies = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))
     last_copy = F.least(first_copy + _COPIES_AT_ONCE, copies) - 1
     return (
         docs.where(F.col("length") > 0)
         .groupBy(identity)
         .count()
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("first_copy", F.explode(first_copies))
         .withColumn("copy", F.explode(F.sequence(first_copy, last_copy)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(capacity))))
         .select(
@@ -105,9 +107,9 @@ def pack(
     """Place documents (``doc_id``, ``length``, ``source``, ``cluster``) into sequences.
 
     A sequence holds at most ``capacity`` tokens, one piece of any cluster of duplicates, and
-    ``max_per_source`` pieces of any source. Each row of the result is a piece: the ``length`` tokens
-    of a document from ``start`` go to ``position`` in ``sequence_id``. The same input gives the same
-    result however it is partitioned.
+    ``max_per_source`` pieces of any source. Each row of the result is a piece: the ``length``
+    tokens of a document from ``start`` go to ``position`` in ``sequence_id``. The same input gives
+    the same result however it is partitioned.
 
     A null source or cluster conflicts with nothing. A row whose length is null or not positive has
     no pieces. Repeated rows are each packed, and other columns are left out.

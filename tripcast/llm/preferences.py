@@ -78,7 +78,8 @@ def gather_turns(turns: DataFrame) -> DataFrame:
 
 def _without_nulls(side: str) -> Column:
     def filled(turn: Column) -> Column:
-        return F.struct(*(F.coalesce(turn[part], F.lit("")).alias(part) for part in ("role", "text")))
+        parts = (F.coalesce(turn[part], F.lit("")).alias(part) for part in ("role", "text"))
+        return F.struct(*parts)
 
     return F.transform(F.coalesce(side, F.array()), filled).alias(side)
 
@@ -96,7 +97,8 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     Every row yields one row, and other columns are left out. A null list, role or text counts as
     empty. ``status`` is ``ok``, or else the first reason not to train on the pair: ``identical``,
-    ``no_prompt``, ``no_response`` (a side has no turn of the trained role left) or ``forged_marker``.
+    ``no_prompt``, ``no_response`` (a side has no turn of the trained role left) or
+    ``forged_marker``.
     """
     chosen, rejected, common = F.col("chosen"), F.col("rejected"), F.col("prompt_turns")
 

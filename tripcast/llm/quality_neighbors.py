@@ -1,9 +1,9 @@
 """Quality scores by a vote of the nearest labelled documents in a latent semantic space.
 
 A text's terms are its words, the forms of its words (case, punctuation, repetition) and its order
-of length, each hashed into a fixed number of columns. They are weighted by their rarity in the whole
-corpus and projected on the leading singular vectors of a bounded labelled sample. That sample's
-vectors are broadcast, and every document is compared with all of them, a block at a time.
+of length, each hashed into a fixed number of columns. They are weighted by their rarity in the
+whole corpus and projected on the leading singular vectors of a bounded labelled sample. That
+sample's vectors are broadcast, and every document is compared with all of them, a block at a time.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ class NeighborVote:
         return _unit_rows(_term_weights(texts, self.rarity) @ self.directions)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The mean label of the nearest vectors, weighted by cosine. Ties for last place all vote."""
+        """The mean label of the nearest vectors, weighted by cosine. All that tie get a vote."""
         if not len(self.labels):
             return np.full(len(texts), UNDECIDED)
         cosines = self.embed(texts) @ self.vectors.T

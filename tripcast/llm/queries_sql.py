@@ -13,7 +13,9 @@ QUALITY_VERDICTS = rf"""
     windows AS (
         SELECT row_no, place,
             word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS phrase
-        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        FROM (
+            SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+        )
         WINDOW in_text AS (PARTITION BY row_no ORDER BY place)
     ),
     repeats AS (
@@ -31,7 +33,8 @@ QUALITY_VERDICTS = rf"""
             concat_ws(',',
                 CASE WHEN n_words < 50 THEN 'too_short' END,
                 CASE WHEN 2 * n_repeat_words > n_words THEN 'repeated_phrases' END,
-                CASE WHEN word_chars NOT BETWEEN 3 * n_words AND 12 * n_words THEN 'word_length' END,
+                CASE WHEN word_chars NOT BETWEEN 3 * n_words AND 12 * n_words
+                    THEN 'word_length' END,
                 CASE WHEN 10 * n_symbols > n_words THEN 'symbols' END,
                 CASE WHEN 5 * len(regexp_extract_all(body, '\p{{Lu}}')) > 2 * word_chars
                     THEN 'capitals' END,

@@ -18,7 +18,7 @@ from tripcast.llm.words import RunHasher, Words, as_lists, blocks, bounds_of, ra
 
 @dataclass(frozen=True)
 class Likeness:
-    """Two texts are alike if they share ``percent`` of all their ``width``-word shingles or more."""
+    """Two texts are alike if they share at least ``percent`` of their ``width``-word shingles."""
 
     width: int = 5
     percent: int = 80

@@ -42,7 +42,8 @@ def _later_occurrences(occurrences: DataFrame, scratch: Location) -> DataFrame:
     repeats = materialize(occurrences.join(digests, "digest", "left_semi"), scratch)
     place = F.struct("rank", "key", "start", "end")
     earliest = materialize(repeats.groupBy("digest").agg(F.min(place).alias("kept")), scratch)
-    return repeats.join(broadcast_if_small(earliest), "digest").where(place > F.col("kept")).distinct()
+    compared = repeats.join(broadcast_if_small(earliest), "digest")
+    return compared.where(place > F.col("kept")).distinct()
 
 
 def _span_edges(later: DataFrame, context_bytes: int) -> DataFrame:
@@ -57,7 +58,8 @@ def _span_edges(later: DataFrame, context_bytes: int) -> DataFrame:
     before = F.least(F.col("kept.start"), F.lit(context_bytes))
 
     def edge(at: str, offset: Column, length: Column) -> Column:
-        return F.struct(F.col(at).alias("at"), source, offset.alias("offset"), length.alias("length"))
+        context = source, offset.alias("offset"), length.alias("length")
+        return F.struct(F.col(at).alias("at"), *context)
 
     opening = edge("start", F.col("kept.start") - before, before)
     closing = edge("end", F.col("kept.end"), F.lit(context_bytes))
@@ -85,7 +87,7 @@ def _cut_texts(texts: pa.Array, edges: pa.Array, context_bytes: int) -> pa.Array
     for row in edges.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
         data, ends = texts[row].as_py(), edges[row].as_py()
         spans = (
-            widened(data, (a["at"], b["at"]), a["context"] or b"", b["context"] or b"", context_bytes)
+            widened(data, (a["at"], b["at"]), a["context"], b["context"], context_bytes)
             for a, b in zip(ends[::2], ends[1::2])
         )
         results[row] = cut(data, spans)
@@ -97,9 +99,10 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
     context_bytes = units.context_bytes
     with scratch_folder(docs.sparkSession) as scratch:
         later = _later_occurrences(materialize(_occurrences(docs, units), scratch), scratch)
-        edges = _with_contexts(materialize(_span_edges(later, context_bytes), scratch), docs, scratch)
-        in_order = F.sort_array(F.collect_list(F.struct("at", "context"))).alias("edges")
-        plans = materialize(edges.groupBy("key").agg(in_order))
+        edges = materialize(_span_edges(later, context_bytes), scratch)
+        edge = F.struct("at", F.coalesce("context", F.lit(b"")).alias("context"))
+        in_order = F.sort_array(F.collect_list(edge)).alias("edges")
+        plans = materialize(_with_contexts(edges, docs, scratch).groupBy("key").agg(in_order))
 
     @F.arrow_udf(f"text string, removed {SPANS}")
     def cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Writing pages to WARC files, and listing the records of such files, on the executors.
 
-Files are streamed through Arrow's file systems, so a folder may be any path or URI that those reach.
+Files are streamed through Arrow's file systems, so a folder may be any path or URI that those
+reach.
 """
 
 import io
@@ -38,8 +39,8 @@ def _write_files(pages: Iterator[dict], folder: str, date: str, file_bytes: int)
         draft, offset = f"{root}/_draft-{uuid.uuid4().hex}", 0
         with files.open_output_stream(draft, None, BUFFER_BYTES) as stream:
             for page in chain([first_page], pages):
-                page_id, url, html = page["page_id"], page["url"], page["html"]
-                record_id, record = resource_record(str(page_id), url or "about:blank", html or "", date)
+                page_id, url = page["page_id"], page["url"] or "about:blank"
+                record_id, record = resource_record(str(page_id), url, page["html"] or "", date)
                 stream.write(record)
                 yield page_id, record_id, name, offset, len(record)
                 offset += len(record)
