@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
