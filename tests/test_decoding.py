@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.made_up import START
+from tripcast.operators.audits import payload_schema
 from tripcast.operators.decoding import inspect
 from tripcast.schemas import DROP_OFFS, PICK_UPS, PREDICTIONS, TOPIC_RECORD
 from tripcast.session import local_frame
@@ -33,6 +34,7 @@ def test_only_one_strict_json_object_is_a_valid_value(inspected):
         *(None, b'{"a": "\xe9"}', "", " ", "null", "3", '"text"', "[]", "[{}]", '{"a": 1', '{"a"}'),
         *('{"a": NaN}', '{"a": Infinity}', "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": 01}'),
         *('{"a": "line\nbreak"}', '{"a": 1} // remark', "{} {}", "{},{}", "{}]", "\ufeff{}"),
+        *('{},{"_tripcast_end_of_payload":true}', '{},{"_tripcast_end_of_payload":true}]}'),
     ]
     reasons = [row["reason"] for row in inspected(PICK_UPS, valid + invalid)]
     assert reasons == [None] * len(valid) + ["bad_json"] * len(invalid)
@@ -56,6 +58,24 @@ def test_the_last_of_two_fields_with_one_name_counts(inspected):
     assert (row["reason"], row["typed"]["prediction"]) == (None, 2)
 
 
+def test_the_census_counts_each_decodable_row_once_per_path(spark):
+    values = [
+        b'{"a": "first", "a": 2, "deep": {"er": {"x": 1, "x": 2}}}',
+        b'{"a.b": 1, "a": {"b": true, "b": 2, "c": null}}',
+        b'[{"a": 1}]',
+    ]
+    records = local_frame(spark, [(b"1", value, START, 0, 0) for value in values], TOPIC_RECORD)
+    census = payload_schema({PICK_UPS: records}).collect()
+    assert sorted((row.field_path, row.json_type, row.row_count) for row in census) == [
+        ("a", "number", 1),
+        ("a", "object", 1),
+        ("a.b", "number", 1),
+        ("a.c", "null", 1),
+        ("deep", "object", 1),
+        ("deep.er", "object", 1),
+    ]
+
+
 def test_a_bad_key_is_the_first_reason(inspected):
     rows = inspected(PICK_UPS, ["{", "{", "{}", "{}"], [None, b"\xff1", b"", " é ".encode()])
     assert [row["reason"] for row in rows] == ["bad_key", "bad_key", None, None]

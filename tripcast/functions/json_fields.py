@@ -7,6 +7,7 @@ or ``"1.5d"`` as a number, so the spelling of every field that comes as text is
 """
 
 import math
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ SPELLINGS = {
     "double": r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?",
 }
 
-_END_MARK = "_tripcast_end_of_payload"
+# Under this setting the last of two fields with one name counts in a variant too, as in a struct.
+LAST_FIELD_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Drawn anew by each process, so that no payload can bring the mark along.
+_END_MARK = f"_end_{secrets.token_hex(8)}"
 _STRICT = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
@@ -59,7 +64,10 @@ def parse_object(data: Column | str, *fields: str) -> Column:
 
 
 def parse_variant(data: Column | str) -> Column:
-    """One strict JSON value in UTF-8 as a variant, for payloads of unknown shape; else null."""
+    """One strict JSON value in UTF-8 as a variant, for payloads of unknown shape; else null.
+
+    A repeated field name makes it null too, unless it is computed under ``LAST_FIELD_WINS``.
+    """
 
     def checked(items: Column) -> Column:
         is_whole = F.variant_get(items, f"$[1].{_END_MARK}", "variant").isNotNull()
@@ -76,6 +84,12 @@ def is_unreadable(text: Column, value: Column, kind: str) -> Column:
     return is_misspelt | (F.abs(value) == math.inf) if kind == "double" else is_misspelt
 
 
+def members(value: Column | str) -> Column:
+    """The ``key`` and ``value`` of each field of a variant; none unless it is an object."""
+    fields = F.try_variant_get(value, "$", "map<string, variant>")
+    return F.coalesce(F.map_entries(fields), F.array())
+
+
 def json_type(value: Column | str) -> Column:
     """A variant's type: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     names = {

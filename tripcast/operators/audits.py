@@ -10,6 +10,8 @@ from tripcast.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_be
 from tripcast.operators.quantiles import summarize
 from tripcast.operators.records import per_trip, stack
 from tripcast.schemas import ARRIVAL, DROP_OFFS, PICK_UPS, TOPICS, Topic
+from tripcast.session import temporary_settings
+from tripcast.sources.storage import materialize
 from tripcast.sources.tables import TripLogs
 
 OFFSET_BLOCK_BITS = 14
@@ -24,34 +26,33 @@ def _tagged(topics: Mapping[Topic, DataFrame], *columns: str) -> DataFrame:
 
 
 def payload_schema(topics: Mapping[Topic, DataFrame]) -> DataFrame:
-    """The fields, two levels deep, and JSON types that each topic carries, and since when."""
-    records = _tagged(topics, "record_value", "received_at")
-    members_of = records.sparkSession.tvf.variant_explode_outer
-    fields = (
-        records.withColumn("document", js.parse_variant("record_value"))
-        .lateralJoin(members_of(F.col("document").outer()).alias("top"))
-        .where(F.isnotnull("top.key"))
-        .lateralJoin(members_of(F.col("top.value").outer()).alias("child"))
-    )
+    """The fields, two levels deep, and JSON types that each topic carries, and since when.
 
-    def described(is_listed: Column, path: Column, value: str) -> Column:
-        field = F.struct(path.alias("field_path"), js.json_type(value).alias("json_type"))
-        return F.when(is_listed, field)
+    Of two fields with one name the last counts, and a row counts once for each path and type.
+    """
 
-    # A top-level field is listed beside its first child. Elements of arrays have no key.
-    itself = described(F.zeroifnull("child.pos") == 0, F.col("top.key"), "top.value")
-    nested_path = F.concat("top.key", F.lit("."), "child.key")
-    child = described(F.isnotnull("child.key"), nested_path, "child.value")
-    return (
-        fields.select("topic", "received_at", F.inline(F.array(itself, child)))
-        .where(F.isnotnull("field_path"))
-        .groupBy("topic", "field_path", "json_type")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("received_at").alias("first_seen_at"),
-            F.max("received_at").alias("last_seen_at"),
+    def described(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("field_path"), js.json_type(value).alias("json_type"))
+
+    def with_children(field: Column) -> Column:
+        def child(inner: Column) -> Column:
+            return described(F.concat(field["key"], F.lit("."), inner["key"]), inner["value"])
+
+        children = F.transform(js.members(field["value"]), child)
+        return F.array_append(children, described(field["key"], field["value"]))
+
+    fields = F.flatten(F.transform(js.members(js.parse_variant("record_value")), with_children))
+    records = _tagged(topics, "record_value", "received_at")
+    with temporary_settings(records.sparkSession, js.LAST_FIELD_WINS):
+        return materialize(
+            records.select("topic", "received_at", F.inline(F.array_distinct(fields)))
+            .groupBy("topic", "field_path", "json_type")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min("received_at").alias("first_seen_at"),
+                F.max("received_at").alias("last_seen_at"),
+            )
         )
-    )
 
 
 def _longest_gaps(arrivals: DataFrame, key: list[str]) -> DataFrame:
@@ -109,8 +110,9 @@ def resent_keys(topics: Mapping[Topic, DataFrame]) -> DataFrame:
         F.min("first").alias("first_received_at"),
         F.max("last").alias("last_received_at"),
     )
-    resent = keys.where(F.col("record_count") > 1)
-    return resent.join(_longest_gaps(keyed, key), ["topic", "record_key"])
+    resent = materialize(keys.where(F.col("record_count") > 1))
+    gaps = _longest_gaps(keyed.join(resent, key, "left_semi"), key)
+    return resent.join(gaps, ["topic", "record_key"])
 
 
 def missing_offsets(logs: TripLogs) -> DataFrame:

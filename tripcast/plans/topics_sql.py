@@ -37,20 +37,24 @@ TRIP_EVENT_LOG = """
 
 PAYLOAD_SCHEMA = f"""
     WITH {RECORDS},
+    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM records),
     top_level AS (
-        SELECT topic, received_at, member.key AS field_path, member.type, member.value
-        FROM records, json_each(doc) AS member
+        SELECT row_no, topic, received_at, member.key AS field_path, member.type, member.value
+        FROM numbered, json_each(doc) AS member
+        QUALIFY member.id = max(member.id) OVER (PARTITION BY row_no, member.key)
     ),
     members AS (
-        SELECT topic, received_at, field_path, type FROM top_level
+        SELECT row_no, topic, received_at, field_path, type FROM top_level
         UNION ALL
-        SELECT topic, received_at, field_path || '.' || member.key, member.type
+        SELECT row_no, topic, received_at, field_path || '.' || member.key, member.type
         FROM top_level, json_each(top_level.value) AS member WHERE top_level.type = 'OBJECT'
+        QUALIFY member.id = max(member.id) OVER (PARTITION BY row_no, field_path, member.key)
     )
     SELECT topic, field_path,
         CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type,
-        count(*) AS row_count, min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
+        count(DISTINCT row_no) AS row_count,
+        min(received_at) AS first_seen_at, max(received_at) AS last_seen_at
     FROM members GROUP BY ALL"""
 
 RESENT_KEYS = f"""
@@ -105,3 +109,26 @@ SORTED_ARRIVAL_DELAYS = f"""
         UNION ALL SELECT 'drop-offs', drop_off_at, received_at FROM drop_offs
     )
     WHERE event_at IS NOT NULL GROUP BY topic, received_date"""
+
+COMPACT_LOGS = f"""
+    WITH records AS (
+        SELECT topic, trip_id, model, {ARRIVAL}, count(*) AS copies
+        FROM (
+            SELECT 'pick-ups' AS topic, * FROM pick_ups
+            UNION ALL BY NAME SELECT 'drop-offs' AS topic, * FROM drop_offs
+            UNION ALL BY NAME SELECT 'predictions' AS topic, * FROM predictions
+        )
+        GROUP BY ALL
+    ),
+    judged AS (
+        SELECT *, 1 = row_number() OVER (PARTITION BY topic, trip_id, model ORDER BY {ARRIVAL})
+            OR topic = 'predictions'
+                AND 1 = row_number() OVER (PARTITION BY topic, trip_id ORDER BY ({ARRIVAL}) DESC)
+            AS is_needed
+        FROM records
+    )
+    SELECT topic, received_at::DATE AS received_date, sum(copies)::BIGINT AS rows_read,
+        sum(copies - 1)::BIGINT AS repeats, count(*) - count(trip_id) AS keyless,
+        count(trip_id) FILTER (NOT is_needed) AS superseded,
+        count(trip_id) FILTER (is_needed) AS kept
+    FROM judged GROUP BY ALL"""
