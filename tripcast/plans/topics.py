@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators import archive, audits, decoding
+from tripcast.operators import archive, audits, compaction, decoding
 from tripcast.operators.encoding import as_text, encode
 from tripcast.operators.records import stack
 from tripcast.schemas import ARRIVAL, DROP_OFFS, PICK_UPS, PREDICTIONS, TOPIC_PARTITIONS, Topic
@@ -114,6 +114,15 @@ def backfill_topics(
     )
 
 
+def compact_logs(spark: SparkSession, data_dir: str, folder: Location | None = None) -> DataFrame:
+    """Rewrite the typed logs by day without repeats, resendings and keyless records; count those.
+
+    Each trip keeps its first pick-up and drop-off, each model's first prediction, and its last one,
+    so the feature, label and monitoring views of the new generation of ``folder`` do not change.
+    """
+    return compaction.compact(read_logs(spark, data_dir), folder or fresh_folder(spark, "logs"))
+
+
 def trip_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as the sequence of events that it would have produced.
 
