@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.brute_force import (
     arrays,
@@ -21,9 +23,10 @@ from tripcast.models.least_absolute import least_absolute
 from tripcast.models.linear import TERMS
 from tripcast.models.moments import Moments, moments_by, moments_of
 from tripcast.models.neighbors import similar_trips
-from tripcast.models.payloads import MAX_DEPTH, parse_payload
+from tripcast.models.payloads import MAX_DEPTH, Scaler, TreeModel, parse_payload
+from tripcast.models.tree import nodes_of
 from tripcast.plans import models
-from tripcast.schemas import TYPED_TABLES
+from tripcast.schemas import FEATURES, TYPED_TABLES
 from tripcast.sources.storage import current_generation
 
 
@@ -223,3 +226,21 @@ def test_offline_models_are_accurate_and_fit_the_store(spark, sample_dir, folder
     assert 1 < loaded["tree"].depth <= MAX_DEPTH
     assert (loaded["neighbors"].k, len(loaded["neighbors"].points)) == (5, 1000)
     assert all(len(row["payload"]) <= 60_000 for row in stored)
+
+
+def test_a_tree_read_from_spark_ml_predicts_as_spark_ml_does(spark):
+    x = np.random.default_rng(0).normal(size=(500, 6)) * [1, 1, 1e-7, 1e9, 1, 1]
+    y = np.abs(x[:, 2] * 1e9 + x[:, 3] * 1e-7).tolist()
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    vectors = assembler.transform(as_samples(spark, x, y))
+    fitted = DecisionTreeRegressor(labelCol="duration", maxDepth=6).fit(vectors)
+    expected = [row.prediction for row in fitted.transform(vectors).collect()]
+    assert TreeModel(Scaler.identity(), nodes_of(fitted)).predict(x).tolist() == expected
+
+
+def test_a_least_absolute_fit_that_is_not_proven_is_refused(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    samples = as_samples(spark, chance.normal(size=(200, 6)), chance.lognormal(0, 3, 200).tolist())
+    monkeypatch.setattr("tripcast.models.least_absolute.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        least_absolute(samples)

@@ -4,7 +4,6 @@ The absolute value is rounded off near 0 so that it can be descended. Each pass
 adds up a few small matrices, which give both the next step and a proven floor under the error.
 """
 
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,8 +19,6 @@ from tripcast.models.payloads import WIDTH, LinearModel, Scaler
 from tripcast.session import local_frame
 from tripcast.sources.storage import materialize, scratch_folder
 
-logger = logging.getLogger(__name__)
-
 # The fit ends once its error is proven to be this close to the smallest possible.
 OPTIMALITY_GAP = 0.005
 # The width over which the corner of |residual| is rounded off, as a share of the mean error.
@@ -114,7 +111,7 @@ def _fit_least_absolute(samples: DataFrame, moments: Moments) -> tuple[LinearMod
         damped = _solve(best.curvature + best.reweighted / 20, best.pull)
         candidates = [best.coefficients + step for step in (safe, 2 * safe, damped, bold, bold / 2)]
     else:
-        logger.warning("stopped at a mean error of %g; the smallest is at least %g", error, floor)
+        raise ArithmeticError(f"no proof that a mean error of {error:g} is near the smallest")
     return LinearModel(start.scaler, best.coefficients[1:], best.coefficients[0]), float(error)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import all_present
-from tripcast.functions.features import departure_facts
+from tripcast.functions.features import departure_facts, feature_numbers
 from tripcast.functions.times import EPOCH, plus_seconds, time_literal
-from tripcast.models.learners import NeighborLearner
+from tripcast.models.geometry import feature_matrix
+from tripcast.models.learners import POINT_DECIMALS
 from tripcast.models.moments import Moments, moments_of
-from tripcast.models.payloads import Model, untrained_models
+from tripcast.models.payloads import MAX_POINTS, NEIGHBORS, Model, NeighborModel
 from tripcast.models.scoring import Scorer
 from tripcast.models.tree import fit_tree
 from tripcast.models.versions import uploads
@@ -42,13 +43,19 @@ def _test_start(trips: DataFrame) -> datetime:
     return trips.agg(first_day.cast("timestamp_ntz")).first()[0] or EPOCH
 
 
+def _fit_neighbors(training: DataFrame, moments: Moments) -> NeighborModel:
+    """As many trips as a payload holds, drawn by a hash so that they span the whole period."""
+    drawn = training.orderBy(F.xxhash64("trip_id"), "trip_id").limit(MAX_POINTS)
+    trips, scaler = drawn.select(*feature_numbers(), "duration").toArrow(), moments.scaler()
+    points = scaler.standardize(feature_matrix(trips)).round(POINT_DECIMALS)
+    return NeighborModel(scaler, NEIGHBORS, points, trips["duration"].to_numpy())
+
+
 def _fit_models(training: DataFrame, moments: Moments) -> dict[str, Model]:
-    neighbors = NeighborLearner(untrained_models()[NEAREST_NEIGHBORS])
-    neighbors.learn(training, moments)
     return {
         LINEAR_REGRESSION: moments.ridge(),
         DECISION_TREE: fit_tree(training, moments),
-        NEAREST_NEIGHBORS: neighbors.model(),
+        NEAREST_NEIGHBORS: _fit_neighbors(training, moments),
     }
 
 

@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterator
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from tripcast.models.moments import Moments
@@ -31,7 +31,16 @@ def _add_branch(listed: Iterator[tuple[str, str, str]], nodes: list[dict]) -> in
     return position
 
 
-def fit_tree(samples: DataFrame, moments: Moments) -> TreeModel:
+def nodes_of(fitted: DecisionTreeRegressionModel) -> list[dict]:
+    """A Spark ML tree in the layout of a payload, with thresholds in the features' own units."""
+    listed, nodes = _LISTED_NODE.findall(fitted.toDebugString), []
+    if len(listed) != fitted.numNodes:
+        raise ValueError(f"read {len(listed)} of the {fitted.numNodes} nodes that Spark ML lists")
+    _add_branch(iter(listed), nodes)
+    return nodes
+
+
+def fit_tree(samples: DataFrame, moments: Moments, max_leaves: int = MAX_LEAVES) -> TreeModel:
     """A tree for ``duration``, given complete samples with distinct trip ids and their moments."""
     if not moments.count:
         return TreeModel(moments.scaler(), [{"value": 0.0}])
@@ -46,11 +55,9 @@ def fit_tree(samples: DataFrame, moments: Moments) -> TreeModel:
         labelCol="duration",
         maxDepth=MAX_DEPTH,
         maxBins=THRESHOLDS_PER_FEATURE,
-        minInstancesPerNode=max(MIN_LEAF_SAMPLES, math.ceil(moments.count / MAX_LEAVES)),
+        minInstancesPerNode=max(MIN_LEAF_SAMPLES, math.ceil(moments.count / max_leaves)),
         seed=0,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
     fitted = regressor.fit(assembler.transform(laid_out))
-    nodes: list[dict] = []
-    _add_branch(iter(_LISTED_NODE.findall(fitted.toDebugString)), nodes)
-    return TreeModel.from_unscaled(moments.scaler(), nodes)
+    return TreeModel.from_unscaled(moments.scaler(), nodes_of(fitted))
