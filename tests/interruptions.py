@@ -1,31 +1,44 @@
 """Running a service over stored tables while it is stopped, and made to fail, along the way."""
 
+import threading
 from collections.abc import Callable
 from contextlib import contextmanager
 from functools import partial
-from unittest.mock import patch
 
-from tripcast.sources.storage import OwnFolder
+from tripcast.sources.replay import Slicing
+from tripcast.sources.storage import Location, OwnFolder
 from tripcast.sources.tables import follow_tables, read_table
 from tripcast.streaming.history import replay_for, run_replay
 from tripcast.streaming.jobs import Service
 
 FAILURE = "made-up failure"
 
+_publish = OwnFolder.publish
+# The batch that is made to fail under each folder, and the failures so far.
+_traps: dict[str, tuple[int, list[str]]] = {}
+_setting_traps = threading.Lock()
 
-@contextmanager
-def failing_after_each_write_of(batch_id: int):
-    """Fail right after each table or state of a batch is written, so that the batch is repeated."""
-    publish, failures = OwnFolder.publish, []
 
-    def publish_and_fail(draft, target):
-        publish(draft, target)
-        if target.path.endswith(f"batch_id={batch_id}"):
+def _publish_and_fail(draft: OwnFolder, target: Location) -> None:
+    _publish(draft, target)
+    for path, (batch_id, failures) in list(_traps.items()):
+        if target.path.startswith(f"{path}/") and target.path.endswith(f"batch_id={batch_id}"):
             failures.append(target.path)
             raise OSError(FAILURE)
 
-    with patch.object(OwnFolder, "publish", publish_and_fail):
+
+@contextmanager
+def failing_after_each_write_of(batch_id: int, folder: Location):
+    """Fail right after each table or state of a batch is written, so that the batch is repeated."""
+    failures = []
+    with _setting_traps:
+        _traps[folder.path], OwnFolder.publish = (batch_id, failures), _publish_and_fail
+    try:
         yield
+    finally:
+        with _setting_traps:
+            del _traps[folder.path]
+            OwnFolder.publish = _publish_and_fail if _traps else _publish
     assert failures
 
 
@@ -38,18 +51,20 @@ def until_it_works(attempt: Callable[[], Service]) -> Service:
                 raise
 
 
-def replay_with_interruptions(create: Callable[[], Service], data_dir: str, slices: int) -> Service:
+def replay_with_interruptions(
+    create: Callable[[], Service], data_dir: str, slices: Slicing
+) -> Service:
     """Stop after the first slice, then fail in the second batch. Each restart gets new objects."""
 
     def resume(max_slices: int | None = None) -> Service:
         service = create()
-        at_once = follow_tables(service.spark, data_dir, service.reads_at_once)
+        read_first = follow_tables(service.spark, data_dir, service.reads_first)
         read = partial(read_table, service.spark, data_dir)
         replay = replay_for(service, service.folder / "replay", read, slices)
-        run_replay(service, replay, at_once, max_slices, max_partitions=2)
+        run_replay(service, replay, read_first, max_slices, max_partitions=2)
         return service
 
-    with failing_after_each_write_of(1):
+    with failing_after_each_write_of(1, create().folder):
         until_it_works(lambda: resume(max_slices=1))
         until_it_works(resume)
     return create()

@@ -4,10 +4,10 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import as_samples
-from tripcast.models import adaptive_tree
-from tripcast.models.adaptive_tree import AdaptiveTree
+from tripcast.models.adaptive_tree import AdaptiveTree, TreeLimits
 from tripcast.models.payloads import Scaler, TreeModel, untrained_models
 
 
@@ -88,9 +88,19 @@ def test_a_small_branch_is_replaced_without_the_rest(tree, traffic):
     assert traffic.error(tree, local_detour) < 30
 
 
-def test_depth_and_size_are_bounded(tree, traffic, monkeypatch):
-    monkeypatch.setattr(adaptive_tree, "MAX_DEPTH", 4)
-    monkeypatch.setattr(adaptive_tree, "MAX_LEAVES", 11)
+def test_trees_that_share_their_passes_grow_as_they_would_alone(traffic):
+    batches = [traffic.batch(free_flow, 2000), traffic.batch(weekend_roadworks, 100)]
+    trees = [AdaptiveTree.continuing(untrained_models()["decision-tree"]) for _ in range(4)]
+    first, second = (batch.withColumn("learner", F.lit(n)) for n, batch in enumerate(batches))
+    AdaptiveTree.learn_together(trees[:2], first.union(second))
+    for together, alone, batch in zip(trees, trees[2:], batches):
+        alone.learn(batch)
+        assert together.nodes() == list(map(pytest.approx, alone.nodes()))
+
+
+def test_depth_and_size_are_bounded(traffic):
+    limits = TreeLimits(leaves=11, depth=4)
+    tree = AdaptiveTree.continuing(untrained_models()["decision-tree"], limits)
     for truth in (free_flow, free_flow, weekend_roadworks, weekend_roadworks):
         tree.learn(traffic.batch(truth, 2000))
         leaves, depth, _ = tree.shape()

@@ -5,7 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import add_file, as_log, pick_up, read_rows
+from tests.made_up import (
+    add_file,
+    as_log,
+    drop_off,
+    pick_up,
+    prediction,
+    read_rows,
+    upload,
+    write_tables,
+)
 from tripcast.cli import QUERIES, SERVICES, main
 from tripcast.plans.views import register_views
 from tripcast.schemas import FEATURES
@@ -56,7 +65,23 @@ def test_a_service_resumes_unless_told_to_start_fresh(command, tmp_path):
     assert (tmp_path / "work" / "generation-1" / "output").exists()
 
 
-def test_backfilled_history_is_served_by_models_trained_offline(command, awkward_dir, tmp_path):
+def test_finishing_decides_the_last_hour(command, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        pick_ups=as_log([pick_up("1", 0)]),
+        drop_offs=as_log([drop_off("1", 10)]),
+        predictions=as_log([prediction("1", "m", 0)]),
+        model_store=[upload("m", 0, 0, None)],
+    )
+    options = ["run", "best-model", "--data", data, "--work", tmp_path / "work"]
+    assert command(*options, "--once") == []
+    assert [row["model"] for row in command(*options, "--finish")] == ["m"]
+    assert [row["model"] for row in command(*options, "--fresh", "--replay", "6h")] == ["m"]
+
+
+def test_backfilled_history_is_served_by_models_trained_offline(
+    spark, command, awkward_dir, tmp_path
+):
     topics, trained, served = (tmp_path / name for name in ("topics", "trained", "served"))
     command("query", "backfill_topics", "--data", awkward_dir, "--work", topics)
     command("query", "offline_model_test", "--data", awkward_dir, "--work", trained)
@@ -73,3 +98,7 @@ def test_backfilled_history_is_served_by_models_trained_offline(command, awkward
     )
     trips = sum(tile["metric_value"] for tile in tiles if "trips" in tile["metric"])
     assert trips == len(departures)
+    (figures,) = command("sql", "SELECT * FROM ops_perf", "--data", tmp_path / "m")
+    assert figures["trips_completed"] + figures["trips_in_progress"] == len(departures)
+    service = str(tmp_path / "m" / "generation-1")
+    assert register_views(spark.newSession(), service) == ["ops_perf", "model_perf"]

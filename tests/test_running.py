@@ -43,16 +43,15 @@ def test_a_hot_key_is_cut_into_even_blocks(frame, events):
     assert max(sizes.values()) < len(events) / 3
 
 
-@pytest.mark.parametrize("is_small", [False, True])
-def test_running_sums_and_row_numbers(frame, events, is_small):
+def test_running_sums_and_row_numbers(frame, events):
     totals, counts, expected = Counter(), Counter(), {}
     for key, _, number, value in sorted(events):
         totals[key] += value or 0
         expected[number] = totals[key], counts[key]
         counts[key] += 1
     order = ["time", "id"]
-    summed = running_sums(frame, ["key"], order, {"total": F.col("value")}, is_small=is_small)
-    numbered = number_rows(summed, ["key"], order, "place", is_small=is_small)
+    summed = running_sums(frame, ["key"], order, {"total": F.col("value")})
+    numbered = number_rows(summed, ["key"], order, "place")
     assert {row["id"]: (row["total"], row["place"]) for row in rows_of(numbered)} == expected
 
 

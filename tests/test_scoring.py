@@ -1,6 +1,8 @@
 """Payloads, the two ways of scoring, the table of current models, and the batch catch-up."""
 
 import json
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -75,6 +77,21 @@ def test_models_too_large_to_broadcast_score_the_same(spark, awkward_dir):
     assert_same_rows(rows_of(large.score(large.fan_out(waiting))), expected)
 
 
+def test_offsets_have_no_gaps_and_agree_however_models_reach_the_rows(
+    spark, awkward_dir, folder, monkeypatch
+):
+    def places(name):
+        models.score_all_models(spark, awkward_dir, folder / name)
+        added = spark.read.parquet((folder / name / "predictions.parquet/batch_id=0").path)
+        return sorted(added.select("partition_no", "record_offset", "trip_id", "model").collect())
+
+    broadcast = places("broadcast")
+    monkeypatch.setattr("tripcast.models.catch_up.Scorer", partial(Scorer, max_broadcast_bytes=0))
+    assert places("shuffled") == broadcast
+    for before, after in pairwise(broadcast):
+        assert after.partition_no > before.partition_no or after[1] == before[1] + 1
+
+
 def test_current_models_never_go_back(spark, tmp_path, folder):
     def upsert(name, *versions):
         rows = [upload(*version, 0, payload("tree", nodes=[LEAF])) for version in versions]

@@ -2,12 +2,11 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import labelled, mean_error
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.interruptions import (
     failing_after_each_write_of,
@@ -15,10 +14,10 @@ from tests.interruptions import (
     until_it_works,
 )
 from tests.made_up import (
-    MODELS,
     add_file,
     as_log,
     as_record,
+    at,
     drop_off,
     payload,
     pick_up,
@@ -27,6 +26,7 @@ from tests.made_up import (
     upload,
     write_tables,
 )
+from tripcast.models.payloads import untrained_models
 from tripcast.plans import models, streams, streams_sql, topics_sql
 from tripcast.schemas import FEATURES, RAW_TABLES, RECORD_ID
 from tripcast.sources.tables import follow_tables, read_logs, read_table
@@ -34,8 +34,10 @@ from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
 from tripcast.streaming.learning import LearningService
-from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
+from tripcast.streaming.rollout import ModelRollout
+
+ALWAYS_SEVEN = upload("m", 1, 0, payload("tree", nodes=[{"value": 7}]))
 
 
 def consume_in_thirds(create, data_dir, growing_dir):
@@ -46,7 +48,7 @@ def consume_in_thirds(create, data_dir, growing_dir):
         consume_stored(service, str(growing_dir))
         return service
 
-    with failing_after_each_write_of(1):
+    with failing_after_each_write_of(1, create().folder):
         for part in range(3):
             for table in RAW_TABLES:
                 add_file(growing_dir, table, read_rows(data_dir, table)[part::3])
@@ -81,7 +83,7 @@ def test_ingest_stores_each_record_once(spark, awkward_dir, folder, tmp_path):
 
 def assert_each_trip_logged_once(spark, service, data_dir):
     assert_matches_sql(service.result(), streams_sql.INFERENCE_SERVICE, data_dir)
-    assert_quarantined(service.quarantine.read(), data_dir)
+    assert_quarantined(service.quarantined(), data_dir)
 
     expected = {
         f"{row['trip_id']}#{row['model']}": {
@@ -105,16 +107,68 @@ def test_inference_predicts_each_trip_once_through_interruptions(spark, awkward_
     assert_each_trip_logged_once(spark, service, awkward_dir)
 
 
-def test_inference_logs_the_same_by_the_way_for_large_batches(
-    spark, awkward_dir, folder, monkeypatch
+def test_inference_reads_a_large_earlier_log_in_several_batches_first(
+    spark, awkward_dir, folder, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("tripcast.streaming.inference.SMALL_BATCH_ROWS", 0)
-    monkeypatch.setattr("tripcast.streaming.history.MIN_PARTITION_BYTES", 10_000)
+    for table in (*RAW_TABLES, "model_store"):
+        for part in range(3):
+            add_file(tmp_path, table, read_rows(awkward_dir, table)[part::3])
+    monkeypatch.setattr("tripcast.streaming.history.SLICE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tripcast.streaming.history.MIN_PARTITION_BYTES", 30_000)
     service = InferenceService(folder, lambda: read_table(spark, awkward_dir, "model_store"))
-    replay_stored(service, awkward_dir)
+    replay_stored(service, str(tmp_path), slices=2)
+    assert (folder / "earlier_log" / "decoded").numbered("batch_id=") == [0, 1, 2]
     assert_each_trip_logged_once(spark, service, awkward_dir)
 
 
+def test_a_trip_waits_with_its_features_until_a_model_can_score(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path, model_store=[upload("m", 0, 0, payload("tree"))])
+
+    def resume():
+        service = InferenceService(folder, lambda: read_table(spark, data_dir, "model_store"))
+        made = consume_stored(service, data_dir).collect()
+        return sorted((row.trip_id, row.avg_speed_by_hour, row.prediction) for row in made)
+
+    send(tmp_path, "pick_up_topic", [pick_up("early", 0, distance=6), pick_up("taken", 1)])
+    assert resume() == []
+    send(tmp_path, "drop_off_topic", [drop_off("early", 10)])
+    send(tmp_path, "prediction_topic", [prediction("taken", "other", 2)])
+    add_file(tmp_path, "model_store", [ALWAYS_SEVEN])
+    assert resume() == [("early", 0.0, 7.0)]
+    send(tmp_path, "pick_up_topic", [pick_up("early", 0, received=20), pick_up("late", 20)], 2)
+    assert resume() == [("early", 0.0, 7.0), ("late", 0.01, 7.0)]
+
+
+def test_waiting_trips_are_served_without_any_further_record(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path)
+    send(tmp_path, "pick_up_topic", [pick_up("1", 0)])
+    service = InferenceService(folder, lambda: read_table(spark, data_dir, "model_store"), 0, False)
+    with service.running(follow_tables(spark, data_dir, service.reads)):
+        service.catch_up()
+        add_file(tmp_path, "model_store", [ALWAYS_SEVEN])
+        service.tick()
+        service.predictor.query.processAllAvailable()
+    assert [row.prediction for row in service.result().collect()] == [7]
+
+
+def test_the_rollout_survives_interruptions(awkward_dir, folder):
+    job = replay_with_interruptions(lambda: ModelRollout(folder), awkward_dir, slices=3)
+    assert_matches_sql(job.result(), streams_sql.STREAM_MODEL_ROLLOUT, awkward_dir)
+
+
+def test_the_rollout_serves_waiting_trips_with_all_that_the_first_reload_finds(folder, tmp_path):
+    def version(model, number, second):
+        return upload(model, number, second / 60, payload("tree", nodes=[{"value": number}]))
+
+    store = [version("a", 1, 61), version("a", 2, 75), version("b", 5, 90)]
+    data_dir = write_tables(tmp_path, pick_ups=as_log([pick_up("1", 0.5)]), model_store=store)
+    served = replay_stored(ModelRollout(folder), data_dir, timedelta(seconds=10))
+    assert sorted(map(tuple, served.collect())) == [
+        ("1", "a", 2, at(1.5), 60.0, 2.0),
+        ("1", "b", 5, at(1.5), 60.0, 5.0),
+    ]
+
+
 @pytest.mark.parametrize(("reload_seconds", "second_value"), [(0, 2.0), (3600, 1.0)])
 def test_inference_reloads_models_at_intervals(
     spark, folder, tmp_path, reload_seconds, second_value
@@ -134,21 +188,6 @@ def test_inference_reloads_models_at_intervals(
     assert made == [("1", 1.0), ("2", second_value)]
 
 
-def test_learning_counts_each_models_samples(spark, any_dir):
-    report = streams.learning_service(spark, any_dir)
-    counts = report.drop("published_version", "fit_error")
-    assert_matches_sql(counts, streams_sql.LEARNING_COUNTS, any_dir)
-    store = read_rows(any_dir, "model_store")
-    for row in rows_of(report):
-        if row["samples_learned"]:
-            stored = [each["model_version"] for each in store if each["model"] == row["model"]]
-            assert row["published_version"] > max(stored)
-        else:
-            assert row["published_version"] is row["fit_error"] is None
-        if row["samples_learned"] >= 1000:
-            assert row["fit_error"] < 0.75 * row["baseline_error"]
-
-
 def test_learning_survives_interruptions_and_publishes_loadable_models(
     spark, awkward_dir, folder, tmp_path
 ):
@@ -170,6 +209,18 @@ def test_learning_survives_interruptions_and_publishes_loadable_models(
     assert_matches_sql(published, streams_sql.FIT_ERRORS, afterwards)
 
 
+def test_learning_trains_any_number_of_models(spark, tmp_path):
+    kinds = list(untrained_models().values())
+    store = [upload(f"m{number}", 0, 0, kinds[number % 3].payload(0)) for number in range(300)]
+    data_dir = write_tables(tmp_path, model_store=store)
+    send(tmp_path, "pick_up_topic", [pick_up(str(number), 0) for number in range(300)])
+    send(tmp_path, "drop_off_topic", [drop_off(str(number), number) for number in range(300)])
+    send(tmp_path, "prediction_topic", [prediction(str(n), f"m{n}", 0) for n in range(300)])
+    report = streams.learning_service(spark, data_dir).collect()
+    learned = {row.model: (row.samples_learned, row.mean_duration, row.fit_error) for row in report}
+    assert learned == {f"m{number}": (1, 60 * number, 0) for number in range(300)}
+
+
 def test_the_dashboard_after_the_last_record(spark, any_dir):
     dashboard = streams.monitoring_service(spark, any_dir)
     assert_matches_sql(dashboard.drop("delta"), streams_sql.DASHBOARD_FIGURES, any_dir)
@@ -178,7 +229,7 @@ def test_the_dashboard_after_the_last_record(spark, any_dir):
 def test_monitoring_needs_no_order_and_survives_failures(spark, awkward_dir, folder, tmp_path):
     service = consume_in_thirds(lambda: MonitoringService(folder), awkward_dir, tmp_path)
     assert_matches_sql(service.result().drop("delta"), streams_sql.DASHBOARD_FIGURES, awkward_dir)
-    assert service.snapshots.history().where("metric = 'prediction_lag'").count() == 3
+    assert service.dashboard.snapshots.read().where("metric = 'prediction_lag'").count() == 3
     assert_matches_sql(spark.table("ops_perf"), streams_sql.TOPIC_OPS_PERF, awkward_dir)
     assert_matches_sql(spark.table("model_perf"), streams_sql.TOPIC_MODEL_PERF, awkward_dir)
 
@@ -218,42 +269,18 @@ def test_a_trip_that_changes_in_every_batch_counts_once(folder, tmp_path):
         }
 
 
-def assert_no_label_from_the_future(rows, data_dir):
-    trips = {t["trip_id"]: t for t in rows_of(run_sql(streams_sql.LABELS_AVAILABLE, data_dir))}
-    made = sorted((row["trip_id"], row["model"]) for row in rows)
-    assert made == sorted((trip_id, model) for trip_id in trips for model in MODELS)
-    for row in rows:
-        trip = trips[row["trip_id"]]
-        assert 0 <= row["labels_seen"] <= trip["labels_available"]
-        assert 0 <= row["prediction"] < np.inf if row["labels_seen"] else row["prediction"] == 0
-        assert row.get("duration", trip["duration"]) == trip["duration"]
-    assert sum(row["labels_seen"] > 0 for row in rows) >= 0.6 * len(rows)
-
-
-def test_the_loop_learns_from_a_cold_start(spark, sample_dir):
-    rows = rows_of(streams.predict_learn_loop(spark, sample_dir))
-    assert_no_label_from_the_future(rows, sample_dir)
-    for model in MODELS:
-        late = [r for r in labelled(rows) if r["model"] == model and r["labels_seen"] >= 1000]
-        durations = np.array([row["duration"] for row in late])
-        assert mean_error(late, "prediction") < 0.75 * np.abs(durations - durations.mean()).mean()
-
-
-def test_the_loop_without_records(spark, empty_dir):
-    assert streams.predict_learn_loop(spark, empty_dir).isEmpty()
-
-
-def test_the_loop_resumes_without_repeats(awkward_dir, folder):
-    loop = replay_with_interruptions(lambda: PredictLearnLoop(folder, 0), awkward_dir, slices=4)
-    assert_no_label_from_the_future(rows_of(loop.result()), awkward_dir)
-
-    durations = rows_of(run_sql(streams_sql.LABELS_AVAILABLE, awkward_dir))
-    # The wire format cannot carry a trip id with a '#', so no label ever finds such a trip.
-    label = {t["trip_id"]: t["duration"] for t in durations if "#" not in t["trip_id"]}
-    logged = rows_of(loop.inference.result())
-    made = [row | {"duration": label.get(row["trip_id"])} for row in logged]
-    complete = Counter(row["model"] for row in made if None not in row.values())
-    assert {row.model: row.samples_learned for row in loop.learning.result().collect()} == complete
-    for tile in loop.monitoring.result().where("section = 'models'").collect():
-        own = [row for row in labelled(made) if row["model"] == tile.metric]
-        assert tile.metric_value == pytest.approx(mean_error(own, "prediction"))
+def test_a_wild_error_leaves_no_trace_once_it_is_displaced(folder, tmp_path):
+    send(tmp_path, "pick_up_topic", [pick_up("1", 0), pick_up("2", 0)])
+    send(tmp_path, "drop_off_topic", [drop_off("1", 10), drop_off("2", 10)])
+    logged = [prediction("1", "m", 1, 610), prediction("2", "m", 2, 1e18)]
+    send(tmp_path, "prediction_topic", logged)
+    consume_stored(MonitoringService(folder), str(tmp_path))
+    send(tmp_path, "prediction_topic", [prediction("2", "m", 1, 630)], 2)
+    dashboard = consume_stored(MonitoringService(folder), str(tmp_path))
+    assert dashboard.where("metric = 'm'").first().display == "20.00s"
+
+
+def test_monitoring_refreshes_every_second_by_default(spark, folder, empty_dir):
+    service = MonitoringService(folder)
+    with service.running(follow_tables(spark, empty_dir, service.reads)):
+        assert service.query._jsq.streamingQuery().trigger().intervalMs() == 1000

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, time, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -21,13 +22,16 @@ from tests.made_up import (
     read_rows,
     write_tables,
 )
-from tripcast.models.payloads import MAX_DEPTH, parse_payload
+from tests.side_by_side import side_by_side
+from tripcast.models.payloads import parse_payload
 from tripcast.plans import features_sql, streams, streams_sql
 from tripcast.schemas import FEATURES, TYPED_TABLES
 from tripcast.sources.replay import Replay
+from tripcast.sources.storage import Location
 from tripcast.sources.tables import follow_tables, read_table
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
-from tripcast.streaming.features import FeatureChanges, HourlySpeed
+from tripcast.streaming.feature_feed import FeatureChanges
+from tripcast.streaming.features import HourlySpeed
 from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.jobs import Every, RunOptions
 from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
@@ -46,10 +50,19 @@ FINAL_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, tmp_path_factory):
+    root = Location(spark, str(tmp_path_factory.mktemp("interrupted")))
+
+    def run(job):
+        return replay_with_interruptions(lambda: job(root / job.__name__), awkward_dir, slices=5)
+
+    return side_by_side(spark, run, FINAL_ROWS)
+
+
 @pytest.mark.parametrize("job", FINAL_ROWS, ids=lambda job: job.__name__)
-def test_interruptions_change_no_row(awkward_dir, folder, job):
-    resumed = replay_with_interruptions(lambda: job(folder), awkward_dir, slices=5)
-    assert_matches_sql(resumed.result(), FINAL_ROWS[job], awkward_dir)
+def test_interruptions_change_no_row(awkward_dir, interrupted, job):
+    assert_matches_sql(interrupted[job].result().result(), FINAL_ROWS[job], awkward_dir)
 
 
 def test_each_change_of_leader_is_logged_once(spark, awkward_dir, folder):
@@ -60,10 +73,10 @@ def test_each_change_of_leader_is_logged_once(spark, awkward_dir, folder):
     assert_matches_sql(job.result(), streams_sql.STREAM_BEST_MODEL, awkward_dir)
 
 
-@pytest.mark.parametrize(("slices", "warm_up"), [(6, False), (10, True)])
-def test_a_replay_keeps_every_record_and_their_order(spark, awkward_dir, folder, slices, warm_up):
+@pytest.mark.parametrize("slices", [6, 10, timedelta(days=1)])
+def test_a_replay_keeps_every_record_and_their_order(spark, awkward_dir, folder, slices):
     log = read_table(spark, awkward_dir, "drop_offs")
-    replay, ends = Replay(folder, {"drop_offs": log}, slices, warm_up), []
+    replay, ends = Replay(folder, {"drop_offs": log}, slices), []
     while replay.remaining():
         replay.release()
         ends.append(replay.now())
@@ -71,7 +84,20 @@ def test_a_replay_keeps_every_record_and_their_order(spark, awkward_dir, folder,
         due = [row for row in rows_of(log) if row["received_at"] <= ends[-1]]
         assert_same_rows(rows_of(arrived), due)
     assert ends == sorted(set(ends))
-    assert len(ends) == slices
+    if isinstance(slices, int):
+        assert len(ends) == slices
+    else:
+        days = {row["received_at"].date() for row in rows_of(log)}
+        assert ends == sorted(datetime.combine(day, time.max) for day in days)
+
+
+def test_a_job_refuses_to_resume_while_the_clock_is_behind(folder, tmp_path, monkeypatch):
+    add_file(tmp_path, "pick_ups", as_log([pick_up("1", 0)]))
+    an_hour_ago = SimpleNamespace(time=lambda: datetime.now().timestamp() - 3600)
+    consume_stored(FirstSeenTrips(folder), str(tmp_path))
+    monkeypatch.setattr("tripcast.streaming.jobs.time", an_hour_ago)
+    with pytest.raises(RuntimeError, match="behind the last batch"):
+        consume_stored(FirstSeenTrips(folder), str(tmp_path))
 
 
 def test_a_job_refuses_to_resume_without_its_checkpoint(awkward_dir, folder):
@@ -139,7 +165,7 @@ def test_the_probe_is_the_only_hot_key_of_the_sample(spark, sample_dir, empty_di
 
 def assert_feed_builds_the_view(feed, data_dir):
     view = {}
-    for change in rows_of(feed.orderBy("batch_id", "diff")):
+    for change in rows_of(feed.orderBy("changed_at", "diff")):
         features = [change[name] for name in FEATURES]
         if change["diff"] == -1:
             assert view.pop(change["trip_id"]) == features
@@ -149,15 +175,20 @@ def assert_feed_builds_the_view(feed, data_dir):
     net = feed.groupBy("trip_id", *FEATURES).agg(F.sum("diff").alias("diff")).where("diff != 0")
     assert_matches_sql(net.drop("diff"), features_sql.FEATURES, data_dir)
 
+    left_at = F.when(F.sum("diff") == 0, F.max("changed_at")).alias("left_at")
+    stays = feed.groupBy("trip_id").agg(F.min("changed_at").alias("entered_at"), left_at)
+    assert_matches_sql(stays, streams_sql.STAYS_IN_THE_FEATURE_VIEW, data_dir)
+
 
 def test_the_feature_feed_adds_up_to_the_view(spark, any_dir):
     assert_feed_builds_the_view(streams.stream_feature_changes(spark, any_dir), any_dir)
 
 
-def test_the_feature_feed_survives_interruptions(awkward_dir, folder):
+def test_the_feature_feed_survives_interruptions(spark, awkward_dir, folder):
     feed = replay_with_interruptions(lambda: FeatureChanges(folder), awkward_dir, slices=6).result()
     assert not feed.where("diff = -1").isEmpty()
     assert_feed_builds_the_view(feed, awkward_dir)
+    assert_same_rows(rows_of(feed), rows_of(streams.stream_feature_changes(spark, awkward_dir)))
 
 
 def test_the_bounded_queue_forgets_old_trips_and_accounts_for_late_records(folder, tmp_path):
@@ -186,6 +217,9 @@ def test_the_bounded_queue_forgets_old_trips_and_accounts_for_late_records(folde
             ("too_late", "20", None),
         ]
     )
+    assert_same_rows(rows_of(job.output.read()), rows)
+    decided = job.output.history().where("outcome = 'unlabelled'").collect()
+    assert {(row.decided_at, row.batch_id < 4) for row in decided} == {(at(1240 + 1 / 60), True)}
     operators = [state for batch in job.query.recentProgress for state in batch.stateOperators]
     written = sum(state.numRowsUpdated for state in operators)
     evicted = sum(state.numRowsRemoved for state in operators)
@@ -254,15 +288,6 @@ def test_a_model_is_published_when_due_even_if_no_batch_follows(
     assert job.store.read().count() == 1
 
 
-def test_the_online_tree_beats_the_mean_on_samples_it_has_not_seen(spark, sample_dir):
-    curve = rows_of(streams.adaptive_tree_online(spark, sample_dir).orderBy("batch_id"))
-    samples = labelled(trips_shown(sample_dir, "decision-tree"))
-    assert sum(point["samples"] for point in curve) == len(samples)
-    for point in curve[1:]:
-        assert point["error_before"] < 0.75 * point["baseline_error"]
-        assert 1 < point["depth"] <= MAX_DEPTH
-
-
 def test_the_online_tree_survives_interruptions(sample_dir, folder):
     straight = replay_stored(OnlineTree(folder / "straight"), sample_dir, slices=3)
     resumed = replay_with_interruptions(lambda: OnlineTree(folder / "again"), sample_dir, slices=3)

@@ -3,10 +3,12 @@
 import argparse
 import inspect
 import logging
+import re
 import signal
 import threading
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +18,13 @@ from tripcast.plans.views import register_views
 from tripcast.schemas import PREDICTIONS, TABLES, TOPICS, TYPED_TABLES
 from tripcast.session import get_session
 from tripcast.sources import kafka
+from tripcast.sources.replay import Slicing
 from tripcast.sources.storage import Location, current_generation, next_generation
 from tripcast.sources.tables import TripLogs, follow_path, read_path, table_file
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
-from tripcast.streaming.features import FeatureChanges, HourlySpeed
-from tripcast.streaming.history import replay_for, run_replay
+from tripcast.streaming.feature_feed import FeatureChanges
+from tripcast.streaming.features import HourlySpeed
+from tripcast.streaming.history import batch_bytes, replay_for, run_replay
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, RunOptions, Service
@@ -28,6 +32,7 @@ from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
 from tripcast.streaming.learning import LearningService
 from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
+from tripcast.streaming.rollout import ModelRollout
 from tripcast.streaming.single_models import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
@@ -72,11 +77,12 @@ class Sources:
     def store(self) -> DataFrame:
         return self.read("model_store")
 
-    def follow(self, table: str) -> DataFrame:
+    def follow(self, table: str, needs_no_order: bool = False) -> DataFrame:
+        limits = {"maxBytesPerTrigger": batch_bytes(self.spark)} if needs_no_order else {}
         for topic in TOPICS:
             if self.servers and table == topic.raw_table and table not in self.paths:
                 return kafka.follow_topic(self.spark, self.servers, topic)
-        return stack(follow_path(self.spark, table, path) for path in self._paths(table))
+        return stack(follow_path(self.spark, table, path, **limits) for path in self._paths(table))
 
 
 def _no_arguments(sources: Sources) -> tuple:
@@ -93,6 +99,7 @@ SERVICES: dict[str, tuple[type[Service], Callable[[Sources], tuple]]] = {
     "learning": (LearningService, lambda src: (src.store(), src.refresh)),
     "monitoring": (MonitoringService, _no_arguments),
     "loop": (PredictLearnLoop, lambda src: (src.refresh,)),
+    "rollout": (ModelRollout, _no_arguments),
     "first-seen": (FirstSeenTrips, _no_arguments),
     "trip-status": (TripStatus, _no_arguments),
     "label-timeouts": (LabelTimeouts, _no_arguments),
@@ -154,17 +161,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folder = (None if options.fresh else current_generation(root)) or next_generation(root)
     create, arguments = SERVICES[options.name]
     service = create(folder, *arguments(sources))
+    inputs = {table: sources.follow(table, needs_no_order=True) for table in service.reads_first}
     if options.replay:
-        at_once = {table: sources.follow(table) for table in service.reads_at_once}
         replay = replay_for(service, folder / "replay", sources.read, options.replay)
-        run_replay(service, replay, at_once)
+        run_replay(service, replay, inputs)
     else:
-        inputs = {table: sources.follow(table) for table in service.reads}
-        with service.running(inputs, RunOptions(interval=0 if options.once else options.interval)):
-            if options.once:
+        inputs |= {table: sources.follow(table) for table in service.reads if table not in inputs}
+        stops = options.once or options.finish
+        with service.running(inputs, RunOptions(interval=0 if stops else options.interval)):
+            if stops:
                 service.catch_up()
             else:
                 _serve(service, sources)
+            if options.finish:
+                service.end_of_input()
     return service.result()
 
 
@@ -181,6 +191,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _slicing(text: str) -> Slicing:
+    units = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+    if period := re.fullmatch(r"(\d+)([smhd])", text):
+        return timedelta(**{units[period[2]]: _positive(period[1])})
+    return _positive(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder with the tables, as NAME.parquet")
@@ -213,11 +230,19 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=PATH",
         help="read a table from elsewhere; repeat to combine several paths",
     )
-    run.add_argument("--interval", type=float, default=1.0, help="seconds between micro-batches")
+    run.add_argument(
+        "--interval", type=float, default=RunOptions.interval, help="seconds between micro-batches"
+    )
     run.add_argument("--refresh", type=float, help="seconds between model uploads and reloads")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--once", action="store_true", help="stop when all present input is done")
-    mode.add_argument("--replay", type=_positive, metavar="SLICES", help="replay in arrival order")
+    mode.add_argument("--finish", action="store_true", help="also settle what waits for more")
+    mode.add_argument(
+        "--replay",
+        type=_slicing,
+        metavar="SLICES",
+        help="replay in order of arrival, in so many slices or in periods such as 6h or 1d",
+    )
     mode.add_argument("--kafka", metavar="SERVERS", help="use Kafka for the raw topics")
     run.set_defaults(action=_run)
     return parser

@@ -15,20 +15,29 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripcast.models import histograms
 from tripcast.models.geometry import Splits, positions_by_label
-from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, Route
+from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, LeafMeasure, Route, Survey
 from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, MIN_LEAF_SAMPLES, TreeModel
 
-# Passes over one batch: the first serves all leaves, the others only leaves that were just made.
-PASSES_PER_BATCH = 3
 # Branches are judged on stretches of at least this many samples.
 JUDGED_SAMPLES = 200
 # A branch has drifted if its mean residual is this many standard errors from zero.
 DRIFT_SIGMAS = 3.0
 
 
+@dataclass(frozen=True)
+class TreeLimits:
+    """The size that a tree may reach, and how fast. The defaults keep a payload within 60 KB."""
+
+    leaves: int = MAX_LEAVES
+    depth: int = MAX_DEPTH
+    # Passes over one batch: the first serves all leaves, the others only those that were just made.
+    passes: int = 3
+
+
 @dataclass(eq=False)
 class Node:
     count: float = 0.0
@@ -81,17 +90,17 @@ class Node:
         second, best = np.argsort(gains, kind="stable")[-2:]
         return gains[best], gains[second], by_feature[best]
 
-    def split(self, depth: int, bins: np.ndarray, min_gain: float, room: int) -> list[Node]:
+    def split(self, levels: int, bins: np.ndarray, min_gain: float, room: int) -> list[Node]:
         """Cut a leaf along one feature, again and again while no other feature promises more.
 
         The parts' histograms of that feature are known, so these cuts need no further pass.
         """
         candidates, self.bins = len(self.bins), histograms.as_bins()
-        pending, made = [(self, depth, bins)], []
+        pending, made = [(self, levels, bins)], []
         while pending:
-            node, depth, bins = pending.pop(0)
+            node, levels, bins = pending.pop(0)
             gain, cut = histograms.best_cut(bins, candidates)
-            if not gain or gain < min_gain or depth >= MAX_DEPTH or room <= 0:
+            if not gain or gain < min_gain or levels <= 0 or room <= 0:
                 made.append(node)
                 continue
             room -= 1
@@ -99,7 +108,7 @@ class Node:
             for part in (bins[:cut], bins[cut:]):
                 child = Node(float(part[:, COUNT].sum()), float(part[:, SUM].sum()))
                 node.children.append(child)
-                pending.append((child, depth + 1, part))
+                pending.append((child, levels - 1, part))
         return made
 
     def state(self) -> dict:
@@ -132,15 +141,16 @@ def _listing(nodes: Sequence[Node]) -> list[dict]:
 
 
 class AdaptiveTree:
-    def __init__(self, root: Node, replaced: int = 0):
+    def __init__(self, root: Node, replaced: int = 0, limits: TreeLimits = TreeLimits()):
         self.root = root
+        self.limits = limits
         # How many branches have lost to their rivals so far.
         self.replaced = replaced
         # The errors on the last batch, made before it was learned.
         self.last_errors = Errors()
 
     @classmethod
-    def continuing(cls, model: TreeModel) -> AdaptiveTree:
+    def continuing(cls, model: TreeModel, limits: TreeLimits = TreeLimits()) -> AdaptiveTree:
         """Go on from a stored tree, whose leaves count as the smallest that can be made."""
         weight = MIN_LEAF_SAMPLES if model.values.any() else 0
         splits, scaler = model.splits, model.scaler
@@ -153,11 +163,11 @@ class AdaptiveTree:
             threshold = float(splits.threshold[at] * scaler.sd[feature] + scaler.mean[feature])
             return Node(left.count + right.count, 0.0, feature, threshold, [left, right])
 
-        return cls(branch(0))
+        return cls(branch(0), limits=limits)
 
     @classmethod
-    def from_state(cls, state: Mapping) -> AdaptiveTree:
-        return cls(Node.from_state(state["root"]), state["replaced"])
+    def from_state(cls, state: Mapping, limits: TreeLimits = TreeLimits()) -> AdaptiveTree:
+        return cls(Node.from_state(state["root"]), state["replaced"], limits)
 
     def state(self) -> dict:
         return {"root": self.root.state(), "replaced": self.replaced}
@@ -174,26 +184,30 @@ class AdaptiveTree:
 
     def learn(self, samples: DataFrame) -> None:
         """Test the tree on a batch, judge its branches, and grow it, in a few passes."""
-        known = dict.fromkeys(self._view(rivals=False) + self._view(rivals=True))
-        errors = self._take_in(samples, [node for node in known if not node.children])
-        self.last_errors = self.root.record(errors)
-        challengers: list[Node] = []
-        self.root = self._judge(self.root, challengers)
-        sprouts = challengers + self._grow()
-        for _ in range(PASSES_PER_BATCH - 1):
-            if not sprouts:
-                break
-            for leaf, seen in self._take_in(samples, sprouts).items():
-                # The halves of a split have their values already; a new rival gets its first.
-                if not leaf.count:
-                    leaf.count, leaf.total = seen.count, seen.signed
-            sprouts = self._grow()
+        self.learn_together([self], samples.withColumn("learner", F.lit(0)))
+
+    @staticmethod
+    def learn_together(trees: Sequence[AdaptiveTree], samples: DataFrame) -> None:
+        """:meth:`learn` in shared passes. A sample's ``learner`` is the position of its tree."""
+        growing = {number: tree._leaves() for number, tree in enumerate(trees)}
+        passes = 0
+        while growing:
+            surveys = {number: trees[number]._survey(leaves) for number, leaves in growing.items()}
+            passes += 1
+            for number, measured in histograms.measure_leaves(samples, surveys).items():
+                tree = trees[number]
+                sprouts = tree._take_in(growing.pop(number), measured, is_test=passes == 1)
+                if sprouts and passes < tree.limits.passes:
+                    growing[number] = sprouts
 
     def _view(self, rivals: bool) -> list[Node]:
         return [node for node, _ in self.root.walk(rivals=rivals)]
 
-    def _take_in(self, samples: DataFrame, leaves: Sequence[Node]) -> dict[Node, Errors]:
-        """Add the samples that reach these leaves to their bins, and return the leaves' errors."""
+    def _leaves(self) -> list[Node]:
+        known = dict.fromkeys(self._view(rivals=False) + self._view(rivals=True))
+        return [node for node in known if not node.children]
+
+    def _survey(self, leaves: Sequence[Node]) -> Survey:
         serving, challenging = self._view(rivals=False), self._view(rivals=True)
         # A leaf that both views share is measured on the first only.
         unrouted = {leaf: number for number, leaf in enumerate(leaves)}
@@ -201,11 +215,24 @@ class AdaptiveTree:
             Route(Splits(_listing(nodes)), np.array([unrouted.pop(node, -1) for node in nodes]))
             for nodes in ([serving] if serving == challenging else [serving, challenging])
         ]
-        values, errors = np.array([leaf.value for leaf in leaves]), {}
-        for number, bins, seen in histograms.measure_leaves(samples, routes, values):
+        return Survey(routes, np.array([leaf.value for leaf in leaves]))
+
+    def _take_in(
+        self, leaves: Sequence[Node], measured: Sequence[LeafMeasure], is_test: bool
+    ) -> list[Node]:
+        """Add one pass to the leaves' bins and grow; return the leaves that are new since."""
+        errors: dict[Node, Errors] = {}
+        for number, bins, seen in measured:
             leaf = leaves[number]
             leaf.bins, errors[leaf] = histograms.merged_bins(leaf.bins, bins), seen
-        return errors
+            # The halves of a split have their values already; a new rival gets its first.
+            if not is_test and not leaf.count:
+                leaf.count, leaf.total = seen.count, seen.signed
+        challengers: list[Node] = []
+        if is_test:
+            self.last_errors = self.root.record(errors)
+            self.root = self._judge(self.root, challengers)
+        return challengers + self._grow()
 
     def _judge(self, node: Node, challengers: list[Node]) -> Node:
         """Start, settle or drop challenges; return the branch that serves from now on."""
@@ -236,7 +263,7 @@ class AdaptiveTree:
         """Whether the serving tree stays within its size if the rival takes over."""
         branches = (self.root, challenged.rival, challenged)
         now, added, removed = (len(list(branch.walk())) for branch in branches)
-        return now + added - removed <= max(now, 2 * MAX_LEAVES - 1)
+        return now + added - removed <= max(now, 2 * self.limits.leaves - 1)
 
     def _grow(self) -> list[Node]:
         """Split leaves while there is room, those that gain most first; return the new ones."""
@@ -244,12 +271,12 @@ class AdaptiveTree:
         for rivals in (False, True):
             serving = set(self._view(rivals=False)) if rivals else set()
             leaves = {n: depth for n, depth in self.root.walk(rivals=rivals) if not n.children}
-            room = MAX_LEAVES - len(leaves)
+            room = self.limits.leaves - len(leaves)
             options = {leaf: leaf.best_feature() for leaf in leaves if leaf not in serving}
             for leaf in sorted(options, key=lambda leaf: -options[leaf][0]):
                 gain, runner_up, bins = options[leaf]
-                if gain and room > 0 and leaves[leaf] < MAX_DEPTH:
-                    made = leaf.split(leaves[leaf], bins, runner_up, room)
+                if gain and room > 0 and leaves[leaf] < self.limits.depth:
+                    made = leaf.split(self.limits.depth - leaves[leaf], bins, runner_up, room)
                     room -= len(made) - 1
                     sprouts += made
         return sprouts

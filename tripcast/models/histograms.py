@@ -6,7 +6,7 @@ A leaf's histograms are one array with a row per bin, sorted by feature and uppe
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +48,19 @@ class Route(NamedTuple):
     leaf_numbers: np.ndarray
 
 
+class Survey(NamedTuple):
+    """What to measure of one tree: the routes to its leaves, and what each of those predicts."""
+
+    routes: Sequence[Route]
+    leaf_values: np.ndarray
+
+
+class LeafMeasure(NamedTuple):
+    number: int
+    bins: np.ndarray
+    errors: Errors
+
+
 def as_bins(rows: Sequence = ()) -> np.ndarray:
     return np.reshape(rows, (-1, len(BIN_COLUMNS)))
 
@@ -61,36 +74,41 @@ def _bin_edge(value: Column) -> Column:
     return F.ceil(clipped / width) * width
 
 
-def _routed(samples: DataFrame, routes: Sequence[Route], leaf_values: np.ndarray) -> DataFrame:
+def _routed(samples: DataFrame, surveys: Mapping[int, Survey]) -> DataFrame:
     """The samples, once per route, with the ``leaf`` that they reach and what it ``predicted``."""
 
+    def down_one_tree(own: pa.RecordBatch, survey: Survey) -> Iterator[pa.RecordBatch]:
+        points = feature_matrix(own)
+        for splits, leaf_numbers in survey.routes:
+            leaf = leaf_numbers[splits.leaf_of(points)]
+            reached, leaf = own.filter(leaf >= 0), leaf[leaf >= 0]
+            reached = reached.append_column("leaf", pa.array(leaf))
+            yield reached.append_column("predicted", pa.array(survey.leaf_values[leaf]))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = feature_matrix(batch)
-            for splits, leaf_numbers in routes:
-                leaf = leaf_numbers[splits.leaf_of(points)]
-                reached, leaf = batch.filter(leaf >= 0), leaf[leaf >= 0]
-                reached = reached.append_column("leaf", pa.array(leaf))
-                yield reached.append_column("predicted", pa.array(leaf_values[leaf]))
-
-    numbers = samples.select(*feature_numbers(), "duration")
+            for learner, rows in positions_by_label(batch["learner"].to_numpy()):
+                yield from down_one_tree(batch.take(rows), surveys[learner])
+
+    wanted = samples.where(F.col("learner").isin(list(surveys)))
+    numbers = wanted.select("learner", *feature_numbers(), "duration")
     schema = f"{numbers.schema.toNullable().toDDL()}, leaf bigint, predicted double"
     return numbers.mapInArrow(route, schema)
 
 
 def measure_leaves(
-    samples: DataFrame, routes: Sequence[Route], leaf_values: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, Errors]]:
-    """One pass over the samples: the number, bins and errors of every leaf that some reach.
+    samples: DataFrame, surveys: Mapping[int, Survey]
+) -> dict[int, list[LeafMeasure]]:
+    """One pass for all trees: the leaves that samples reach, by the samples' ``learner`` number.
 
     What is collected is bounded by the number of leaves and bins, not by that of the samples.
     """
     label = F.col("duration")
     residual = label - F.col("predicted")
     sums = (
-        _routed(samples, routes, leaf_values)
+        _routed(samples, surveys)
         .select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
-        .groupBy("leaf", "feature", _bin_edge(F.col("value")).alias("edge"))
+        .groupBy("learner", "leaf", "feature", _bin_edge(F.col("value")).alias("edge"))
         .agg(
             F.count("*").alias("count"),
             F.sum(label).alias("sum"),
@@ -102,10 +120,14 @@ def measure_leaves(
         .toArrow()
     )
     bins, errors = (as_matrix(sums.select(part).columns) for part in (BIN_COLUMNS, Errors._fields))
-    for leaf, rows in positions_by_label(sums["leaf"].to_numpy()):
-        # Every feature's bins hold all of the leaf's samples, so one feature gives the totals.
-        once = rows[bins[rows, FEATURE] == 0]
-        yield leaf, bins[rows], Errors(*errors[once].sum(axis=0).tolist())
+    leaves, measured = sums["leaf"].to_numpy(), {learner: [] for learner in surveys}
+    for learner, own in positions_by_label(sums["learner"].to_numpy()):
+        for leaf, places in positions_by_label(leaves[own]):
+            rows = own[places]
+            # Every feature's bins hold all of the leaf's samples, so one feature gives the totals.
+            totals = errors[rows[bins[rows, FEATURE] == 0]].sum(axis=0)
+            measured[learner].append(LeafMeasure(leaf, bins[rows], Errors(*totals.tolist())))
+    return measured
 
 
 def merged_bins(old: np.ndarray, new: np.ndarray) -> np.ndarray:

@@ -4,18 +4,23 @@ Spark reduces a batch to a summary (moments, the latest samples, histograms per
 that summary is merged into the state. States are plain JSON, so a job can save one per batch.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import feature_numbers
 from tripcast.functions.times import epoch_micros
-from tripcast.models.adaptive_tree import AdaptiveTree
+from tripcast.models.adaptive_tree import AdaptiveTree, TreeLimits
 from tripcast.models.moments import Moments
 from tripcast.models.payloads import MAX_POINTS, WIDTH, LinearModel, Model, NeighborModel, TreeModel
+from tripcast.session import concurrently
 
 # A payload holds no statistics to go on from. A stored linear model counts as this many samples.
 PRIOR_SAMPLES = 100
@@ -29,9 +34,9 @@ class Learner:
     def __init__(self):
         self.moments = Moments.empty()
 
-    def learn(self, samples: DataFrame, moments: Moments) -> None:
-        """Take in complete samples, whose moments the caller has already computed."""
-        self.moments += moments
+    @staticmethod
+    def scan(learners: Sequence[Learner], samples: DataFrame) -> None:
+        """Take in what the moments do not tell. ``learner`` is the position of a sample's own."""
 
     def model(self) -> Model:
         raise NotImplementedError
@@ -81,13 +86,17 @@ class NeighborLearner(Learner):
         stored = enumerate(zip(features.tolist(), start.durations.tolist()), np.iinfo(np.int64).min)
         self.window = [WindowEntry(long_ago, "", *sample) for long_ago, sample in stored]
 
-    def learn(self, samples: DataFrame, moments: Moments) -> None:
-        super().learn(samples, moments)
-        latest = samples.orderBy(F.desc("drop_off_at"), F.desc("trip_id")).limit(MAX_POINTS)
-        entries = latest.select(
-            epoch_micros("drop_off_at"), "trip_id", F.array(*feature_numbers()), "duration"
-        )
-        self.window = sorted([*self.window, *starmap(WindowEntry, entries.collect())])[-MAX_POINTS:]
+    @staticmethod
+    def scan(learners: Sequence[NeighborLearner], samples: DataFrame) -> None:
+        # Spark cuts each partition down to its own latest before the shuffle.
+        by_age = Window.partitionBy("learner").orderBy(F.desc("drop_off_at"), F.desc("trip_id"))
+        ranked = samples.withColumn("recency", F.row_number().over(by_age))
+        entry = [epoch_micros("drop_off_at"), "trip_id", F.array(*feature_numbers()), "duration"]
+        latest = ranked.where(F.col("recency") <= MAX_POINTS).select("learner", *entry)
+        for number, *fields in latest.collect():
+            learners[number].window.append(WindowEntry(*fields))
+        for learner in learners:
+            learner.window = sorted(learner.window)[-MAX_POINTS:]
 
     def model(self) -> NeighborModel:
         # A handful of new samples would make a worse scaler than the stored one.
@@ -110,13 +119,13 @@ class NeighborLearner(Learner):
 class TreeLearner(Learner):
     """Goes on growing the stored tree, and replaces branches when traffic drifts."""
 
-    def __init__(self, start: TreeModel):
+    def __init__(self, start: TreeModel, limits: TreeLimits):
         super().__init__()
-        self.tree = AdaptiveTree.continuing(start)
+        self.tree = AdaptiveTree.continuing(start, limits)
 
-    def learn(self, samples: DataFrame, moments: Moments) -> None:
-        super().learn(samples, moments)
-        self.tree.learn(samples)
+    @staticmethod
+    def scan(learners: Sequence[TreeLearner], samples: DataFrame) -> None:
+        AdaptiveTree.learn_together([learner.tree for learner in learners], samples)
 
     def model(self) -> TreeModel:
         return TreeModel.from_unscaled(self.moments.scaler(), self.tree.nodes())
@@ -126,14 +135,34 @@ class TreeLearner(Learner):
 
     def restore(self, state: dict) -> None:
         super().restore(state)
-        self.tree = AdaptiveTree.from_state(state["tree"])
+        self.tree = AdaptiveTree.from_state(state["tree"], self.tree.limits)
 
 
-def learner_for(start: Model) -> Learner:
+def learner_for(start: Model, tree_limits: TreeLimits = TreeLimits()) -> Learner:
     """A learner of the model's own kind that takes it as its starting point."""
     learners = {
         LinearModel.kind: LinearLearner,
-        TreeModel.kind: TreeLearner,
+        TreeModel.kind: partial(TreeLearner, limits=tree_limits),
         NeighborModel.kind: NeighborLearner,
     }
     return learners[start.kind](start)
+
+
+def teach(
+    learners: Mapping[str, Learner], samples: DataFrame, moments: Mapping[str, Moments]
+) -> None:
+    """Teach each learner the complete samples of its ``model``, whose moments are given.
+
+    Learners of one kind share their passes over the samples.
+    """
+    kinds: dict[type[Learner], list[str]] = {}
+    for name, learner in learners.items():
+        learner.moments += moments[name]
+        kinds.setdefault(type(learner), []).append(name)
+
+    def scan(kind: type[Learner], names: list[str]) -> None:
+        position = F.array_position(F.lit(names), F.col("model")) - 1
+        own = samples.where(F.col("model").isin(names)).withColumn("learner", position)
+        kind.scan([learners[name] for name in names], own)
+
+    concurrently(samples.sparkSession, (partial(scan, *kind) for kind in kinds.items()))

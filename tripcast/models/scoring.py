@@ -59,6 +59,16 @@ def _broadcast_scoring(payloads: Broadcast):
     return predict
 
 
+def can_score(payload: Column | str = "payload") -> Column:
+    """True for a payload that has all that scoring needs."""
+
+    @F.arrow_udf("boolean")
+    def parses(payloads: pa.Array) -> pa.Array:
+        return pa.array([parse_payload(text.as_py()) is not None for text in payloads], pa.bool_())
+
+    return parses(payload)
+
+
 def _score_lane(rows: pa.Table, version: pa.Table) -> pa.Table:
     model = parse_payload(version["payload"][0].as_py()) if len(version) else None
     if model is None:
@@ -71,7 +81,7 @@ class Scorer:
 
     If the payloads fit within ``max_broadcast_bytes`` they travel to the rows, and linear models
     alone need no Python at all. Otherwise rows and payloads meet in a shuffle, with a busy
-    version spread over many tasks. A version that cannot score gives no rows, never a 0.
+    version spread over many tasks. Either way, a version that cannot score is not on offer.
     """
 
     def __init__(self, versions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -79,13 +89,16 @@ class Scorer:
         self._catalog: DataFrame | None = None
         self._payloads: Broadcast | None = None
         size = F.octet_length(F.concat_ws(" ", *VERSION, "payload"))
-        self.count, total_size = self._versions.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
-        if total_size <= max_broadcast_bytes:
+        if self._versions.agg(F.zeroifnull(F.sum(size))).first()[0] <= max_broadcast_bytes:
             loaded = {(model, number): text for model, number, text in self._versions.collect()}
             self._prepare(versions.sparkSession, loaded)
+        else:
+            self._versions = self._versions.where(can_score())
+            self.is_empty = self._versions.isEmpty()
 
     def _prepare(self, spark: SparkSession, payloads: Mapping[tuple[str, int], str]) -> None:
         models = {key: model for key, text in payloads.items() if (model := parse_payload(text))}
+        self.is_empty = not models
         if all(model.kind == LinearModel.kind for model in models.values()):
             rows = [(*key, coefficients(model)) for key, model in models.items()]
             self._catalog = local_frame(spark, rows, f"{_VERSION_COLUMNS}, {COEFFICIENTS}")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import json_fields as js
 from tripcast.functions.columns import evaluated_once
-from tripcast.functions.times import hour_start, seconds_between
-from tripcast.models.payloads import KINDS
+from tripcast.functions.times import EPOCH, hour_start, seconds_between
+from tripcast.models.payloads import KINDS, untrained_models
 from tripcast.operators.labels import absolute_error, completed_trips, predicted_value
 from tripcast.operators.records import first_records, stack
 from tripcast.operators.spreading import join_lookup
@@ -30,6 +30,12 @@ def uploads(
     return local_frame(spark, rows, TABLES["model_store"]).coalesce(1)
 
 
+def untrained_store(spark: SparkSession) -> DataFrame:
+    """A model store with version 0 of the three models."""
+    payloads = [(name, 0, model.payload(0)) for name, model in untrained_models().items()]
+    return uploads(spark, payloads, EPOCH)
+
+
 def model_store_at(folder: Location) -> AppendTable:
     """A model store that jobs can add to. Each set of uploads appears whole or not at all."""
     return AppendTable(folder, TABLES["model_store"])

@@ -141,6 +141,16 @@ def decode(topic: Topic, records: DataFrame) -> DataFrame:
     return accepted(inspect(topic, records))
 
 
+def decoded_or_rejected(topics: Mapping[Topic, DataFrame]) -> DataFrame:
+    """Every record with its ``topic``, and either typed columns or, as ``rejected``, its bytes."""
+    return stack(
+        inspect(topic, records)
+        .select("typed.*", *ARRIVAL, rejection(topic).alias("rejected"))
+        .withColumn("topic", F.lit(topic.name))
+        for topic, records in topics.items()
+    )
+
+
 def rejected_records(topics: Mapping[Topic, DataFrame]) -> DataFrame:
     """Every invalid record of the given topics, once."""
     rejected = stack(refused(topic, inspect(topic, rows)) for topic, rows in topics.items())

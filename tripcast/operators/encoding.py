@@ -64,13 +64,9 @@ def end_offsets(log: DataFrame) -> list[int]:
     return list(log.agg(*map(F.zeroifnull, ends)).first())
 
 
-def place_in_topic(
-    rows: DataFrame, ends: list[int], scratch: Location, is_small: bool = False
-) -> DataFrame:
-    """Give rows their trip's ``partition_no``, and offsets that continue from ``ends``."""
+def place_in_topic(rows: DataFrame, ends: list[int], scratch: Location) -> DataFrame:
+    """Give rows their trip's ``partition_no``, and offsets from ``ends`` on by trip and model."""
     spread = rows.withColumn("partition_no", partition_of("trip_id"))
-    # Many rows are numbered as they lie and stored. Few are sorted, so a retry numbers them alike.
-    order = ["trip_id", "model"] if is_small else []
-    numbered = number_rows(spread, ["partition_no"], order, "record_offset", scratch, is_small)
+    numbered = number_rows(spread, ["partition_no"], ["trip_id", "model"], "record_offset", scratch)
     start = F.lit(ends)[F.col("partition_no")]
     return numbered.withColumn("record_offset", start + F.col("record_offset"))

@@ -3,9 +3,6 @@
 A window partitioned by model or by hour of day would send a large share of all rows to a single
 task. Here the rows are cut into ordered blocks of about equal size instead, whatever their keys.
 Each block is scanned on its own, and what the earlier blocks add is carried in afterwards.
-
-A caller that has counted its rows, and found that one task could take them all, passes ``is_small``
-and gets the plain window, which answers sooner.
 """
 
 from collections.abc import Mapping, Sequence
@@ -69,12 +66,8 @@ def running_sums(
     order: Sequence[str],
     sums: Mapping[str, Column],
     scratch: Location | None = None,
-    is_small: bool = False,
 ) -> DataFrame:
     """Add each term's sum over the group's rows up to and including this one. Nulls add 0."""
-    if is_small:
-        so_far = _rows_so_far(keys, order)
-        return rows.withColumns({n: F.zeroifnull(F.sum(sums[n]).over(so_far)) for n in sums})
     return sums_over_blocks(ordered_blocks(rows, [*keys, *order], scratch), keys, order, sums)
 
 
@@ -84,17 +77,13 @@ def number_rows(
     order: Sequence[str],
     name: str,
     scratch: Location | None = None,
-    is_small: bool = False,
 ) -> DataFrame:
-    """Number each group's rows from 0 without gaps, with one shuffle, or none if any order will do.
+    """Number each group's rows from 0 without gaps, with one shuffle.
 
     ``keys`` must have a fixed, small number of values, like the partitions of a topic: the table
     of block starts, which is broadcast, has at most one row per value and task.
     """
-    if is_small:
-        place = F.row_number().over(_rows_so_far(keys, order))
-        return rows.withColumn(name, place.cast("bigint") - 1)
-    ranged = rows.repartitionByRange(*keys, *order) if order else rows
+    ranged = rows.repartitionByRange(*keys, *order)
     places = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     blocks = materialize(ranged.sortWithinPartitions(*keys, *order).withColumns(places), scratch)
     sizes = blocks.groupBy(*keys, BLOCK).agg(F.count("*").alias("rows"), F.min(name).alias("first"))
@@ -116,7 +105,6 @@ def totals_before(
     keep: Sequence[str],
     asks: Column | bool = True,
     scratch: Location | None = None,
-    is_small: bool = False,
 ) -> DataFrame:
     """Per row, the ``known_count`` and ``known_sum`` of its key's values before ``asked_at``.
 
@@ -136,7 +124,7 @@ def totals_before(
         F.when(~tells, F.struct(*keep)).alias("_row"),
     )
     sums = {"known_count": tells.cast("bigint"), "known_sum": F.col("_value")}
-    scanned = running_sums(events, [key], ["_at", "_tells", "_spread"], sums, scratch, is_small)
+    scanned = running_sums(events, [key], ["_at", "_tells", "_spread"], sums, scratch)
     return scanned.where(~tells).select(key, "_row.*", *sums)
 
 

@@ -4,14 +4,15 @@ Jobs whose results depend on the order of arrival are fed by a replay; the other
 tables' files directly. To keep a job running, or to resume one, use the command line.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.operators.labels import completed_trips
-from tripcast.plans.topics import decode_drop_offs, decode_pick_ups
 from tripcast.sources.storage import fresh_folder
 from tripcast.sources.tables import read_logs, read_table
 from tripcast.streaming.accuracy import BestModel, ModelPerf, WindowedModelPerf
-from tripcast.streaming.features import FeatureChanges, HourlySpeed
+from tripcast.streaming.feature_feed import FeatureChanges
+from tripcast.streaming.features import HourlySpeed
 from tripcast.streaming.history import consume_stored, replay_stored
 from tripcast.streaming.inference import InferenceService
 from tripcast.streaming.ingest import IngestService
@@ -19,19 +20,19 @@ from tripcast.streaming.labels import BoundedLearningQueue, LearningQueue
 from tripcast.streaming.learning import LearningService
 from tripcast.streaming.loop import PredictLearnLoop
 from tripcast.streaming.monitoring import MonitoringService
+from tripcast.streaming.rollout import ModelRollout
 from tripcast.streaming.single_models import OnlineLinear, OnlineNeighbors, OnlineTree
 from tripcast.streaming.tracking import FirstSeenTrips, HotKeys, LabelTimeouts, TripStatus
 
-# Models improve only from one slice of a replay to the next, so these two get more slices.
-LOOP_SLICES = 3
-TREE_SLICES = 6
+# Trees grow, and models are handed over, from one slice of a replay to the next. Jobs that show
+# this are cut by the logs' own clock, so that neither the cluster nor the volume changes a row.
+LEARNING_STEP = timedelta(days=1)
 
 
 def ingest_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topics into copies of the typed tables; return the tally for each partition."""
     service = IngestService(fresh_folder(spark, "ingest"), read_logs(spark, data_dir))
-    # Stored files may each span all offsets, so every further batch would read all receipts again.
-    return consume_stored(service, data_dir, at_once=True)
+    return replay_stored(service, data_dir)
 
 
 def inference_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +43,12 @@ def inference_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_stored(service, data_dir)
 
 
-def learning_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_service(
+    spark: SparkSession, data_dir: str, step: timedelta = LEARNING_STEP
+) -> DataFrame:
     """Train the stored models on the topics and publish them; return a report on each."""
     store = read_table(spark, data_dir, "model_store")
-    return replay_stored(LearningService(fresh_folder(spark, "learning"), store), data_dir)
+    return replay_stored(LearningService(fresh_folder(spark, "learning"), store), data_dir, step)
 
 
 def monitoring_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +56,18 @@ def monitoring_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return consume_stored(MonitoringService(fresh_folder(spark, "monitoring")), data_dir)
 
 
-def predict_learn_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_learn_loop(
+    spark: SparkSession, data_dir: str, step: timedelta = LEARNING_STEP
+) -> DataFrame:
     """Predict, learn and monitor from untrained models; return each prediction with its label."""
     # A slice covers far more than the usual wait between uploads, so models go over after each.
     loop = PredictLearnLoop(fresh_folder(spark, "loop"), refresh_seconds=0)
-    predictions = replay_stored(loop, data_dir, LOOP_SLICES, warm_up=True)
-    trips = completed_trips(decode_pick_ups(spark, data_dir), decode_drop_offs(spark, data_dir))
-    return predictions.join(trips.select("trip_id", "duration"), "trip_id", "left")
+    return replay_stored(loop, data_dir, step)
+
+
+def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each trip with the model versions that were live then, or as soon as one is."""
+    return replay_stored(ModelRollout(fresh_folder(spark, "rollout")), data_dir)
 
 
 def stream_first_seen_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +136,8 @@ def stream_neighbor_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_stored(OnlineNeighbors(fresh_folder(spark, "online-neighbors")), data_dir)
 
 
-def adaptive_tree_online(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the adaptive tree on the stream; return its error and shape after each batch."""
-    return replay_stored(OnlineTree(fresh_folder(spark, "online-tree")), data_dir, TREE_SLICES)
+def adaptive_tree_online(
+    spark: SparkSession, data_dir: str, step: timedelta = LEARNING_STEP
+) -> DataFrame:
+    """Train the adaptive tree on the stream; return its error and shape after each step."""
+    return replay_stored(OnlineTree(fresh_folder(spark, "online-tree")), data_dir, step)

@@ -1,7 +1,7 @@
 """The final results of :mod:`.streams` in DuckDB SQL, where no batch query states them already."""
 
 from tripcast.plans.monitoring_sql import OPERATION_TILES
-from tripcast.plans.shared_sql import DECODED_TRIPS, RECORDS, SCORING, SIX, TRIPS, VERSIONS
+from tripcast.plans.shared_sql import DECODED_TRIPS, RECORDS, SCORING, SIX, TRIPS, VERSIONS, seconds
 
 INGEST_TOPICS = f"""
     WITH {RECORDS},
@@ -53,6 +53,33 @@ INFERENCE_SERVICE = f"""
     {SCORING}
     SELECT trip_id, model, {SIX}, prediction FROM asked JOIN scored USING (trip_id, model)"""
 
+STREAM_MODEL_ROLLOUT = f"""
+    WITH RECURSIVE {TRIPS}, {VERSIONS},
+    live AS (
+        SELECT model, model_version,
+            time_bucket(INTERVAL 30 SECOND, updated_at + INTERVAL 29999999 MICROSECOND) AS live_at
+        FROM usable
+        WHERE list_has_all(json_keys(payload), ['mean', 'sd'] || CASE kind
+            WHEN 'linear' THEN ['weights', 'intercept'] WHEN 'tree' THEN ['nodes']
+            ELSE ['k', 'points', 'durations'] END)
+    ),
+    frozen AS (
+        SELECT *, greatest(received_at, (SELECT min(live_at) FROM live)) AS scored_at, (
+            SELECT coalesce(avg(past.speed), 0) FROM rides AS past
+            WHERE past.pick_up_hour = rides.pick_up_hour
+                AND past.received_at < rides.received_at AND past.arrived_at < rides.received_at
+        ) AS avg_speed_by_hour
+        FROM rides
+    ),
+    asked AS (
+        SELECT trip_id, {SIX}, received_at, scored_at, model, max(model_version) AS model_version
+        FROM frozen JOIN live ON live_at <= scored_at GROUP BY ALL
+    ),
+    {SCORING}
+    SELECT trip_id, model, asked.model_version, scored_at,
+        {seconds("received_at", "scored_at")} AS waited_seconds, prediction
+    FROM asked JOIN scored USING (trip_id, model)"""
+
 # The dashboard of the monitoring service without ``delta``, which depends on when it refreshed.
 DASHBOARD_FIGURES = f"""
     WITH {DECODED_TRIPS}
@@ -101,6 +128,15 @@ LABELS_AVAILABLE = f"""
     ) AS labels_available
     FROM rides"""
 
+# When each trip was inserted into the feature view, and when a prediction removed it.
+STAYS_IN_THE_FEATURE_VIEW = f"""
+    WITH {TRIPS}
+    SELECT trip_id, received_at AS entered_at, left_at
+    FROM departures LEFT JOIN (
+        SELECT trip_id, min(received_at) AS left_at FROM predictions GROUP BY trip_id
+    ) USING (trip_id)
+    WHERE left_at IS NULL OR left_at > entered_at"""
+
 STREAM_TRIP_STATUS = f"""
     WITH {TRIPS},
     offers AS (

@@ -10,6 +10,7 @@ from tripcast.operators.operations import ops_perf
 from tripcast.schemas import TABLES, TOPICS, TYPED_TABLES
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, read_table, table_file
+from tripcast.streaming.monitoring import Dashboard
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -17,6 +18,7 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
     A missing typed table is decoded from its topic. Given all three, the views ``features``,
     ``completed_trips``, ``learning_queue``, ``model_perf`` and ``ops_perf`` are registered too.
+    In the folder of a monitoring service or a loop, the last two show its latest refresh.
     """
     folder = Location(spark, data_dir)
     present = [name for name in TABLES if (folder / table_file(name)).exists()]
@@ -33,6 +35,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
             "model_perf": mean_errors(judged_predictions(logs)),
             "ops_perf": ops_perf(logs),
         }
+    for service in (folder, folder / "monitoring"):
+        if (service / Dashboard.TABLE).exists():
+            views |= Dashboard(service).views()
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return list(views)

@@ -5,11 +5,10 @@ times inside them. A replay therefore cuts the logs into slices of ``received_at
 slice at a time into a folder that the streams follow.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.times import EPOCH, epoch_micros
@@ -21,44 +20,57 @@ SLICE = "until"
 MIN_FILE_ROWS = 5000
 # Up to this many slices, each task writes its own part of every slice and nothing is shuffled.
 MAX_SLICES_PER_TASK = 8
-# The sizes of the first slices of a warm-up, relative to the later ones.
-WARM_UP = (0.25, 0.5)
 
+# A number of about equal slices, or the length of each on the logs' own clock.
+Slicing = int | timedelta
+
+
+def _first_not_below(value: Column, ends: Sequence[int]) -> Column:
+    if len(ends) == 1:
+        return F.lit(ends[0]).cast("bigint")
+    early, late = ends[: len(ends) // 2], ends[len(ends) // 2 :]
+    in_early = F.when(value <= early[-1], _first_not_below(value, early))
+    return in_early.otherwise(_first_not_below(value, late))
 
-class Replay:
-    """A replay of ``logs`` in about equal ``slices``, which resumes if ``folder`` holds one.
 
-    With ``warm_up`` the first slices are shorter, so that untrained models get labels early.
-    """
+def _slice_ends(records: DataFrame, slices: Slicing) -> tuple[Column, int, int]:
+    """The end of each record's slice, the number of slices with records, and that of records."""
+    arrival = epoch_micros("received_at")
+    if isinstance(slices, timedelta):
+        length = slices // timedelta(microseconds=1)
+        own_end = arrival - F.pmod(arrival, F.lit(length)) + (length - 1)
+        filled, count = records.agg(F.count_distinct(own_end), F.count("*")).first()
+        return own_end, max(filled, 1), count
+    shares = [(number + 1) / slices for number in range(slices)]
+    quantiles, last, count = records.agg(
+        F.percentile_approx(arrival, shares, 100 * slices), F.max(arrival), F.count("*")
+    ).first()
+    ends = sorted({*quantiles[:-1], last}) if count else [0]
+    return _first_not_below(arrival, ends), len(ends), count
+
+
+class Replay:
+    """A replay of ``logs``, which resumes if ``folder`` holds one. Empty slices are skipped."""
 
-    def __init__(
-        self, folder: Location, logs: Mapping[str, DataFrame], slices: int, warm_up: bool = False
-    ):
+    def __init__(self, folder: Location, logs: Mapping[str, DataFrame], slices: Slicing):
         self._columns = {table: log.columns for table, log in logs.items()}
         self._records = stack(log.withColumn("log", F.lit(table)) for table, log in logs.items())
         self._waiting = folder / "waiting"
         self._released = (folder / "released").make_folder()
         if not self._waiting.exists():
-            sizes = [*(WARM_UP if warm_up else ()), *[1.0] * slices][:slices]
             draft = OwnFolder(folder)
-            self._cut(draft, [end / sum(sizes) for end in accumulate(sizes)])
+            self._cut(draft, slices)
             draft.publish(self._waiting)
         self._until = max(self._released.numbered(f"{SLICE}="), default=None)
 
-    def _cut(self, target: Location, shares: list[float]) -> None:
-        """Write slices that end after about these shares of all records."""
-        arrival = epoch_micros("received_at")
-        quantiles, last, count = self._records.agg(
-            F.percentile_approx(arrival, shares, 100 * len(shares)), F.max(arrival), F.count("*")
-        ).first()
-        ends = sorted({*quantiles[:-1], last}) if count else [0]
-        own_end = F.coalesce(*(F.when(arrival <= end, F.lit(end).cast("bigint")) for end in ends))
+    def _cut(self, target: Location, slices: Slicing) -> None:
+        own_end, filled, count = _slice_ends(self._records, slices)
         sliced = self._records.withColumn(SLICE, own_end)
-        if len(ends) > MAX_SLICES_PER_TASK:
+        if filled > MAX_SLICES_PER_TASK:
             sliced = sliced.hint("rebalance", SLICE, "log")
         # Enough files for every core to have a part in each slice, even if the logs are one file.
         cores = target.spark.sparkContext.defaultParallelism
-        file_rows = max(MIN_FILE_ROWS, count // (len(ends) * cores))
+        file_rows = max(MIN_FILE_ROWS, count // (filled * cores))
         writer = sliced.write.partitionBy(SLICE, "log").option("maxRecordsPerFile", file_rows)
         writer.parquet(target.path)
 

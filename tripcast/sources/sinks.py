@@ -6,10 +6,10 @@ batch number and shows it only when complete, so a repeated batch changes nothin
 
 import json
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,16 @@ class AppendTable(_ParquetBatches):
     def append(self, batch_id: int, rows: DataFrame) -> None:
         self._write_once(batch_id, rows)
 
+    def append_parts(self, batch_id: int, parts: Iterable[DataFrame]) -> None:
+        """Append a new batch that is made one part after another. All parts appear at once."""
+
+        def write(draft: Location) -> None:
+            draft.make_folder()
+            for part in parts:
+                part.select(*self.columns).write.parquet(draft.path, mode="append")
+
+        self._commit(batch_id, write)
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless an earlier run did."""
         if not self.has(SEED_BATCH):
@@ -103,8 +113,8 @@ class AppendTable(_ParquetBatches):
     def read(self) -> DataFrame:
         return self.history().drop(BATCH_ID)
 
-    def follow(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+    def follow(self, **options: str | int) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
@@ -138,8 +148,13 @@ class UpsertTable:
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows, which must have distinct keys."""
         self.changes.append(batch_id, rows)
-        if (batch_id + 1) % self.merge_every == 0 and not self.merged.has(batch_id):
-            self.merged.replace(batch_id, self.read())
+        self.merge_if_due(batch_id)
+
+    def merge_if_due(self, batch_id: int, keep: Column | bool = True) -> None:
+        """Fold all changes into a new merged version, which holds the rows to ``keep``."""
+        merged_at = self.merged.last_batch()
+        if batch_id - (SEED_BATCH if merged_at is None else merged_at) >= self.merge_every:
+            self.merged.replace(batch_id, self.read().where(F.lit(keep)))
 
     def read(self) -> DataFrame:
         rows = self.changes.history()

@@ -61,7 +61,8 @@ class Location:
     def numbered(self, prefix: str) -> list[int]:
         """In ascending order, the numbers of the entries named ``prefix`` plus a number."""
         entries = self._files.globStatus((self / f"{prefix}*")._hadoop_path) or []
-        return sorted(int(entry.getPath().getName().removeprefix(prefix)) for entry in entries)
+        endings = (entry.getPath().getName().removeprefix(prefix) for entry in entries)
+        return sorted(int(ending) for ending in endings if ending.removeprefix("-").isdigit())
 
     def move_to(self, target: Location) -> None:
         """Rename to a name that is still free; nothing is ever replaced."""

@@ -1,27 +1,17 @@
-"""Jobs that keep features current: the hourly speeds, and the feature view as a change feed."""
-
-import math
-from collections.abc import Sequence
+"""Following departures, and keeping the hourly speeds current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripcast.functions.features import departure_facts, feature_columns
+from tripcast.functions.features import departure_facts
 from tripcast.operators.features import speed_by_hour
-from tripcast.schemas import FEATURE_COLUMNS, FEATURES, TYPED_TABLES
-from tripcast.sources.sinks import BATCH_ID, SavedState, SnapshotTable
-from tripcast.sources.storage import Location
-from tripcast.streaming.jobs import AppendJob, Inputs, UpsertJob
-from tripcast.streaming.trips import TRIP, final_record, follow_trips, is_new, trip_duration
+from tripcast.streaming.jobs import Inputs, UpsertJob
+from tripcast.streaming.trips import final_record, follow_trips, is_new, trip_duration
 
 HOURS_PER_DAY = 24
 
 
 def follow_departures(
-    pick_ups: DataFrame,
-    drop_offs: DataFrame,
-    predictions: DataFrame | None = None,
-    keys: Sequence[str] = TRIP,
+    pick_ups: DataFrame, drop_offs: DataFrame, predictions: DataFrame | None = None
 ) -> DataFrame:
     """The trips that a batch touches, with the facts behind their features and ``duration``.
 
@@ -34,7 +24,7 @@ def follow_departures(
     if predictions is not None:
         firsts["predicted"] = (predictions, final_record())
     facts = ["pick_up.pick_up_at", "pick_up.passenger_count", "pick_up.l1_distance"]
-    return follow_trips(firsts, keys=keys).select("*", *facts, trip_duration())
+    return follow_trips(firsts).select("*", *facts, trip_duration())
 
 
 class HourlySpeed(UpsertJob):
@@ -47,66 +37,3 @@ class HourlySpeed(UpsertJob):
     def changes(self, inputs: Inputs) -> DataFrame:
         trips = follow_departures(inputs["pick_ups"], inputs["drop_offs"])
         return speed_by_hour(trips.where(is_new("pick_up", "drop_off")))
-
-
-class FeatureChanges(AppendJob):
-    """The feature view as a feed of insertions (``diff`` 1) and retractions (-1).
-
-    A pick-up inserts a row and a prediction retracts it. When an hour's speed moves, the rows of
-    that hour are retracted and inserted again. Summed up to any batch, the feed is the view of the
-    records so far. Besides the batch, only the trips that are still waiting are read.
-    """
-
-    reads = TYPED_TABLES
-    ignores = ("model", "features", "prediction")
-    schema = f"diff int, trip_id string, {FEATURE_COLUMNS}"
-
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        self.speeds = SavedState(folder / "speeds")
-        self.waiting = SnapshotTable(
-            folder / "waiting",
-            "trip_id string, pick_up_at timestamp_ntz, passenger_count int, l1_distance double, "
-            "duration double",
-        )
-
-    def changes(self, inputs: Inputs) -> DataFrame:
-        trips = follow_departures(*(inputs[table] for table in self.reads))
-        is_waiting = F.isnull("predicted")
-        leaves = is_new("predicted") & ~is_new("pick_up")
-        touched = trips.where(F.isnotnull("pick_up") & (is_waiting | leaves))
-        return touched.select(*self.waiting.columns, is_waiting.alias("is_waiting"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.waiting.latest(before=batch_id)
-        # A trip's facts never change, except that it gains a duration or stops waiting.
-        merged = batch.unionByName(before, allowMissingColumns=True).groupBy("trip_id")
-        facts = [F.max(name).alias(name) for name in self.waiting.columns[1:]]
-        after = merged.agg(*facts, F.bool_and("is_waiting").alias("is_waiting"))
-        self.waiting.replace(batch_id, after.where("is_waiting IS NOT FALSE"))
-        after = self.waiting.read_batch(batch_id)
-
-        old_speeds = self.speeds.load(before=batch_id) or [0.0] * HOURS_PER_DAY
-        self.speeds.save(batch_id, self._measure(after, old_speeds))
-        new_speeds = self.speeds.load(before=batch_id + 1)
-
-        both = self._view(before, old_speeds, -1).unionByName(self._view(after, new_speeds, 1))
-        feed = both.groupBy("trip_id", *FEATURES).agg(F.sum("diff").cast("int").alias("diff"))
-        self.output.append(batch_id, feed.where("diff != 0"))
-
-    @staticmethod
-    def _measure(waiting: DataFrame, old_speeds: Sequence[float]) -> list[float]:
-        """The hourly speeds. One that differs only by the order of summation stays as it was."""
-        speeds = [0.0] * HOURS_PER_DAY
-        for hour, _, speed in speed_by_hour(waiting).collect():
-            is_same = math.isclose(speed, old_speeds[hour], rel_tol=1e-13)
-            speeds[hour] = old_speeds[hour] if is_same else speed
-        return speeds
-
-    @staticmethod
-    def _view(waiting: DataFrame, speeds: list[float], diff: int) -> DataFrame:
-        features = feature_columns(F.get(F.lit(speeds), F.hour("pick_up_at")))
-        return waiting.select("trip_id", *features, F.lit(diff).alias("diff"))
-
-    def result(self) -> DataFrame:
-        return self.output.history().select(BATCH_ID, *self.output.columns)

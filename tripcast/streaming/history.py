@@ -4,9 +4,9 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.sources.replay import Replay
+from tripcast.sources.replay import Replay, Slicing
 from tripcast.sources.storage import Location, scratch_folder
 from tripcast.sources.tables import follow_tables, read_table, table_file
 from tripcast.streaming.jobs import Inputs, RunOptions, Service
@@ -27,17 +27,17 @@ def _partitions_for(input_bytes: int) -> int:
     return 1 + input_bytes // MIN_PARTITION_BYTES
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input a micro-batch takes, where the result does not depend on that."""
+    return SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def replay_for(
-    service: Service,
-    folder: Location,
-    read: Callable[[str], DataFrame],
-    slices: int,
-    warm_up: bool = False,
+    service: Service, folder: Location, read: Callable[[str], DataFrame], slices: Slicing
 ) -> Replay:
     """A replay of the tables that a service takes in order; ``read`` gives them by name."""
-    ordered = [table for table in service.reads if table not in service.reads_at_once]
-    logs = {table: service.needed(read(table)) for table in ordered}
-    return Replay(folder, logs, slices, warm_up)
+    ordered = [table for table in service.reads if table not in service.reads_first]
+    return Replay(folder, {table: service.needed(read(table)) for table in ordered}, slices)
 
 
 def run_replay(
@@ -60,37 +60,34 @@ def run_replay(
         for _ in range(count):
             replay.release()
             service.catch_up()
-    if not replay.remaining():
-        service.end_of_input()
+        if not replay.remaining():
+            service.end_of_input()
 
 
-def replay_stored(
-    service: Service, data_dir: str, slices: int = MIN_SLICES, warm_up: bool = False
-) -> DataFrame:
+def replay_stored(service: Service, data_dir: str, slices: Slicing | None = None) -> DataFrame:
     """Run a new service over the tables of a data folder in order of arrival; return its result.
 
-    There are at least ``slices`` micro-batches, and more if the tables are large for the cluster.
-    The slices are dropped at the end; for a run that can be resumed, use :func:`run_replay`.
+    Without ``slices``, micro-batches are sized to the cluster. That suits only a service whose
+    result does not depend on them. For a run that can be resumed, use :func:`run_replay`.
     """
     spark, size = service.spark, _input_bytes(service, data_dir)
-    needed = math.ceil(size / SLICE_BYTES_PER_CORE / spark.sparkContext.defaultParallelism)
+    slices = slices or max(MIN_SLICES, math.ceil(size / batch_bytes(spark)))
     read = partial(read_table, spark, data_dir)
-    at_once = follow_tables(spark, data_dir, service.reads_at_once)
     with scratch_folder(spark) as scratch:
-        replay = replay_for(service, scratch, read, max(slices, needed), warm_up)
-        run_replay(service, replay, at_once, max_partitions=_partitions_for(size))
+        replay = replay_for(service, scratch, read, slices)
+        read_first = _in_bounded_batches(spark, data_dir, service.reads_first)
+        run_replay(service, replay, read_first, max_partitions=_partitions_for(size))
     return service.result()
 
 
-def consume_stored(service: Service, data_dir: str, at_once: bool = False) -> DataFrame:
-    """Run a service that needs no order straight over a data folder's files; return its result.
-
-    Large tables are read in several micro-batches, unless they are wanted ``at_once``.
-    """
-    per_batch = SLICE_BYTES_PER_CORE * service.spark.sparkContext.defaultParallelism
-    limits = {} if at_once else {"maxBytesPerTrigger": per_batch}
-    inputs = follow_tables(service.spark, data_dir, service.reads, **limits)
+def consume_stored(service: Service, data_dir: str) -> DataFrame:
+    """Run a service that needs no order straight over a data folder's files; return its result."""
+    inputs = _in_bounded_batches(service.spark, data_dir, service.reads)
     partitions = _partitions_for(_input_bytes(service, data_dir))
     with service.running(inputs, RunOptions(interval=0, max_partitions=partitions)):
         service.catch_up()
     return service.result()
+
+
+def _in_bounded_batches(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> Inputs:
+    return follow_tables(spark, data_dir, tables, maxBytesPerTrigger=batch_bytes(spark))

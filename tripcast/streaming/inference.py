@@ -1,198 +1,141 @@
 """The inference service: one logged prediction per new trip and stored model."""
 
-import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.features import feature_columns, speed
 from tripcast.models.catch_up import predict_for_log
 from tripcast.models.scoring import Scorer
 from tripcast.models.versions import current_versions
-from tripcast.operators.decoding import inspect, rejection
 from tripcast.operators.encoding import encode, end_offsets, place_in_topic
-from tripcast.operators.features import with_pick_up_hour
-from tripcast.operators.running import totals_before
+from tripcast.operators.records import stack
 from tripcast.schemas import (
     ARRIVAL,
     DROP_OFFS,
     FEATURE_COLUMNS,
     PICK_UPS,
     PREDICTIONS,
-    REJECTED_RECORD,
     TOPIC_PARTITIONS,
     TOPIC_RECORD,
-    TOPICS,
-    Topic,
 )
-from tripcast.session import cached
 from tripcast.sources.sinks import AppendTable, SavedState
-from tripcast.sources.storage import Location, scratch_folder
+from tripcast.sources.storage import Location
 from tripcast.sources.tables import table_file
-from tripcast.streaming.features import HOURS_PER_DAY, follow_departures
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, Inputs, StreamJob
-from tripcast.streaming.trips import any_new, is_new
-
-logger = logging.getLogger(__name__)
+from tripcast.streaming.decoding import TopicDecoder
+from tripcast.streaming.history import batch_bytes
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, Inputs, RunOptions, ServiceChain
+from tripcast.streaming.serving import ServingJob
 
 # Written beside each record, like message headers: a key cannot be split if its trip id has a '#'.
 HEADERS = ("trip_id", "model", "model_version")
-_FACTS = ("trip_id", "pick_up_at", "passenger_count", "l1_distance")
-# A batch with no more rows than this uses plain windows, which keeps the lag of live traffic low.
-SMALL_BATCH_ROWS = 200_000
-
-
-@dataclass
-class _Progress:
-    """What a batch needs of the earlier ones: speeds per hour, and offsets per partition."""
-
-    speed_counts: list[int] = field(default_factory=lambda: [0] * HOURS_PER_DAY)
-    speed_sums: list[float] = field(default_factory=lambda: [0.0] * HOURS_PER_DAY)
-    end_offsets: list[int] = field(default_factory=lambda: [0] * TOPIC_PARTITIONS)
-
-    def add_speeds(self, hours: list[Row]) -> None:
-        for hour in hours:
-            if hour.speeds:
-                self.speed_counts[hour.pick_up_hour] += hour.speeds
-                self.speed_sums[hour.pick_up_hour] += hour.speed_sum
-
-
-def _decoded_or_rejected(topic: Topic, records: DataFrame) -> DataFrame:
-    """Typed rows of all records. ``rejected`` keeps an invalid one out of its trip's group."""
-    rows = inspect(topic, records).select("typed.*", *ARRIVAL, rejection(topic).alias("rejected"))
-    return rows.fillna({"trip_id": ""})
-
-
-def _hourly_tally(batch: DataFrame) -> list[Row]:
-    """What a batch holds, per hour of departure: 25 rows at most, with that for unknown hours."""
-    hours = batch.groupBy("pick_up_hour").agg(
-        F.count("speed").alias("speeds"),
-        F.sum("speed").alias("speed_sum"),
-        F.count_if("is_wanted").alias("wanted"),
-        F.count("rejected").alias("rejected"),
-    )
-    return hours.collect()
-
-
-def _features(
-    batch: DataFrame, progress: _Progress, scratch: Location, is_small: bool
-) -> DataFrame:
-    """The features of the batch's wanted trips."""
-    known = totals_before(
-        batch,
-        key="pick_up_hour",
-        value=F.col("speed"),
-        known_at=F.col("known_at"),
-        asked_at=F.col("asked_at"),
-        keep=_FACTS,
-        asks=F.col("is_wanted"),
-        scratch=scratch,
-        is_small=is_small,
-    )
-    hour = F.col("pick_up_hour")
-    total = F.get(F.lit(progress.speed_sums), hour) + F.col("known_sum")
-    count = F.get(F.lit(progress.speed_counts), hour) + F.col("known_count")
-    return known.select("trip_id", *feature_columns(F.try_divide(total, count)))
-
-
-class InferenceService(StreamJob):
-    """Turns each newly seen pick-up into features, and logs what every current model predicts.
 
-    A trip's hourly speed comes from the trips whose two records were received before its pick-up,
-    in earlier batches or in its own, so the size of the batches changes no feature.
 
-    No trip is predicted twice. The state of a trip tells whether the prediction log that was found
-    has it, and whether its pick-up was seen before, which puts it in the service's own output.
+def own_predictions(records: DataFrame) -> DataFrame:
+    """A predictor's output as typed rows. Unlike foreign records, it needs no checks."""
+    schema = f"features struct<{FEATURE_COLUMNS}>, prediction double"
+    value = F.from_json(F.col("record_value").cast("string"), schema)
+    return records.withColumn("value", value).select(*HEADERS, "value.*", *ARRIVAL)
+
+
+class Predictor(ServingJob):
+    """Logs what every current model predicts for each new trip, as records of ``prediction_topic``.
 
-    ``load_store`` returns the model store as it is now; it is called every ``reload_seconds``.
-    Predictions go to the table ``prediction_topic`` of ``folder``. Invalid records pass through
-    the same query, so that nothing is parsed twice, and go to ``quarantine``.
+    ``load_store`` returns the model store as it is now. It is called every ``reload_seconds``, and
+    for every batch while no model can score. ``foreign_log`` holds what others have predicted.
     """
 
     def __init__(
         self,
         folder: Location,
         load_store: Callable[[], DataFrame],
-        reload_seconds: float = MODEL_REFRESH_SECONDS,
-        has_earlier_log: bool = True,
+        reload_seconds: float,
+        foreign_log: AppendTable | None = None,
     ):
         super().__init__(folder)
-        self.topics = TOPICS if has_earlier_log else (PICK_UPS, DROP_OFFS)
-        self.reads = tuple(topic.raw_table for topic in self.topics)
-        self.reads_at_once = (PREDICTIONS.raw_table,) if has_earlier_log else ()
         self.output = AppendTable(
             folder / table_file(PREDICTIONS.raw_table),
             f"{TOPIC_RECORD}, trip_id string, model string, model_version bigint",
         )
-        self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
-        self._progress = SavedState(folder / "progress")
+        self._foreign_log = foreign_log
+        self._offsets = SavedState(folder / "end_offsets")
         self._load_store = load_store
-        self._reload = Every(reload_seconds)
+        self._reload, self._retry = Every(reload_seconds), Every(reload_seconds)
         self._scorer: Scorer | None = None
 
-    def changes(self, inputs: Inputs) -> DataFrame:
-        """Trips to predict, trips whose ``speed`` became known, and newly ``rejected`` records."""
-        logs = [_decoded_or_rejected(topic, inputs[topic.raw_table]) for topic in self.topics]
-        trips = follow_departures(*logs, keys=["trip_id", "rejected"])
-        records = ["pick_up", "drop_off"]
-        is_wanted = F.isnull("rejected") & is_new("pick_up")
-        if PREDICTIONS in self.topics:
-            records.append("predicted")
-            is_wanted &= F.isnull("predicted")
-        news = with_pick_up_hour(trips).select(
-            *_FACTS,
-            "pick_up_hour",
-            is_wanted.alias("is_wanted"),
-            F.col("pick_up.received_at").alias("asked_at"),
-            F.when(is_new("pick_up", "drop_off"), speed()).alias("speed"),
-            F.greatest("pick_up.received_at", "drop_off.received_at").alias("known_at"),
-            F.when(any_new(*records), F.col("rejected")).alias("rejected"),
-        )
-        return news.where(F.col("is_wanted") | F.isnotnull("speed") | F.isnotnull("rejected"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        progress = _Progress(**(self._progress.load(before=batch_id) or {}))
-        with cached(batch):
-            hours = _hourly_tally(batch)
-            if invalid := sum(hour.rejected for hour in hours):
-                logger.info("batch %d has %d invalid records", batch_id, invalid)
-                rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
-                self.quarantine.append(batch_id, rejected)
-            if any(hour.wanted for hour in hours):
-                if not self.output.has(batch_id):
-                    self._predict(batch, batch_id, progress, hours)
-                ends = end_offsets(self.output.read_batch(batch_id))
-                progress.end_offsets = list(map(max, progress.end_offsets, ends))
-        progress.add_speeds(hours)
-        self._progress.save(batch_id, asdict(progress))
-
-    def _predict(
-        self, batch: DataFrame, batch_id: int, progress: _Progress, hours: list[Row]
-    ) -> None:
-        scorer = self._models()
-        rows = sum(hour.speeds + hour.wanted * max(scorer.count, 1) for hour in hours)
-        is_small = rows <= SMALL_BATCH_ROWS
-        with scratch_folder(self.spark) as scratch:
-            wanted = scorer.fan_out(_features(batch, progress, scratch, is_small))
-            placed = place_in_topic(wanted, progress.end_offsets, scratch, is_small)
-            logged = predict_for_log(placed, scorer, self.clock())
-            self.output.append(batch_id, encode(PREDICTIONS, logged, *HEADERS))
-
-    def _models(self) -> Scorer:
-        if self._reload.due() or self._scorer is None:
+    def can_serve(self, batch: DataFrame) -> bool:
+        if self._reload.due() or self._scorer is None or self._scorer.is_empty:
             previous, self._scorer = self._scorer, Scorer(current_versions(self._load_store()))
             if previous is not None:
                 previous.release()
-        return self._scorer
+        return not self._scorer.is_empty
+
+    def still_wanted(self, waiting: DataFrame) -> DataFrame:
+        if self._foreign_log is None:
+            return waiting
+        predicted = self._foreign_log.read().select("trip_id").distinct()
+        return waiting.join(predicted, "trip_id", "left_anti")
+
+    def _end_offsets(self, before: int) -> list[int]:
+        return self._offsets.load(before) or [0] * TOPIC_PARTITIONS
+
+    def serve(self, trips: DataFrame, batch_id: int, scratch: Location) -> DataFrame:
+        placed = place_in_topic(self._scorer.fan_out(trips), self._end_offsets(batch_id), scratch)
+        return encode(PREDICTIONS, predict_for_log(placed, self._scorer, self.clock()), *HEADERS)
+
+    def take_in(self, batch: DataFrame, batch_id: int, scratch: Location) -> None:
+        super().take_in(batch, batch_id, scratch)
+        if self.output.has(batch_id):
+            ends = end_offsets(self.output.read_batch(batch_id))
+            self._offsets.save(batch_id, list(map(max, self._end_offsets(batch_id), ends)))
+
+    def tick(self) -> None:
+        if self._retry.due() and self.has_waiting_trips():
+            self.reminders.send()
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        if self.has_waiting_trips():
+            self.reminders.send()
+            super().catch_up()
 
-    def predictions(self) -> DataFrame:
-        """The service's own output as columns. Unlike foreign records, it needs no checks."""
-        schema = f"features struct<{FEATURE_COLUMNS}>, prediction double"
-        value = F.from_json(F.col("record_value").cast("string"), schema)
-        logged = self.output.read().withColumn("value", value)
-        return logged.select(*HEADERS, "value.features.*", "value.prediction")
+
+class InferenceService(ServiceChain):
+    """Turns each newly seen pick-up into features, and logs what every current model predicts.
+
+    The prediction log that is found at the start is read to its end, in bounded batches, before the
+    first pick-up, and its trips are not predicted. Nor is any trip predicted twice. One that comes
+    before any model can score keeps its features, and is predicted after a model is uploaded.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        load_store: Callable[[], DataFrame],
+        reload_seconds: float = MODEL_REFRESH_SECONDS,
+        has_earlier_log: bool = True,
+    ):
+        super().__init__(folder)
+        self._trips = TopicDecoder(folder / "trips", (PICK_UPS, DROP_OFFS))
+        self._log = TopicDecoder(folder / "earlier_log", (PREDICTIONS,))
+        self.predictor = Predictor(folder, load_store, reload_seconds, self._log.decoded)
+        self.reads_first = (PREDICTIONS.raw_table,) if has_earlier_log else ()
+        self.reads = (PICK_UPS.raw_table, DROP_OFFS.raw_table, *self.reads_first)
+        self.parts = (*([self._log] if has_earlier_log else []), self._trips, self.predictor)
+
+    def start(self, inputs: Inputs, options: RunOptions) -> None:
+        logged = self._log.follow(maxBytesPerTrigger=batch_bytes(self.spark))
+        self.predictor.start({**self._trips.follow(), **logged}, options)
+        if self.reads_first:
+            self._log.start(inputs, options)
+            self._log.catch_up()
+            self.predictor.catch_up()
+        self._trips.start(inputs, options)
+
+    def quarantined(self) -> DataFrame:
+        """The invalid records of all topics, each once, with their bytes and the reason."""
+        return stack(decoder.quarantine.read() for decoder in (self._trips, self._log))
 
     def result(self) -> DataFrame:
-        return self.predictions().drop("model_version")
+        logged = own_predictions(self.predictor.output.read())
+        return logged.select("trip_id", "model", "features.*", "prediction")

@@ -1,14 +1,11 @@
 """The ingest service: from the raw topics into the typed tables, with a quarantine beside them."""
 
-import logging
-from contextlib import ExitStack
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.operators.decoding import accepted, inspect, refused
+from tripcast.operators.decoding import decoded_or_rejected
 from tripcast.operators.records import stack
 from tripcast.schemas import RAW_TABLES, RECORD_ID, REJECTED_RECORD, TABLES, TOPICS, Topic
 from tripcast.session import cached, concurrently
@@ -17,8 +14,6 @@ from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, table_file
 from tripcast.streaming.jobs import Inputs, StreamJob
 
-logger = logging.getLogger(__name__)
-
 RECORD = ("topic", *RECORD_ID)
 # What became of a record. The first outcome marks those that the typed tables began with.
 SEEDED, REJECTED, ALREADY_STORED, INSERTED = "seeded", "rejected", "already_stored", "inserted"
@@ -33,7 +28,8 @@ class IngestService(StreamJob):
 
     The copies make ``folder`` a data folder, and can be queried in SQL by their names. A narrow
     table of receipts says what became of every record. A batch looks up only its own ranges of
-    offsets there, which Parquet statistics find, so the service keeps no state in memory.
+    offsets there, which the statistics of the sorted files find, so the service keeps no state in
+    memory. Records are decoded before any shuffle, and only rejected ones keep their bytes.
     """
 
     reads = RAW_TABLES
@@ -61,10 +57,10 @@ class IngestService(StreamJob):
             table.read().createOrReplaceTempView(topic.typed_table)
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return stack(_named(topic, inputs[topic.raw_table]) for topic in TOPICS)
+        return decoded_or_rejected({topic: inputs[topic.raw_table] for topic in TOPICS})
 
-    def _unread(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records that no earlier batch held, once each, with ``is_stored``."""
+    def _new_receipts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What becomes of each of the batch's records that no earlier batch held."""
         spans = batch.groupBy("topic", "partition_no").agg(
             F.min("record_offset"), F.max("record_offset")
         )
@@ -79,37 +75,24 @@ class IngestService(StreamJob):
             .groupBy(*RECORD)
             .agg(F.bool_or(F.col("outcome") != SEEDED).alias("was_read"))
         )
-        return (
-            batch.dropDuplicates(list(RECORD))
-            .join(known, list(RECORD), "left")
-            .where("was_read IS NOT TRUE")
-            .withColumn("is_stored", F.isnotnull("was_read"))
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
         outcome = (
-            F.when(F.isnotnull("reason"), REJECTED)
-            .when(F.col("is_stored"), ALREADY_STORED)
+            F.when(F.isnotnull("rejected"), REJECTED)
+            .when(F.isnotnull("was_read"), ALREADY_STORED)
             .otherwise(INSERTED)
-            .alias("outcome")
         )
-        with ExitStack() as held:
-            # Each cache is filled by one action before several read it at the same time.
-            unread = held.enter_context(cached(self._unread(batch, batch_id)))
-            logger.info("batch %d has %d new records", batch_id, unread.count())
-            checked = {
-                topic: held.enter_context(
-                    cached(inspect(topic, unread.where(F.col("topic") == topic.name)))
-                )
-                for topic in TOPICS
-            }
-            self.quarantine.append(batch_id, stack(starmap(refused, checked.items())))
-            receipts = stack(rows.select(*RECORD, outcome) for rows in checked.values())
-            appends = [partial(self.receipts.append, batch_id, receipts)] + [
-                partial(self.tables[topic].append, batch_id, accepted(rows.where("NOT is_stored")))
-                for topic, rows in checked.items()
-            ]
-            concurrently(self.spark, appends)
+        unread = batch.join(known, list(RECORD), "left").where("was_read IS NOT TRUE")
+        return unread.select(*RECORD, outcome.alias("outcome")).sortWithinPartitions(*RECORD)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.dropDuplicates(list(RECORD))) as records:
+            self.receipts.append(batch_id, self._new_receipts(records, batch_id))
+            settled = records.join(self.receipts.read_batch(batch_id), list(RECORD))
+            inserted = settled.where(F.col("outcome") == INSERTED)
+            appends = {self.tables[t]: inserted.where(F.col("topic") == t.name) for t in TOPICS}
+            rejected = settled.where(F.col("outcome") == REJECTED)
+            appends[self.quarantine] = rejected.select("rejected.*")
+            actions = (partial(table.append, batch_id, rows) for table, rows in appends.items())
+            concurrently(self.spark, actions)
         self._register_views()
 
     def result(self) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripcast.functions.columns import evaluated_once
 from tripcast.functions.times import utc_now
-from tripcast.session import runs_locally, temporary_settings
+from tripcast.operators.records import stack
+from tripcast.session import local_frame, runs_locally, temporary_settings
 from tripcast.sources.sinks import AppendTable, UpsertTable
 from tripcast.sources.storage import Location
 
@@ -42,6 +46,8 @@ LOCAL_DISK_SETTINGS = {
     ),
     # Hadoop already keeps a checksum beside every local file.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # Listing local folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 
@@ -90,8 +96,8 @@ class Service:
 
     # The tables that it follows.
     reads: tuple[str, ...] = ()
-    # Those among them that a replay must offer whole from the start.
-    reads_at_once: tuple[str, ...] = ()
+    # Those among them that it reads to their present end, in any order, before the others.
+    reads_first: tuple[str, ...] = ()
     # Wide columns of those tables that it never looks at.
     ignores: tuple[str, ...] = ()
 
@@ -118,7 +124,7 @@ class Service:
         """Do what is due by the clock. Call it now and then, since batches may be far apart."""
 
     def end_of_input(self) -> None:
-        """Settle what was waiting for later records, now that none will come."""
+        """While still running, settle what was waiting for later records: none will come."""
 
     def result(self) -> DataFrame:
         raise NotImplementedError
@@ -132,6 +138,54 @@ class Service:
             self.stop()
 
 
+class ServiceChain(Service):
+    """Several services, each of which follows only the inputs and the services before it."""
+
+    parts: tuple[Service, ...] = ()
+
+    def catch_up(self) -> None:
+        for part in self.parts:
+            part.catch_up()
+
+    def tick(self) -> None:
+        for part in self.parts:
+            part.tick()
+
+    def stop(self) -> None:
+        with ExitStack() as all_of_them:
+            for part in self.parts:
+                all_of_them.callback(part.stop)
+
+
+class Reminders:
+    """A stream by which a job gives itself a micro-batch when no record arrives.
+
+    Work that is due by other events thus gets a batch number, and is written exactly once too.
+    """
+
+    def __init__(self, folder: Location):
+        self._table = AppendTable(folder / "reminders", "is_reminder boolean")
+
+    def added_to(self, stream: DataFrame) -> DataFrame:
+        """The stream, and a row with only ``is_reminder`` set for each reminder."""
+        both = stack([stream, self._table.follow()])
+        # Spark fails to cache a sorted batch from which it has pruned an empty side of a union.
+        return both.select(evaluated_once(*map(F.col, both.columns)))
+
+    def send(self) -> None:
+        table = self._table
+        table.append(table.next_batch(), local_frame(table.spark, [(True,)], table.schema))
+
+
+def _require_later_clock(checkpoint: Location) -> None:
+    """Records are told from resent ones by the times of their batches, which must keep rising."""
+    for batch_id in (checkpoint / "offsets").numbered("")[-1:]:
+        _, metadata, *_ = (checkpoint / "offsets" / str(batch_id)).read_text().splitlines()
+        behind = json.loads(metadata)["batchTimestampMs"] / 1000 - time.time()
+        if behind >= 0:
+            raise RuntimeError(f"this clock is {behind:.1f} s behind the last batch; start later")
+
+
 class StreamJob(Service):
     """One streaming query: :meth:`changes` declares it, and :meth:`process` takes its batches."""
 
@@ -152,6 +206,7 @@ class StreamJob(Service):
         if marker.exists() and not checkpoint.exists():
             # Batches would be numbered from 0 again, and the sinks would take them for repeats.
             raise FileNotFoundError(f"{checkpoint.path} is gone; make a fresh start")
+        _require_later_clock(checkpoint)
         self.clock = options.clock
         writer = self.changes(inputs).writeStream.outputMode("update").foreachBatch(self.process)
         writer = writer.trigger(processingTime=f"{round(options.interval * 1000)} milliseconds")

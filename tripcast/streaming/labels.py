@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import logged_features
-from tripcast.functions.times import SECONDS_PER_HOUR, epoch_micros, plus_seconds
+from tripcast.functions.times import SECONDS_PER_HOUR, epoch_micros, plus_seconds, time_literal
 from tripcast.operators.records import stack
 from tripcast.schemas import (
     ARRIVAL,
@@ -19,9 +19,11 @@ from tripcast.schemas import (
     TYPED_TABLES,
     Topic,
 )
+from tripcast.session import cached
+from tripcast.sources.sinks import BATCH_ID, SnapshotTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs
-from tripcast.streaming.jobs import AppendJob, Inputs
+from tripcast.streaming.jobs import AppendJob, Inputs, Reminders
 from tripcast.streaming.trips import (
     decoded_logs,
     final_record,
@@ -49,9 +51,11 @@ class LearningQueue(AppendJob):
 class BoundedLearningQueue(AppendJob):
     """Log and wait that forgets old trips, so that its state stops growing.
 
-    A pick-up or drop-off received more than ``lateness_seconds`` after it happened is set aside
-    as ``too_late``. A prediction, whose event time is its arrival, is ``labelled`` if its trip's
-    three events lie within ``span_seconds`` of each other, and is ``unlabelled`` otherwise.
+    A pick-up or drop-off received more than ``lateness_seconds`` after it happened is set aside as
+    ``too_late``. A prediction, whose event time is its arrival, is ``labelled`` if its trip's three
+    events lie within ``span_seconds`` of each other. It is ``unlabelled`` once the logs' clock has
+    passed the last moment at which that could happen. Every outcome is final when it is written.
+    For ``resend_seconds`` after that, a look at the output keeps a resending from getting another.
 
     State is kept per trip and sliding window of event time, and Spark drops the windows that the
     watermark has passed. Windows last two spans and start one span apart, so one of them holds all
@@ -63,7 +67,7 @@ class BoundedLearningQueue(AppendJob):
     ignores = COORDINATES
     schema = (
         f"outcome string, topic string, trip_id string, model string, {ARRIVAL_COLUMNS}, "
-        f"{FEATURE_COLUMNS}, duration double"
+        f"{FEATURE_COLUMNS}, duration double, decided_at timestamp_ntz"
     )
 
     def __init__(
@@ -71,10 +75,14 @@ class BoundedLearningQueue(AppendJob):
         folder: Location,
         span_seconds: int = 3 * SECONDS_PER_HOUR,
         lateness_seconds: int = SECONDS_PER_HOUR,
+        resend_seconds: int = 30 * 24 * SECONDS_PER_HOUR,
     ):
         super().__init__(folder)
         self.span = span_seconds
         self.lateness = lateness_seconds
+        self.resend = resend_seconds
+        self._undecided = SnapshotTable(folder / "undecided", self.schema)
+        self._end_marks = Reminders(folder)
 
     def _is_late(self, time: str) -> Column:
         return plus_seconds(F.least(time, "received_at"), self.lateness) < F.col("received_at")
@@ -107,7 +115,7 @@ class BoundedLearningQueue(AppendJob):
         return trips.withColumn("logged", F.explode("predictions"))
 
     def _outcomes(self, followed: DataFrame) -> DataFrame:
-        """A row when a prediction comes in, and one when it is labelled, each from one window."""
+        """What a new prediction comes to without a label, and its label: each from one window."""
         records = ["pick_up", "drop_off", "logged"]
         seconds = [f"{record}.event_second" for record in records]
         is_complete = is_new(*records) & trip_duration().isNotNull()
@@ -116,6 +124,8 @@ class BoundedLearningQueue(AppendJob):
         outcome = F.when(is_complete, F.when(F.least(*seconds) < middle, "labelled")).when(
             is_new("logged") & (F.col("logged.event_second") < middle), "unlabelled"
         )
+        labelled_at = F.greatest(*(f"{record}.received_at" for record in records))
+        deadline = plus_seconds("logged.received_at", self.span + self.lateness + 1)
         return followed.select(
             outcome.alias("outcome"),
             F.lit(PREDICTIONS.name).alias("topic"),
@@ -123,29 +133,46 @@ class BoundedLearningQueue(AppendJob):
             *(f"logged.{name}" for name in ("model", *ARRIVAL)),
             *logged_features("logged.features"),
             F.when(is_complete, trip_duration()).alias("duration"),
+            F.when(is_complete, labelled_at).otherwise(deadline).alias("decided_at"),
         ).where(F.isnotnull("outcome"))
 
     def _set_aside(self, topic: Topic, log: DataFrame, time: str) -> DataFrame:
         labels = {"outcome": F.lit("too_late"), "topic": F.lit(topic.name)}
-        return log.where(self._is_late(time)).select("trip_id", *ARRIVAL).withColumns(labels)
+        late = log.where(self._is_late(time)).select("trip_id", *ARRIVAL)
+        return late.withColumns({**labels, "decided_at": F.col("received_at")})
 
     def changes(self, inputs: Inputs) -> DataFrame:
         logs = typed_logs(inputs)
-        return stack(
-            [
-                self._outcomes(self._followed(logs)),
-                self._set_aside(PICK_UPS, logs.pick_ups, "pick_up_at"),
-                self._set_aside(DROP_OFFS, logs.drop_offs, "drop_off_at"),
-            ]
-        )
-
-    def result(self) -> DataFrame:
-        """One row per trip and model, labelled if it ever was, and one per record set aside."""
-        rows = self.output.read()
+        outcomes = [
+            self._outcomes(self._followed(logs)),
+            self._set_aside(PICK_UPS, logs.pick_ups, "pick_up_at"),
+            self._set_aside(DROP_OFFS, logs.drop_offs, "drop_off_at"),
+        ]
+        return self._end_marks.added_to(stack(outcomes))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("outcome") == "too_late"
-        # "labelled" sorts before "unlabelled", and then the earlier arrival comes first.
-        best = F.min(F.struct(*rows.columns)).alias("row")
-        settled = rows.where(~is_late).groupBy("trip_id", "model").agg(best)
-        return settled.select("row.*").unionByName(
-            rows.where(is_late).dropDuplicates(["topic", *RECORD_ID])
-        )
+        record = F.when(is_late, F.struct(*RECORD_ID)).alias("record")
+        subject = F.struct("topic", "trip_id", "model", record).alias("subject")
+        soonest = F.min(F.struct("decided_at", *self.output.columns[:-1])).alias("soonest")
+        with cached(stack([batch, self._undecided.latest(before=batch_id)])) as rows:
+            oldest, now, has_ended = rows.agg(
+                F.min("received_at"), F.max("received_at"), F.count("is_reminder") > 0
+            ).first()
+            is_recent = F.col("decided_at") >= plus_seconds(time_literal(oldest), -self.resend)
+            written = self.output.history().where((F.col(BATCH_ID) < batch_id) & is_recent)
+            outcomes = (
+                rows.where(F.isnotnull("outcome"))
+                .groupBy(subject)
+                .agg(soonest)
+                .join(written.select(subject), "subject", "left_anti")
+                .select("soonest.*")
+            )
+            is_due = (F.col("decided_at") < time_literal(now)) | has_ended
+            is_final = (F.col("outcome") != "unlabelled") | is_due
+            self.output.append(batch_id, outcomes.where(is_final))
+            self._undecided.replace(batch_id, outcomes.where(~is_final))
+
+    def end_of_input(self) -> None:
+        self._end_marks.send()
+        self.catch_up()

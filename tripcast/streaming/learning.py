@@ -1,31 +1,22 @@
 """The learning service: logged features meet their labels, and the stored models learn."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import is_learnable, logged_features
-from tripcast.functions.times import EPOCH
-from tripcast.models.payloads import Model, parse_payload, untrained_models
+from tripcast.models.adaptive_tree import TreeLimits
 from tripcast.models.scoring import Scorer
-from tripcast.models.versions import current_versions, uploads
+from tripcast.models.versions import current_versions
 from tripcast.operators.labels import absolute_error
+from tripcast.operators.records import stack
+from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURE_COLUMNS, RAW_TABLES
-from tripcast.session import local_frame
-from tripcast.sources.sinks import BATCH_ID, SEED_BATCH, AppendTable
+from tripcast.sources.sinks import SEED_BATCH, AppendTable
 from tripcast.sources.storage import Location
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
 from tripcast.streaming.training import TrainingJob
 from tripcast.streaming.trips import decoded_logs, follow_predictions, is_new, trip_duration
 
-# Every model has a learner in the service's own memory. More belong in several services.
-MAX_MODELS = 256
-
-
-def untrained_store(spark: SparkSession) -> DataFrame:
-    """A model store with version 0 of the three models."""
-    payloads = [(name, 0, model.payload(0)) for name, model in untrained_models().items()]
-    return uploads(spark, payloads, EPOCH)
-
 
 class LearningService(TrainingJob):
     """Pairs the logged features of the raw topics with durations, and trains the stored models.
@@ -37,27 +28,23 @@ class LearningService(TrainingJob):
     reads = RAW_TABLES
 
     def __init__(
-        self, folder: Location, stored: DataFrame, publish_seconds: float = MODEL_REFRESH_SECONDS
+        self,
+        folder: Location,
+        stored: DataFrame,
+        publish_seconds: float = MODEL_REFRESH_SECONDS,
+        tree_limits: TreeLimits = TreeLimits(),
     ):
-        super().__init__(folder, publish_seconds)
+        super().__init__(folder, stored, publish_seconds, tree_limits)
         self.queue = AppendTable(
             folder / "queue",
             f"trip_id string, model string, {FEATURE_COLUMNS}, duration double, is_entry boolean",
         )
         self.store.seed(stored)
-        found = self.store.read_batch(SEED_BATCH)
-        highest = found.groupBy("model").agg(F.max("model_version").alias("highest"))
-        current = current_versions(found).join(highest, "model").limit(MAX_MODELS + 1).collect()
-        if len(current) > MAX_MODELS:
-            raise ValueError(f"one learning service trains at most {MAX_MODELS} models")
-        self._begin_with(
-            {row.model: parse_payload(row.payload) or self._blank(row.kind) for row in current},
-            {row.model: row.highest for row in current},
-        )
 
-    @staticmethod
-    def _blank(kind: str) -> Model:
-        return next(model for model in untrained_models().values() if model.kind == kind)
+    def current_store(self) -> DataFrame:
+        """The uploads that can be current: the stored ones, and those of the last publication."""
+        batches = {SEED_BATCH, self.store.last_batch()}
+        return stack(map(self.store.read_batch, batches))
 
     def changes(self, inputs: Inputs) -> DataFrame:
         """A row when a sample enters the queue, and another if its pick-up comes later still."""
@@ -78,19 +65,17 @@ class LearningService(TrainingJob):
 
     def result(self) -> DataFrame:
         """Per model: samples learned and skipped, and the error of its last published version."""
-        learned = local_frame(
-            self.spark,
-            [
-                (name, True, learner.moments.count, learner.moments.mean_duration)
-                for name, learner in self.learners.items()
-            ],
-            "model string, is_known boolean, samples_learned bigint, mean_duration double",
+        learned = self.learners.read().select(
+            "model",
+            F.lit(True).alias("is_known"),
+            F.col("samples").alias("samples_learned"),
+            "mean_duration",
         )
-        scorer = Scorer(current_versions(self.store.history().where(F.col(BATCH_ID) != SEED_BATCH)))
-        published = F.broadcast(learned.join(scorer.versions(), "model"))
+        scorer = Scorer(current_versions(self.current_store()))
+        published = learned.join(scorer.versions(), "model")
         queue = self.queue.read()
         errors = (
-            scorer.score(queue.where(is_learnable()).join(published, "model"))
+            scorer.score(join_lookup(queue.where(is_learnable()), published, ["model"]))
             .groupBy("model")
             .agg(
                 F.max("model_version").alias("published_version"),

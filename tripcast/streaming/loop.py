@@ -1,70 +1,87 @@
 """The whole system from a cold start: inference, learning and monitoring side by side."""
 
-from contextlib import ExitStack
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.times import time_literal
-from tripcast.models.versions import VERSION
+from tripcast.models.versions import VERSION, untrained_store
+from tripcast.operators.labels import completed_trips
+from tripcast.operators.records import stack
 from tripcast.operators.spreading import join_lookup
-from tripcast.schemas import DROP_OFFS, PICK_UPS, PREDICTIONS
+from tripcast.schemas import DROP_OFFS, PICK_UPS, TABLES, TYPED_TABLES
+from tripcast.sources.sinks import AppendTable
 from tripcast.sources.storage import Location
-from tripcast.streaming.inference import InferenceService
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs, RunOptions, Service
-from tripcast.streaming.learning import LearningService, untrained_store
+from tripcast.streaming.decoding import TopicDecoder
+from tripcast.streaming.inference import Predictor, own_predictions
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs, RunOptions, ServiceChain
+from tripcast.streaming.learning import LearningService
 from tripcast.streaming.monitoring import MonitoringService
 
 
-class PredictLearnLoop(Service):
-    """Three independent streaming queries, linked only by the prediction log and the model store.
+def _by_log(journal: DataFrame) -> dict[str, DataFrame]:
+    return {table: journal.where(F.col("log") == table) for table in TYPED_TABLES}
 
-    In a new folder the log is empty and the store holds the three untrained models.
+
+class _JournalingPredictor(Predictor):
+    """Passes each batch's predictions on in one piece with the trips' first records.
+
+    Followers thus see every batch whole and only after it was served, whatever their timing.
+    """
+
+    def __init__(
+        self, folder: Location, load_store: Callable[[], DataFrame], reload_seconds: float
+    ):
+        super().__init__(folder, load_store, reload_seconds)
+        trips = "log string, pick_up_at timestamp_ntz, drop_off_at timestamp_ntz"
+        self.journal = AppendTable(folder / "journal", f"{trips}, {TABLES['predictions']}")
+
+    def take_in(self, batch: DataFrame, batch_id: int, scratch: Location) -> None:
+        super().take_in(batch, batch_id, scratch)
+        logs = {
+            table: batch.where(F.isnotnull(record)).select("trip_id", f"{record}.*")
+            for table, record in [("pick_ups", "new_pick_up"), ("drop_offs", "new_drop_off")]
+        }
+        made = self.output.read_batch(batch_id if self.output.has(batch_id) else None)
+        logs["predictions"] = own_predictions(made)
+        entries = stack(rows.withColumn("log", F.lit(table)) for table, rows in logs.items())
+        self.journal.append(batch_id, entries.hint("rebalance"))
+
+
+class PredictLearnLoop(ServiceChain):
+    """Independent streaming queries, linked only by the logs and the model store.
+
+    In a new folder the log is empty and the store holds the three untrained models. Each raw record
+    is decoded once; learning and monitoring follow the typed journal that inference keeps.
     """
 
     reads = (PICK_UPS.raw_table, DROP_OFFS.raw_table)
 
     def __init__(self, folder: Location, refresh_seconds: float = MODEL_REFRESH_SECONDS):
         super().__init__(folder)
+        self.decoder = TopicDecoder(folder / "trips", (PICK_UPS, DROP_OFFS))
         self.learning = LearningService(
             folder / "learning", untrained_store(self.spark), refresh_seconds
         )
-        self.inference = InferenceService(
-            folder / "inference", self._published, refresh_seconds, has_earlier_log=False
+        self.inference = _JournalingPredictor(
+            folder / "inference", self.learning.current_store, refresh_seconds
         )
         self.monitoring = MonitoringService(folder / "monitoring")
-        # Inference comes first: the other two have caught up only once they have its output.
-        self._jobs = (self.inference, self.learning, self.monitoring)
-
-    def _published(self) -> DataFrame:
-        """The versions from before now.
-
-        In a replay the clock stands still during a slice, so this keeps what learning has already
-        drawn from the slice's drop-offs away from the predictions for its pick-ups.
-        """
-        is_earlier = F.col("updated_at") < time_literal(self.inference.clock())
-        return self.learning.store.read().where(is_earlier | (F.col("model_version") == 0))
+        self.parts = (self.decoder, self.inference, self.learning, self.monitoring)
 
     def start(self, inputs: Inputs, options: RunOptions) -> None:
-        with_log = {**inputs, PREDICTIONS.raw_table: self.inference.output.follow()}
-        for job in self._jobs:
-            job.start(with_log, options)
-
-    def catch_up(self) -> None:
-        for job in self._jobs:
-            job.catch_up()
-
-    def tick(self) -> None:
-        self.learning.tick()
-
-    def stop(self) -> None:
-        with ExitStack() as all_of_them:
-            for job in self._jobs:
-                all_of_them.callback(job.stop)
+        self.decoder.start(inputs, options)
+        self.inference.start(self.decoder.follow(), options)
+        for follower in (self.learning, self.monitoring):
+            follower.start(_by_log(self.inference.journal.follow()), options)
 
     def result(self) -> DataFrame:
-        """Every prediction made, with the number of samples that its model had learned by then."""
+        """Every prediction, the number of samples its model had learned by then, and the label."""
         learned = F.get_json_object("payload", "$.samples").cast("bigint").alias("labels_seen")
         versions = self.learning.store.read().select(*VERSION, learned)
-        made = join_lookup(self.inference.predictions(), versions, VERSION)
-        return made.select("trip_id", "model", "prediction", "labels_seen")
+        logs = _by_log(self.inference.journal.read())
+        return (
+            join_lookup(own_predictions(self.inference.output.read()), versions, VERSION)
+            .join(completed_trips(logs["pick_ups"], logs["drop_offs"]), "trip_id", "left")
+            .select("trip_id", "model", "prediction", "labels_seen", "duration")
+        )

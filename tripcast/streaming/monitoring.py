@@ -1,5 +1,7 @@
 """The monitoring service: model errors, prediction lag and trip counts, kept current."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tripcast.operators.operations import MICROS_SUM, operation_tiles
 from tripcast.operators.records import received_as, stack
 from tripcast.schemas import RAW_TABLES
 from tripcast.session import local_frame
-from tripcast.sources.sinks import AppendTable
+from tripcast.sources.sinks import AppendTable, SnapshotTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs
 from tripcast.streaming.jobs import Inputs, StreamJob
@@ -24,6 +26,11 @@ from tripcast.streaming.trips import (
 
 OPERATIONS, MODELS = "operations", "models"
 TILE_COLUMNS = "section string, metric string, metric_value double, display string, samples bigint"
+_TOTALS = (
+    f"model string, magnitude int, samples bigint, scaled_errors double, lag_micros {MICROS_SUM}, "
+    "lags bigint, trips_completed bigint, trips_in_progress bigint"
+)
+_NO_TRIPS = (None, 0, 0, None, None, 0, 0, 0)
 _EMPTY_DASHBOARD = [
     (OPERATIONS, "prediction_lag", None, None, None),
     (OPERATIONS, "trips_completed", 0.0, "0", None),
@@ -94,20 +101,40 @@ def _contributions(trips: DataFrame) -> DataFrame:
     )
 
 
-def _changed_tiles(contributions: DataFrame) -> DataFrame:
+def _changed_totals(contributions: DataFrame) -> DataFrame:
+    """Net sums per model and power of two of the error.
+
+    In a single sum, a wild error would round all others away, even after it was taken back.
+    """
+
     def net_count(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("sign"))))
 
-    def net_mean(value: str) -> Column:
-        total = F.sum(F.when(F.col("sign") == 1, F.col(value)).otherwise(-F.col(value)))
-        return F.try_divide(total.cast("double"), net_count(F.isnotnull(value)))
+    def net_sum(value: Column) -> Column:
+        return F.sum(F.when(F.col("sign") == 1, value).otherwise(-value))
+
+    power = F.least(F.log2(F.greatest("error", F.lit(1.0))), F.lit(sys.float_info.max_exp - 1))
+    return (
+        contributions.withColumn("magnitude", power.cast("int"))
+        .groupBy("model", "magnitude")
+        .agg(
+            net_count(F.isnotnull("error")).alias("samples"),
+            net_sum(F.col("error") / F.pow(2.0, "magnitude")).alias("scaled_errors"),
+            net_sum(F.col("lag_micros")).cast(MICROS_SUM).alias("lag_micros"),
+            net_count(F.isnotnull("lag_micros")).alias("lags"),
+            net_count(F.col("is_completed")).alias("trips_completed"),
+            net_count(~F.col("is_completed")).alias("trips_in_progress"),
+        )
+    )
+
 
-    totals = contributions.groupBy("model").agg(
-        net_count(F.isnotnull("error")).alias("samples"),
-        net_mean("error").alias("metric_value"),
-        (net_mean("lag_micros") / MICROS_PER_SECOND).alias("prediction_lag"),
-        net_count(F.col("is_completed")).alias("trips_completed"),
-        net_count(~F.col("is_completed")).alias("trips_in_progress"),
+def _tiles(sums: DataFrame) -> DataFrame:
+    errors = F.when(F.col("samples") > 0, F.col("scaled_errors") * F.pow(2.0, "magnitude"))
+    lag = F.try_divide(F.sum("lag_micros").cast("double"), F.sum("lags")) / MICROS_PER_SECOND
+    totals = sums.groupBy("model").agg(
+        F.try_divide(F.sum(errors), F.sum("samples")).alias("metric_value"),
+        lag.alias("prediction_lag"),
+        *(F.sum(name).alias(name) for name in ("samples", "trips_completed", "trips_in_progress")),
     )
     is_model = F.isnotnull("model")
     display = seconds_text(F.col("metric_value")).alias("display")
@@ -119,6 +146,43 @@ def _changed_tiles(contributions: DataFrame) -> DataFrame:
     )
 
 
+class Dashboard:
+    """The snapshots in a monitoring service's folder, which any session can read at any time."""
+
+    TABLE = "snapshots"
+
+    def __init__(self, folder: Location):
+        schema = f"refreshed_at timestamp_ntz, {TILE_COLUMNS}, delta string"
+        self.snapshots = AppendTable(folder / self.TABLE, schema)
+
+    def tiles(self, before: int | None = None) -> DataFrame:
+        """The last refresh, or the last one before the given batch."""
+        batch_id = self.snapshots.last_batch(before)
+        if batch_id is not None:
+            return self.snapshots.read_batch(batch_id)
+        empty = local_frame(self.snapshots.spark, _EMPTY_DASHBOARD, TILE_COLUMNS)
+        return empty.withColumn("delta", F.lit(None).cast("string"))
+
+    def views(self, before: int | None = None) -> dict[str, DataFrame]:
+        """``ops_perf`` and ``model_perf`` as of that refresh."""
+        tiles = self.tiles(before)
+
+        def figure(metric: str, kind: str) -> Column:
+            value = F.max(F.when(F.col("metric") == metric, F.col("metric_value")))
+            return value.cast(kind).alias(metric)
+
+        return {
+            "ops_perf": tiles.where(F.col("section") == OPERATIONS).agg(
+                figure("prediction_lag", "double"),
+                figure("trips_completed", "bigint"),
+                figure("trips_in_progress", "bigint"),
+            ),
+            "model_perf": tiles.where(F.col("section") == MODELS).selectExpr(
+                "metric AS model", "samples", "metric_value AS mean_absolute_error"
+            ),
+        }
+
+
 class MonitoringService(StreamJob):
     """Keeps the dashboard's figures current from the three raw topics, read in any order.
 
@@ -131,54 +195,37 @@ class MonitoringService(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        schema = f"refreshed_at timestamp_ntz, {TILE_COLUMNS}, delta string"
-        self.snapshots = AppendTable(folder / "snapshots", schema)
-        self._register_views(self.snapshots.last_batch())
+        self.dashboard = Dashboard(folder)
+        self._totals = SnapshotTable(folder / "totals", _TOTALS)
+        self._register_views()
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return _changed_tiles(_contributions(_touched_trips(decoded_logs(inputs))))
+        return _changed_totals(_contributions(_touched_trips(decoded_logs(inputs))))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        figures = F.struct("metric_value", "display", "samples")
-        previous = self._dashboard(self.snapshots.last_batch(before=batch_id))
-        both = stack([previous.withColumn("old", figures), batch.withColumn("new", figures)])
-        tiles = both.groupBy("section", "metric").agg(
-            F.max("old").alias("old"), F.coalesce(F.max("new"), F.max("old")).alias("now")
+        keys, sums = self._totals.columns[:2], F.struct(*self._totals.columns[2:])
+        nothing_yet = local_frame(self.spark, [_NO_TRIPS], _TOTALS)
+        earlier = self._totals.latest(before=batch_id) if batch_id else nothing_yet
+        both = stack([earlier.withColumn("old", sums), batch.withColumn("new", sums)])
+        totals = both.groupBy(keys).agg(F.coalesce(F.max("new"), F.max("old")).alias("now"))
+        self._totals.replace(batch_id, totals.select(*keys, "now.*"))
+
+        tile = ["section", "metric"]
+        previous = self.dashboard.tiles(batch_id).select(*tile, F.col("metric_value").alias("old"))
+        change = change_text(F.col("metric_value") - F.col("old"))
+        refresh = (
+            _tiles(self._totals.read_batch(batch_id))
+            .join(previous, tile, "left")
+            .withColumn("refreshed_at", time_literal(self.clock()))
+            .withColumn("delta", F.when(F.col("section") == MODELS, change))
         )
-        change = F.col("now.metric_value") - F.col("old.metric_value")
-        refresh = tiles.select(
-            time_literal(self.clock()).alias("refreshed_at"),
-            "section",
-            "metric",
-            "now.*",
-            F.when(F.col("section") == MODELS, change_text(change)).alias("delta"),
-        )
-        self.snapshots.append(batch_id, refresh)
-        self._register_views(batch_id)
-
-    def _dashboard(self, batch_id: int | None) -> DataFrame:
-        if batch_id is not None:
-            return self.snapshots.read_batch(batch_id)
-        empty = local_frame(self.spark, _EMPTY_DASHBOARD, TILE_COLUMNS)
-        return empty.withColumn("delta", F.lit(None).cast("string"))
-
-    def _register_views(self, batch_id: int | None) -> None:
-        dashboard = self._dashboard(batch_id)
-
-        def figure(metric: str, kind: str) -> Column:
-            value = F.max(F.when(F.col("metric") == metric, F.col("metric_value")))
-            return value.cast(kind).alias(metric)
+        self.dashboard.snapshots.append(batch_id, refresh)
+        self._register_views(before=batch_id + 1)
 
-        dashboard.where(F.col("section") == OPERATIONS).agg(
-            figure("prediction_lag", "double"),
-            figure("trips_completed", "bigint"),
-            figure("trips_in_progress", "bigint"),
-        ).createOrReplaceTempView("ops_perf")
-        dashboard.where(F.col("section") == MODELS).selectExpr(
-            "metric AS model", "samples", "metric_value AS mean_absolute_error"
-        ).createOrReplaceTempView("model_perf")
+    def _register_views(self, before: int | None = None) -> None:
+        for name, view in self.dashboard.views(before).items():
+            view.createOrReplaceTempView(name)
 
     def result(self) -> DataFrame:
         """The dashboard after the last refresh."""
-        dashboard = self._dashboard(self.snapshots.last_batch())
-        return dashboard.select("section", "metric", "metric_value", "display", "delta")
+        return self.dashboard.tiles().drop("refreshed_at", "samples")

@@ -1,12 +1,17 @@
 """Jobs that train one of the three models from nothing, and show its insides."""
 
+from collections.abc import Mapping
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import is_learnable
 from tripcast.functions.times import from_epoch_micros
+from tripcast.models.adaptive_tree import TreeLimits
 from tripcast.models.learners import Learner
-from tripcast.models.payloads import untrained_models
+from tripcast.models.moments import Moments
+from tripcast.models.versions import untrained_store
 from tripcast.schemas import (
     COORDINATES,
     DECISION_TREE,
@@ -31,13 +36,17 @@ class _SingleModelJob(TrainingJob):
     ignores = COORDINATES
     model: str
 
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
-        super().__init__(folder, publish_seconds)
-        self._begin_with({self.model: untrained_models()[self.model]}, {self.model: 0})
+    def __init__(
+        self,
+        folder: Location,
+        publish_seconds: float = MODEL_REFRESH_SECONDS,
+        tree_limits: TreeLimits = TreeLimits(),
+    ):
+        untrained = untrained_store(folder.spark).where(F.col("model") == self.model)
+        super().__init__(folder, untrained, publish_seconds, tree_limits)
 
-    @property
     def learner(self) -> Learner:
-        return self.learners[self.model]
+        return self.restored(self.learners.read().first())
 
     def needed(self, log: DataFrame) -> DataFrame:
         own = log.where(F.col("model") == self.model) if "model" in log.columns else log
@@ -54,7 +63,8 @@ class OnlineLinear(_SingleModelJob):
 
     def result(self) -> DataFrame:
         """The weight, mean and sd of each term; nothing before the first sample."""
-        fitted, count = self.learner.model(), self.learner.moments.count
+        learner = self.learner()
+        fitted, count = learner.model(), learner.moments.count
         numbers = (part.tolist() for part in (fitted.weights, fitted.scaler.mean, fitted.scaler.sd))
         terms = [("intercept", fitted.intercept, None, None), *zip(FEATURES, *numbers)]
         return local_frame(
@@ -71,9 +81,10 @@ class OnlineNeighbors(_SingleModelJob):
 
     def result(self) -> DataFrame:
         """The samples in the window; the one that finished last has ``recency`` 1."""
+        newest_first = reversed(self.learner().window)
         window = local_frame(
             self.spark,
-            [(recency, *entry) for recency, entry in enumerate(reversed(self.learner.window), 1)],
+            [(recency, *entry) for recency, entry in enumerate(newest_first, 1)],
             "recency int, drop_off_micros bigint, trip_id string, features array<double>, "
             "duration double",
         )
@@ -90,21 +101,25 @@ class OnlineTree(_SingleModelJob):
 
     model = DECISION_TREE
 
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
-        super().__init__(folder, publish_seconds)
-        self.curve = AppendTable(
-            folder / "curve",
+    @cached_property
+    def curve(self) -> AppendTable:
+        return AppendTable(
+            self.folder / "curve",
             "learned_at timestamp_ntz, samples bigint, error_before double, baseline_error double, "
             "leaves int, depth int, branches_challenged int, branches_replaced int",
         )
 
-    def learn(self, batch: DataFrame, batch_id: int) -> None:
-        mean_so_far = self.learner.moments.mean_duration or 0.0
-        baseline = batch.agg(F.avg(F.abs(F.col("duration") - mean_so_far))).first()[0]
-        if baseline is None:
-            return
-        super().learn(batch, batch_id)
-        tree = self.learner.tree
+    def teach_group(
+        self,
+        learners: Mapping[str, Learner],
+        samples: DataFrame,
+        moments: Mapping[str, Moments],
+        batch_id: int,
+    ) -> None:
+        mean_so_far = learners[self.model].moments.mean_duration or 0.0
+        baseline = samples.agg(F.avg(F.abs(F.col("duration") - mean_so_far))).first()[0]
+        super().teach_group(learners, samples, moments, batch_id)
+        tree = learners[self.model].tree
         count = int(tree.last_errors.count)
         errors = (count, tree.last_errors.absolute / count, baseline)
         point = (self.clock(), *errors, *tree.shape(), tree.replaced)

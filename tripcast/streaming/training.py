@@ -1,76 +1,119 @@
 """What all jobs that train models share: learning each batch once, and publishing versions."""
 
+import json
 import logging
 import threading
-from functools import partial
+from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripcast.functions.features import is_learnable
-from tripcast.models.learners import Learner, learner_for
-from tripcast.models.moments import moments_by
-from tripcast.models.payloads import Model
-from tripcast.models.versions import model_store_at, uploads
-from tripcast.session import cached, concurrently
-from tripcast.sources.sinks import SavedState, drain
+from tripcast.functions.times import time_literal
+from tripcast.models.adaptive_tree import TreeLimits
+from tripcast.models.learners import Learner, learner_for, teach
+from tripcast.models.moments import Moments, summary_column
+from tripcast.models.payloads import parse_payload, untrained_models
+from tripcast.models.versions import current_versions, model_store_at
+from tripcast.session import cached, local_frame
+from tripcast.sources.sinks import SEED_BATCH, UpsertTable, drain
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import table_file
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Every, StreamJob
+from tripcast.streaming.jobs import Every, StreamJob
 
 logger = logging.getLogger(__name__)
 
+# So many learners are in memory at a time. It does not limit the number of models.
+MODELS_PER_GROUP = 64
+_ORIGIN = ("model", "kind", "highest_stored", "start")
+_LEARNERS = (
+    "model string, kind string, highest_stored bigint, start string, "
+    "samples bigint, mean_duration double, state string, payload string"
+)
+
+
+def _untaught(stored: DataFrame) -> DataFrame:
+    """A learner's row for each usable model, which starts from its current version."""
+    highest = stored.groupBy("model").agg(F.max("model_version").alias("highest_stored"))
+    starts = current_versions(stored).join(highest, "model").withColumnRenamed("payload", "start")
+    return starts.selectExpr(
+        *_ORIGIN,
+        "0L AS samples",
+        "double(NULL) AS mean_duration",
+        "string(NULL) AS state",
+        "string(NULL) AS payload",
+    )
+
 
 class TrainingJob(StreamJob):
-    """Teaches each model its own complete samples exactly once, and publishes new versions.
+    """Teaches each model of ``stored`` its own complete samples once, and publishes new versions.
 
-    The learners' state is saved after every batch, under the batch's number, so a repeated batch
-    is not learned again. Versions go to the table ``model_store`` of ``folder`` every
-    ``publish_seconds`` and when the job stops.
+    Learners are kept in a table keyed by model. A batch rewrites those that it has samples for,
+    under the batch's number, so a repeated batch is not learned again. Versions go to the table
+    ``model_store`` of ``folder`` every ``publish_seconds`` and when the job stops.
     """
 
-    def __init__(self, folder: Location, publish_seconds: float = MODEL_REFRESH_SECONDS):
+    def __init__(
+        self, folder: Location, stored: DataFrame, publish_seconds: float, tree_limits: TreeLimits
+    ):
         super().__init__(folder)
         self.store = model_store_at(folder / table_file("model_store"))
-        self.learners: dict[str, Learner] = {}
-        self._starts: dict[str, Model] = {}
-        self._stored_versions: dict[str, int] = {}
-        self._states = SavedState(folder / "learners")
-        # The last batch that the learners took in; None while they are in the middle of one.
-        self._learned: int | None = None
+        self.learners = UpsertTable(folder / "learners", _LEARNERS, ["model"], merge_every=8)
+        self.learners.changes.seed(_untaught(stored))
+        self._tree_limits = tree_limits
         self._publishing = Every(publish_seconds)
         self._using_learners = threading.Lock()
 
-    def _begin_with(self, models: dict[str, Model], stored_versions: dict[str, int]) -> None:
-        self._starts, self._stored_versions = models, stored_versions
-        self._restore()
-
-    def _restore(self) -> None:
-        """Set the learners to their state after the last batch that was learned to its end."""
-        self.learners = {name: learner_for(model) for name, model in self._starts.items()}
-        for name, state in (self._states.load() or {}).items():
-            self.learners[name].restore(state)
-        self._learned = self._states.last_batch()
+    def restored(self, row: Row) -> Learner:
+        """The learner of a row of the table. One whose payload is incomplete starts untrained."""
+        blank = next(model for model in untrained_models().values() if model.kind == row.kind)
+        learner = learner_for(parse_payload(row.start) or blank, self._tree_limits)
+        if row.state is not None:
+            learner.restore(json.loads(row.state))
+        return learner
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._states.has(batch_id):
+        if self.learners.changes.has(batch_id):
             drain(batch)
-            return
-        with self._using_learners, cached(batch):
-            self._learned = None
-            self.learn(batch, batch_id)
-            states = {name: learner.state() for name, learner in self.learners.items()}
-            self._states.save(batch_id, states)
-            self._learned = batch_id
+        else:
+            with self._using_learners, cached(batch):
+                self.learn(batch, batch_id)
         self.tick()
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
-        samples = batch.where(is_learnable() & F.col("model").isin(list(self.learners)))
-        lessons = (
-            partial(self.learners[name].learn, samples.where(F.col("model") == name), moments)
-            for name, moments in moments_by(samples, "model").items()
-        )
-        concurrently(self.spark, lessons)
+        taught = self._taught_groups(batch.where(is_learnable()), batch_id)
+        if (first := next(taught, None)) is not None:
+            self.learners.changes.append_parts(batch_id, chain([first], taught))
+            self.learners.merge_if_due(batch_id)
+
+    def _taught_groups(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The new rows of the learners that have samples, a bounded group at a time."""
+        summaries = samples.groupBy("model").agg(summary_column(for_scaler=False))
+        # An outer join reads the whole batch even if there are no learners.
+        lessons = summaries.join(self.learners.read(), "model", "left").toLocalIterator()
+        known = (row for row in lessons if row.kind is not None)
+        while group := list(islice(known, MODELS_PER_GROUP)):
+            learners = {row.model: self.restored(row) for row in group}
+            moments = {row.model: Moments.from_summary(row.summary) for row in group}
+            self.teach_group(learners, samples, moments, batch_id)
+            rows = (self._as_row(row, learners[row.model]) for row in group)
+            yield local_frame(self.spark, rows, _LEARNERS).coalesce(1)
+
+    def teach_group(
+        self,
+        learners: Mapping[str, Learner],
+        samples: DataFrame,
+        moments: Mapping[str, Moments],
+        batch_id: int,
+    ) -> None:
+        teach(learners, samples, moments)
+
+    @staticmethod
+    def _as_row(before: Row, learner: Learner) -> tuple:
+        count, mean = learner.moments.count, learner.moments.mean_duration
+        origin = (before[name] for name in _ORIGIN)
+        return *origin, count, mean, json.dumps(learner.state()), learner.model().payload(count)
 
     def tick(self) -> None:
         with self._using_learners:
@@ -80,21 +123,19 @@ class TrainingJob(StreamJob):
     def stop(self) -> None:
         super().stop()
         with self._using_learners:
-            if self._learned is None:
-                self._restore()
             if self._has_news():
                 self._publish()
 
     def _has_news(self) -> bool:
-        is_trained = any(learner.moments.count for learner in self.learners.values())
-        return is_trained and self._learned is not None and not self.store.has(self._learned)
+        learned = self.learners.changes.last_batch()
+        return learned != SEED_BATCH and not self.store.has(learned)
 
     def _publish(self) -> None:
-        """Upload the trained models. The number of their last batch also gives their version."""
-        payloads = [
-            (name, self._stored_versions[name] + 1 + self._learned, learner.model().payload(count))
-            for name, learner in self.learners.items()
-            if (count := learner.moments.count)
-        ]
-        self.store.append(self._learned, uploads(self.spark, payloads, self.clock()))
-        logger.info("published %s", {name: version for name, version, _ in payloads})
+        """Upload all trained models. The number of the last batch learned gives their version."""
+        learned = self.learners.changes.last_batch()
+        upload = {
+            "model_version": F.col("highest_stored") + 1 + learned,
+            "updated_at": time_literal(self.clock()),
+        }
+        self.store.append(learned, self.learners.read().where("samples > 0").withColumns(upload))
+        logger.info("published the models of batch %d", learned)

@@ -29,7 +29,9 @@ def typed_logs(inputs: Mapping[str, DataFrame]) -> TripLogs:
 
 
 def decoded_logs(inputs: Mapping[str, DataFrame]) -> TripLogs:
-    """The valid records of the three raw topics."""
+    """The valid records of the three raw topics, unless ``inputs`` has them decoded already."""
+    if inputs.keys() >= set(TYPED_TABLES):
+        return typed_logs(inputs)
     return TripLogs(*(decode(topic, inputs[topic.raw_table]) for topic in TOPICS))
 
 
