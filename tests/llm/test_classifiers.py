@@ -68,6 +68,13 @@ def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     assert len("".join(few.to_pylist())) == 40
 
 
+def test_a_balanced_sample_keeps_a_rare_label(spark):
+    docs = as_docs(spark, [f"text {number}" for number in range(2000)])
+    labels = as_labels(spark, [(number, int(number < 10)) for number in range(2000)])
+    _, known = labelled_sample(docs, labels, SampleBounds(max_rows=100), balanced=True)
+    assert (len(known), known.sum()) == (100, 10)
+
+
 def test_gradients_equal_finite_differences():
     chance, labels = np.random.default_rng(0), np.array([0, 1, 1])
     model = TextCnn(np.arange(30, dtype=np.uint32), CnnSettings(filters_per_width=2))

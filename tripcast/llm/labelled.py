@@ -27,19 +27,32 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def _drawn_ids(known: DataFrame, max_rows: int, balanced: bool) -> DataFrame:
+    """The labels with the lowest ``draw``, a hash scaled so that about ``max_rows`` are below 1."""
+    counts = dict(known.groupBy("label").count().collect())
+    total = max(sum(counts.values()), 1)
+
+    def one_in(label: int) -> float:
+        own = counts.get(label, 0)
+        return own / max(max_rows / 2, max_rows - (total - own)) if balanced else total / max_rows
+
+    uniform = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = known.withColumn("draw", uniform * F.lit([one_in(0), one_in(1)])[F.col("label")])
+    return drawn.where(F.col("draw") < 4).orderBy("draw").limit(max_rows)
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds, balanced: bool = False
 ) -> tuple[pa.Array, np.ndarray]:
     """Distinct whole texts and their labels, drawn by a hash of the id and so repeatably.
 
-    Copies of a text count once, under the label that most of them have.
+    If ``balanced``, the rarer label gets up to half of the rows. Copies of a text count once, under
+    the label that most of them have.
     """
-    draw = F.xxhash64("doc_id")
-    drawn = (
-        usable_labels(labels)
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw)
-        .limit(bounds.max_rows)
+    drawn = _drawn_ids(
+        usable_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"),
+        bounds.max_rows,
+        balanced,
     )
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw", "text"))
     sample = (
@@ -47,7 +60,7 @@ def labelled_sample(
         .join(F.broadcast(drawn), "doc_id")
         .where(F.octet_length("text") <= bounds.max_bytes)
         .groupBy("text")
-        .agg(F.min(draw).alias("draw"), F.round(F.avg("label")).alias("label"))
+        .agg(F.min("draw").alias("draw"), F.round(F.avg("label")).alias("label"))
         .orderBy("draw", "text")
         .limit(bounds.max_rows)
         .withColumn("bytes_so_far", bytes_so_far)

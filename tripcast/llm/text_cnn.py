@@ -168,6 +168,13 @@ class _Adam:
             value -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _common_buckets(texts: list[np.ndarray], settings: CnnSettings) -> np.ndarray:
+    distinct = np.concatenate([pd.unique(text.ravel()) for text in texts])
+    buckets, uses = np.unique(distinct, return_counts=True)
+    commonest = np.argsort(-uses, kind="stable")[: settings.max_buckets]
+    return buckets[commonest[uses[commonest] >= settings.min_texts_per_bucket]]
+
+
 def _log_odds(
     texts: list[np.ndarray], labels: np.ndarray, rows: int, smoothing: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,15 +206,13 @@ def train(texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettin
         constant.intercept[:] = 10 if labels.any() else -10
         return constant
 
-    hashed = []
+    rows = []
     for buckets, counts in map(_word_buckets, blocks(texts)):
-        hashed += np.split(buckets, np.cumsum(counts)[:-1])
-    distinct = np.concatenate([pd.unique(text.ravel()) for text in hashed])
-    buckets, uses = np.unique(distinct, return_counts=True)
-    commonest = np.argsort(-uses, kind="stable")[: settings.max_buckets]
-    model = TextCnn(buckets[commonest[uses[commonest] >= settings.min_texts_per_bucket]], settings)
+        rows += np.split(buckets, np.cumsum(counts)[:-1])
+    model = TextCnn(_common_buckets(rows, settings), settings)
+    for text in rows:
+        text[:] = model.rows_of(text)
 
-    rows = [model.rows_of(text).astype(np.int32) for text in hashed]
     log_odds, left_out = _log_odds(rows, labels, len(model.embeddings), settings.smoothing)
     random = np.random.default_rng(settings.seed)
     optimiser = _Adam(model.dense_parameters())

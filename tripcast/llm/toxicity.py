@@ -25,8 +25,8 @@ def fit(
     settings: CnnSettings = CnnSettings(),
     bounds: SampleBounds = SampleBounds(),
 ) -> TextCnn:
-    """Train on a sample of ``labels`` (``doc_id``, ``label``) that is within ``bounds``."""
-    return train(*labelled_sample(docs, labels, bounds), settings)
+    """Train on a balanced sample of ``labels`` (``doc_id``, ``label``) within ``bounds``."""
+    return train(*labelled_sample(docs, labels, bounds, balanced=True), settings)
 
 
 def with_toxicity_score(docs: DataFrame, model: TextCnn) -> DataFrame:
