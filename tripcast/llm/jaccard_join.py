@@ -10,6 +10,7 @@ they arrange shingles that are about equally common.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from tripcast.llm.frames import broadcast_model, text_function
 from tripcast.llm.near_duplicates import CandidateMethod, with_both_ends
 from tripcast.llm.shingles import Likeness, per_text, set_digests, shingle_sets
 from tripcast.llm.words import blocks, bounds_of, mix
-from tripcast.sources.storage import Location, materialize
+from tripcast.sources.storage import Location, materialize, scratch_folder
 
 PROFILE = "digest binary, size long, prefix array<long>, other_prefixes array<array<int>>"
 # Shingles are counted in stretches of this much text, and reported if a stretch has several.
@@ -31,7 +32,7 @@ MIN_REPORTED_COUNT = 3
 
 @dataclass(frozen=True)
 class GlobalOrders:
-    """Shingles sort by ``levels``, the bit length of their counts, and then by a seeded hash.
+    """Shingles sort by ``levels``, the logarithms of their counts, and then by a seeded hash.
 
     The last level is 0, for every shingle that is not listed as common.
     """
@@ -46,6 +47,14 @@ class GlobalOrders:
             yield (levels | mix(shingles ^ seed) >> 7).view(np.int64)
 
 
+def _highest_levels(leveled: DataFrame, max_rows: int) -> DataFrame:
+    """As many whole levels, from the top, as have at most so many shingles together."""
+    sizes = sorted(leveled.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in sizes)
+    fitting = [level for (level, _), total in zip(sizes, totals) if total <= max_rows]
+    return leveled.where(F.col("level").isin(fitting))
+
+
 def global_orders(docs: DataFrame, width: int, max_common: int) -> GlobalOrders:
     """Rank the commonest shingles of all documents. Counts affect only speed, never results."""
 
@@ -58,16 +67,11 @@ def global_orders(docs: DataFrame, width: int, max_common: int) -> GlobalOrders:
                 found, extra = np.unique(sets[lag:][sets[lag:] == sets[:-lag]], return_counts=True)
                 yield pa.record_batch({"shingle": found.view(np.int64), "count": extra + lag})
 
-    common = (
-        docs.select("text")
-        .mapInArrow(recurring, "shingle long, count long")
-        .groupBy("shingle")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "shingle")
-        .limit(max_common)
-        .toArrow()
-    )
-    levels = np.append(np.frexp(common["count"].to_numpy())[1], 0).astype(np.uint8)
+    reports = docs.select("text").mapInArrow(recurring, "shingle long, count long")
+    leveled = reports.groupBy("shingle").agg(F.floor(F.log2(F.sum("count"))).alias("level"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        common = _highest_levels(materialize(leveled, scratch), max_common).toArrow()
+    levels = np.append(common["level"].to_numpy(), 0).astype(np.uint8)
     return GlobalOrders(pd.Index(common["shingle"].to_numpy().view(np.uint64)), levels)
 
 
