@@ -126,6 +126,10 @@ def _decoded(tokenizer: Tokenizer, batches: Batches) -> Batches:
         yield batch.append_column("decoded", tokenizer.decode(batch["ids"]))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 def _apply(rows: DataFrame, tokenizer: Tokenizer, steps: list[Callable], added: str) -> DataFrame:
     shared = broadcast_model(rows.sparkSession, tokenizer)
 
@@ -143,7 +147,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null text has no ids, like an empty one. Null and repeated ids of documents pass through, and
     other columns are left out.
     """
-    return _apply(docs.select("doc_id", "text"), tokenizer, [_encoded], "ids array<int>")
+    return _apply(_texts(docs), tokenizer, [_encoded], "ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -154,5 +158,4 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``decode`` after ``encode``, in one Python worker per task instead of two."""
-    rows = docs.select("doc_id", "text")
-    return _apply(rows, tokenizer, [_encoded, _decoded], "ids array<int>, decoded string")
+    return _apply(_texts(docs), tokenizer, [_encoded, _decoded], "ids array<int>, decoded string")

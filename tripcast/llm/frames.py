@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.words import blocks
 
-# For rows of a few numbers each, which makes some tens of megabytes.
+# For rows of a few numbers each, which makes about a hundred megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -32,12 +32,16 @@ def broadcast_model(spark: SparkSession, model) -> Broadcast:
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives ``compute`` blocks of whole texts, with nulls made empty."""
+    """A column function that gives ``compute`` blocks of whole texts, with nulls made empty.
+
+    Bytes that are not UTF-8 reach it as replacement characters.
+    """
 
     def over_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in blocks(texts)])
 
-    return F.arrow_udf(over_blocks, result_type)
+    in_arrow = F.arrow_udf(over_blocks, result_type)
+    return lambda text: in_arrow(F.make_valid_utf8(text))
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -50,9 +54,9 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+def row_key() -> Column:
     """Names a document also where its id is null or shared with another text."""
-    return F.xxhash64(doc_id, text, F.isnull(doc_id), F.isnull(text))
+    return F.xxhash64("doc_id", "text", F.isnull("doc_id"), F.isnull("text"))
 
 
 def id_rank() -> Column:

@@ -57,7 +57,7 @@ class _Search:
 
     def __init__(self, docs: DataFrame, method: CandidateMethod, scratch: Location):
         self.method, self.scratch = method, scratch
-        self.texts = docs.select(row_key().alias("node"), "text")
+        self.texts = docs.select(row_key().alias("node"), F.make_valid_utf8("text").alias("text"))
         described = docs.select("doc_id", row_key().alias("key"), method.profile(docs).alias("set"))
         row_no = F.monotonically_increasing_id().alias("row_no")
         profiles = materialize(described.select("doc_id", "key", row_no, "set.*"), scratch)
