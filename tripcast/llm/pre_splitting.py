@@ -1,4 +1,8 @@
-"""Normalising and splitting a text into the words that BPE encodes, as a tokenizer file asks."""
+"""Normalising and splitting a text into the words that BPE encodes, as a tokenizer file asks.
+
+The Unicode tables are Python's. Those of the ``tokenizers`` library differ for characters newer
+than Unicode 15.1, and in how they order 81 recent combining marks.
+"""
 
 import unicodedata
 from collections.abc import Callable
