@@ -2,7 +2,8 @@
 
 If two sets are alike, then under any order of all shingles their first few must overlap. The first
 order's prefixes are the buckets. A candidate from there must also overlap in the prefixes of every
-other order before its texts are compared. No filter can lose a link.
+other order, and pass a bound from parity bitmaps, before its texts are compared. No filter can lose
+a link.
 
 All orders put rare shingles first, which keeps boilerplate out of the prefixes. They differ in how
 they arrange shingles that are about equally common.
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.frames import broadcast_model, text_function
 from tripcast.llm.near_duplicates import CandidateMethod, with_both_ends
-from tripcast.llm.shingles import Likeness, per_text, set_digests, shingle_sets
-from tripcast.llm.words import blocks, bounds_of, mix
+from tripcast.llm.shingles import Likeness, parity_bitmaps, per_text, set_digests, shingle_sets
+from tripcast.llm.words import as_lists, blocks, mix
 from tripcast.sources.storage import Location, materialize, scratch_folder
 
-PROFILE = "digest binary, size long, prefix array<long>, other_prefixes array<array<int>>"
+PROFILE = (
+    "digest binary, size long, prefix array<long>, other_prefixes array<array<int>>, "
+    "parity array<long>"
+)
 # Shingles are counted in stretches of this much text, and reported if a stretch has several.
 COUNTING_BYTES = 16 << 20
 MIN_REPORTED_COUNT = 3
@@ -75,10 +79,6 @@ def global_orders(docs: DataFrame, width: int, max_common: int) -> GlobalOrders:
     return GlobalOrders(pd.Index(common["shingle"].to_numpy().view(np.uint64)), levels)
 
 
-def _lists(values, counts) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
-
-
 def _profiles(texts: pa.Array, ranking: GlobalOrders, likeness: Likeness, orders: int) -> pa.Array:
     sets, bounds = shingle_sets(texts, likeness.width)
     sizes = np.diff(bounds)
@@ -89,16 +89,33 @@ def _profiles(texts: pa.Array, ranking: GlobalOrders, likeness: Likeness, orders
     )
     # Half of a key is enough to test for an overlap: a collision only lets a candidate through.
     halves = np.concatenate([prefix for text in zip(*others) for prefix in text]).astype(np.int32)
-    other_prefixes = _lists(halves, np.repeat(lengths, len(others)))
+    other_prefixes = as_lists(halves, np.repeat(lengths, len(others)))
+    # Eight bits or more for each shingle that may differ, so that few differences cancel out.
+    parity_words = 1 << np.frexp(lengths // 8)[1]
     fields = {
         "digest": set_digests(sets, bounds),
         "size": sizes,
-        "prefix": _lists(np.concatenate(first), lengths),
-        "other_prefixes": _lists(other_prefixes, [len(others)] * len(texts)),
+        "prefix": as_lists(np.concatenate(first), lengths),
+        "other_prefixes": as_lists(other_prefixes, [len(others)] * len(texts)),
+        "parity": parity_bitmaps(sets, sizes, parity_words),
     }
     return pa.record_batch(fields).to_struct_array()
 
 
+def _differing_bits(first: Column, second: Column) -> Column:
+    """Compare bitmaps whose lengths are powers of two, the longer one folded onto the shorter."""
+    width = F.least(F.size(first), F.size(second))
+
+    def folded(bitmap: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(bitmap) - 1, width)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(bitmap[at]))
+
+    def add_word(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded(first, word).bitwiseXOR(folded(second, word)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_word)
+
+
 @dataclass(frozen=True)
 class JaccardJoin(CandidateMethod):
     """The exact method for the functions of ``near_duplicates``.
@@ -142,6 +159,10 @@ class JaccardJoin(CandidateMethod):
         return (first["size"] <= second["reach"]) & (second["size"] <= first["reach"])
 
     def sift(self, pairs: DataFrame, nodes: DataFrame, scratch: Location) -> DataFrame:
-        with_prefixes = with_both_ends(pairs, nodes.select("node", "other_prefixes"), scratch)
-        in_every_order = F.array_min(F.zip_with("of_a", "of_b", F.arrays_overlap))
-        return materialize(with_prefixes.where(in_every_order).select("a", "b"), scratch)
+        described = nodes.select("node", F.struct("other_prefixes", "parity", "size"))
+        a, b = F.col("of_a"), F.col("of_b")
+        overlaps = F.zip_with(a["other_prefixes"], b["other_prefixes"], F.arrays_overlap)
+        unshared = _differing_bits(a["parity"], b["parity"])
+        passes = F.array_min(overlaps) & self.likeness.tolerates(unshared, a["size"] + b["size"])
+        passing = with_both_ends(pairs, described, scratch).where(passes)
+        return materialize(passing.select("a", "b"), scratch)
