@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, as_docs, words_of
 from tripcast.llm import queries
-from tripcast.llm.packing import UNCONSTRAINED, best_fit, pack
+from tripcast.llm.packing import UNCONSTRAINED, best_fit, pack, pack_words
 from tripcast.session import local_frame
 
 SCHEMA = "doc_id long, length int, source string, cluster string, start int, shard int"
@@ -69,7 +69,7 @@ def test_every_token_is_placed_once_despite_crowded_groups(spark):
 
 
 def test_words_of_odd_texts_are_counted_and_copies_kept_apart(spark):
-    pieces = queries.pack_words(as_docs(spark, [*ODD_TEXTS, "two\twords"])).collect()
+    pieces = pack_words(as_docs(spark, [*ODD_TEXTS, "two\twords"])).collect()
     assert assert_valid(pieces, 2048, 4) == 2
     assert sum(piece.length for piece in pieces) == 2 + sum(len(words_of(t)) for t in ODD_TEXTS)
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.frames import text_function
+from tripcast.llm.words import RunHasher, Words
 from tripcast.sources.storage import materialize
 
 UNCONSTRAINED = -1
@@ -127,3 +129,23 @@ def pack(
         .applyInArrow(lambda shard: _pack_shard(shard, capacity, max_per_source), schema)
         .select("sequence_id", "position", "doc_id", "start", "length", "source", "cluster")
     )
+
+
+def _lengths_and_digests(texts: pa.Array) -> pa.Array:
+    words = Words.split(texts)
+    filled, digests = np.flatnonzero(words.counts), np.zeros(len(texts), np.uint64)
+    digests[filled] = RunHasher(words)(words.bounds[filled], words.bounds[filled + 1])
+    return pa.StructArray.from_arrays([words.counts, digests.view(np.int64)], ["length", "cluster"])
+
+
+def pack_words(docs: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
+    """``pack`` documents (``doc_id``, ``text``, ``source``) with their words as tokens.
+
+    ``clusters`` gives the ``cluster`` of each ``doc_id``. Without it, the texts that differ only in
+    spacing and in the case of A to Z are one.
+    """
+    measure = text_function(_lengths_and_digests, "length long, cluster long")
+    measured = docs.select("doc_id", "source", F.inline(F.array(measure("text"))))
+    if clusters is not None:
+        measured = measured.drop("cluster").join(clusters, "doc_id", "left")
+    return pack(measured)

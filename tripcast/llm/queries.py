@@ -18,7 +18,6 @@ from tripcast.llm import (
 from tripcast.llm.jaccard_join import JaccardJoin
 from tripcast.llm.minhash import MinHash
 from tripcast.llm.shingles import Likeness
-from tripcast.llm.words import WORD
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 POSITIVE_SCORE = 0.7
@@ -112,23 +111,9 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.groups(docs, JaccardJoin(Likeness(width=3, percent=90)))
 
 
-def pack_words(docs: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
-    """Pack with words as tokens.
-
-    ``clusters`` gives the ``cluster`` of each ``doc_id``. Without it, the texts that differ only in
-    case and spacing are one.
-    """
-    words = F.regexp_extract_all("text", F.lit(WORD), 0)
-    measured = docs.select("doc_id", "source", words.alias("words")).withColumns(
-        {"length": F.array_size("words"), "cluster": F.xxhash64(F.lower(F.concat_ws(" ", "words")))}
-    )
-    if clusters is not None:
-        measured = measured.drop("cluster").join(clusters, "doc_id", "left")
-    return packing.pack(measured)
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document goes in sequences of 2,048 words, with near duplicates kept apart."""
     docs = read_corpus_table(spark, data_dir, "documents")
     groups = near_duplicates.groups(docs, MinHash())
-    return pack_words(docs, groups.groupBy("doc_id").agg(F.min("component_id").alias("cluster")))
+    clusters = groups.groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return packing.pack_words(docs, clusters)
