@@ -7,9 +7,9 @@ but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm import near_duplicates, quality_rules, substring_dedup, toxicity
+from tripcast.llm import near_duplicates, packing, quality_rules, substring_dedup, toxicity
 from tripcast.llm.jaccard_join import JaccardJoin
-from tripcast.llm.queries import pack_words, read_corpus_table, toxicity_labels
+from tripcast.llm.queries import read_corpus_table, toxicity_labels
 from tripcast.sources.storage import materialize, scratch_folder
 
 
@@ -37,7 +37,7 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every word of every document a place in a sequence; one row per piece."""
-    return pack_words(docs)
+    return packing.pack_words(docs)
 
 
 STAGES = [
