@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most labelled documents, and the most bytes of their text, that a fit may collect."""
+    """The most labelled documents, and the most bytes of their text, that a fit may collect.
+
+    A text of over ``max_text_bytes`` is never drawn, which bounds the memory of a training step.
+    """
 
     max_rows: int = 8_000
     max_bytes: int = 48 << 20
+    max_text_bytes: int = 256 << 10
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def labelled_sample(
     sample = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .where(F.octet_length("text") <= bounds.max_bytes)
+        .where(F.octet_length("text") <= bounds.max_text_bytes)
         .groupBy("text")
         .agg(F.min("draw").alias("draw"), F.round(F.avg("label")).alias("label"))
         .orderBy("draw", "text")
