@@ -66,4 +66,4 @@ def test_the_filter_splits_each_text_once_without_python_or_a_shuffle(spark, sam
     kept = remove_failing(queries.read_corpus_table(spark, sample_dir, "documents"))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
-    assert plan.count("sort_array(") == plan.count("split(") == 1
+    assert plan.count("hash(") == plan.count("split(") == 1

@@ -3,7 +3,7 @@
 Everything is a projection of the scan. There is no shuffle, and no Python runs on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,25 +63,44 @@ DEFAULT_RULES = (
 )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window of words with its place, sorted so that equal windows are neighbours."""
+def _window(words: Column, place: Column) -> list[Column]:
+    return [words[place + shift] for shift in range(REPEAT_WINDOW)]
+
+
+def _with_equal_neighbor(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def recurs(item: Column, i: Column) -> Column:
+        return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, recurs)
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Every window of words as one number, sorted: its hash above, and its place below."""
+
+    def packed(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, place)).cast("long"), 32) + place
+
     count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    return F.sort_array(F.transform(F.slice(words, 1, count), packed))
+
 
-    def window(_: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[place + shift] for shift in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few windows whose hashes recur, sorted by their words, which then decide."""
 
-    return F.sort_array(F.transform(F.slice(words, 1, count), window))
+    def spelt(packed: Column) -> Column:
+        place = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, place)).alias("text"), place.alias("at"))
 
+    suspects = _with_equal_neighbor(hashed, lambda packed: F.shiftright(packed, 32))
+    return F.sort_array(F.transform(suspects, spelt))
 
-def _words_in_repeats(phrases: Column, places: Column) -> Column:
-    def recurs(_: Column, i: Column) -> Column:
-        return (phrases[i] == F.get(phrases, i - 1)) | (phrases[i] == F.get(phrases, i + 1))
 
-    def covered(place: Column) -> Column:
-        return F.array(*(place + shift for shift in range(REPEAT_WINDOW)))
+def _words_in_repeats(suspects: Column) -> Column:
+    def covered(window: Column) -> Column:
+        return F.array(*(window["at"] + shift for shift in range(REPEAT_WINDOW)))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(places, recurs), covered))))
+    repeats = _with_equal_neighbor(suspects, lambda window: window["text"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
 
 
 def _measured(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -96,7 +115,7 @@ def _measured(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         "word_chars": F.char_length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("phrases"), F.col("places")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
         "n_lines": F.size(lines),
@@ -108,8 +127,8 @@ def _measured(docs: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         docs.select(whole_row(), F.coalesce(text, F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", matching(F.split(text, "\n"), WORD))
-        .withColumn("windows", _sorted_windows(words))
-        .withColumns({"phrases": F.col("windows.phrase"), "places": F.col("windows.place")})
+        .withColumn("hashed", _hashed_windows(words))
+        .withColumn("suspects", _suspect_windows(words, F.col("hashed")))
         # A filter cannot be pushed below `inline`, where it would split the text once per word.
         .select("row", F.inline(F.array(record)))
     )
