@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripcast.models import histograms
 from tripcast.models.geometry import Splits, positions_by_label
-from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, LeafMeasure, Route, Survey
+from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, LeafMeasure, Route, Routing
 from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, MIN_LEAF_SAMPLES, TreeModel
 
 # Branches are judged on stretches of at least this many samples.
@@ -192,9 +192,9 @@ class AdaptiveTree:
         growing = {number: tree._leaves() for number, tree in enumerate(trees)}
         passes = 0
         while growing:
-            surveys = {number: trees[number]._survey(leaves) for number, leaves in growing.items()}
+            routings = {number: trees[number]._routing(own) for number, own in growing.items()}
             passes += 1
-            for number, measured in histograms.measure_leaves(samples, surveys).items():
+            for number, measured in histograms.measure_leaves(samples, routings).items():
                 tree = trees[number]
                 sprouts = tree._take_in(growing.pop(number), measured, is_test=passes == 1)
                 if sprouts and passes < tree.limits.passes:
@@ -207,7 +207,7 @@ class AdaptiveTree:
         known = dict.fromkeys(self._view(rivals=False) + self._view(rivals=True))
         return [node for node in known if not node.children]
 
-    def _survey(self, leaves: Sequence[Node]) -> Survey:
+    def _routing(self, leaves: Sequence[Node]) -> Routing:
         serving, challenging = self._view(rivals=False), self._view(rivals=True)
         # A leaf that both views share is measured on the first only.
         unrouted = {leaf: number for number, leaf in enumerate(leaves)}
@@ -215,7 +215,7 @@ class AdaptiveTree:
             Route(Splits(_listing(nodes)), np.array([unrouted.pop(node, -1) for node in nodes]))
             for nodes in ([serving] if serving == challenging else [serving, challenging])
         ]
-        return Survey(routes, np.array([leaf.value for leaf in leaves]))
+        return Routing(routes, np.array([leaf.value for leaf in leaves]))
 
     def _take_in(
         self, leaves: Sequence[Node], measured: Sequence[LeafMeasure], is_test: bool

@@ -48,7 +48,7 @@ class Route(NamedTuple):
     leaf_numbers: np.ndarray
 
 
-class Survey(NamedTuple):
+class Routing(NamedTuple):
     """What to measure of one tree: the routes to its leaves, and what each of those predicts."""
 
     routes: Sequence[Route]
@@ -74,30 +74,30 @@ def _bin_edge(value: Column) -> Column:
     return F.ceil(clipped / width) * width
 
 
-def _routed(samples: DataFrame, surveys: Mapping[int, Survey]) -> DataFrame:
+def _routed(samples: DataFrame, routings: Mapping[int, Routing]) -> DataFrame:
     """The samples, once per route, with the ``leaf`` that they reach and what it ``predicted``."""
 
-    def down_one_tree(own: pa.RecordBatch, survey: Survey) -> Iterator[pa.RecordBatch]:
+    def down_one_tree(own: pa.RecordBatch, routing: Routing) -> Iterator[pa.RecordBatch]:
         points = feature_matrix(own)
-        for splits, leaf_numbers in survey.routes:
+        for splits, leaf_numbers in routing.routes:
             leaf = leaf_numbers[splits.leaf_of(points)]
             reached, leaf = own.filter(leaf >= 0), leaf[leaf >= 0]
             reached = reached.append_column("leaf", pa.array(leaf))
-            yield reached.append_column("predicted", pa.array(survey.leaf_values[leaf]))
+            yield reached.append_column("predicted", pa.array(routing.leaf_values[leaf]))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for learner, rows in positions_by_label(batch["learner"].to_numpy()):
-                yield from down_one_tree(batch.take(rows), surveys[learner])
+                yield from down_one_tree(batch.take(rows), routings[learner])
 
-    wanted = samples.where(F.col("learner").isin(list(surveys)))
+    wanted = samples.where(F.col("learner").isin(list(routings)))
     numbers = wanted.select("learner", *feature_numbers(), "duration")
     schema = f"{numbers.schema.toNullable().toDDL()}, leaf bigint, predicted double"
     return numbers.mapInArrow(route, schema)
 
 
 def measure_leaves(
-    samples: DataFrame, surveys: Mapping[int, Survey]
+    samples: DataFrame, routings: Mapping[int, Routing]
 ) -> dict[int, list[LeafMeasure]]:
     """One pass for all trees: the leaves that samples reach, by the samples' ``learner`` number.
 
@@ -106,7 +106,7 @@ def measure_leaves(
     label = F.col("duration")
     residual = label - F.col("predicted")
     sums = (
-        _routed(samples, surveys)
+        _routed(samples, routings)
         .select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
         .groupBy("learner", "leaf", "feature", _bin_edge(F.col("value")).alias("edge"))
         .agg(
@@ -120,7 +120,7 @@ def measure_leaves(
         .toArrow()
     )
     bins, errors = (as_matrix(sums.select(part).columns) for part in (BIN_COLUMNS, Errors._fields))
-    leaves, measured = sums["leaf"].to_numpy(), {learner: [] for learner in surveys}
+    leaves, measured = sums["leaf"].to_numpy(), {learner: [] for learner in routings}
     for learner, own in positions_by_label(sums["learner"].to_numpy()):
         for leaf, places in positions_by_label(leaves[own]):
             rows = own[places]
