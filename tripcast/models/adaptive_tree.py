@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from tripcast.models import histograms
 from tripcast.models.geometry import Splits, positions_by_label
-from tripcast.models.histograms import COUNT, EDGE, FEATURE, SUM, Errors, LeafMeasure, Route, Routing
+from tripcast.models.histograms import (
+    COUNT,
+    EDGE,
+    FEATURE,
+    SUM,
+    Errors,
+    LeafMeasure,
+    Route,
+    Routing,
+)
 from tripcast.models.payloads import MAX_DEPTH, MAX_LEAVES, MIN_LEAF_SAMPLES, TreeModel
 
 # Branches are judged on stretches of at least this many samples.
