@@ -11,7 +11,7 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, as_docs, as_labels, prose
 from tripcast.llm import quality_neighbors, queries, toxicity
-from tripcast.llm.labelled import SampleBounds, labelled_sample
+from tripcast.llm.labelled import SampleBounds, labelled_sample, texts_and_labels
 from tripcast.llm.text_cnn import CnnSettings, TextCnn, train
 from tripcast.session import local_frame
 
@@ -55,23 +55,27 @@ def test_held_out_labels_are_predicted_and_never_read(
         assert row["score"] == pytest.approx(scored[row["doc_id"]]["score"])
 
 
+def drawn_sample(docs, labels, bounds, balanced=False):
+    return texts_and_labels(labelled_sample(docs, labels, bounds, balanced).toArrow())
+
+
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     texts = [f"text {number:03}" for number in range(60)]
     docs = as_docs(spark, [*texts, *texts, None], [*range(60), *range(60), 60])
     odd = [(0, 1), (1, 1), (60, 1), (None, 1), (3, None), (4, 7), (999, 0)]
     labels = as_labels(spark, [(number, number % 2) for number in range(60)] + odd)
-    drawn, known = labelled_sample(docs, labels, SampleBounds())
+    drawn, known = drawn_sample(docs, labels, SampleBounds())
     expected = {text: number % 2 for number, text in enumerate(texts) if number} | {"": 1}
     assert sorted(zip(drawn.to_pylist(), known)) == sorted(expected.items())
-    assert len(labelled_sample(docs, labels, SampleBounds(max_rows=7))[0]) == 7
-    few, _ = labelled_sample(docs, labels, SampleBounds(max_bytes=40))
+    assert len(drawn_sample(docs, labels, SampleBounds(max_rows=7))[0]) == 7
+    few, _ = drawn_sample(docs, labels, SampleBounds(max_bytes=40))
     assert len("".join(few.to_pylist())) == 40
 
 
 def test_a_balanced_sample_keeps_a_rare_label(spark):
     docs = as_docs(spark, [f"text {number}" for number in range(2000)])
     labels = as_labels(spark, [(number, int(number < 10)) for number in range(2000)])
-    _, known = labelled_sample(docs, labels, SampleBounds(max_rows=100), balanced=True)
+    _, known = drawn_sample(docs, labels, SampleBounds(max_rows=100), balanced=True)
     assert (len(known), known.sum()) == (100, 10)
 
 

@@ -47,8 +47,8 @@ def _drawn_ids(known: DataFrame, max_rows: int, balanced: bool) -> DataFrame:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, bounds: SampleBounds, balanced: bool = False
-) -> tuple[pa.Array, np.ndarray]:
-    """Distinct whole texts and their labels, drawn by a hash of the id and so repeatably.
+) -> DataFrame:
+    """Distinct whole texts with a ``label``, drawn by a hash of the id and so repeatably.
 
     If ``balanced``, the rarer label gets up to half of the rows. Copies of a text count once, under
     the label that most of them have.
@@ -59,7 +59,7 @@ def labelled_sample(
         balanced,
     )
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw", "text"))
-    sample = (
+    return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
         .where(F.octet_length("text") <= bounds.max_text_bytes)
@@ -69,6 +69,9 @@ def labelled_sample(
         .limit(bounds.max_rows)
         .withColumn("bytes_so_far", bytes_so_far)
         .where(F.col("bytes_so_far") <= bounds.max_bytes)
-        .toArrow()
+        .select("text", "label")
     )
+
+
+def texts_and_labels(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.frames import broadcast_model, text_function
-from tripcast.llm.labelled import SampleBounds, labelled_sample
+from tripcast.llm.labelled import SampleBounds, labelled_sample, texts_and_labels
 from tripcast.llm.words import KEEP_CASE, Words, blocks, mix
 
 WORD_TERMS = slice(0, 1536)
@@ -139,7 +139,7 @@ def fit(
     bounds: SampleBounds = SampleBounds(),
 ) -> NeighborVote:
     """Learn from ``labels`` (``doc_id``, ``label``). ``bounds`` limits how many of them vote."""
-    texts, known = labelled_sample(docs, labels, bounds)
+    texts, known = texts_and_labels(labelled_sample(docs, labels, bounds).toArrow())
     return fit_sample(texts, known, term_rarity(docs), dimensions, neighbors)
 
 

@@ -12,6 +12,7 @@ the bucket's smoothed log odds of label 1.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -76,6 +77,16 @@ class TextCnn:
         self.offsets = np.zeros_like(self.weights)
         self.intercept = np.zeros(1, np.float32)
 
+    def to_bytes(self) -> bytes:
+        """The arrays alone, for the way back from the task that trained them."""
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TextCnn:
+        model = cls.__new__(cls)
+        vars(model).update(pickle.loads(data))
+        return model
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, how likely label 1 is."""
         buckets, counts = _word_buckets(texts)

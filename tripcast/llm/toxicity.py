@@ -1,5 +1,8 @@
 """Toxicity scores from a convolutional classifier, and a rejection threshold for each language."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from tripcast.llm.frames import (
     text_function,
     whole_row,
 )
-from tripcast.llm.labelled import SampleBounds, labelled_sample, usable_labels
+from tripcast.llm.labelled import SampleBounds, labelled_sample, texts_and_labels, usable_labels
 from tripcast.llm.text_cnn import CnnSettings, TextCnn, train
 from tripcast.sources.storage import materialize
 
@@ -25,8 +28,20 @@ def fit(
     settings: CnnSettings = CnnSettings(),
     bounds: SampleBounds = SampleBounds(),
 ) -> TextCnn:
-    """Train on a balanced sample of ``labels`` (``doc_id``, ``label``) within ``bounds``."""
-    return train(*labelled_sample(docs, labels, bounds, balanced=True), settings)
+    """Train on a balanced sample of ``labels`` (``doc_id``, ``label``) within ``bounds``.
+
+    Training is a task, so only the finished weights take up memory in the application.
+    """
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            model = train(*texts_and_labels(pa.Table.from_batches(sample)), settings)
+            yield pa.record_batch({"weights": [model.to_bytes()]})
+
+    sample = labelled_sample(docs, labels, bounds, balanced=True)
+    if rows := sample.coalesce(1).mapInArrow(trained, "weights binary").collect():
+        return TextCnn.from_bytes(rows[0].weights)
+    return train(pa.array([], pa.string()), np.zeros(0), settings)
 
 
 def with_toxicity_score(docs: DataFrame, model: TextCnn) -> DataFrame:
