@@ -159,10 +159,14 @@ class JaccardJoin(CandidateMethod):
         return (first["size"] <= second["reach"]) & (second["size"] <= first["reach"])
 
     def sift(self, pairs: DataFrame, nodes: DataFrame, scratch: Location) -> DataFrame:
-        described = nodes.select("node", F.struct("other_prefixes", "parity", "size"))
+        """The bitmaps go first, since a pair that carries them is an eighth of the size."""
         a, b = F.col("of_a"), F.col("of_b")
-        overlaps = F.zip_with(a["other_prefixes"], b["other_prefixes"], F.arrays_overlap)
         unshared = _differing_bits(a["parity"], b["parity"])
-        passes = F.array_min(overlaps) & self.likeness.tolerates(unshared, a["size"] + b["size"])
-        passing = with_both_ends(pairs, described, scratch).where(passes)
-        return materialize(passing.select("a", "b"), scratch)
+        filters = [
+            (F.struct("parity", "size"), self.likeness.tolerates(unshared, a["size"] + b["size"])),
+            (F.col("other_prefixes"), F.array_min(F.zip_with(a, b, F.arrays_overlap))),
+        ]
+        for needed, passes in filters:
+            passing = with_both_ends(pairs, nodes.select("node", needed), scratch).where(passes)
+            pairs = materialize(passing.select("a", "b"), scratch)
+        return pairs
