@@ -1,6 +1,6 @@
 """Preference pairs for training: one rendered prompt, and a chosen and a rejected completion.
 
-Only built-in Spark functions are used. Formatting is a projection; gathering turns is one shuffle.
+Only built-in Spark functions are used. Formatting is a projection; only gathering turns shuffles.
 """
 
 from dataclasses import dataclass
