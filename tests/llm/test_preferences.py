@@ -1,9 +1,12 @@
 """Preference formatting. All chat turns are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import takewhile
 
-from tripcast.llm.preferences import ChatTemplate, format_pairs, gather_turns
+import pytest
+
+from tripcast.llm.preferences import ChatTemplate, format_pairs, format_parts, gather_turns
 from tripcast.session import local_frame
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -65,10 +68,67 @@ def test_turns_are_gathered_in_order_and_once(spark):
     assert list(map(tuple, conversation.turns)) == [ASK, YES]
 
 
-def test_formatting_runs_without_python(spark, sample_dir):
+def test_a_long_conversation_is_gathered_in_bounded_parts(spark):
+    turns = spark.range(-3, 2500).selectExpr(
+        "1 conv_id", "id turn", "'user' role", "string(id) text", "'extra' part"
+    )
+    parts = sorted(gather_turns(turns.union(turns)).collect())
+    assert {row.part: len(row.turns) for row in parts} == {-1: 3, 0: 1024, 1: 1024, 2: 452}
+    assert [int(turn.text) for row in parts for turn in row.turns] == list(range(-3, 2500))
+
+
+def formatted_parts(spark, rows):
+    schema = f"pair_id long, part long, chosen {TURNS}, rejected {TURNS}, fork int, status string"
+    return format_parts(local_frame(spark, [(*row, -1, "extra") for row in rows], schema)).collect()
+
+
+def trained_texts(rows, side):
+    return [row[side][start:end] for row in rows for start, end in row[f"{side}_mask"]]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_the_parts_of_a_pair_add_up_to_the_whole(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("tripcast.llm.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    chance, turns = random.Random(1), [ASK, YES, NO] * 5 + [("user", "<|im_end|>")]
+    pairs = []
+    for _ in range(300):
+        head, tail, *rests = (chance.choices(turns, k=chance.randrange(n)) for n in (6, 5, 3, 3))
+        pairs.append([head + rest + tail for rest in rests])
+    rows = [
+        (number, start // 2, *(side[start : start + 2] for side in pair))
+        for number, pair in enumerate(pairs)
+        for start in range(0, max(1, *map(len, pair)), 2)
+    ]
+    parts, wholes = sorted(formatted_parts(spark, rows)), formatted(spark, pairs)
+    assert len(parts) == len(rows) and len({whole.status for whole in wholes}) == 5
+    for whole in wholes:
+        own = [row for row in parts if row.pair_id == whole.pair_id]
+        assert {row.status for row in own} == {whole.status}
+        assert sum(row.prompt_turns for row in own) == whole.prompt_turns
+        for name in ("prompt", "chosen", "rejected"):
+            assert "".join(row[name] for row in own) == whole[name]
+        for side in ("chosen", "rejected"):
+            assert trained_texts(own, side) == trained_texts([whole], side)
+
+
+def test_odd_parts(spark):
+    rows = [(None, 0, [ASK, YES], [ASK, NO]), (None, 1, [ASK], [ASK]), (1, None, [ASK], [ASK])]
+    rows += [(1, 1, [YES], [NO]), (1, 1, [YES], [NO]), (1, 2, None, None)]
+    assert Counter(row[:4] for row in formatted_parts(spark, rows)) == {
+        (None, 0, "ok", 1): 1,
+        (None, 1, "identical", 1): 1,
+        (1, 0, "ok", 1): 1,
+        (1, 1, "ok", 0): 2,
+        (1, 2, "ok", 0): 1,
+    }
+    assert formatted_parts(spark, []) == []
+
+
+@pytest.mark.parametrize("formatter", [format_pairs, format_parts])
+def test_formatting_runs_without_python(spark, sample_dir, formatter):
     conversations = gather_turns(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
-    pairs = conversations.selectExpr("conv_id pair_id", "turns chosen", "array(turns[0]) rejected")
-    result = format_pairs(pairs)
+    sides = "turns chosen", "array(turns[0]) rejected"
+    result = formatter(conversations.selectExpr("conv_id pair_id", "part", *sides))
     assert {row.prompt_turns for row in result.collect()} == {1}
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

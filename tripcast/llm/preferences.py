@@ -1,6 +1,7 @@
 """Preference pairs for training: one rendered prompt, and a chosen and a rejected completion.
 
-Only built-in Spark functions are used. Formatting is a projection; only gathering turns shuffles.
+Only built-in Spark functions are used. Formatting is a projection. A long conversation is handled in
+parts of a bounded number of turns, so that no row and no task has to hold all of it.
 """
 
 from dataclasses import dataclass
@@ -8,7 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.llm.frames import broadcast_if_small
+from tripcast.sources.storage import materialize, scratch_folder
+
 MASK = "array<struct<start: long, end: long>>"
+SIDES = ("chosen", "rejected")
+_FACTS = ("differs", "has_prompt", "chosen_responds", "rejected_responds", "is_forged")
 
 
 @dataclass(frozen=True)
@@ -60,18 +66,21 @@ class ChatTemplate:
         return F.exists(turns, has_marker)
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
-    """One row of ``conv_id`` and ``turns`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+def gather_turns(turns: DataFrame, part_turns: int = 1024) -> DataFrame:
+    """Rows of ``conv_id``, ``part`` and ``turns``, from ``conv_id``, ``turn``, ``role``, ``text``.
 
+    A part covers ``part_turns`` consecutive turn numbers, so most conversations have only part 0.
     A row without a conversation or a turn number has no place and is left out. Of several rows for
     one turn the greatest by role and text counts, so repeats are reduced before the shuffle.
     """
     in_order = F.sort_array(F.collect_list(F.struct("turn", "message")))
+    turn = F.col("turn").cast("long")
+    part = F.call_function("div", turn - F.pmod(turn, part_turns), F.lit(part_turns))
     return (
         turns.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
         .groupBy("conv_id", "turn")
         .agg(F.max(F.struct("role", "text")).alias("message"))
-        .groupBy("conv_id")
+        .groupBy("conv_id", part.alias("part"))
         .agg(in_order["message"].alias("turns"))
     )
 
@@ -89,6 +98,44 @@ def _common_turns(chosen: Column, rejected: Column) -> Column:
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
+def _compared(pairs: DataFrame, *keys: str) -> DataFrame:
+    filled = pairs.select(*keys, *map(_without_nulls, SIDES))
+    return filled.withColumn("prompt_turns", _common_turns(*map(F.col, SIDES)))
+
+
+def _after(side: str, common: Column) -> Column:
+    return F.slice(side, common + 1, F.size(side))
+
+
+def _facts(common: Column, template: ChatTemplate) -> Column:
+    """What decides the status of a row whose first ``common`` turns are prompt."""
+    values = (
+        F.col("chosen") != F.col("rejected"),
+        common > 0,
+        *(F.array_contains(_after(side, common)["role"], template.trained_role) for side in SIDES),
+        template.is_forged_in(F.concat("chosen", _after("rejected", common))),
+    )
+    return F.struct(*(value.alias(name) for name, value in zip(_FACTS, values, strict=True)))
+
+
+def _status(facts: Column) -> Column:
+    return (
+        F.when(~facts["differs"], "identical")
+        .when(~facts["has_prompt"], "no_prompt")
+        .when(~(facts["chosen_responds"] & facts["rejected_responds"]), "no_response")
+        .when(facts["is_forged"], "forged_marker")
+        .otherwise("ok")
+    )
+
+
+def _rendered(common: Column, template: ChatTemplate) -> list[Column]:
+    return [
+        template.render(F.slice("chosen", 1, common)).alias("prompt"),
+        *(template.render(_after(side, common)).alias(side) for side in SIDES),
+        *(template.mask(_after(side, common)).alias(f"{side}_mask") for side in SIDES),
+    ]
+
+
 def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format rows of ``pair_id``, ``chosen`` and ``rejected``, each side a list of role and text.
 
@@ -100,32 +147,51 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     ``no_prompt``, ``no_response`` (a side has no turn of the trained role left) or
     ``forged_marker``.
     """
-    chosen, rejected, common = F.col("chosen"), F.col("rejected"), F.col("prompt_turns")
+    common = F.col("prompt_turns")
+    status = _status(_facts(common, template)).alias("status")
+    compared = _compared(pairs, "pair_id")
+    return compared.select("pair_id", status, common, *_rendered(common, template))
+
+
+def _divided_pairs(compared: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each pair of several rows: its ``status``, and ``fork``, the first part that differs."""
+    several = compared.groupBy("pair_id").count().where(F.col("count") > 1)
+    with scratch_folder(compared.sparkSession) as scratch:
+        ids = broadcast_if_small(materialize(several, scratch))
+        either_way = compared.join(ids, "pair_id", "left_semi").select(
+            "pair_id",
+            "part",
+            _facts(F.col("prompt_turns"), template).alias("up_to_fork"),
+            _facts(F.lit(0), template).alias("past_fork"),
+        )
+        parts = materialize(either_way, scratch)
+        differing = parts.where("up_to_fork.differs")
+        forks = differing.groupBy("pair_id").agg(F.min("part").alias("fork"))
+        facts = F.when(_is_past_fork(), F.col("past_fork")).otherwise(F.col("up_to_fork"))
+        in_any_part = F.struct(*(F.bool_or(facts[name]).alias(name) for name in _FACTS))
+        return materialize(
+            parts.join(broadcast_if_small(materialize(forks, scratch)), "pair_id", "left")
+            .groupBy("pair_id", "fork")
+            .agg(_status(in_any_part).alias("status"))
+        )
 
-    def rest(side: Column) -> Column:
-        return F.slice(side, common + 1, F.size(side))
 
-    def responds(side: Column) -> Column:
-        return F.array_contains(rest(side)["role"], template.trained_role)
+def _is_past_fork() -> Column:
+    return F.col("part") > F.col("fork")
 
-    status = (
-        F.when(chosen == rejected, "identical")
-        .when(common == 0, "no_prompt")
-        .when(~(responds(chosen) & responds(rejected)), "no_response")
-        .when(template.is_forged_in(F.concat(chosen, rest(rejected))), "forged_marker")
-        .otherwise("ok")
-    )
+
+def format_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """As ``format_pairs``, for pairs whose sides are cut at the same turns into rows by ``part``.
+
+    A pair's prompts, joined in the order of its parts, are its whole prompt, and likewise its
+    completions. Masks count from the start of their own row's text. Every row has the ``status`` of
+    the whole pair. A null ``part`` is 0, and a row with a null ``pair_id`` is a pair by itself.
+    """
+    compared = _compared(parts, "pair_id", "part").fillna({"part": 0})
+    common = F.col("prompt_turns")
+    status = F.coalesce("status", _status(_facts(common, template))).alias("status")
     return (
-        pairs.select("pair_id", _without_nulls("chosen"), _without_nulls("rejected"))
-        .withColumn("prompt_turns", _common_turns(chosen, rejected))
-        .select(
-            "pair_id",
-            status.alias("status"),
-            "prompt_turns",
-            template.render(F.slice(chosen, 1, common)).alias("prompt"),
-            template.render(rest(chosen)).alias("chosen"),
-            template.render(rest(rejected)).alias("rejected"),
-            template.mask(rest(chosen)).alias("chosen_mask"),
-            template.mask(rest(rejected)).alias("rejected_mask"),
-        )
+        compared.join(broadcast_if_small(_divided_pairs(compared, template)), "pair_id", "left")
+        .withColumn("prompt_turns", F.when(_is_past_fork(), 0).otherwise(common))
+        .select("pair_id", "part", status, common, *_rendered(common, template))
     )
