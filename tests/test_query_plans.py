@@ -50,6 +50,12 @@ def test_the_samples_of_one_model_take_one_shuffle_per_log(plan_of):
     assert plan.count("partial_min(") == 3
 
 
+def test_the_history_of_operations_reads_each_log_once(plan_of):
+    plan = plan_of(monitoring.ops_perf_history)
+    assert plan.count("FileScan") == 3
+    assert "Join" not in plan
+
+
 def test_linear_models_score_without_python(plan_of):
     plan = plan_of(models.score_linear)
     assert "Python" not in plan

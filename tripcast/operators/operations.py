@@ -13,8 +13,9 @@ from tripcast.functions.times import (
     seconds_between,
 )
 from tripcast.operators.quantiles import summarize
-from tripcast.operators.records import first_per_trip, per_trip, received_as, stack
+from tripcast.operators.records import first_per_trip, per_trip, stack
 from tripcast.operators.spreading import with_every_model
+from tripcast.schemas import ARRIVAL
 from tripcast.sources.tables import TripLogs
 
 # Sums of microseconds are exact in this type and cannot overflow it.
@@ -56,41 +57,43 @@ def operation_tiles() -> Column:
     )
 
 
-def _lag_changes(departures: DataFrame, predictions: DataFrame) -> DataFrame:
-    """What each hour's predictions add to the number and the sum of the trips' lags."""
-    latest = predictions.groupBy("trip_id", hour_end("received_at")).agg(
-        F.max("received_at").alias("predicted")
-    )
-    # A trip has one row per hour here, however often it was predicted.
-    before = F.lag("predicted").over(Window.partitionBy("trip_id").orderBy("predicted"))
-    moved = micros_between(F.coalesce(before, "departed"), "predicted")
-    return latest.join(departures, "trip_id").select(
-        F.greatest("departed", "predicted").alias("at"),
-        before.isNull().cast("int").alias("lags"),
-        moved.cast(MICROS_SUM).alias("lag_micros"),
+def _hourly_news(logs: TripLogs) -> DataFrame:
+    """What each log says of a trip in each hour, in one row however many records say it."""
+    facts = [
+        (logs.pick_ups, F.min("received_at").alias("departed")),
+        (logs.drop_offs, F.min(F.struct(*ARRIVAL, "drop_off_at")).alias("drop_off")),
+        (logs.predictions, F.max("received_at").alias("predicted")),
+    ]
+    return stack(
+        log.where(F.isnotnull("trip_id"))
+        .groupBy("trip_id", hour_end("received_at").alias("snapshot_at"))
+        .agg(fact, F.lit(log_no).alias("log_no"))
+        for log_no, (log, fact) in enumerate(facts)
     )
 
 
 def ops_perf_history(logs: TripLogs) -> DataFrame:
     """:func:`ops_perf` as it stood at the end of each hour in which a record came in.
 
-    Each trip is turned into the changes that it makes to the figures, which are then added up.
+    Each log is read once. A trip is turned into the changes that it makes to the figures from hour
+    to hour, which are then added up.
     """
-    departures = _first_received(logs.pick_ups, "departed")
-    arrivals = first_per_trip(logs.drop_offs, received_as("arrived"), "drop_off_at")
-    completions = departures.join(arrivals.where(F.isnotnull("drop_off_at")), "trip_id")
-    completed_at = F.greatest("departed", "arrived").alias("at")
-    changes = stack(
-        [
-            departures.select(F.col("departed").alias("at"), F.lit(1).alias("started")),
-            completions.select(completed_at, F.lit(1).alias("done")),
-            _lag_changes(departures, logs.predictions),
-            *(log.where(F.isnotnull("trip_id")).select(received_as("at")) for log in logs),
-        ]
-    )
-    figures = ["started", "done", "lags", "lag_micros"]
-    hours = changes.groupBy(hour_end("at").alias("snapshot_at")).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in figures)
+    in_order = Window.partitionBy("trip_id").orderBy("snapshot_at", "log_no")
+    so_far = {"departed": F.min, "drop_off": F.min, "predicted": F.max}
+    figures = {
+        "started": F.isnotnull("departed").cast("int"),
+        "done": all_present("departed", "drop_off.drop_off_at").cast("int"),
+        "lags": all_present("departed", "predicted").cast("int"),
+        "lag_micros": F.zeroifnull(micros_between("departed", "predicted")).cast(MICROS_SUM),
+    }
+    changes = {name: F.col(name) - F.lag(name, default=0).over(in_order) for name in figures}
+    hours = (
+        _hourly_news(logs)
+        .withColumns({name: choose(name).over(in_order) for name, choose in so_far.items()})
+        .withColumns(figures)
+        .withColumns(changes)
+        .groupBy("snapshot_at")
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
     # One row per hour is left, so the scan needs no partitioning.
     total = {name: F.sum(name).over(Window.orderBy("snapshot_at")) for name in figures}
