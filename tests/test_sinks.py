@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tripcast.session import local_frame
-from tripcast.sources.sinks import AppendTable, SavedState, SnapshotTable, UpsertTable
+from tripcast.sources.sinks import AppendTable, MergingTable, SavedState, SnapshotTable, UpsertTable
 from tripcast.sources.storage import materialize, scratch_folder, shared_root
 
 SCHEMA = "key string, value int"
@@ -41,6 +41,31 @@ def test_a_failed_write_shows_nothing(spark, folder):
     assert contents(table.read()) == [("b", 2)]
 
 
+def test_a_long_run_of_appends_keeps_few_folders_and_all_rows(spark, folder):
+    table = MergingTable(folder, SCHEMA, merge_every=2)
+    assert contents(table.read()) == []
+    table.seed(pairs(spark, a=-1))
+    for batch_id in range(11):
+        table.append(batch_id, pairs(spark, a=batch_id))
+    assert contents(table.history()) == [("a", n, n) for n in range(-1, 11)]
+    assert contents(table.read_batch(table.last_batch(before=10))) == [("a", 9)]
+    assert [tier.batches() for tier in table.tiers] == [[7, 8, 9, 10], [3, 5, 7, 9], [-1, 3, 7]]
+
+
+@pytest.mark.parametrize("level", [1, 2])
+def test_a_failed_merge_loses_and_repeats_nothing(spark, folder, level):
+    table = MergingTable(folder, SCHEMA, merge_every=2)
+    for batch_id in (0, 1, 5):
+        table.append(batch_id, pairs(spark, a=batch_id))
+    table.tiers[level].append = Mock(side_effect=OSError("made-up failure"))
+    with pytest.raises(OSError):
+        table.append(6, pairs(spark, a=6))
+    before, resumed = contents(table.read()), MergingTable(folder, SCHEMA, merge_every=2)
+    resumed.append(6, pairs(spark, a=99))
+    assert before == contents(resumed.read()) == [("a", n) for n in (0, 1, 5, 6)]
+    assert [tier.batches() for tier in resumed.tiers] == [[0, 1, 5, 6], [1, 6], [6]]
+
+
 def test_upserts_keep_one_row_per_key_across_merges(spark, folder):
     expected = {}
     batches = [{"a": 1, "b": 1}, {"a": 2}, {}, {"b": None, "c": 4}, {"a": 5}]

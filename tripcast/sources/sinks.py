@@ -7,6 +7,8 @@ batch number and shows it only when complete, so a repeated batch changes nothin
 import json
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -44,11 +46,13 @@ class _BatchFolders:
     def has(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
 
+    def batches(self) -> list[int]:
+        return self.folder.numbered(f"{BATCH_ID}=")
+
     def last_batch(self, before: int | None = None) -> int | None:
         if before is not None and self.has(before - 1):
             return before - 1
-        numbers = self.folder.numbered(f"{BATCH_ID}=")
-        return max((n for n in numbers if before is None or n < before), default=None)
+        return max((n for n in self.batches() if before is None or n < before), default=None)
 
     def next_batch(self) -> int:
         """The next free number, for batch jobs, which have no stream to number their writes."""
@@ -79,10 +83,14 @@ class _ParquetBatches(_BatchFolders):
             writer = rows.select(*self.columns).write
             self._commit(batch_id, lambda draft: writer.parquet(draft.path))
 
-    def read_batch(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._batch(batch_id).path)
+        paths = (self._batch(batch_id).path for batch_id in batch_ids)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read_batch(self, batch_id: int | None) -> DataFrame:
+        return self.read_batches([] if batch_id is None else [batch_id])
 
 
 class AppendTable(_ParquetBatches):
@@ -118,6 +126,57 @@ class AppendTable(_ParquetBatches):
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
+class MergingTable:
+    """A growing table in few folders. Rows move, so read it through this class, not as a stream.
+
+    Every ``merge_every`` folders of a tier become one of the next, named after the last batch in
+    it. A row is thus rewritten twice at most. Merged folders stay a while for slow readers.
+    """
+
+    def __init__(self, folder: Location, schema: str, merge_every: int = 100):
+        self.spark, self.merge_every = folder.spark, merge_every
+        self.tiers = [
+            AppendTable(folder / f"tier-{level}", f"{schema}, {BATCH_ID} bigint", keep)
+            for level, keep in enumerate([2 * merge_every, 2 * merge_every, None])
+        ]
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        self.tiers[0].append(batch_id, _stamped(rows, batch_id))
+        for lower, upper in pairwise(self.tiers):
+            covered = upper.last_batch()
+            unmerged = [n for n in lower.batches() if covered is None or n > covered]
+            if len(unmerged) >= self.merge_every:
+                upper.append(unmerged[-1], lower.read_batches(unmerged))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table as a copy of ``rows``, unless an earlier run did."""
+        self.tiers[-1].seed(_stamped(rows, SEED_BATCH))
+
+    def last_batch(self, before: int | None = None) -> int | None:
+        return self.tiers[0].last_batch(before)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """One of the last ``merge_every`` batches."""
+        return self.tiers[0].read_batch(batch_id).drop(BATCH_ID)
+
+    def history(self) -> DataFrame:
+        """All rows, with the ``batch_id`` that added them."""
+        parts, covered = [], SEED_BATCH - 1
+        # From the top down and each tier once, so that a merge meanwhile hides and repeats nothing.
+        for tier in reversed(self.tiers):
+            newer = [n for n in tier.batches() if n > covered]
+            parts.append(tier.read_batches(newer))
+            covered = max(newer, default=covered)
+        return reduce(DataFrame.union, parts)
+
+    def read(self) -> DataFrame:
+        return self.history().drop(BATCH_ID)
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
 class SnapshotTable(_ParquetBatches):
     """A table that each batch replaces. A few versions stay for retries and slow readers."""
 

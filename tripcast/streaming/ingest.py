@@ -9,7 +9,7 @@ from tripcast.operators.decoding import decoded_or_rejected
 from tripcast.operators.records import stack
 from tripcast.schemas import RAW_TABLES, RECORD_ID, REJECTED_RECORD, TABLES, TOPICS, Topic
 from tripcast.session import cached, concurrently
-from tripcast.sources.sinks import BATCH_ID, AppendTable
+from tripcast.sources.sinks import BATCH_ID, AppendTable, MergingTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, table_file
 from tripcast.streaming.jobs import Inputs, StreamJob
@@ -41,7 +41,7 @@ class IngestService(StreamJob):
             for topic in TOPICS
         }
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
-        self.receipts = AppendTable(
+        self.receipts = MergingTable(
             folder / "receipts",
             "topic string, partition_no int, record_offset bigint, outcome string",
         )

@@ -11,7 +11,7 @@ from tripcast.operators.labels import absolute_error
 from tripcast.operators.records import stack
 from tripcast.operators.spreading import join_lookup
 from tripcast.schemas import FEATURE_COLUMNS, RAW_TABLES
-from tripcast.sources.sinks import SEED_BATCH, AppendTable
+from tripcast.sources.sinks import SEED_BATCH, MergingTable
 from tripcast.sources.storage import Location
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
 from tripcast.streaming.training import TrainingJob
@@ -35,7 +35,7 @@ class LearningService(TrainingJob):
         tree_limits: TreeLimits = TreeLimits(),
     ):
         super().__init__(folder, stored, publish_seconds, tree_limits)
-        self.queue = AppendTable(
+        self.queue = MergingTable(
             folder / "queue",
             f"trip_id string, model string, {FEATURE_COLUMNS}, duration double, is_entry boolean",
         )

@@ -11,7 +11,7 @@ from tripcast.operators.operations import MICROS_SUM, operation_tiles
 from tripcast.operators.records import received_as, stack
 from tripcast.schemas import RAW_TABLES
 from tripcast.session import local_frame
-from tripcast.sources.sinks import AppendTable, SnapshotTable
+from tripcast.sources.sinks import MergingTable, SnapshotTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs
 from tripcast.streaming.jobs import Inputs, StreamJob
@@ -153,7 +153,7 @@ class Dashboard:
 
     def __init__(self, folder: Location):
         schema = f"refreshed_at timestamp_ntz, {TILE_COLUMNS}, delta string"
-        self.snapshots = AppendTable(folder / self.TABLE, schema)
+        self.snapshots = MergingTable(folder / self.TABLE, schema)
 
     def tiles(self, before: int | None = None) -> DataFrame:
         """The last refresh, or the last one before the given batch."""
