@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from datetime import datetime, time, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.brute_force import arrays, labelled, mean_and_sd, ridge, trips_shown
@@ -100,6 +102,20 @@ def test_a_job_refuses_to_resume_while_the_clock_is_behind(folder, tmp_path, mon
         consume_stored(FirstSeenTrips(folder), str(tmp_path))
 
 
+def test_a_clock_set_back_during_a_run_repeats_no_trip(folder, tmp_path, monkeypatch):
+    add_file(tmp_path, "pick_ups", as_log([pick_up("1", 0)]))
+    consume_stored(FirstSeenTrips(folder), str(tmp_path))
+    add_file(tmp_path, "pick_ups", as_log([pick_up("1", 5), pick_up("2", 5)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="set back"):
+        patch.setattr("tripcast.streaming.jobs._batch_time", lambda _, batch_id: -batch_id)
+        consume_stored(FirstSeenTrips(folder), str(tmp_path))
+    assert FirstSeenTrips(folder).result().count() == 1
+
+    Path(folder.path, "checkpoint", "offsets", "1").unlink()
+    resumed = consume_stored(FirstSeenTrips(folder), str(tmp_path))
+    assert sorted(row.trip_id for row in resumed.collect()) == ["1", "2"]
+
+
 def test_a_job_refuses_to_resume_without_its_checkpoint(awkward_dir, folder):
     (folder / "_started").make_folder()
     with pytest.raises(FileNotFoundError, match="fresh start"):

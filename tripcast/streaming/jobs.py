@@ -177,15 +177,26 @@ class Reminders:
         table.append(table.next_batch(), local_frame(table.spark, [(True,)], table.schema))
 
 
+def _batch_time(checkpoint: Location, batch_id: int) -> float:
+    _, metadata, *_ = (checkpoint / "offsets" / str(batch_id)).read_text().splitlines()
+    return json.loads(metadata)["batchTimestampMs"] / 1000
+
+
 def _require_later_clock(checkpoint: Location) -> None:
     """Records are told from resent ones by the times of their batches, which must keep rising."""
     for batch_id in (checkpoint / "offsets").numbered("")[-1:]:
-        _, metadata, *_ = (checkpoint / "offsets" / str(batch_id)).read_text().splitlines()
-        behind = json.loads(metadata)["batchTimestampMs"] / 1000 - time.time()
+        behind = _batch_time(checkpoint, batch_id) - time.time()
         if behind >= 0:
             raise RuntimeError(f"this clock is {behind:.1f} s behind the last batch; start later")
 
 
+def _require_later_batch(checkpoint: Location, batch_id: int) -> None:
+    """Stop before anything is written if the clock was set back while the job ran."""
+    if batch_id and _batch_time(checkpoint, batch_id) <= _batch_time(checkpoint, batch_id - 1):
+        plan = checkpoint / "offsets" / str(batch_id)
+        raise RuntimeError(f"the clock was set back; remove {plan.path} to have it planned anew")
+
+
 class StreamJob(Service):
     """One streaming query: :meth:`changes` declares it, and :meth:`process` takes its batches."""
 
@@ -208,7 +219,12 @@ class StreamJob(Service):
             raise FileNotFoundError(f"{checkpoint.path} is gone; make a fresh start")
         _require_later_clock(checkpoint)
         self.clock = options.clock
-        writer = self.changes(inputs).writeStream.outputMode("update").foreachBatch(self.process)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            _require_later_batch(checkpoint, batch_id)
+            self.process(batch, batch_id)
+
+        writer = self.changes(inputs).writeStream.outputMode("update").foreachBatch(process)
         writer = writer.trigger(processingTime=f"{round(options.interval * 1000)} milliseconds")
         with temporary_settings(self.spark, _settings_for(self.folder, options)):
             self.query = writer.start(checkpointLocation=checkpoint.path)
