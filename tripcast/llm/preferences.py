@@ -186,6 +186,9 @@ def format_parts(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     A pair's prompts, joined in the order of its parts, are its whole prompt, and likewise its
     completions. Masks count from the start of their own row's text. Every row has the ``status`` of
     the whole pair. A null ``part`` is 0, and a row with a null ``pair_id`` is a pair by itself.
+
+    The input is read for its ids, then for the pairs of several parts, and then whole. Texts are
+    not shuffled unless those pairs are too many to broadcast.
     """
     compared = _compared(parts, "pair_id", "part").fillna({"part": 0})
     common = F.col("prompt_turns")
