@@ -12,8 +12,8 @@ from tripcast.sources.tables import follow_tables, read_table, table_file
 from tripcast.streaming.jobs import Inputs, RunOptions, Service
 
 MIN_SLICES = 2
-# In compressed bytes: the input that a core takes per micro-batch, and the least that is worth a
-# partition of the state.
+# In compressed bytes per micro-batch: the input that a core takes, and the least that is worth a
+# partition of the state, which costs its tasks and files in every batch.
 SLICE_BYTES_PER_CORE = 64 << 20
 MIN_PARTITION_BYTES = 1 << 19
 
@@ -76,7 +76,8 @@ def replay_stored(service: Service, data_dir: str, slices: Slicing | None = None
     with scratch_folder(spark) as scratch:
         replay = replay_for(service, scratch, read, slices)
         read_first = _in_bounded_batches(spark, data_dir, service.reads_first)
-        run_replay(service, replay, read_first, max_partitions=_partitions_for(size))
+        partitions = _partitions_for(size // max(replay.remaining(), 1))
+        run_replay(service, replay, read_first, max_partitions=partitions)
     return service.result()
 
 
