@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines and passages seen before, and drop the documents that this leaves empty."""
+    """Cut lines and passages seen before, and drop the documents that this leaves empty."""
     shortened = substring_dedup.remove_repeats(docs)
     return shortened.withColumn("n_chars", F.char_length("text").cast("long"))
 

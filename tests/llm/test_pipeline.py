@@ -44,5 +44,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert lengths == [*((doc_id, 150) for doc_id in range(150)), (202, 102)]
 
 
+def test_a_short_line_of_many_documents_stays_only_in_the_first(spark, tmp_path):
+    docs = as_docs(spark, ["a\nread on here", "read on here\nb", "read on here"])
+    kept = corpus_pipeline.remove_repeated_text(spark, docs, str(tmp_path)).orderBy("doc_id")
+    assert kept.select("text", "n_chars").collect() == [("a\nread on here", 14), ("b", 1)]
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_TEXTS, [])).isEmpty()

@@ -26,21 +26,41 @@ def without(text, spans):
     return text
 
 
+def lines_of(text):
+    return [tuple(line.split()) for line in text.encode().lower().split(b"\n") if line.strip()]
+
+
+def documents_by_line(texts):
+    return Counter(line for text in texts for line in set(lines_of(text)))
+
+
 def test_only_the_first_of_equal_lines_stays(spark):
     chance, seen, expected = random.Random(0), set(), []
     pool = [prose(chance, chance.randint(1, 6), 9) + " é😀" * (n % 2) for n in range(150)]
     pool += [f" {line.replace('the', 'THE').replace(' ', '  ')}\r" for line in pool]
     texts = ["\n".join(chance.choices(pool, k=chance.randrange(6))) for _ in range(150)]
+    documents = documents_by_line(texts)
     for text in texts:
         expected.append([])
-        for words in filter(None, map(words_of, text.split("\n"))):
-            if len(words) < 3 or " ".join(words).lower() not in seen:
+        for words, line in zip(filter(None, map(words_of, text.split("\n"))), lines_of(text)):
+            if (len(words) < 3 and documents[line] < 3) or " ".join(words).lower() not in seen:
                 expected[-1].append(words)
             seen.add(" ".join(words).lower())
     found = cleaned(spark, texts, Units(min_words=3, passage_words=None))
     assert [list(filter(None, map(words_of, text.split("\n")))) for text in found] == expected
 
 
+def test_a_short_line_goes_once_three_documents_share_it(spark):
+    texts = ["Menu\na\nread on here", "b\nREAD  on here\nmenu\nc", "menu\nd\nmenu\nread on here"]
+    texts += ["the menu is long", "e\nyes\nyes", "yes\nf"]
+    assert cleaned(spark, texts) == [texts[0], "b\nc", "d", *texts[3:]]
+
+
+def test_a_repeated_row_counts_as_one_document_for_a_short_line(spark):
+    docs = as_docs(spark, ["a\nyes", "a\nyes", "b\nyes"], [1, 1, 2])
+    assert [row.removed for row in find_repeats(docs).collect()] == [[], [], []]
+
+
 def test_paragraphs_match_however_their_lines_are_broken(spark):
     texts = ["a b\nc\n\nd e", "x\n\nA b c\n \ny\nd e", "d e\n\na b c"]
     units = Units(paragraphs=True, min_words=1, passage_words=None)
@@ -90,9 +110,20 @@ def in_repeated_runs(words, width, seen):
     return covered
 
 
-def test_the_sample_loses_its_long_repeats_and_nothing_unique(spark, sample_dir):
+def in_repeated_lines(text, documents, seen):
+    covered, place = set(), 0
+    for line in lines_of(text):
+        if line in seen and (len(line) >= 20 or documents[line] >= 3):
+            covered.update(range(place, place + len(line)))
+        seen.add(line)
+        place += len(line)
+    return covered
+
+
+def test_the_sample_loses_its_repeats_and_nothing_unique(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     found = rows_of(queries.texts_without_repeats(spark, sample_dir).orderBy("doc_id"))
+    documents = documents_by_line(doc["text"] for doc in docs)
     seen, missed, repeated = set(), 0, 0
     for doc, row in zip(docs, found, strict=True):
         assert without(doc["text"], row["removed"]) == row["text"]
@@ -104,7 +135,8 @@ def test_the_sample_loses_its_long_repeats_and_nothing_unique(spark, sample_dir)
             if any(span["start"] <= word.start() < span["end"] for span in row["removed"])
         }
         words = [word[0].encode().lower() for word in matches]
-        assert gone <= in_repeated_runs(words, Units.min_words, seen)
+        lines = in_repeated_lines(doc["text"], documents, seen)
+        assert lines <= gone <= lines | in_repeated_runs(words, Units.min_words, seen)
         passages = in_repeated_runs(words, Units.passage_words, seen)
         assert all(gone & set(range(place - 24, place + 25)) for place in passages - gone)
         missed, repeated = missed + len(passages - gone), repeated + len(passages)

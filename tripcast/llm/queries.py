@@ -97,7 +97,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and passages seen before, and where those stood."""
+    """Each document without the lines and passages seen before, and where those stood."""
     found = substring_dedup.find_repeats(read_corpus_table(spark, data_dir, "documents"))
     removed_chars = F.aggregate(
         "removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]

@@ -16,7 +16,9 @@ from tripcast.llm.text_units import Units, cut, hashed_units, widened
 from tripcast.llm.words import blocks
 from tripcast.sources.storage import Location, materialize, scratch_folder
 
-OCCURRENCES = "rank long, key long, digest long, start int, end int, is_window boolean"
+OCCURRENCES = (
+    "rank long, key long, digest long, start int, end int, is_window boolean, is_short boolean"
+)
 SPANS = "array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -35,15 +37,20 @@ def _occurrences(docs: DataFrame, units: Units) -> DataFrame:
     return keyed.mapInArrow(hash_units, OCCURRENCES)
 
 
-def _later_occurrences(occurrences: DataFrame, scratch: Location) -> DataFrame:
-    """All but the earliest occurrence of each digest, with that one as ``kept``."""
+def _later_occurrences(occurrences: DataFrame, min_documents: int, scratch: Location) -> DataFrame:
+    """All but the earliest occurrence of each digest, with that one as ``kept``.
+
+    A short line is left out unless ``min_documents`` share it.
+    """
     recurring = occurrences.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     digests = broadcast_if_small(materialize(recurring, scratch))
     repeats = materialize(occurrences.join(digests, "digest", "left_semi"), scratch)
     place = F.struct("rank", "key", "start", "end")
-    earliest = materialize(repeats.groupBy("digest").agg(F.min(place).alias("kept")), scratch)
-    compared = repeats.join(broadcast_if_small(earliest), "digest")
-    return compared.where(place > F.col("kept")).distinct()
+    shared = F.count_distinct(F.when(F.col("is_short"), F.col("key"))) >= min_documents
+    earliest = repeats.groupBy("digest").agg(F.min(place).alias("kept"), shared.alias("shared"))
+    compared = repeats.join(broadcast_if_small(materialize(earliest, scratch)), "digest")
+    counting = compared.where(~F.col("is_short") | F.col("shared")).drop("is_short", "shared")
+    return counting.where(place > F.col("kept")).distinct()
 
 
 def _span_edges(later: DataFrame, context_bytes: int) -> DataFrame:
@@ -75,11 +82,14 @@ def _span_edges(later: DataFrame, context_bytes: int) -> DataFrame:
 def _with_contexts(edges: DataFrame, docs: DataFrame, scratch: Location) -> DataFrame:
     """Adds the bytes that each edge names. Each is cut out once, however many edges name it."""
     place = ["source", "offset", "length"]
-    wanted = materialize(edges.where(F.col("source").isNotNull()).select(place).distinct(), scratch)
+    naming = F.col("source").isNotNull()
+    wanted = materialize(edges.where(naming).select(place).distinct(), scratch)
     texts = docs.select(row_key().alias("source"), F.col("text").cast("binary").alias("data"))
     context = F.substring("data", F.col("offset") + 1, F.col("length")).alias("context")
     contexts = texts.join(broadcast_if_small(wanted), "source").select(*place, context).distinct()
-    return edges.join(materialize(contexts, scratch), place, "left")
+    found = edges.where(naming).join(materialize(contexts, scratch), place, "left")
+    # The edges of a very common line would all meet in one task of the join.
+    return found.unionByName(edges.where(~naming), allowMissingColumns=True)
 
 
 def _cut_texts(texts: pa.Array, edges: pa.Array, context_bytes: int) -> pa.Array:
@@ -98,7 +108,8 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
     """Each input row as ``row``, with its remaining ``text`` and its ``removed`` spans."""
     context_bytes = units.context_bytes
     with scratch_folder(docs.sparkSession) as scratch:
-        later = _later_occurrences(materialize(_occurrences(docs, units), scratch), scratch)
+        occurrences = materialize(_occurrences(docs, units), scratch)
+        later = _later_occurrences(occurrences, units.min_documents, scratch)
         edges = materialize(_span_edges(later, context_bytes), scratch)
         edge = F.struct("at", F.coalesce("context", F.lit(b"")).alias("context"))
         in_order = F.sort_array(F.collect_list(edge)).alias("edges")

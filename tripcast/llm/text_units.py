@@ -23,14 +23,16 @@ Span = tuple[int, int]
 class Units:
     """Which parts of a text count as repeats.
 
-    Lines, or with ``paragraphs`` the parts between blank lines, count if they have ``min_words``:
-    short ones recur in unrelated documents. Copied passages often begin and end inside a line, so
-    any run of ``passage_words`` counts as well, unless that is None.
+    Every non-blank line is hashed, or with ``paragraphs`` every part between blank lines. With
+    ``min_words`` it counts as soon as it recurs. A shorter one may recur by chance, and counts once
+    ``min_documents`` share it. Copied passages often begin and end inside a line, so any run of
+    ``passage_words`` counts as well, unless that is None.
     """
 
     paragraphs: bool = False
     min_words: int = 20
     passage_words: int | None = 50
+    min_documents: int = 3
 
     @property
     def context_bytes(self) -> int:
@@ -44,8 +46,7 @@ def _line_runs(texts: pa.Array, words: Words, units: Units) -> tuple[np.ndarray,
     breaks_before = breaks_before[np.searchsorted(breaks.starts, words.starts)]
     opening = np.flatnonzero(np.diff(breaks_before) > units.paragraphs) + 1
     edges = np.union1d(opening, words.bounds)
-    long_enough = np.diff(edges) >= units.min_words
-    return edges[:-1][long_enough], edges[1:][long_enough]
+    return edges[:-1], edges[1:]
 
 
 def _sliding(reduce: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -82,7 +83,7 @@ def _window_runs(words: Words, hasher: RunHasher, passage: int) -> tuple[np.ndar
 
 
 def hashed_units(texts: pa.Array, units: Units) -> dict[str, np.ndarray]:
-    """For each unit of a block: its ``text``, ``digest``, ``start``, ``end`` and ``is_window``."""
+    """Each unit's ``text``, ``digest``, ``start``, ``end``, ``is_window`` and ``is_short``."""
     words = Words.split(texts)
     hasher = RunHasher(words)
     runs = [_line_runs(texts, words, units)]
@@ -90,12 +91,14 @@ def hashed_units(texts: pa.Array, units: Units) -> dict[str, np.ndarray]:
         runs.append(_window_runs(words, hasher, units.passage_words))
     first, stop = map(np.concatenate, zip(*runs))
     text = np.searchsorted(words.bounds, first, "right") - 1
+    is_window = np.arange(len(first)) >= len(runs[0][0])
     return {
         "text": text,
         "digest": hasher(first, stop).view(np.int64),
         "start": (words.starts[first] - words.origins[text]).astype(np.int32),
         "end": (words.ends[stop - 1] - words.origins[text]).astype(np.int32),
-        "is_window": np.arange(len(first)) >= len(runs[0][0]),
+        "is_window": is_window,
+        "is_short": ~is_window & (stop - first < units.min_words),
     }
 
 
