@@ -80,6 +80,19 @@ def test_a_passage_inside_of_lines_is_cut_out_exactly(spark, monkeypatch):
     assert cleaned(spark, texts) == expected
 
 
+def test_a_passage_is_cut_beyond_its_whole_lines(spark):
+    chance, texts, expected = random.Random(4), ["read on here"], ["read on here"]
+    for ends in range(1, 25):
+        # The short line is kept in a document that holds nothing else of the passage.
+        for lines in (prose(chance, 50), f"read on here\n{prose(chance, 50)}\nread on here"):
+            head, tail, mark = prose(chance, ends), prose(chance, ends), f"own{len(texts)}"
+            passage = f"{head}\n{lines}\n{tail}"
+            original = f"first {' '.join(passage.split())} last"
+            texts += [original, f"{mark} {passage} {mark}", f"{mark}b {passage} {mark}b"]
+            expected += [original, f"{mark} {mark}", f"{mark}b {mark}b"]
+    assert cleaned(spark, texts) == expected
+
+
 def test_odd_and_long_texts(spark):
     long = prose(random.Random(2), 200_000)
     found = cleaned(spark, [*ODD_TEXTS, long, f"mine {long} too"])
@@ -140,4 +153,4 @@ def test_the_sample_loses_its_repeats_and_nothing_unique(spark, sample_dir):
         passages = in_repeated_runs(words, Units.passage_words, seen)
         assert all(gone & set(range(place - 24, place + 25)) for place in passages - gone)
         missed, repeated = missed + len(passages - gone), repeated + len(passages)
-    assert missed <= 0.005 * repeated > 10
+    assert missed <= 0.001 * repeated > 10

@@ -56,26 +56,27 @@ def _later_occurrences(occurrences: DataFrame, min_documents: int, scratch: Loca
 def _span_edges(later: DataFrame, context_bytes: int) -> DataFrame:
     """Both ends of each stretch of overlapping repeats.
 
-    An end that comes from a window names the bytes next to the kept occurrence, as ``source``,
-    ``offset`` and ``length``: the passage may go on there.
+    Windows form stretches apart from lines, and for each ``source`` that keeps them, so that no
+    other repeat hides where a passage ends. Their ends name the bytes next to the kept occurrence,
+    as ``offset`` and ``length``: the passage may go on there. Lines have no ``source``.
     """
-    in_order = Window.partitionBy("key").orderBy("start", "end", "is_window")
+    in_order = Window.partitionBy("key", "source").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    source = F.when(F.col("is_window"), F.col("kept.key")).alias("source")
+    source = F.when(F.col("is_window"), F.col("kept.key"))
     before = F.least(F.col("kept.start"), F.lit(context_bytes))
 
     def edge(at: str, offset: Column, length: Column) -> Column:
-        context = source, offset.alias("offset"), length.alias("length")
-        return F.struct(F.col(at).alias("at"), *context)
+        return F.struct(F.col(at).alias("at"), offset.alias("offset"), length.alias("length"))
 
     opening = edge("start", F.col("kept.start") - before, before)
     closing = edge("end", F.col("kept.end"), F.lit(context_bytes))
     return (
-        later.withColumn("apart", F.col("start") > reached)
+        later.withColumn("source", source)
+        .withColumn("apart", F.col("start") > reached)
         .withColumn("stretch", F.count_if("apart").over(in_order))
-        .groupBy("key", "stretch")
+        .groupBy("key", "source", "stretch")
         .agg(F.array(F.min(opening), F.max(closing)).alias("edges"))
-        .select("key", F.inline("edges"))
+        .select("key", "source", "stretch", F.inline("edges"))
     )
 
 
@@ -111,7 +112,8 @@ def _with_cuts(docs: DataFrame, units: Units) -> DataFrame:
         occurrences = materialize(_occurrences(docs, units), scratch)
         later = _later_occurrences(occurrences, units.min_documents, scratch)
         edges = materialize(_span_edges(later, context_bytes), scratch)
-        edge = F.struct("at", F.coalesce("context", F.lit(b"")).alias("context"))
+        context = F.coalesce("context", F.lit(b"")).alias("context")
+        edge = F.struct("source", "stretch", "at", context)
         in_order = F.sort_array(F.collect_list(edge)).alias("edges")
         plans = materialize(_with_contexts(edges, docs, scratch).groupBy("key").agg(in_order))
 
@@ -137,8 +139,9 @@ def find_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """For each row: ``doc_id``, the remaining ``text``, and the spans that were ``removed``.
 
     Spans are half-open ranges of code points in the original text. A passage is removed as far as
-    it matches the occurrence that stays. If only a later copy matches further, fewer than half of
-    ``passage_words`` may remain at either end. Runs of over half that length may be found too.
+    it matches the occurrence that stays. If only a later copy matches further, or the words at an
+    end outgrow ``context_bytes``, fewer than half of ``passage_words`` may remain at that end. Runs
+    of over half that length may be found too.
 
     A null text stays null, and a null id ranks last. Rows with the same id and text are one
     document and get the same result. Different texts under one id rank by a hash of them.
