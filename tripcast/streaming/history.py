@@ -54,12 +54,12 @@ def run_replay(
         # finish the slice that it was in.
         replay.release()
         count -= 1
-    options = RunOptions(replay.now, interval=0, max_partitions=max_partitions)
+    options = RunOptions(replay.now, interval=0, max_partitions=max_partitions, in_step=True)
     with service.running({**replay.streams(), **other_inputs}, options):
-        service.catch_up()
         for _ in range(count):
+            service.await_next_slice()
             replay.release()
-            service.catch_up()
+        service.catch_up()
         if not replay.remaining():
             service.end_of_input()
 

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.functions.columns import evaluated_once
+from tripcast.functions.features import logged_features
 from tripcast.models.catch_up import predict_for_log
 from tripcast.models.scoring import Scorer
 from tripcast.models.versions import current_versions
@@ -29,12 +31,15 @@ from tripcast.streaming.serving import ServingJob
 
 # Written beside each record, like message headers: a key cannot be split if its trip id has a '#'.
 HEADERS = ("trip_id", "model", "model_version")
+# A record's value is kept in typed columns too, which spares its own readers the JSON.
+_VALUE_COLUMNS = f"features struct<{FEATURE_COLUMNS}>, prediction double"
 
 
 def own_predictions(records: DataFrame) -> DataFrame:
     """A predictor's output as typed rows. Unlike foreign records, it needs no checks."""
-    schema = f"features struct<{FEATURE_COLUMNS}>, prediction double"
-    value = F.from_json(F.col("record_value").cast("string"), schema)
+    parsed = F.from_json(F.col("record_value").cast("string"), _VALUE_COLUMNS)
+    # Only files that were written without the typed columns have no prediction.
+    value = F.when(F.isnull("prediction"), parsed).otherwise(F.struct("features", "prediction"))
     return records.withColumn("value", value).select(*HEADERS, "value.*", *ARRIVAL)
 
 
@@ -55,7 +60,7 @@ class Predictor(ServingJob):
         super().__init__(folder)
         self.output = AppendTable(
             folder / table_file(PREDICTIONS.raw_table),
-            f"{TOPIC_RECORD}, trip_id string, model string, model_version bigint",
+            f"{TOPIC_RECORD}, trip_id string, model string, model_version bigint, {_VALUE_COLUMNS}",
         )
         self._foreign_log = foreign_log
         self._offsets = SavedState(folder / "end_offsets")
@@ -81,7 +86,11 @@ class Predictor(ServingJob):
 
     def serve(self, trips: DataFrame, batch_id: int, scratch: Location) -> DataFrame:
         placed = place_in_topic(self._scorer.fan_out(trips), self._end_offsets(batch_id), scratch)
-        return encode(PREDICTIONS, predict_for_log(placed, self._scorer, self.clock()), *HEADERS)
+        made = predict_for_log(placed, self._scorer, self.clock())
+        # Encoding filters on the prediction, which must not run the models a second time.
+        made = made.select(*made.drop("prediction").columns, evaluated_once(F.col("prediction")))
+        records = encode(PREDICTIONS, made, *HEADERS, "features", "prediction")
+        return records.withColumn("features", F.struct(*logged_features()))
 
     def take_in(self, batch: DataFrame, batch_id: int, scratch: Location) -> None:
         super().take_in(batch, batch_id, scratch)

@@ -61,6 +61,8 @@ class RunOptions:
     interval: float = 1.0
     # For input of known size. Otherwise the state has the session's number of shuffle partitions.
     max_partitions: int | None = None
+    # For a replay: a part waits for those whose work it uses, so that timing changes no result.
+    in_step: bool = False
 
 
 def _settings_for(folder: Location, options: RunOptions) -> dict[str, str]:
@@ -117,6 +119,10 @@ class Service:
         """Wait until everything that has arrived is processed."""
         raise NotImplementedError
 
+    def await_next_slice(self) -> None:
+        """Wait until more input can arrive without getting into one batch with earlier input."""
+        self.catch_up()
+
     def stop(self) -> None:
         raise NotImplementedError
 

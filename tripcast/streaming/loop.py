@@ -1,10 +1,13 @@
 """The whole system from a cold start: inference, learning and monitoring side by side."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcast.models.payloads import untrained_models
 from tripcast.models.versions import VERSION, untrained_store
 from tripcast.operators.labels import completed_trips
 from tripcast.operators.records import stack
@@ -14,7 +17,7 @@ from tripcast.sources.sinks import AppendTable
 from tripcast.sources.storage import Location
 from tripcast.streaming.decoding import TopicDecoder
 from tripcast.streaming.inference import Predictor, own_predictions
-from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs, RunOptions, ServiceChain
+from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs, RunOptions, Service, ServiceChain
 from tripcast.streaming.learning import LearningService
 from tripcast.streaming.monitoring import MonitoringService
 
@@ -35,6 +38,13 @@ class _JournalingPredictor(Predictor):
         super().__init__(folder, load_store, reload_seconds)
         trips = "log string, pick_up_at timestamp_ntz, drop_off_at timestamp_ntz"
         self.journal = AppendTable(folder / "journal", f"{trips}, {TABLES['predictions']}")
+        # Followers that must be done with one batch before they are given the next.
+        self.awaited: tuple[Service, ...] = ()
+        self._journaled_at: datetime | None = None
+
+    def journal_time(self) -> datetime:
+        """The time at which the last batch was passed on."""
+        return self._journaled_at or self.clock()
 
     def take_in(self, batch: DataFrame, batch_id: int, scratch: Location) -> None:
         super().take_in(batch, batch_id, scratch)
@@ -45,6 +55,9 @@ class _JournalingPredictor(Predictor):
         made = self.output.read_batch(batch_id if self.output.has(batch_id) else None)
         logs["predictions"] = own_predictions(made)
         entries = stack(rows.withColumn("log", F.lit(table)) for table, rows in logs.items())
+        for follower in self.awaited:
+            follower.catch_up()
+        self._journaled_at = self.clock()
         self.journal.append(batch_id, entries.hint("rebalance"))
 
 
@@ -53,6 +66,9 @@ class PredictLearnLoop(ServiceChain):
 
     In a new folder the log is empty and the store holds the three untrained models. Each raw record
     is decoded once; learning and monitoring follow the typed journal that inference keeps.
+
+    In a replay, a slice is decoded and given its features while the one before is still being
+    learned and monitored. Only its scoring waits for the new models.
     """
 
     reads = (PICK_UPS.raw_table, DROP_OFFS.raw_table)
@@ -63,17 +79,34 @@ class PredictLearnLoop(ServiceChain):
         self.learning = LearningService(
             folder / "learning", untrained_store(self.spark), refresh_seconds
         )
-        self.inference = _JournalingPredictor(
-            folder / "inference", self.learning.current_store, refresh_seconds
-        )
-        self.monitoring = MonitoringService(folder / "monitoring")
+        self.inference = _JournalingPredictor(folder / "inference", self._models, refresh_seconds)
+        self.monitoring = MonitoringService(folder / "monitoring", list(untrained_models()))
         self.parts = (self.decoder, self.inference, self.learning, self.monitoring)
 
+    def _models(self) -> DataFrame:
+        if self.learning in self.inference.awaited:
+            self.learning.catch_up()
+        return self.learning.current_store()
+
     def start(self, inputs: Inputs, options: RunOptions) -> None:
+        inference, followers = self.inference, (self.learning, self.monitoring)
+        inference.clock, inference.awaited = options.clock, followers if options.in_step else ()
+        behind = replace(options, clock=inference.journal_time) if options.in_step else options
         self.decoder.start(inputs, options)
-        self.inference.start(self.decoder.follow(), options)
-        for follower in (self.learning, self.monitoring):
-            follower.start(_by_log(self.inference.journal.follow()), options)
+        for follower in followers:
+            follower.start(_by_log(inference.journal.follow()), behind)
+        inference.start(self.decoder.follow(), options)
+
+    def await_next_slice(self) -> None:
+        self.decoder.catch_up()
+        self.inference.catch_up()
+
+    def stop(self) -> None:
+        # Inference goes first, or it would take a stopped follower for one that has caught up.
+        try:
+            self.inference.stop()
+        finally:
+            super().stop()
 
     def result(self) -> DataFrame:
         """Every prediction, the number of samples its model had learned by then, and the label."""

@@ -1,6 +1,7 @@
 """The monitoring service: model errors, prediction lag and trip counts, kept current."""
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from tripcast.streaming.trips import (
     decoded_logs,
     first_per_model,
     is_new,
+    model_slots,
     revisable_record,
     trip_duration,
     with_retractions,
+    with_slots_merged,
 )
 
 OPERATIONS, MODELS = "operations", "models"
@@ -38,14 +41,19 @@ _EMPTY_DASHBOARD = [
 ]
 
 
-def _touched_trips(logs: TripLogs) -> DataFrame:
+def _touched_trips(logs: TripLogs, usual_models: Sequence[str]) -> DataFrame:
     """Each trip that a batch touches, with its kept records and its ``latest`` prediction time.
 
     ``revision`` counts the batches that have touched it.
     """
     # A prediction goes to its model's group, and to the group of the trip as a whole (no model).
+    # The usual models have a column in the latter, and need no group of their own.
     is_trip_wide = F.isnull("group")
-    predictions = logs.predictions.withColumn("group", F.explode(F.array("model", F.lit(None))))
+    record = revisable_record("model", "prediction")
+    slots = model_slots(usual_models, record)
+    if_usual = F.when(F.col("model").isin(list(usual_models)), F.array(F.lit(None)))
+    groups = if_usual.otherwise(F.array("model", F.lit(None)))
+    predictions = logs.predictions.withColumn("group", F.explode(groups))
     records = stack(
         [
             logs.pick_ups.select("trip_id", revisable_record("pick_up_at").alias("pick_up")),
@@ -54,7 +62,8 @@ def _touched_trips(logs: TripLogs) -> DataFrame:
                 "trip_id",
                 "group",
                 received_as("latest"),
-                F.when(~is_trip_wide, revisable_record("model", "prediction")).alias("logged"),
+                F.when(~is_trip_wide, record).alias("logged"),
+                *(own.alias(slot) for slot, own in slots.items()),
             ),
         ]
     )
@@ -62,8 +71,9 @@ def _touched_trips(logs: TripLogs) -> DataFrame:
         F.min("pick_up").alias("pick_up"),
         F.min("drop_off").alias("drop_off"),
         F.max("latest").alias("latest"),
+        *(F.min(slot).alias(slot) for slot in slots),
     ]
-    return (
+    trips = (
         records.groupBy("trip_id", "group")
         .agg(*kept, F.min("logged").alias("logged"))
         .where(is_trip_wide | is_new("logged"))
@@ -74,6 +84,7 @@ def _touched_trips(logs: TripLogs) -> DataFrame:
             F.count_if(is_trip_wide).alias("revision"),
         )
     )
+    return with_slots_merged(trips, slots)
 
 
 def _contributions(trips: DataFrame) -> DataFrame:
@@ -189,18 +200,22 @@ class MonitoringService(StreamJob):
     A refresh costs only as much as the trips that changed: their old contributions are taken back
     and their new ones added. Each refresh is appended to the table ``snapshots``, and the latest
     can be queried in SQL as ``model_perf`` and ``ops_perf``.
+
+    Naming a few ``usual_models`` saves work and changes no figure. Resume with the same names.
     """
 
     reads = RAW_TABLES
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, usual_models: Sequence[str] = ()):
         super().__init__(folder)
+        self._usual_models = usual_models
         self.dashboard = Dashboard(folder)
         self._totals = SnapshotTable(folder / "totals", _TOTALS)
         self._register_views()
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return _changed_totals(_contributions(_touched_trips(decoded_logs(inputs))))
+        trips = _touched_trips(decoded_logs(inputs), self._usual_models)
+        return _changed_totals(_contributions(trips))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys, sums = self._totals.columns[:2], F.struct(*self._totals.columns[2:])

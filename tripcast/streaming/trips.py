@@ -7,7 +7,7 @@ time of its micro-batch, which Spark stores in the checkpoint and reuses on a re
 row tells which of its parts are new, and each fact can be passed on exactly once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,28 +65,51 @@ def new_records(log: DataFrame, keys: Sequence[str], record: Column, name: str)
     return records.groupBy(*keys).agg(F.min(name).alias(name)).where(is_new(name))
 
 
+def model_slots(models: Sequence[str], record: Column) -> dict[str, Column]:
+    """A column per model, with the ``record`` of its predictions and null for the others."""
+    return {f"_slot_{n}": F.when(F.col("model") == name, record) for n, name in enumerate(models)}
+
+
+def with_slots_merged(trips: DataFrame, slots: Collection[str]) -> DataFrame:
+    """Move the records that were kept in :func:`model_slots` into the array ``predictions``."""
+    if not slots:
+        return trips
+    merged = F.concat(F.array_compact(F.array(*slots)), "predictions")
+    return trips.withColumn("predictions", merged).drop(*slots)
+
+
 def follow_trips(
     firsts: Mapping[str, tuple[DataFrame, Column]],
     predictions: tuple[DataFrame, Column] | None = None,
     keys: Sequence[str] = TRIP,
+    usual_models: Sequence[str] = (),
 ) -> DataFrame:
     """A row for every trip that a batch touches, with all that is known of it so far.
 
     ``firsts`` maps a column name to a log and the record to keep of it. ``predictions`` gives a
     column of that name: an array with the record of each model. Further ``keys`` beside
     ``trip_id`` split a trip into groups that are followed separately.
+
+    The first predictions of a few ``usual_models`` are found in the trip's own row. Those of any
+    other model take a further shuffle and a row of state each, to the same effect.
     """
     parts = [
         log.where(F.isnotnull("trip_id")).select(*keys, record.alias(name))
         for name, (log, record) in firsts.items()
     ]
     kept = [F.min(name).alias(name) for name in firsts]
+    slots = {}
     if predictions is not None:
         log, record = predictions
+        if slots := model_slots(usual_models, record):
+            is_usual = F.col("model").isin(*usual_models)
+            usual, log = log.where(is_usual & F.isnotnull("trip_id")), log.where(~is_usual)
+            parts.append(usual.withColumns(slots).select(*keys, *slots))
+            kept += [F.min(slot).alias(slot) for slot in slots]
         # Resent predictions end here, so they cannot swell the trip's array.
         parts.append(new_records(log, [*keys, "model"], record, "prediction").drop("model"))
         kept.append(F.collect_list("prediction").alias("predictions"))
-    return stack(parts).groupBy(*keys).agg(*kept)
+    return with_slots_merged(stack(parts).groupBy(*keys).agg(*kept), slots)
 
 
 def first_per_model(predictions: Column) -> Column:
@@ -120,7 +143,10 @@ def trip_duration() -> Column:
 
 
 def follow_predictions(
-    logs: TripLogs, *columns: Column | str, model: str | None = None
+    logs: TripLogs,
+    *columns: Column | str,
+    model: str | None = None,
+    usual_models: Sequence[str] = (),
 ) -> DataFrame:
     """A row per touched trip and model: ``pick_up``, ``drop_off`` and the ``logged`` columns.
 
@@ -134,7 +160,7 @@ def follow_predictions(
     if model is not None:
         trips = follow_trips({**ends, "logged": (logs.predictions_of(model), record)})
         return trips.where(F.isnotnull("logged"))
-    trips = follow_trips(ends, predictions=(logs.predictions, record))
+    trips = follow_trips(ends, predictions=(logs.predictions, record), usual_models=usual_models)
     return trips.select("trip_id", *ends, F.explode("predictions").alias("logged"))
 
 
