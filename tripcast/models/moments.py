@@ -6,18 +6,26 @@ so a model over many days or micro-batches never reads a sample twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tripcast.functions.features import feature_numbers
+from tripcast.models.geometry import as_matrix, positions_by_label
 from tripcast.models.payloads import WIDTH, LinearModel, Scaler
 from tripcast.schemas import FEATURES
 
 VARIABLES = (*FEATURES, "duration")
 RIDGE_PENALTY = 1.0
+# A task passes its summaries on early once it holds those of more models than this.
+MODELS_PER_TASK = 1024
+_VECTORS = dict.fromkeys(["mean", "scatter", "lowest", "highest"], pa.list_(pa.float64()))
+_PARTS = pa.schema({"model": pa.string(), "summary": pa.struct({"count": pa.int64(), **_VECTORS})})
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,13 @@ class Moments:
         size = len(VARIABLES)
         return cls(0, np.zeros(size), np.zeros((size, size)), np.zeros(size), np.zeros(size))
 
+    @classmethod
+    def from_values(cls, values: np.ndarray) -> Moments:
+        """From a row of variables per sample."""
+        mean = values.mean(axis=0)
+        spread = values - mean
+        return cls(len(values), mean, spread.T @ spread, values.min(axis=0), values.max(axis=0))
+
     @classmethod
     def from_summary(cls, summary: Mapping) -> Moments:
         """From a value of :func:`summary_column`, or from :meth:`to_summary`."""
@@ -124,6 +139,36 @@ def summary_column(for_scaler: bool) -> Column:
     ).alias("summary")
 
 
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: dict[str, Moments] = {}
+
+    def flushed() -> pa.RecordBatch:
+        rows = [{"model": name, "summary": held.pop(name).to_summary()} for name in list(held)]
+        return pa.RecordBatch.from_pylist(rows, _PARTS)
+
+    for batch in batches:
+        values = as_matrix(batch[name] for name in VARIABLES)
+        models = batch["model"].dictionary_encode(null_encoding="encode")
+        for number, rows in positions_by_label(models.indices.to_numpy()):
+            name = models.dictionary[number].as_py()
+            with np.errstate(over="ignore", invalid="ignore"):
+                held[name] = held.get(name, Moments.empty()) + Moments.from_values(values[rows])
+        if len(held) > MODELS_PER_TASK:
+            yield flushed()
+    if held:
+        yield flushed()
+
+
+def summaries_by_model(samples: DataFrame) -> DataFrame:
+    """Per ``model``, the ``summaries`` of its complete samples in each task, to be added up.
+
+    One matrix product per Arrow batch is far less work than an aggregate per pair of variables.
+    """
+    numbers = samples.select("model", *feature_numbers(), "duration")
+    parts = numbers.mapInArrow(_summarize, from_arrow_schema(_PARTS))
+    return parts.groupBy("model").agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
+
+
 def moments_of(samples: DataFrame, for_scaler: bool = False) -> Moments:
     return Moments.from_summary(samples.agg(summary_column(for_scaler)).first().summary)
 

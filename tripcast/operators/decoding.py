@@ -94,6 +94,10 @@ def _reason(topic: Topic) -> Column:
     return reason
 
 
+def _model_in(key: Column | str) -> Column:
+    return F.split_part(key, F.lit(KEY_SEPARATOR), F.lit(2))
+
+
 def _typed_row(topic: Topic) -> Column:
     """The columns of the topic's typed table, from ``key`` and the fields that were read."""
     if topic != PREDICTIONS:
@@ -101,7 +105,7 @@ def _typed_row(topic: Topic) -> Column:
     has_features = F.isnotnull("plain.features") | F.isnotnull("spelt.features")
     return F.struct(
         F.substring_index("key", KEY_SEPARATOR, 1).alias("trip_id"),
-        F.split_part("key", F.lit(KEY_SEPARATOR), F.lit(2)).alias("model"),
+        _model_in("key").alias("model"),
         F.when(has_features, F.struct(*FEATURES)).alias("features"),
         "prediction",
     )
@@ -138,7 +142,13 @@ def refused(topic: Topic, inspected: DataFrame) -> DataFrame:
 
 def decode(topic: Topic, records: DataFrame) -> DataFrame:
     """One typed row per valid row; repeated rows and resent keys stay."""
-    return accepted(inspect(topic, records))
+    inspected = inspect(topic, records)
+    if topic == PREDICTIONS:
+        # Straight from the key, so that a filter on the model runs before any value is parsed.
+        model = _model_in(js.utf8_text("record_key")).alias("model")
+        valid = inspected.where(F.isnull("reason"))
+        return valid.select("typed.trip_id", model, "typed.features", "typed.prediction", *ARRIVAL)
+    return accepted(inspected)
 
 
 def decoded_or_rejected(topics: Mapping[Topic, DataFrame]) -> DataFrame:

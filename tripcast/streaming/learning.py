@@ -17,6 +17,9 @@ from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
 from tripcast.streaming.training import TrainingJob
 from tripcast.streaming.trips import decoded_logs, follow_predictions, is_new, trip_duration
 
+# So many models get a column in a trip's state. It does not limit the number of models.
+MAX_USUAL_MODELS = 8
+
 
 class LearningService(TrainingJob):
     """Pairs the logged features of the raw topics with durations, and trains the stored models.
@@ -49,7 +52,9 @@ class LearningService(TrainingJob):
     def changes(self, inputs: Inputs) -> DataFrame:
         """A row when a sample enters the queue, and another if its pick-up comes later still."""
         is_entry = is_new("drop_off", "logged")
-        followed = follow_predictions(decoded_logs(inputs), "features")
+        names = self.learners.changes.read_batch(SEED_BATCH).select("model").dropna()
+        usual = [row.model for row in names.orderBy("model").take(MAX_USUAL_MODELS)]
+        followed = follow_predictions(decoded_logs(inputs), "features", usual_models=usual)
         return followed.where(is_entry | is_new("pick_up", "drop_off", "logged")).select(
             "trip_id",
             "logged.model",

@@ -13,7 +13,7 @@ from tripcast.functions.features import is_learnable
 from tripcast.functions.times import time_literal
 from tripcast.models.adaptive_tree import TreeLimits
 from tripcast.models.learners import Learner, learner_for, teach
-from tripcast.models.moments import Moments, summary_column
+from tripcast.models.moments import Moments, summaries_by_model
 from tripcast.models.payloads import parse_payload, untrained_models
 from tripcast.models.versions import current_versions, model_store_at
 from tripcast.session import cached, local_frame
@@ -89,13 +89,15 @@ class TrainingJob(StreamJob):
 
     def _taught_groups(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The new rows of the learners that have samples, a bounded group at a time."""
-        summaries = samples.groupBy("model").agg(summary_column(for_scaler=False))
         # An outer join reads the whole batch even if there are no learners.
-        lessons = summaries.join(self.learners.read(), "model", "left").toLocalIterator()
+        lessons = summaries_by_model(samples).join(self.learners.read(), "model", "left").toLocalIterator()
         known = (row for row in lessons if row.kind is not None)
         while group := list(islice(known, MODELS_PER_GROUP)):
             learners = {row.model: self.restored(row) for row in group}
-            moments = {row.model: Moments.from_summary(row.summary) for row in group}
+            moments = {
+                row.model: sum(map(Moments.from_summary, row.summaries), Moments.empty())
+                for row in group
+            }
             self.teach_group(learners, samples, moments, batch_id)
             rows = (self._as_row(row, learners[row.model]) for row in group)
             yield local_frame(self.spark, rows, _LEARNERS).coalesce(1)
