@@ -13,16 +13,20 @@ from tripcast.functions.features import feature_numbers
 from tripcast.models.geometry import Splits, as_matrix, feature_matrix, nearest, positions_by_label
 from tripcast.models.moments import moments_of
 from tripcast.models.payloads import NEIGHBORS, WIDTH
-from tripcast.operators.spreading import ROWS_PER_TASK, cogroup_in_lanes
+from tripcast.operators.spreading import cogroup_in_lanes
 from tripcast.schemas import FEATURES
 from tripcast.sources.storage import materialize
 
 MIN_CELL_SAMPLES = 2000
+# About so many samples, and as many targets, are in a task's memory at a time.
+MAX_CELL_ROWS = 25_000
 MAX_CELLS = 1 << 15
 # Samples drawn per cell to place the cell walls: a million at most in all.
 DRAWS_PER_CELL = 32
 # A task splits its cell again, down to groups of points that are quick to compare in full.
 GROUP_POINTS = 512
+# Pairs of a point and a box that are compared in one go. A remote point is in reach of most boxes.
+PAIRS_PER_STEP = 1 << 13
 
 
 class Cells:
@@ -60,17 +64,25 @@ class Cells:
 
     def others_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (point, cell), by point, of the cells other than its home closer than its reach."""
-        point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        while (inner := self.splits.is_split[node]).any():
+        home, found = self.home(points), []
+        pending = [(np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
+        while pending:
+            point, node = pending.pop()
+            if len(point) > PAIRS_PER_STEP:
+                pending += zip(np.array_split(point, 2), np.array_split(node, 2))
+                continue
+            inner = self.splits.is_split[node]
+            is_away = ~inner & (node != home[point])
+            found.append((point[is_away], node[is_away]))
             both = np.tile(point[inner], 2)
             child = np.append(self.splits.left[node[inner]], self.splits.right[node[inner]])
             closest = points[both].clip(self.lows[child], self.highs[child])
             is_near = np.linalg.norm(points[both] - closest, axis=1) < reach[both]
-            point = np.append(point[~inner], both[is_near])
-            node = np.append(node[~inner], child[is_near])
-        away = np.flatnonzero(node != self.home(points)[point])
-        away = away[np.argsort(point[away])]
-        return point[away], node[away]
+            if is_near.any():
+                pending.append((both[is_near], child[is_near]))
+        point, node = map(np.concatenate, zip(*found))
+        by_point = np.argsort(point)
+        return point[by_point], node[by_point]
 
 
 def _search(
@@ -121,7 +133,7 @@ def _search_cells(targets: DataFrame, samples: DataFrame, k: int) -> DataFrame:
         f"{targets.drop('reach').schema.toNullable().toDDL()}, reach double, "
         "found array<struct<neighbor_trip_id string, duration double, distance double>>"
     )
-    return cogroup_in_lanes(targets, samples, ["cell", "shard"], search, schema)
+    return cogroup_in_lanes(targets, samples, ["cell", "shard"], search, schema, MAX_CELL_ROWS)
 
 
 def _cell_functions(cells: Cells) -> tuple[Column, Column]:
@@ -159,7 +171,7 @@ def similar_trips(
     trips = trips.withColumns({name: (F.col(name) - mean) / sd for name, mean, sd in scales})
 
     per_core = count // trips.sparkSession.sparkContext.defaultParallelism
-    cell_samples = cell_samples or min(max(per_core, MIN_CELL_SAMPLES), ROWS_PER_TASK)
+    cell_samples = cell_samples or min(max(per_core, MIN_CELL_SAMPLES), MAX_CELL_ROWS)
     shards = math.ceil(count / cell_samples / max_cells)
     share = min(1.0, DRAWS_PER_CELL / (cell_samples * shards))
     drawn = trips.where(is_sample).select(*FEATURES).sample(fraction=share, seed=0).toArrow()
