@@ -1,7 +1,7 @@
 """Jobs that train one of the three models from nothing, and show its insides."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tripcast.schemas import (
     NEAREST_NEIGHBORS,
     TYPED_TABLES,
 )
-from tripcast.session import local_frame
+from tripcast.session import concurrently, local_frame
 from tripcast.sources.sinks import BATCH_ID, AppendTable
 from tripcast.sources.storage import Location
 from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
@@ -33,7 +33,7 @@ class _SingleModelJob(TrainingJob):
     """Follows the typed logs, and only the predictions of its own ``model``."""
 
     reads = TYPED_TABLES
-    ignores = COORDINATES
+    ignores = (*COORDINATES, "passenger_count", "prediction")
     model: str
 
     def __init__(
@@ -117,8 +117,9 @@ class OnlineTree(_SingleModelJob):
         batch_id: int,
     ) -> None:
         mean_so_far = learners[self.model].moments.mean_duration or 0.0
-        baseline = samples.agg(F.avg(F.abs(F.col("duration") - mean_so_far))).first()[0]
-        super().teach_group(learners, samples, moments, batch_id)
+        error_of_mean = samples.agg(F.avg(F.abs(F.col("duration") - mean_so_far)))
+        grow = partial(super().teach_group, learners, samples, moments, batch_id)
+        (baseline,), _ = concurrently(self.spark, [error_of_mean.first, grow])
         tree = learners[self.model].tree
         count = int(tree.last_errors.count)
         errors = (count, tree.last_errors.absolute / count, baseline)

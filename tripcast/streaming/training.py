@@ -4,6 +4,7 @@ import json
 import logging
 import threading
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row
@@ -87,11 +88,17 @@ class TrainingJob(StreamJob):
             self.learners.changes.append_parts(batch_id, chain([first], taught))
             self.learners.merge_if_due(batch_id)
 
+    @cached_property
+    def _group_count(self) -> int:
+        return 1 + self.learners.read().count() // MODELS_PER_GROUP
+
     def _taught_groups(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The new rows of the learners that have samples, a bounded group at a time."""
         # An outer join reads the whole batch even if there are no learners.
-        lessons = summaries_by_model(samples).join(self.learners.read(), "model", "left").toLocalIterator()
-        known = (row for row in lessons if row.kind is not None)
+        lessons = summaries_by_model(samples).join(self.learners.read(), "model", "left")
+        # Partitions are fetched one after another, each by a job of its own.
+        fetched = lessons.coalesce(self._group_count).toLocalIterator()
+        known = (row for row in fetched if row.kind is not None)
         while group := list(islice(known, MODELS_PER_GROUP)):
             learners = {row.model: self.restored(row) for row in group}
             moments = {
