@@ -16,6 +16,8 @@ MIN_SLICES = 2
 # partition of the state, which costs its tasks and files in every batch.
 SLICE_BYTES_PER_CORE = 64 << 20
 MIN_PARTITION_BYTES = 1 << 19
+# There are more partitions than cores only where each would otherwise take more than this.
+MAX_PARTITION_BYTES = 32 << 20
 
 
 def _input_bytes(service: Service, data_dir: str) -> int:
@@ -23,8 +25,15 @@ def _input_bytes(service: Service, data_dir: str) -> int:
     return sum((folder / table_file(table)).size() for table in service.reads)
 
 
-def _partitions_for(input_bytes: int) -> int:
-    return 1 + input_bytes // MIN_PARTITION_BYTES
+def _partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """As few partitions of state as keep all cores busy.
+
+    Every task that reads a batch reports a metric for each partition of the state, so what the
+    tasks send back grows with the square of their number.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_core = 1 + input_bytes // (cores * MAX_PARTITION_BYTES)
+    return min(1 + input_bytes // MIN_PARTITION_BYTES, cores * per_core)
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -76,7 +85,7 @@ def replay_stored(service: Service, data_dir: str, slices: Slicing | None = None
     with scratch_folder(spark) as scratch:
         replay = replay_for(service, scratch, read, slices)
         read_first = _in_bounded_batches(spark, data_dir, service.reads_first)
-        partitions = _partitions_for(size // max(replay.remaining(), 1))
+        partitions = _partitions_for(spark, size // max(replay.remaining(), 1))
         run_replay(service, replay, read_first, max_partitions=partitions)
     return service.result()
 
@@ -84,7 +93,7 @@ def replay_stored(service: Service, data_dir: str, slices: Slicing | None = None
 def consume_stored(service: Service, data_dir: str) -> DataFrame:
     """Run a service that needs no order straight over a data folder's files; return its result."""
     inputs = _in_bounded_batches(service.spark, data_dir, service.reads)
-    partitions = _partitions_for(_input_bytes(service, data_dir))
+    partitions = _partitions_for(spark, _input_bytes(service, data_dir))
     with service.running(inputs, RunOptions(interval=0, max_partitions=partitions)):
         service.catch_up()
     return service.result()
