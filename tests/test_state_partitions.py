@@ -4,6 +4,7 @@ import pytest
 
 from tests.made_up import as_log, pick_up, write_tables
 from tripcast.session import temporary_settings
+from tripcast.streaming.feature_feed import FeatureChanges
 from tripcast.streaming.history import replay_stored
 from tripcast.streaming.rollout import ModelRollout
 from tripcast.streaming.tracking import LabelTimeouts
@@ -11,6 +12,7 @@ from tripcast.streaming.tracking import LabelTimeouts
 JOBS = [
     LabelTimeouts,
     ModelRollout,
+    FeatureChanges,
 ]
 
 
