@@ -93,7 +93,7 @@ def replay_stored(service: Service, data_dir: str, slices: Slicing | None = None
 def consume_stored(service: Service, data_dir: str) -> DataFrame:
     """Run a service that needs no order straight over a data folder's files; return its result."""
     inputs = _in_bounded_batches(service.spark, data_dir, service.reads)
-    partitions = _partitions_for(spark, _input_bytes(service, data_dir))
+    partitions = _partitions_for(service.spark, _input_bytes(service, data_dir))
     with service.running(inputs, RunOptions(interval=0, max_partitions=partitions)):
         service.catch_up()
     return service.result()
