Stop reading fresh receipts back in ingest_topics

Symptom: ingest_topics read about six rows for every row of its topics and typed tables.
Evidence: Each batch scanned and shuffled its new receipts four times, once per output table, and the final tally read all receipts as well as the tables: 12.6 of 23.7 million rows read on 0.10 GB.
Fix: Look up earlier receipts once per batch, partitioned like the batch, and feed all five writes from that lookup. The tally counts records where they were written and needs receipts only for the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 1395 s, shuffle 2.09 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 18.26 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10378 -> 5861 s, shuffle 12.69 -> 12.02 GB, spill 3.57 -> 3.57 GB, read 97.76 -> 110.02 GB, longest task 219 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1296 -> 1405 s, shuffle 2.10 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 18.26 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.operators.decoding import decoded_or_rejected
 from tripcast.operators.records import stack
 from tripcast.schemas import RAW_TABLES, RECORD_ID, REJECTED_RECORD, TABLES, TOPICS, Topic
 from tripcast.session import cached, concurrently
-from tripcast.sources.sinks import BATCH_ID, AppendTable, MergingTable
+from tripcast.sources.sinks import BATCH_ID, SEED_BATCH, AppendTable, MergingTable
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import TripLogs, table_file
 from tripcast.streaming.jobs import Inputs, StreamJob
@@ -23,6 +23,16 @@ def _named(topic: Topic, records: DataFrame) -> DataFrame:
     return records.withColumn("topic", F.lit(topic.name))
 
 
+def _receipts_in(folder: Location) -> MergingTable:
+    columns = "topic string, partition_no int, record_offset bigint, outcome string"
+    return MergingTable(folder / "receipts", columns)
+
+
+def _has_offset() -> Column:
+    """A record without an offset cannot be told from its copies, and gets only a receipt."""
+    return F.isnotnull("record_offset")
+
+
 class IngestService(StreamJob):
     """Merges the topics' valid records into copies of the typed tables, each record once.
 
@@ -41,10 +51,7 @@ class IngestService(StreamJob):
             for topic in TOPICS
         }
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
-        self.receipts = MergingTable(
-            folder / "receipts",
-            "topic string, partition_no int, record_offset bigint, outcome string",
-        )
+        self.receipts = _receipts_in(folder)
         logs = dict(zip(TOPICS, stored))
         ids = stack(_named(topic, log).select(*RECORD) for topic, log in logs.items())
         seeds = {self.receipts: ids.withColumn("outcome", F.lit(SEEDED))}
@@ -59,8 +66,8 @@ class IngestService(StreamJob):
     def changes(self, inputs: Inputs) -> DataFrame:
         return decoded_or_rejected({topic: inputs[topic.raw_table] for topic in TOPICS})
 
-    def _new_receipts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What becomes of each of the batch's records that no earlier batch held."""
+    def _known(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier records in the batch's ranges of offsets, and whether each ``was_read``."""
         spans = batch.groupBy("topic", "partition_no").agg(
             F.min("record_offset"), F.max("record_offset")
         )
@@ -69,24 +76,36 @@ class IngestService(StreamJob):
             f"AND record_offset BETWEEN {lowest} AND {highest}"
             for topic, partition, lowest, highest in spans.collect()
         )
-        known = (
-            self.receipts.history()
+        # Read in the stream's own session, to get the same shuffle partitions as the batch.
+        receipts = _receipts_in(Location(batch.sparkSession, self.folder.path))
+        return (
+            receipts.history()
             .where((F.col(BATCH_ID) < batch_id) & F.expr(in_spans or "false"))
             .groupBy(*RECORD)
             .agg(F.bool_or(F.col("outcome") != SEEDED).alias("was_read"))
         )
+
+    @staticmethod
+    def _new_receipts(records: DataFrame, known: DataFrame) -> DataFrame:
+        """The records that no earlier batch held, each with its ``outcome``."""
         outcome = (
             F.when(F.isnotnull("rejected"), REJECTED)
             .when(F.isnotnull("was_read"), ALREADY_STORED)
             .otherwise(INSERTED)
         )
-        unread = batch.join(known, list(RECORD), "left").where("was_read IS NOT TRUE")
-        return unread.select(*RECORD, outcome.alias("outcome")).sortWithinPartitions(*RECORD)
+        # Both sides are partitioned by record already, so a merge moves no rows.
+        matched = records.join(known.hint("merge"), list(RECORD), "left")
+        return matched.where("was_read IS NOT TRUE").withColumn("outcome", outcome)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(list(RECORD))) as records:
-            self.receipts.append(batch_id, self._new_receipts(records, batch_id))
-            settled = records.join(self.receipts.read_batch(batch_id), list(RECORD))
+        with (
+            cached(batch.dropDuplicates(list(RECORD))) as records,
+            cached(self._known(records, batch_id)) as known,
+        ):
+            unread = self._new_receipts(records, known)
+            receipts = unread.select(*RECORD, "outcome").sortWithinPartitions(*RECORD)
+            self.receipts.append(batch_id, receipts)
+            settled = unread.where(_has_offset())
             inserted = settled.where(F.col("outcome") == INSERTED)
             appends = {self.tables[t]: inserted.where(F.col("topic") == t.name) for t in TOPICS}
             rejected = settled.where(F.col("outcome") == REJECTED)
@@ -96,19 +115,29 @@ class IngestService(StreamJob):
         self._register_views()
 
     def result(self) -> DataFrame:
-        """Per topic and partition: what became of its records, and where reading goes on."""
-        partition = ["topic", "partition_no"]
-        outcomes = [REJECTED, ALREADY_STORED, INSERTED]
-        in_tables = [
-            _named(topic, table.read()).select(*partition) for topic, table in self.tables.items()
+        """Per topic and partition: what became of its records, and where reading goes on.
+
+        Records are counted where they were written. Receipts are needed only for the others, and
+        the files' statistics skip the rest.
+        """
+        outcome = F.col("outcome")
+        origin = F.when(F.col(BATCH_ID) == SEED_BATCH, SEEDED).otherwise(INSERTED)
+        in_tables = stack(_named(topic, table.history()) for topic, table in self.tables.items())
+        parts = [
+            in_tables.select(*RECORD, origin.alias("outcome"), F.lit(True).alias("in_table")),
+            self.quarantine.read().select(*RECORD, F.lit(REJECTED).alias("outcome")),
+            self.receipts.read().where(
+                (outcome == ALREADY_STORED) | (~_has_offset() & (outcome != SEEDED))
+            ),
         ]
+        outcomes = [REJECTED, ALREADY_STORED, INSERTED]
         return (
-            stack([self.receipts.read(), *in_tables])
-            .groupBy(*partition)
+            stack(parts)
+            .groupBy("topic", "partition_no")
             .agg(
-                F.count_if(F.col("outcome") != SEEDED).alias("records_read"),
-                *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
-                F.count_if(F.isnull("outcome")).alias("table_records"),
+                F.count_if(outcome != SEEDED).alias("records_read"),
+                *(F.count_if(outcome == name).alias(name) for name in outcomes),
+                F.count_if("in_table").alias("table_records"),
                 (F.max("record_offset") + 1).alias("next_offset"),
             )
         )
