@@ -123,9 +123,12 @@ class Scorer:
         matched = rows.join(F.broadcast(self._catalog), list(VERSION))
         return matched.select(*rows.columns, self._prediction.alias("prediction"))
 
-    def fan_out(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows of features once per version on offer, ready for :meth:`score`."""
-        return with_every_model(rows, self.versions())
+    def fan_out(self, rows: DataFrame, renumber: str | None = None) -> DataFrame:
+        """Repeat rows of features once per version on offer, ready for :meth:`score`.
+
+        For ``renumber``, see :func:`with_every_model`.
+        """
+        return with_every_model(rows, self.versions(), renumber=renumber)
 
     def release(self) -> None:
         """Free the executors' copies of the payloads. The scorer must not be used afterwards."""

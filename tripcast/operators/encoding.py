@@ -1,5 +1,7 @@
 """From typed rows to keyed JSON topic records; the inverse of :mod:`.decoding`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +66,21 @@ def end_offsets(log: DataFrame) -> list[int]:
     return list(log.agg(*map(F.zeroifnull, ends)).first())
 
 
-def place_in_topic(rows: DataFrame, ends: list[int], scratch: Location) -> DataFrame:
-    """Give rows their trip's ``partition_no``, and offsets from ``ends`` on by trip and model."""
+def place_in_topic(
+    rows: DataFrame,
+    ends: list[int],
+    scratch: Location,
+    fan_out: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DataFrame:
+    """Give rows their trip's ``partition_no``, and offsets from ``ends`` on by trip and model.
+
+    With ``fan_out``, which repeats rows per model and renumbers the named column, the rows are
+    trips. They are repeated only after they are sorted, so more models do not enlarge the sort.
+    """
     spread = rows.withColumn("partition_no", partition_of("trip_id"))
-    numbered = number_rows(spread, ["partition_no"], ["trip_id", "model"], "record_offset", scratch)
+    order = ["trip_id", "model"] if fan_out is None else ["trip_id"]
+    numbered = number_rows(spread, ["partition_no"], order, "record_offset", scratch)
+    if fan_out is not None:
+        numbered = fan_out(numbered, "record_offset")
     start = F.lit(ends)[F.col("partition_no")]
     return numbered.withColumn("record_offset", start + F.col("record_offset"))

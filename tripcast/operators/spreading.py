@@ -35,21 +35,34 @@ def join_lookup(
 
 
 def with_every_model(
-    rows: DataFrame, models: DataFrame, max_inline: int = MAX_INLINE_MODELS
+    rows: DataFrame,
+    models: DataFrame,
+    max_inline: int = MAX_INLINE_MODELS,
+    renumber: str | None = None,
 ) -> DataFrame:
     """Repeat each row once per model, adding the model's text and number columns.
 
     A short list of models becomes a constant in the plan, and the rows stay where they are.
     A longer one is numbered and joined on those numbers.
+
+    ``renumber`` names a column that numbers the rows from 0. In the result it numbers their
+    repeats instead, without gaps, by row and then by the model's name.
     """
     few = models.limit(max_inline + 1).collect()
-    if len(few) <= max_inline:
-        roster = F.array(*(F.struct(*map(F.lit, model)) for model in few))
-        return rows.select("*", F.inline(roster.cast(ArrayType(models.schema.toNullable()))))
-    numbered = number_rows(models, [], ["model"], "_model_no")
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(numbered.count() - 1))
-    repeated = rows.withColumn("_model_no", F.explode(numbers))
-    return join_lookup(repeated, numbered, ["_model_no"]).drop("_model_no")
+    if (count := len(few)) <= max_inline:
+        few.sort(key=lambda each: (each.model is not None, each.model))
+        roster = F.array(*(F.struct(*map(F.lit, (*each, n))) for n, each in enumerate(few)))
+        entry = models.schema.toNullable().add("_model_no", "long")
+        pairs = rows.select("*", F.inline(roster.cast(ArrayType(entry))))
+    else:
+        numbered = number_rows(models, [], ["model"], "_model_no")
+        count = numbered.count()
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1))
+        repeated = rows.withColumn("_model_no", F.explode(numbers))
+        pairs = join_lookup(repeated, numbered, ["_model_no"])
+    if renumber is not None:
+        pairs = pairs.withColumn(renumber, F.col(renumber) * count + F.col("_model_no"))
+    return pairs.drop("_model_no")
 
 
 def cogroup_in_lanes(

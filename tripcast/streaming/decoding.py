@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,27 +21,37 @@ logger = logging.getLogger(__name__)
 class TopicDecoder(StreamJob):
     """Appends the valid records of some topics to ``decoded``, and the others to ``quarantine``.
 
-    The topics share one table, so a follower gets the records of one batch together.
+    The topics share one table, so a follower gets the records of one batch together. The typed
+    columns in ``unused`` are validated like the others, but not kept.
     """
 
-    def __init__(self, folder: Location, topics: Sequence[Topic]):
+    def __init__(self, folder: Location, topics: Sequence[Topic], unused: Sequence[str] = ()):
         super().__init__(folder)
         self.topics = topics
+        self._unused = unused
         typed = (StructType.fromDDL(TABLES[topic.typed_table]) for topic in topics)
-        columns = StructType(list({each.name: each for table in typed for each in table}.values()))
+        fields = {each.name: each for table in typed for each in table if each.name not in unused}
+        columns = StructType(list(fields.values()))
         self.decoded = AppendTable(folder / "decoded", f"topic string, {columns.toDDL()}")
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
 
     def changes(self, inputs: Inputs) -> DataFrame:
-        return decoded_or_rejected({topic: inputs[topic.raw_table] for topic in self.topics})
+        records = {topic: inputs[topic.raw_table] for topic in self.topics}
+        return decoded_or_rejected(records).drop(*self._unused)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.decoded.append(batch_id, batch.where(F.isnull("rejected")))
-            rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
-            count, oldest = rejected.agg(F.count("*"), F.min("received_at")).first()
+            invalid = Observation()
+            counted = batch.observe(
+                invalid,
+                F.count("rejected").alias("count"),
+                F.min("rejected.received_at").alias("oldest"),
+            )
+            self.decoded.append(batch_id, counted.where(F.isnull("rejected")))
+            count, oldest = invalid.get["count"], invalid.get["oldest"]
             if count:
                 logger.info("batch %d has %d invalid records", batch_id, count)
+                rejected = batch.where(F.isnotnull("rejected")).select("rejected.*")
                 # Copies of a record share its time, so older files need not be read.
                 held = self.quarantine.read().where(F.col("received_at") >= time_literal(oldest))
                 new = rejected.distinct().join(held, ["topic", *RECORD_ID], "left_anti")

@@ -16,11 +16,13 @@ from tripcast.schemas import (
     ARRIVAL,
     DROP_OFFS,
     FEATURE_COLUMNS,
+    FEATURES,
     PICK_UPS,
     PREDICTIONS,
     TOPIC_PARTITIONS,
     TOPIC_RECORD,
 )
+from tripcast.session import cached
 from tripcast.sources.sinks import AppendTable, SavedState
 from tripcast.sources.storage import Location
 from tripcast.sources.tables import table_file
@@ -70,7 +72,10 @@ class Predictor(ServingJob):
 
     def can_serve(self, batch: DataFrame) -> bool:
         if self._reload.due() or self._scorer is None or self._scorer.is_empty:
-            previous, self._scorer = self._scorer, Scorer(current_versions(self._load_store()))
+            # A scorer first sizes its versions and then loads them; the store is parsed only once.
+            cores = self.spark.sparkContext.defaultParallelism
+            with cached(current_versions(self._load_store()).coalesce(cores)) as current:
+                previous, self._scorer = self._scorer, Scorer(current)
             if previous is not None:
                 previous.release()
         return not self._scorer.is_empty
@@ -85,7 +90,10 @@ class Predictor(ServingJob):
         return self._offsets.load(before) or [0] * TOPIC_PARTITIONS
 
     def serve(self, trips: DataFrame, batch_id: int, scratch: Location) -> DataFrame:
-        placed = place_in_topic(self._scorer.fan_out(trips), self._end_offsets(batch_id), scratch)
+        ends = self._end_offsets(batch_id)
+        # Sorting samples the trips before it moves them, which must not compute the features twice.
+        with cached(trips.select("trip_id", *FEATURES)) as due:
+            placed = place_in_topic(due, ends, scratch, self._scorer.fan_out)
         made = predict_for_log(placed, self._scorer, self.clock())
         # Encoding filters on the prediction, which must not run the models a second time.
         made = made.select(*made.drop("prediction").columns, evaluated_once(F.col("prediction")))
@@ -126,7 +134,9 @@ class InferenceService(ServiceChain):
     ):
         super().__init__(folder)
         self._trips = TopicDecoder(folder / "trips", (PICK_UPS, DROP_OFFS))
-        self._log = TopicDecoder(folder / "earlier_log", (PREDICTIONS,))
+        self._log = TopicDecoder(
+            folder / "earlier_log", (PREDICTIONS,), unused=("model", "features", "prediction")
+        )
         self.predictor = Predictor(folder, load_store, reload_seconds, self._log.decoded)
         self.reads_first = (PREDICTIONS.raw_table,) if has_earlier_log else ()
         self.reads = (PICK_UPS.raw_table, DROP_OFFS.raw_table, *self.reads_first)
