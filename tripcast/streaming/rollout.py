@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripcast.functions.times import (
@@ -21,7 +21,7 @@ from tripcast.models.versions import (
     with_version_then,
 )
 from tripcast.operators.records import stack
-from tripcast.operators.spreading import with_every_model
+from tripcast.operators.spreading import join_lookup, with_every_model
 from tripcast.schemas import FEATURE_COLUMNS
 from tripcast.sources.sinks import AppendTable
 from tripcast.sources.storage import Location, materialize
@@ -29,6 +29,12 @@ from tripcast.streaming.jobs import MODEL_REFRESH_SECONDS, Inputs
 from tripcast.streaming.serving import ServingJob
 
 
+def _overlaps(first: datetime, last: datetime) -> Column:
+    """True for a version's span that holds some moment from ``first`` to ``last``."""
+    start = F.greatest("since", time_literal(first))
+    return (start <= time_literal(last)) & (F.isnull("until") | (start < F.col("until")))
+
+
 class ModelRollout(ServingJob):
     """Serves each trip with the highest version of every model that is live at its pick-up.
 
@@ -49,6 +55,7 @@ class ModelRollout(ServingJob):
         # The versions that can score, with the time at which they go live as `updated_at`.
         self._live = model_store_at(folder / "live_versions")
         self._reload_micros = round(reload_seconds * MICROS_PER_SECOND)
+        self._serving_from: datetime | None = None
 
     def needed(self, log: DataFrame) -> DataFrame:
         is_store = "updated_at" in log.columns
@@ -72,17 +79,23 @@ class ModelRollout(ServingJob):
 
     def can_serve(self, batch: DataFrame) -> bool:
         """Only once the first reload with a model is past, since more uploads may make it in."""
-        first_live = self._first_live()
+        self._serving_from = first_live = self._first_live()
         is_later = F.greatest("known_at", "updated_at") > time_literal(first_live)
         return first_live is not None and not batch.where(is_later | F.col("is_reminder")).isEmpty()
 
     def serve(self, trips: DataFrame, batch_id: int, scratch: Location) -> DataFrame:
         live = self._live.read()
-        scored_at = F.greatest("asked_at", time_literal(self._first_live()))
-        due = materialize(trips.withColumn("received_at", scored_at), scratch)
+        scored_at = F.greatest("asked_at", time_literal(self._serving_from))
+        period = Observation()
+        timed = trips.withColumn("received_at", scored_at).observe(
+            period, F.min("received_at").alias("first"), F.max("received_at").alias("last")
+        )
+        due = materialize(timed, scratch)
         offers = with_every_model(due, live.select("model").distinct())
-        dated = with_version_then(offers, version_spans(live, offers))
-        in_use = live.join(dated.select(*VERSION).distinct(), list(VERSION), "left_semi")
+        # The spans of the batch's period name the versions to load, without a pass over the trips.
+        spans = materialize(version_spans(live, offers).where(_overlaps(**period.get)), scratch)
+        dated = with_version_then(offers, spans)
+        in_use = join_lookup(live, spans.select(*VERSION).distinct(), VERSION)
         return (
             Scorer(in_use)
             .score(dated)
