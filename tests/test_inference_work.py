@@ -69,3 +69,20 @@ def test_the_earlier_log_is_validated_in_full_but_kept_without_values(spark, fol
     assert sorted((row.trip_id, row.prediction) for row in served) == [("new", 7), ("spoilt", 7)]
     assert sorted(row.reason for row in service.quarantined().collect()) == ["bad_field", "bad_key"]
     assert "features" not in spark.read.parquet((folder / "earlier_log" / "decoded").path).columns
+
+
+@pytest.mark.parametrize("taken", [["", "a"], []])
+def test_the_earlier_log_is_passed_on_once_per_trip(spark, folder, tmp_path, taken):
+    log = as_log([prediction(name, model, 0) for name in (*taken, None) for model in "xyz"])
+    departures = as_log([pick_up(name, 1) for name in (*taken, "A")])
+    data_dir = write_tables(
+        tmp_path / "data",
+        prediction_topic=list(map(as_record, log)) * 2,
+        pick_up_topic=list(map(as_record, departures)),
+        model_store=[upload("m", 1, 0, SEVEN)],
+    )
+    service = InferenceService(folder, lambda: read_table(spark, data_dir, "model_store"))
+    assert [row.trip_id for row in consume_stored(service, data_dir).collect()] == ["A"]
+    assert [row.reason for row in service.quarantined().collect()] == ["bad_key"] * 3
+    passed_on = spark.read.parquet((folder / "earlier_log" / "decoded").path)
+    assert sorted(row.trip_id for row in passed_on.collect()) == taken

Pass on each predicted trip once in inference_service

Symptom: inference_service cached, wrote, read back and sorted every record of the earlier prediction log, although it only needs to know which trips are in it.
Evidence: On 0.05 GB the predictor read 1,277,734 decoded records for 355,017 trips, its largest read of an intermediate table.
Fix: Reduce each batch of the log to distinct trip ids right after validation, and leave out the unused arrival columns. Every record is still validated and invalid ones still reach the quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 1003 s, shuffle 0.70 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.97 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 3924 -> 3824 s, shuffle 4.20 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 41.45 -> 23.72 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 992 -> 1004 s, shuffle 0.70 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 3.97 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripcast.functions.columns import evaluated_once
 from tripcast.functions.features import logged_features
@@ -14,6 +15,7 @@ from tripcast.operators.encoding import encode, end_offsets, place_in_topic
 from tripcast.operators.records import stack
 from tripcast.schemas import (
     ARRIVAL,
+    ARRIVAL_COLUMNS,
     DROP_OFFS,
     FEATURE_COLUMNS,
     FEATURES,
@@ -117,6 +119,23 @@ class Predictor(ServingJob):
             super().catch_up()
 
 
+class _EarlierLog(TopicDecoder):
+    """Validates a prediction log in full, but passes on only its trips, each once per batch."""
+
+    def __init__(self, folder: Location):
+        super().__init__(folder, (PREDICTIONS,), ("model", "features", "prediction", *ARRIVAL))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Invalid records carry their bytes and offsets, so among those only copies are merged.
+        super().process(batch.distinct(), batch_id)
+
+    def follow(self, **options: str | int) -> Inputs:
+        """The trips as a typed log. It tells whether they were predicted, and not when."""
+        arrival = StructType.fromDDL(ARRIVAL_COLUMNS)
+        unknown = {each.name: F.lit(None).cast(each.dataType) for each in arrival}
+        return {table: log.withColumns(unknown) for table, log in super().follow(**options).items()}
+
+
 class InferenceService(ServiceChain):
     """Turns each newly seen pick-up into features, and logs what every current model predicts.
 
@@ -134,9 +153,7 @@ class InferenceService(ServiceChain):
     ):
         super().__init__(folder)
         self._trips = TopicDecoder(folder / "trips", (PICK_UPS, DROP_OFFS))
-        self._log = TopicDecoder(
-            folder / "earlier_log", (PREDICTIONS,), unused=("model", "features", "prediction")
-        )
+        self._log = _EarlierLog(folder / "earlier_log")
         self.predictor = Predictor(folder, load_store, reload_seconds, self._log.decoded)
         self.reads_first = (PREDICTIONS.raw_table,) if has_earlier_log else ()
         self.reads = (PICK_UPS.raw_table, DROP_OFFS.raw_table, *self.reads_first)
