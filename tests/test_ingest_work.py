@@ -4,8 +4,9 @@ from tests.executions import rows_read
 from tests.made_up import as_log, as_record, pick_up, write_tables
 from tripcast.plans import streams
 from tripcast.schemas import RAW_TABLES
+from tripcast.sources.sinks import MergingTable
 from tripcast.sources.tables import read_logs, read_table
-from tripcast.streaming.ingest import IngestService
+from tripcast.streaming.ingest import _TALLY_COLUMNS, IngestService
 
 RECORDS = 500
 
@@ -18,7 +19,8 @@ def test_a_batch_and_the_tally_each_read_a_record_once(spark, folder, tmp_path):
     service = IngestService(folder, read_logs(spark, data_dir))
     batch = service.changes({table: read_table(spark, data_dir, table) for table in RAW_TABLES})
     assert RECORDS <= rows_read(spark, lambda: service.process(batch, 0)) < 1.5 * RECORDS
-    assert rows_read(spark, service.result().collect) == 2 * RECORDS
+    # The records that were stored at the start, and one row for the whole batch.
+    assert rows_read(spark, service.result().collect) == RECORDS + 1
     assert list(map(tuple, service.result().collect())) == [
         ("pick-ups", 0, RECORDS, 0, 0, RECORDS, 2 * RECORDS, 2 * RECORDS)
     ]
@@ -42,3 +44,21 @@ def test_the_tally_of_copies_null_keys_and_records_without_an_offset(spark, tmp_
         ("pick-ups", 0, 6, 3, 1, 2, 5, 6),
         ("pick-ups", 1, 0, 0, 0, 0, 1, 2),
     ]
+
+
+def test_a_folder_without_tallies_resumes_with_the_right_counts(spark, folder, tmp_path):
+    log = as_log([pick_up(name, 0) for name in ("old", "held", "new", None, "later")])
+    data_dir = write_tables(
+        tmp_path / "data", pick_ups=log[:2] * 2, pick_up_topic=list(map(as_record, log[1:])) * 2
+    )
+    earlier = IngestService(folder, read_logs(spark, data_dir))
+    earlier._tallies = MergingTable(folder / "elsewhere", _TALLY_COLUMNS)
+    batch = earlier.changes({table: read_table(spark, data_dir, table) for table in RAW_TABLES})
+    earlier.process(batch.where("record_offset < 4"), 0)
+
+    service = IngestService(folder, read_logs(spark, data_dir))
+    assert list(map(tuple, service.result().collect())) == [("pick-ups", 0, 3, 1, 1, 1, 3, 4)]
+    for _ in range(2):
+        service.process(batch, 1)
+    assert list(map(tuple, service.result().collect())) == [("pick-ups", 0, 4, 1, 1, 2, 4, 5)]
+    assert spark.table("pick_ups").count() == 4

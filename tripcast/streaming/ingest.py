Count records as their batches are written in ingest_topics

Symptom: ingest_topics read every ingested record back from storage to report a few counts per partition.
Evidence: On 0.10 GB the closing count scanned the typed tables, the quarantine and the receipts: 4,666,009 rows, the largest read of the job.
Fix: Each batch appends a few rows of counts to a tallies table while it is still cached. The report adds those to the records that the tables began with. Older work folders are counted once from their receipts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 1395 s, shuffle 2.09 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 18.26 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10378 -> 5861 s, shuffle 12.69 -> 12.02 GB, spill 3.57 -> 3.57 GB, read 97.76 -> 110.02 GB, longest task 219 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1296 -> 1405 s, shuffle 2.10 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 16.25 -> 18.26 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -17,6 +17,10 @@ from tripcast.streaming.jobs import Inputs, StreamJob
 RECORD = ("topic", *RECORD_ID)
 # What became of a record. The first outcome marks those that the typed tables began with.
 SEEDED, REJECTED, ALREADY_STORED, INSERTED = "seeded", "rejected", "already_stored", "inserted"
+_TALLY_COLUMNS = (
+    "topic string, partition_no int, outcome string, records bigint, with_offset bigint, "
+    "last_offset bigint"
+)
 
 
 def _named(topic: Topic, records: DataFrame) -> DataFrame:
@@ -33,6 +37,19 @@ def _has_offset() -> Column:
     return F.isnotnull("record_offset")
 
 
+def _tally(receipts: DataFrame) -> DataFrame:
+    return receipts.groupBy("topic", "partition_no", "outcome").agg(
+        F.count("*").alias("records"),
+        F.count_if(_has_offset()).alias("with_offset"),
+        F.max("record_offset").alias("last_offset"),
+    )
+
+
+def _total(count: str, *outcomes: str) -> Column:
+    """The sum of one of the tallies' counts over some outcomes."""
+    return F.zeroifnull(F.sum(F.when(F.col("outcome").isin(*outcomes), F.col(count))))
+
+
 class IngestService(StreamJob):
     """Merges the topics' valid records into copies of the typed tables, each record once.
 
@@ -52,13 +69,22 @@ class IngestService(StreamJob):
         }
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_RECORD)
         self.receipts = _receipts_in(folder)
+        self._tallies = MergingTable(folder / "tallies", _TALLY_COLUMNS)
         logs = dict(zip(TOPICS, stored))
         ids = stack(_named(topic, log).select(*RECORD) for topic, log in logs.items())
         seeds = {self.receipts: ids.withColumn("outcome", F.lit(SEEDED))}
         seeds |= {self.tables[t]: log.dropDuplicates(list(RECORD_ID)) for t, log in logs.items()}
         concurrently(self.spark, (partial(table.seed, rows) for table, rows in seeds.items()))
+        self._tally_earlier_batches()
         self._register_views()
 
+    def _tally_earlier_batches(self) -> None:
+        """Count the receipts, once, in a folder that has batches but no tallies."""
+        last_batch = self.receipts.last_batch()
+        if last_batch is not None and self._tallies.last_batch() is None:
+            earlier = self.receipts.read().where(F.col("outcome") != SEEDED)
+            self._tallies.append(last_batch, _tally(earlier))
+
     def _register_views(self) -> None:
         for topic, table in self.tables.items():
             table.read().createOrReplaceTempView(topic.typed_table)
@@ -112,32 +138,21 @@ class IngestService(StreamJob):
             appends[self.quarantine] = rejected.select("rejected.*")
             actions = (partial(table.append, batch_id, rows) for table, rows in appends.items())
             concurrently(self.spark, actions)
+            # Last, so that a batch is counted only once all of its records are written.
+            self._tallies.append(batch_id, _tally(unread))
         self._register_views()
 
     def result(self) -> DataFrame:
         """Per topic and partition: what became of its records, and where reading goes on.
 
-        Records are counted where they were written. Receipts are needed only for the others, and
-        the files' statistics skip the rest.
+        The records that the tables began with are counted there, all others by their batches.
         """
-        outcome = F.col("outcome")
-        origin = F.when(F.col(BATCH_ID) == SEED_BATCH, SEEDED).otherwise(INSERTED)
-        in_tables = stack(_named(topic, table.history()) for topic, table in self.tables.items())
-        parts = [
-            in_tables.select(*RECORD, origin.alias("outcome"), F.lit(True).alias("in_table")),
-            self.quarantine.read().select(*RECORD, F.lit(REJECTED).alias("outcome")),
-            self.receipts.read().where(
-                (outcome == ALREADY_STORED) | (~_has_offset() & (outcome != SEEDED))
-            ),
-        ]
+        seeds = stack(_named(t, table.read_batch(SEED_BATCH)) for t, table in self.tables.items())
+        tallies = stack([_tally(seeds.withColumn("outcome", F.lit(SEEDED))), self._tallies.read()])
         outcomes = [REJECTED, ALREADY_STORED, INSERTED]
-        return (
-            stack(parts)
-            .groupBy("topic", "partition_no")
-            .agg(
-                F.count_if(outcome != SEEDED).alias("records_read"),
-                *(F.count_if(outcome == name).alias(name) for name in outcomes),
-                F.count_if("in_table").alias("table_records"),
-                (F.max("record_offset") + 1).alias("next_offset"),
-            )
+        return tallies.groupBy("topic", "partition_no").agg(
+            _total("records", *outcomes).alias("records_read"),
+            *(_total("records", name).alias(name) for name in outcomes),
+            (_total("records", SEEDED) + _total("with_offset", INSERTED)).alias("table_records"),
+            (F.max("last_offset") + 1).alias("next_offset"),
         )
